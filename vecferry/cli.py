@@ -1,0 +1,264 @@
+"""The command line: ``python -m vecferry COMMAND --source ... --target ...``."""
+
+import argparse
+import logging
+import os
+import pkgutil
+from argparse import ArgumentParser, Namespace
+from collections.abc import Sequence
+from functools import partial
+from typing import get_args
+
+from pyspark.sql import DataFrame, SparkSession
+
+from vecferry.errors import MigrationError
+from vecferry.jobs import definitions, inventory, repair, sync, verify
+from vecferry.jobs.cutover import cut_over
+from vecferry.jobs.export import export_json, restore_json
+from vecferry.jobs.load import load_collections
+from vecferry.jobs.migrate import migrate
+from vecferry.plans.moves import Relocated, plan_moves
+from vecferry.plans.preflight import IfExists
+from vecferry.runtime.frames import union_all
+from vecferry.runtime.scratch import materialize, scratch_scope
+from vecferry.sources import ConnectorStore, FolderStore, JsonExport, Snapshot, Source, TableFolder
+
+log = logging.getLogger(__name__)
+
+_SHOWN_ROWS = 500
+
+_FILE_STORES = {
+    "folder": FolderStore,
+    "snapshot": Snapshot,
+    "tables": TableFolder,
+    "json": JsonExport,
+}
+_INSPECTIONS = {
+    "counts": inventory.count_with_totals,
+    "memory": inventory.estimate_memory,
+    "keys": inventory.estimate_keys,
+    "hot-keys": inventory.find_hot_partition_keys,
+    "violations": inventory.count_violations,
+    "dynamic-fields": inventory.profile_dynamic_fields,
+}
+_SYNCS_BY_TIME = {"upsert": sync.upsert, "newer-rows": sync.append_newer_rows}
+_SYNCS = {
+    **_SYNCS_BY_TIME,
+    "missing-keys": sync.append_missing_keys,
+    "surplus-copies": repair.remove_surplus_copies,
+    "partitions": repair.restore_partitions,
+    "exact": repair.repair,
+}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. Returns 0, or 1 if it was refused or a verification found differences."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    builder = SparkSession.builder.appName(f"vecferry {args.command}")
+    spark = builder.config("spark.ui.enabled", "false").getOrCreate()
+    if args.verbose:
+        spark.sparkContext.setLogLevel("INFO")
+    try:
+        with scratch_scope():
+            return args.run(spark, args) or 0
+    except MigrationError as failure:
+        log.error("%s", failure)
+        return 1
+
+
+def _migrate(spark: SparkSession, args: Namespace) -> None:
+    """Copy collections, with their definitions, to a target."""
+    _report(args, migrate(*_stores(spark, args), **_selection(args), **_migrate_options(args)))
+
+
+def _cutover(spark: SparkSession, args: Namespace) -> None:
+    """Migrate, compare the copy with the source, and load what is equal."""
+    options = _selection(args) | _migrate_options(args)
+    _report(args, cut_over(*_stores(spark, args), report_dir=args.report_dir, **options))
+
+
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Make migrated collections resident for queries."""
+    _report(args, load_collections(*_stores(spark, args), **_selection(args)))
+
+
+def _define(spark: SparkSession, args: Namespace) -> None:
+    """Create empty twins of collections on a target."""
+    definitions.replicate_definitions(*_stores(spark, args), **_selection(args))
+
+
+def _index(spark: SparkSession, args: Namespace) -> None:
+    """Add the index definitions that a run with --skip-index left out."""
+    definitions.add_missing_indexes(_selected(spark, args), _open(spark, args, "target"))
+
+
+def _verify(spark: SparkSession, args: Namespace) -> int:
+    """Compare copies with their source. The exit status is 1 if any differs."""
+    source, target = _selected(spark, args), _open(spark, args, "target")
+    names = list(source.collections())
+    if args.by == "counts":
+        report = verify.verify_counts(source, target).where("status != 'target_only'")
+        differs = "status != 'equal' OR n_partitions_off > 0"
+    elif args.by == "fingerprints":
+        report, differs = verify.verify_fingerprints(source, target, names), "NOT is_equal"
+    else:
+        report, differs = verify.verify_rows(source, target, names), "n_missing + n_extra > 0"
+    report = materialize(report)
+    _report(args, report)
+    return 0 if report.where(differs).isEmpty() else 1
+
+
+def _sync(spark: SparkSession, args: Namespace) -> None:
+    """Top up or repair collections that a folder store already has."""
+    source, target = _selected(spark, args), _open(spark, args, "target")
+    job = _SYNCS[args.how]
+    if args.how in _SYNCS_BY_TIME:
+        job = partial(job, time=args.time_column)
+    if reports := [job(source, target, group) for group in source.groups()]:
+        _report(args, union_all(reports))
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite collections of a folder store, and name the folders that it no longer needs."""
+    target = _open(spark, args, "target")
+    for group in target.groups(move.name for move in plan_moves(target, args.include, args.skip)):
+        repair.compact(target, group)
+    for folder in target.unused_folders():
+        print(folder)
+
+
+def _inspect(spark: SparkSession, args: Namespace) -> None:
+    """Take stock of a store."""
+    source = _open(spark, args, "source")
+    selected = Relocated(source, plan_moves(source, args.include, args.skip))
+    _report(args, _INSPECTIONS[args.what](selected))
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write collections to a folder of JSON lines."""
+    source = _open(spark, args, "source")
+    export_json(source, args.folder, args.include, args.skip, compression=args.compression)
+
+
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Restore the collections of a JSON export."""
+    _report(args, restore_json(args.folder, _open(spark, args, "target")))
+
+
+def _open(spark: SparkSession, args: Namespace, role: str) -> Source:
+    location, kind = getattr(args, role), getattr(args, f"{role}_kind")
+    if kind != "server":
+        return _FILE_STORES[kind](spark, location)
+    if not (args.connector and args.admin):
+        raise MigrationError("a server needs --connector and --admin")
+    token = os.environ.get(_token_variable(role), "")
+    admin = pkgutil.resolve_name(args.admin)(location, token)
+    return ConnectorStore(spark, args.connector, location, token, admin)
+
+
+def _token_variable(role: str) -> str:
+    """Tokens come from the environment, because other users can see a process's arguments."""
+    return f"VECFERRY_{role.upper()}_TOKEN"
+
+
+def _stores(spark: SparkSession, args: Namespace) -> tuple[Source, Source]:
+    return _open(spark, args, "source"), _open(spark, args, "target")
+
+
+def _selected(spark: SparkSession, args: Namespace) -> Source:
+    source = _open(spark, args, "source")
+    return Relocated(source, plan_moves(source, **_selection(args)))
+
+
+def _selection(args: Namespace) -> dict:
+    return {"include": args.include, "skip": args.skip, "target_db": args.target_db}
+
+
+def _migrate_options(args: Namespace) -> dict:
+    return {option: getattr(args, option) for option in vars(_migration_parser().parse_args([]))}
+
+
+def _report(args: Namespace, report: DataFrame) -> None:
+    if args.output:
+        report.write.parquet(args.output)
+    else:
+        report.show(_SHOWN_ROWS, truncate=False)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="vecferry", description="Migrate vector collections on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(run, *parents: ArgumentParser) -> ArgumentParser:
+        name, summary = run.__name__.lstrip("_"), run.__doc__
+        parents = [*parents, _common_parser()]
+        added = commands.add_parser(name, parents=parents, help=summary, description=summary)
+        added.set_defaults(run=run)
+        return added
+
+    source = _store_parser("source", [*_FILE_STORES, "server"])
+    target = _store_parser("target", ["folder", "server"])
+    folder_target = _store_parser("target", ["folder"])
+    selection = ArgumentParser(add_help=False)
+    selection.add_argument("--include", default="*", help="tokens: *, db.*, db.name or name")
+    selection.add_argument("--skip", default="", help="db.name entries to leave out")
+    mapping = ArgumentParser(add_help=False, parents=[selection])
+    mapping.add_argument("--target-db", help="one target database for all collections")
+
+    command(_migrate, source, target, mapping, _migration_parser())
+    cutover = command(_cutover, source, target, mapping, _migration_parser())
+    cutover.add_argument("--report-dir", required=True, help="where run reports are kept")
+    for run in (_load, _define, _index):
+        command(run, source, target, mapping)
+    verifying = command(_verify, source, target, mapping)
+    verifying.add_argument("--by", choices=["counts", "fingerprints", "rows"], default="rows")
+    syncing = command(_sync, source, folder_target, mapping)
+    syncing.add_argument("how", choices=_SYNCS)
+    syncing.add_argument("--time-column", default="written_at", help="when a row was written")
+    command(_compact, folder_target, selection)
+    command(_inspect, source, selection).add_argument("what", choices=_INSPECTIONS)
+    exporting = command(_export, source, selection)
+    exporting.add_argument("folder")
+    exporting.add_argument("--compression", default="none", help="a Spark codec, such as gzip")
+    command(_restore, target).add_argument("folder")
+    return parser
+
+
+def _common_parser() -> ArgumentParser:
+    parser = ArgumentParser(add_help=False)
+    parser.add_argument("--connector", help="the Spark data source that reaches a server")
+    parser.add_argument("--admin", help="module:callable that makes a ServerAdmin of (uri, token)")
+    parser.add_argument("--output", help="write the report here as Parquet instead of showing it")
+    parser.add_argument("--verbose", action="store_true", help="show Spark's own log too")
+    return parser
+
+
+def _store_parser(role: str, kinds: list[str]) -> ArgumentParser:
+    parser = ArgumentParser(add_help=False)
+    where = f"a path, or a server's address with its token in ${_token_variable(role)}"
+    parser.add_argument(f"--{role}", required=True, help=where if "server" in kinds else "a path")
+    parser.add_argument(f"--{role}-kind", choices=kinds, default="folder")
+    return parser
+
+
+def _migration_parser() -> ArgumentParser:
+    parser = ArgumentParser(add_help=False)
+    add = parser.add_argument
+    add("--batch-size", type=_positive, help="the most rows per request or file")
+    add("--skip-schema", action="store_true", help="append to existing collections")
+    add("--skip-index", action="store_true", help="leave index definitions out")
+    add("--if-exists", choices=get_args(IfExists), default="fail")
+    add("--merge", action="store_true", help="unite same-named collections in --target-db")
+    add("--lenient", dest="strict", action="store_false", help="leave out what does not fit")
+    add("--keep-keys", action="store_true", help="copy assigned keys instead of assigning anew")
+    add("--partitions", nargs="+", help="copy only these named partitions")
+    add("--collections-per-job", type=_positive, help="how many collections share a Spark job")
+    return parser
+
+
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text} is not positive")
+    return int(text)

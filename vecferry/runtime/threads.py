@@ -31,6 +31,8 @@ def map_concurrently(
     stopped = threading.Event()
 
     def attempt(item: Item) -> Result | None:
+        # A new thread has no active session, and Spark looks up data sources in that one.
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
         try:
             return None if stopped.is_set() else action(item)
         except BaseException:
