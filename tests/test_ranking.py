@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from tests.samples import Item, contents_of, day, random_items, table
+from tests.samples import Item, contents_of, day, items_of, random_items, table
 from vecferry.operators.keys import with_dense_keys
 from vecferry.operators.ranking import number_rows, running_total
 from vecferry.runtime.frames import local_table
