@@ -13,8 +13,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from vecferry.catalog import DYNAMIC, NAMES, PLACEMENT, Collection, Field, Name
-from vecferry.functions.sql_text import among, column_list, type_name
+from vecferry.catalog import DEFAULT_PARTITION, DYNAMIC, NAMES, PLACEMENT, Collection, Field, Name
+from vecferry.errors import StoreError
+from vecferry.functions.sql_text import among, column_list, literal, type_name
 from vecferry.runtime.frames import collect_metadata
 
 
@@ -100,3 +101,17 @@ def names_in(rows: DataFrame) -> list[Name]:
     """The collections that ``rows`` name, for tables that come without a catalogue."""
     found = collect_metadata(rows.select(*NAMES).distinct(), "collections")
     return sorted(Name(*row) for row in found)
+
+
+def plain_definition(name: Name, table: DataFrame) -> Collection:
+    """An ordinary table, described as a collection without settings, partitions or indexes."""
+    if reserved := [column for column in table.columns if column.lower() in PLACEMENT]:
+        raise StoreError(f"{name} uses the reserved column names {', '.join(reserved)}")
+    columns = columns_of(table)
+    return Collection(*name, tuple(Field(*column) for column in columns.items()), columns=columns)
+
+
+def placed_in(name: Name, table: DataFrame) -> DataFrame:
+    """The rows of an ordinary table, as rows of that collection's default partition."""
+    values = zip(PLACEMENT, (*name, DEFAULT_PARTITION))
+    return table.selectExpr(*(f"{literal(value)} AS {column}" for column, value in values), "*")

@@ -101,7 +101,13 @@ def migrate(
         if partitions is not None:
             rows = rows.where(F.col(PARTITION).isin(list(partitions)))
         counts = target.append(
-            group, rows, new_keys=new_keys, batch_size=batch_size, marks=completed
+            group,
+            rows,
+            new_keys=new_keys,
+            batch_size=batch_size,
+            marks=completed,
+            # A collection that was made by hand may be laid out differently from its source.
+            clustered=planned.is_clustered(group) and not skip_schema,
         )
         for name, n_rows in counts.items():
             log.info("[%d/%d] Copied %d rows to %s", next(progress), len(moves), n_rows, name)

@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vecferry.catalog import DEFAULT_PARTITION, NAMES, PARTITION
+from vecferry.functions.digests import digest
 from vecferry.functions.sql_text import quoted
 from vecferry.groups import CollectionGroup
 from vecferry.operators.keys import best_per_key
-from vecferry.operators.ranking import number_rows
-from vecferry.operators.reconcile import CONTENT, both_sides, count_by_content, with_digest
+from vecferry.operators.ranking import take_per_group
+from vecferry.operators.reconcile import CONTENT, both_sides, side_counts, with_digest
 from vecferry.runtime.scratch import materialize
+from vecferry.runtime.threads import side_by_side
 from vecferry.sources.folder_layout import ADDRESS
 
 DELETE = "delete"
@@ -29,10 +31,23 @@ class Edit(NamedTuple):
 
 
 def upsert(source: DataFrame, stored: DataFrame, group: CollectionGroup, time: str) -> Edit:
-    """Replace all stored rows of each source key with the source's newest row of that key."""
-    newest = best_per_key(source, group.row_key, F.struct(time))
-    keys = materialize(source.select(group.row_key).distinct())
-    return Edit(newest, stored.join(keys, group.row_key, "left_semi"))
+    """Replace all stored rows of each source key with the source's newest row of that key.
+
+    A key whose only row is the same on both sides is left as it is, so the cost of a repeated
+    upsert is that of two scans and of the rows that changed.
+    """
+    rows = both_sides(source, _values(stored, group))
+    hashed = rows.withColumn("_digest", digest(rows, [PARTITION, *group.columns]))
+    # Of exactly two hashes, the exclusive or is zero only if they are equal.
+    differ = F.expr("bit_xor(_digest.high) != 0 OR bit_xor(_digest.low) != 0 AS differ")
+    stale = materialize(
+        hashed.groupBy(group.row_key)
+        .agg(*side_counts(), differ)
+        .where("n_source > 1 OR n_source = 1 AND (n_target != 1 OR differ)")
+        .select(group.row_key)
+    )
+    newest = best_per_key(_of_keys(source, stale), group.row_key, F.struct(time))
+    return Edit(newest, _of_keys(stored, stale))
 
 
 def missing_keys(source: DataFrame, stored: DataFrame, group: CollectionGroup) -> Edit:
@@ -42,29 +57,33 @@ def missing_keys(source: DataFrame, stored: DataFrame, group: CollectionGroup) -
         .groupBy(group.row_key)
         .agg(F.bool_and("in_source").alias("is_missing"))
         .where("is_missing")
+        .select(group.row_key)
     )
-    return Edit(inserts=source.join(missing, group.row_key, "left_semi"))
+    return Edit(inserts=_of_keys(source, missing))
 
 
 def surplus_copies(source: DataFrame, stored: DataFrame, group: CollectionGroup) -> Edit:
     """Delete copies of a row beyond the number that the source has, but never the last one."""
+    addresses = _addresses(stored, group)
     surplus = materialize(
-        count_by_content(source, _values(stored, group), group)
+        _count_by_content(with_digest(source, group), addresses)
         .withColumn("quota", F.expr("n_target - greatest(n_source, 1)"))
         .where("quota > 0")
     )
-    return Edit(deletes=_take(_addresses(stored, group), surplus))
+    return Edit(deletes=_take(addresses, surplus))
 
 
 def difference(source: DataFrame, stored: DataFrame, group: CollectionGroup) -> Edit:
     """The fewest inserts and deletes after which each content is stored as often as at source."""
-    counts = count_by_content(source, _values(stored, group), group)
-    unequal = materialize(counts.where("n_source != n_target"))
+    originals, addresses = with_digest(source, group), _addresses(stored, group)
+    unequal = materialize(_count_by_content(originals, addresses).where("n_source != n_target"))
     unequal = unequal.withColumn("quota", F.expr("abs(n_source - n_target)"))
-    return Edit(
-        _take(with_digest(source, group), unequal.where("n_source > n_target")),
-        _take(_addresses(stored, group), unequal.where("n_source < n_target")),
+    inserts, deletes = side_by_side(
+        source.sparkSession,
+        lambda: _take(originals, unequal.where("n_source > n_target")),
+        lambda: _take(addresses, unequal.where("n_source < n_target")),
     )
+    return Edit(inserts, deletes)
 
 
 def misplaced_rows(source: DataFrame, stored: DataFrame, group: CollectionGroup) -> Edit:
@@ -87,17 +106,27 @@ def last_changes(changes: DataFrame, key: str, time: str) -> DataFrame:
 def changed_rows(last: DataFrame, stored: DataFrame, group: CollectionGroup) -> Edit:
     """Let each of the ``last_changes`` replace, or delete, all stored rows of its key."""
     writes = last.where(F.col("change_kind") != DELETE)
-    return Edit(writes, stored.join(last.select(group.row_key), group.row_key, "left_semi"))
+    return Edit(writes, _of_keys(stored, last.select(group.row_key)))
 
 
 def _values(stored: DataFrame, group: CollectionGroup) -> DataFrame:
     return stored.selectExpr(*map(quoted, group.row_columns))
 
 
+def _of_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return rows.join(keys, keys.columns, "left_semi")
+
+
 def _addresses(stored: DataFrame, group: CollectionGroup) -> DataFrame:
-    return with_digest(stored, group).select(*CONTENT, *ADDRESS)
+    """Each stored row's content and address, kept so that the rows are scanned only once."""
+    return materialize(with_digest(stored, group).select(*CONTENT, *ADDRESS))
+
+
+def _count_by_content(source: DataFrame, stored: DataFrame) -> DataFrame:
+    contents = both_sides(source.select(CONTENT), stored.select(CONTENT))
+    return contents.groupBy(CONTENT).agg(*side_counts())
 
 
 def _take(rows: DataFrame, quotas: DataFrame) -> DataFrame:
     """Any ``quota`` rows of each content that ``quotas`` lists."""
-    return number_rows(rows.join(quotas, CONTENT), CONTENT).where("row_no <= quota")
+    return take_per_group(rows.join(quotas, CONTENT), CONTENT, "quota")

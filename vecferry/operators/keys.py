@@ -6,10 +6,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vecferry.catalog import NAMES
+from vecferry.errors import StoreError
 from vecferry.functions.digests import digest
 from vecferry.functions.sql_text import quoted
 from vecferry.operators.ranking import number_rows
 
+# Assigned keys stay below this, so that a stray key near the end of the range cannot use it up.
+KEY_CEILING = 2**62
+
+# What one write may need: each of its tasks counts within a range of its own, 2**33 keys wide.
+_KEYS_PER_WRITE = 2**56
+
+
+def unused_key(key_type: str, highest: int) -> str:
+    """SQL for a new key, where ``highest`` is the greatest one in use below ``KEY_CEILING``.
+
+    It takes no shuffle and no coordination between tasks, and so it leaves gaps.
+    """
+    if key_type == "string":
+        return "uuid()"
+    if key_type != "bigint":
+        raise StoreError(f"keys can be assigned to bigint and string fields, not to {key_type}")
+    if highest + _KEYS_PER_WRITE > KEY_CEILING:
+        raise StoreError(f"too few keys are left above {highest}")
+    return f"{highest + 1}L + monotonically_increasing_id()"
+
+
+def key_in_use(key: str, key_type: str) -> str:
+    """SQL for the value whose maximum ``unused_key`` needs. It is 0 for keys out of its way."""
+    if key_type != "bigint":
+        return "0L"
+    return f"IF({quoted(key)} BETWEEN 0 AND {KEY_CEILING - 1}, {quoted(key)}, 0L)"
+
 
 def with_dense_keys(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """Renumber each collection from 1 without gaps, keeping the old key in ``old_id``.

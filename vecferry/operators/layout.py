@@ -9,9 +9,12 @@ from vecferry.groups import CollectionGroup
 
 BUCKET_PREFIX = f"{DEFAULT_PARTITION}_"
 
+# Names that every file system takes. Spark keeps __HIVE_DEFAULT_PARTITION__ for nulls.
+_SAFE_NAME = r"^(?!__HIVE)\w{1,100}\z"
+
 
 def storage_partition(group: CollectionGroup) -> Column:
-    """The row's named partition or, under a partition key, its bucket: ``_default_<number>``.
+    """The row's ``partition_folder`` or, under a partition key, its bucket: ``_default_<number>``.
 
     The bucket depends only on the key's value as text and on the number of buckets, so it is
     the same in every collection and run. A row that names no partition goes to the default one.
@@ -21,8 +24,19 @@ def storage_partition(group: CollectionGroup) -> Column:
         for c in group
         if c.partition_key in group.columns
     }
-    named = f"IF({PARTITION} != '', {PARTITION}, {literal(DEFAULT_PARTITION)})"
-    return F.expr(by_collection(buckets, named))
+    named = partition_folder(F.col(PARTITION))
+    return F.coalesce(F.expr(by_collection(buckets)), named, F.lit(DEFAULT_PARTITION))
+
+
+def partition_folder(partition_name: Column) -> Column:
+    """The folder of a named partition: the name itself, or its hash if it is long or odd."""
+    hashed = F.concat(F.lit("sha256-"), F.sha2(partition_name, 256))
+    return F.when(partition_name.rlike(_SAFE_NAME), partition_name).otherwise(hashed)
+
+
+def count_folders(group: CollectionGroup) -> int:
+    """How many partitions and buckets the members declare."""
+    return sum(max(c.num_partitions, len(c.partition_names)) for c in group)
 
 
 def bucket_number(partition: Column) -> Column:

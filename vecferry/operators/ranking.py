@@ -41,6 +41,27 @@ def number_rows(
     )
 
 
+def take_per_group(rows: DataFrame, partition_by: Sequence[str], quota: str) -> DataFrame:
+    """Any ``quota`` rows of each group, where that column is the same within a group.
+
+    Only groups with more rows than their quota leave a summary row, so these are usually few
+    enough for the rows to stay where they are.
+    """
+    sliced = _sliced(rows, partition_by, ())
+    cuts = materialize(
+        sliced.groupBy(*_PIECE, quota)
+        .agg(F.count("*").alias("n"), F.min("_position").alias("start"))
+        .withColumn("_cut", F.col("start") + F.col(quota) - _total_before("n"))
+        .where("_cut < start + n")
+        .select(*_PIECE, "_cut")
+    )
+    return (
+        sliced.join(cuts, _PIECE, "left")
+        .where("_cut IS NULL OR _position < _cut")
+        .drop(*_PIECE, "_position", "_cut")
+    )
+
+
 def running_total(
     rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], amount: str
 ) -> DataFrame:

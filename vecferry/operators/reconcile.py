@@ -224,7 +224,8 @@ def pair_reassigned_keys(source: DataFrame, target: DataFrame, group: Collection
     the only pair of its content, ``ambiguous``, ``source_only`` or ``target_only``.
     """
     rows = with_digest(both_sides(source, target), group)
-    keys = rows.select(*CONTENT, "in_source", F.col(group.key).alias("id"))
+    # Stored first, because sorting reads its input twice and the rows are wide.
+    keys = materialize(rows.select(*CONTENT, "in_source", F.col(group.key).alias("id")))
     return (
         number_rows(keys, [*CONTENT, "in_source"], ["id"])
         .groupBy(*CONTENT, "row_no")

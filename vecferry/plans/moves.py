@@ -84,8 +84,11 @@ class Relocated(Source):
     def collections(self) -> dict[Name, Collection]:
         return {name: move.definition for name, move in self._moves.items()}
 
+    def is_clustered(self, group: CollectionGroup) -> bool:
+        return all(map(self._source.is_clustered, self._source.groups(self._landing(group))))
+
     def read(self, group: CollectionGroup) -> DataFrame:
-        landing = {s.name: name for name in group.names for s in self._moves[name].sources}
+        landing = self._landing(group)
         renamed = {old: literal(new.db_name) for old, new in landing.items() if old != new}
         scans = []
         for origin in self._source.groups(landing):
@@ -97,3 +100,6 @@ class Relocated(Source):
             )
             scans.append(self._source.read(origin).selectExpr(*columns))
         return union_all(scans) if scans else empty_table(self.spark, group.schema)
+
+    def _landing(self, group: CollectionGroup) -> dict[Name, Name]:
+        return {s.name: name for name in group.names for s in self._moves[name].sources}

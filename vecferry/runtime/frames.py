@@ -1,4 +1,4 @@
-"""Moving metadata between Python and Spark. Collection rows never take this path."""
+"""Small helpers around DataFrames. Only metadata ever moves between Python and Spark."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -41,3 +41,14 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables, by column name. A column that a table lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """A file scan, dealt out to all cores if a few files of middling size would leave some idle.
+
+    This pays before costly work on each row. A scan with more splits than cores, or a tiny one
+    with a single split, is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_lumpy = len(scan.inputFiles()) < cores and 1 < scan.rdd.getNumPartitions() <= cores
+    return scan.repartition(cores) if is_lumpy else scan

@@ -51,3 +51,8 @@ def map_concurrently(
             return [future.result() for future in futures]
         finally:
             stopped.set()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent actions at the same time, and return their results."""
+    return map_concurrently(spark, lambda action: action(), actions)

@@ -52,6 +52,10 @@ class Source(ABC):
         """This store, read in requests of that many rows. Files are not read by request."""
         return self
 
+    def is_clustered(self, group: CollectionGroup) -> bool:
+        """Whether each task of ``read`` gets rows of few partitions, so a copy needs no shuffle."""
+        return False
+
     def describe(self, names: Iterable[Name]) -> list[Collection]:
         names, known = list(names), self.collections()
         if missing := [str(name) for name in names if name not in known]:
@@ -115,17 +119,22 @@ class Target(Source):
         new_keys: Container[Name] = (),
         batch_size: int | None = None,
         marks: Marks | None = None,
+        clustered: bool = False,
     ) -> dict[Name, int]:
         """Append each row to the member of ``group`` that it names, matching columns by name.
 
         The collections in ``new_keys`` ignore the rows' keys and assign unused ones. No unit
-        handed to the store holds more than ``batch_size`` rows. Returns the number of rows per
-        member, counted during the write.
+        handed to the store holds more than ``batch_size`` rows. ``clustered`` says that the rows
+        of a partition already lie together. Returns the number of rows per member, counted
+        during the write.
         """
 
-    @abstractmethod
     def marks(self, name: Name) -> Mapping[str, Any]:
-        """The marks that were stored together with a collection's creation and appends."""
+        """The marks that were stored together with a collection's creation and appends.
+
+        A store that cannot commit them in one step with the rows does not keep them at all.
+        """
+        raise StoreError(f"{self.uri} keeps no record of progress; replace {name} instead")
 
     @abstractmethod
     def is_loaded(self, name: Name) -> bool:

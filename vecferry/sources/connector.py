@@ -7,10 +7,9 @@ from typing import Any, Protocol
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from vecferry.catalog import DEFAULT_PARTITION, PLACEMENT, Collection, Index, Name, Properties
-from vecferry.errors import StoreError
-from vecferry.functions.sql_text import among, literal, quoted
-from vecferry.groups import CollectionGroup
+from vecferry.catalog import Collection, Index, Name, Properties
+from vecferry.functions.sql_text import among, quoted
+from vecferry.groups import CollectionGroup, placed_in
 from vecferry.runtime.frames import empty_table, union_all
 from vecferry.sources.base import Marks, Target
 
@@ -91,9 +90,7 @@ class ConnectorStore(Target):
         scans = []
         for name in group.names:
             rows = self.spark.read.load(format=self._data_source, **self._options_for(name))
-            values = zip(PLACEMENT, (*name, DEFAULT_PARTITION))
-            placement = (f"{literal(value)} AS {column}" for column, value in values)
-            scans.append(rows.selectExpr(*placement, *map(quoted, group.columns)))
+            scans.append(placed_in(name, rows.selectExpr(*map(quoted, group.columns))))
         return union_all(scans) if scans else empty_table(self.spark, group.schema)
 
     def append(
@@ -104,8 +101,9 @@ class ConnectorStore(Target):
         new_keys: Container[Name] = (),
         batch_size: int | None = None,
         marks: Marks | None = None,
+        clustered: bool = False,
     ) -> dict[Name, int]:
-        """See ``Target.append``. A batch is a request, and ``marks`` are not kept."""
+        """See ``Target.append``. A batch is a request."""
         counts = {}
         for name in group.names:
             sent = [c for c in group.columns if c != group.key or name not in new_keys]
@@ -141,9 +139,6 @@ class ConnectorStore(Target):
             for index in added:
                 self._admin.create_index(name, index)
 
-    def marks(self, name: Name) -> Mapping[str, Any]:
-        raise StoreError(f"{self.uri} keeps no record of progress; replace {name} instead")
-
     def is_loaded(self, name: Name) -> bool:
         return self._admin.is_loaded(name)
 

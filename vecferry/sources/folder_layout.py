@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vecferry.catalog import DEFAULT_PARTITION, PARTITION, Collection, Name
-from vecferry.errors import StoreError
 from vecferry.functions.sql_text import by_collection, literal, quoted
 from vecferry.groups import CollectionGroup
-from vecferry.operators.layout import storage_partition
+from vecferry.operators.keys import key_in_use, unused_key
+from vecferry.operators.layout import count_folders, partition_folder, storage_partition
 from vecferry.runtime.frames import empty_table
 
 LABEL = "_collection"
@@ -33,6 +33,8 @@ FILE = "_file"
 ADDRESS = ["_write", "_row"]
 ADDRESS_SCHEMA = "_write string, _row bigint"
 
+LOCATION = [*ADDRESS, STORED_IN, FILE]
+
 
 class Tally(NamedTuple):
     """What one write put into one collection."""
@@ -92,19 +94,14 @@ def write_rows(
     """
     write_id = new_write_id()
     rows = rows.withColumns({LABEL: label_column(group), STORED_IN: storage_partition(group)})
-    if not clustered and _has_several_folders(group):
+    if not clustered and count_folders(group) > 1:
         # Otherwise every task would write a sliver into every folder. Unlike a plain
         # repartition, a rebalance spreads a hot partition over as many tasks as it needs.
         rows = rows.hint("rebalance", LABEL, STORED_IN)
-    rows = rows.withColumns(
-        {
-            "_write": F.lit(write_id),
-            "_row": F.monotonically_increasing_id(),
-            STORED_IN: F.expr(f"url_encode({STORED_IN})"),
-        }
-    )
+    rows = rows.withColumns({"_write": F.lit(write_id), "_row": F.monotonically_increasing_id()})
     if keys_above:
-        rows = rows.withColumn(group.key, _new_key(group, keys_above))
+        fresh = {n: unused_key(group.columns[group.key], above) for n, above in keys_above.items()}
+        rows = rows.withColumn(group.key, F.expr(by_collection(fresh, quoted(group.key))))
 
     observation = Observation()
     observed = rows.observe(
@@ -121,7 +118,7 @@ def write_rows(
     seen = observation.get
     partitions = {label(name): [] for name in group.names}
     for owner, partition_name in seen["partitions"]:
-        partitions[owner].append(partition_name or DEFAULT_PARTITION)
+        partitions[owner].append(DEFAULT_PARTITION if partition_name is None else partition_name)
     return {
         name: Tally(write_id, n_rows, max_key or 0, sorted(partitions[label(name)]))
         for name, n_rows, max_key in zip(group.names, seen["n_rows"], seen["max_key"])
@@ -143,31 +140,12 @@ def read_rows(
     reader = spark.read.schema(f"{schema}, {LABEL} string").option("basePath", f"{root}/{shape}")
     rows = reader.parquet(*(f"{root}/{folder}" for folder in folders))
     if partitions is not None:
-        rows = rows.where(F.col(STORED_IN).isin([F.url_encode(F.lit(p)) for p in partitions]))
-    return rows.selectExpr(
-        *map(quoted, group.row_columns),
-        *ADDRESS,
-        f"url_decode({STORED_IN}) AS {STORED_IN}",
-        f"_metadata.file_path AS {FILE}",
-    )
-
-
-def _has_several_folders(group: CollectionGroup) -> bool:
-    return sum(max(c.num_partitions, len(c.partition_names)) for c in group) > 1
-
-
-def _new_key(group: CollectionGroup, keys_above: Mapping[Name, int]) -> Column:
-    key_type = group.columns[group.key]
-    if key_type == "bigint":
-        fresh = {name: f"{max_key}L + 1 + _row" for name, max_key in keys_above.items()}
-    elif key_type == "string":
-        fresh = dict.fromkeys(keys_above, "concat_ws('-', _write, _row)")
-    else:
-        raise StoreError(f"keys can be assigned to bigint and string fields, not to {key_type}")
-    return F.expr(by_collection(fresh, quoted(group.key)))
+        rows = rows.where(F.col(STORED_IN).isin([partition_folder(F.lit(p)) for p in partitions]))
+    columns = map(quoted, group.row_columns)
+    return rows.selectExpr(*columns, *ADDRESS, STORED_IN, f"_metadata.file_path AS {FILE}")
 
 
 def _max_key_per_member(group: CollectionGroup) -> Column:
-    key = quoted(group.key) if group.columns[group.key] == "bigint" else "0L"
+    key = key_in_use(group.key, group.columns[group.key])
     maxima = (f"max(IF({LABEL} = {literal(label(name))}, {key}, 0L))" for name in group.names)
     return F.expr(f"array({', '.join(maxima)})")

@@ -15,6 +15,7 @@ from vecferry.errors import StoreError
 from vecferry.functions.sql_text import quoted, type_name
 from vecferry.groups import CollectionGroup
 from vecferry.runtime.files import Folder
+from vecferry.runtime.threads import side_by_side
 from vecferry.sources import folder_layout as layout
 from vecferry.sources.base import Marks, Target
 from vecferry.sources.folder_catalog import Contents, Entry, FolderCatalog
@@ -115,7 +116,11 @@ class FolderStore(Target):
             paths = (f"{self.uri}/deletions/{deletion}" for deletion in deletions)
             deleted = self.spark.read.schema(layout.ADDRESS_SCHEMA).parquet(*paths)
             rows = rows.join(deleted, layout.ADDRESS, "left_anti")
-        return rows if located else rows.selectExpr(*map(quoted, group.row_columns))
+        return rows if located else rows.drop(*layout.LOCATION)
+
+    def is_clustered(self, group: CollectionGroup) -> bool:
+        # Leaving deleted rows out is a join, which may shuffle the others.
+        return not any(entry.deletions for entry in self._entries(group))
 
     def table(self, name: Name) -> DataFrame:
         """The rows of one collection, served from memory if it is loaded."""
@@ -131,9 +136,12 @@ class FolderStore(Target):
         new_keys: Container[Name] = (),
         batch_size: int | None = None,
         marks: Marks | None = None,
+        clustered: bool = False,
     ) -> dict[Name, int]:
         """See ``Target.append``. A batch is a file; without a size, Spark sizes the files."""
-        counts = self.edit(group, rows, new_keys=new_keys, batch_size=batch_size, marks=marks)
+        counts = self.edit(
+            group, rows, new_keys=new_keys, batch_size=batch_size, marks=marks, clustered=clustered
+        )
         return {name: count.n_inserted for name, count in counts.items()}
 
     def edit(
@@ -151,8 +159,7 @@ class FolderStore(Target):
         """Insert and delete rows and store ``marks``, all in one atomic step.
 
         ``deletes`` holds the names and addresses of rows from ``read(located=True)``, and
-        ``truncate`` deletes all earlier rows. ``clustered`` says that the inserts are sorted by
-        collection already, which saves a shuffle.
+        ``truncate`` deletes all earlier rows. The other options are those of ``append``.
         """
         entries = self._entries(group)
         if not entries:
@@ -160,22 +167,29 @@ class FolderStore(Target):
         if inserts is not None:
             inserts = _stored_columns(inserts, group)
         stored = replace(group, collections=tuple(entry.definition for entry in entries))
+        chunks = stored.chunks(self.collections_per_job)
         inserted, deleted = {}, {}
+
+        def write_inserts() -> None:
+            for chunk in chunks if inserts is not None else ():
+                keys_above = {n: self._entry(n).max_key for n in chunk.names if n in new_keys}
+                tallies = layout.write_rows(
+                    self._rows_root,
+                    chunk,
+                    chunk.own_rows(inserts),
+                    keys_above=keys_above,
+                    batch_size=batch_size,
+                    clustered=clustered,
+                )
+                inserted.update(tallies)
+
+        def write_deletes() -> None:
+            for chunk in chunks if deletes is not None else ():
+                deleted.update(self._write_deletes(chunk, deletes))
+
         # Jobs that write below one shape folder would share its staging area, so they queue.
         with self._write_locks.setdefault(entries[0].definition.shape, threading.Lock()):
-            for chunk in stored.chunks(self.collections_per_job):
-                if deletes is not None:
-                    deleted |= self._write_deletes(chunk, deletes)
-                if inserts is not None:
-                    keys_above = {n: self._entry(n).max_key for n in chunk.names if n in new_keys}
-                    inserted |= layout.write_rows(
-                        self._rows_root,
-                        chunk,
-                        chunk.own_rows(inserts),
-                        keys_above=keys_above,
-                        batch_size=batch_size,
-                        clustered=clustered,
-                    )
+            side_by_side(self.spark, write_inserts, write_deletes)
             with self._catalog.change() as draft:
                 for name in group.names:
                     if truncate:

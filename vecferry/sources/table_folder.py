@@ -5,20 +5,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vecferry.catalog import (
-    DEFAULT_DB,
-    DEFAULT_PARTITION,
-    PLACEMENT,
-    Collection,
-    Field,
-    Name,
-    Properties,
-)
-from vecferry.errors import StoreError
-from vecferry.functions.sql_text import literal
-from vecferry.groups import CollectionGroup, columns_of
+from vecferry.catalog import DEFAULT_DB, Collection, Name, Properties
+from vecferry.groups import CollectionGroup, placed_in, plain_definition
 from vecferry.runtime.files import Folder
-from vecferry.runtime.frames import empty_table, union_all
+from vecferry.runtime.frames import empty_table, spread, union_all
 from vecferry.runtime.threads import map_concurrently
 from vecferry.sources.base import Source
 
@@ -50,16 +40,14 @@ class TableFolder(Source):
         return {name.db_name: {} for name in self._names}
 
     def collections(self) -> dict[Name, Collection]:
-        return {name: _definition(name, table) for name, table in self._tables.items()}
+        return {name: plain_definition(name, table) for name, table in self._tables.items()}
 
     def read(self, group: CollectionGroup) -> DataFrame:
-        scans = [self._placed(name) for name in group.names]
+        scans = [placed_in(name, spread(self._tables[name])) for name in group.names]
         return union_all(scans) if scans else empty_table(self.spark, group.schema)
 
-    def _placed(self, name: Name) -> DataFrame:
-        values = zip(PLACEMENT, (*name, DEFAULT_PARTITION))
-        placement = (f"{literal(value)} AS {column}" for column, value in values)
-        return self._tables[name].selectExpr(*placement, "*")
+    def is_clustered(self, group: CollectionGroup) -> bool:
+        return True
 
     @cached_property
     def _tables(self) -> dict[Name, DataFrame]:
@@ -68,10 +56,3 @@ class TableFolder(Source):
             return self.spark.read.load(path, self._format, **self._options)
 
         return dict(zip(self._names, map_concurrently(self.spark, discover, self._names)))
-
-
-def _definition(name: Name, table: DataFrame) -> Collection:
-    if reserved := [column for column in table.columns if column.lower() in PLACEMENT]:
-        raise StoreError(f"{name} uses the reserved column names {', '.join(reserved)}")
-    columns = columns_of(table)
-    return Collection(*name, tuple(Field(*column) for column in columns.items()), columns=columns)
