@@ -1,8 +1,8 @@
 """Groups of collections that are read, checked and written as one DataFrame.
 
 A job over many collections runs one Spark plan per group, not one per collection. What differs
-between the members, such as a vector's length, enters the plan as a ``CASE`` expression. Rows
-are therefore never joined on the collection's name, which would be a heavily skewed key.
+between the members, such as a vector's length, enters the plan as a ``CASE`` expression or a
+broadcast table. No join shuffles rows by the collection's name, which is a heavily skewed key.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vecferry.catalog import DEFAULT_PARTITION, PARTITION
 from vecferry.groups import CollectionGroup
-from vecferry.operators.conformity import refusal_reason
+from vecferry.operators.conformity import with_refusal_reason
 from vecferry.operators.json_lines import parse_lines
 from vecferry.runtime.scratch import materialize, scratch_scope
 from vecferry.sources.base import Target
@@ -24,7 +24,7 @@ def copy_conforming(
 
     Returns the quarantine: all other rows, whole, with their ``reason``.
     """
-    judged = rows.withColumn("reason", refusal_reason(group))
+    judged = with_refusal_reason(rows, group)
     quarantine = _set_aside(judged, quarantine_dir)
     target.append(group, judged.where("reason IS NULL"))
     return quarantine

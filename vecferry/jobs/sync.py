@@ -6,14 +6,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecferry.catalog import NAMES, Name
+from vecferry.catalog import NAMES, NAMES_SCHEMA, Name
 from vecferry.errors import PreflightError
 from vecferry.functions.sql_text import among, any_of, literal, quoted
 from vecferry.groups import CollectionGroup, names_in
 from vecferry.jobs.definitions import ensure_collections
 from vecferry.operators import edits
 from vecferry.operators.reconcile import both_sides, side_counts
-from vecferry.operators.summaries import NAMES_SCHEMA
 from vecferry.runtime.frames import collect_metadata, local_table
 from vecferry.runtime.scratch import materialize, scratch_scope
 from vecferry.sources.base import Source, Target

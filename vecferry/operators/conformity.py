@@ -1,20 +1,27 @@
 """Checking rows against their collection's definition, as a strict target would."""
 
 from collections.abc import Iterator
+from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vecferry.catalog import DYNAMIC, NAMES
+from vecferry.catalog import DYNAMIC, NAMES, NAMES_SCHEMA
 from vecferry.functions.json_objects import is_object
-from vecferry.functions.sql_text import among, by_collection, literal, quoted
+from vecferry.functions.sql_text import quoted
 from vecferry.functions.vectors import has_bad_element
 from vecferry.groups import CollectionGroup
+from vecferry.runtime.frames import local_table
 
 # The reasons for refusing a row that breaks a field's definition, the weightiest first.
 FIELD_VIOLATIONS = ("null_value", "wrong_dim", "bad_element", "too_long")
 
+_LIMITS_SCHEMA = f"""
+    {NAMES_SCHEMA}, _allows_dynamic boolean,
+    _limits array<struct<is_nullable:boolean, dim:int, max_length:int>>
+"""
+
 
 class Rule(NamedTuple):
     field_name: str
@@ -34,44 +41,58 @@ def count_violations(rows: DataFrame, group: CollectionGroup) -> DataFrame:
     )
     tally_type = "array<struct<field_name:string,violation:string,n_rows:bigint>>"
     return (
-        rows.groupBy(NAMES)
+        _with_limits(rows, group)
+        .groupBy(NAMES)
         .agg(F.array(*tallies).cast(tally_type).alias("tallies"))
         .select(*NAMES, F.inline("tallies"))
         .where("n_rows > 0")
     )
 
 
-def refusal_reason(group: CollectionGroup) -> Column:
-    """Why a row cannot go into its collection, or null if it can. Dynamic fields are free."""
-    reason = F.when(~F.expr(among(group.names)), "unknown_collection")
+def with_refusal_reason(rows: DataFrame, group: CollectionGroup) -> DataFrame:
+    """Add ``reason``: why a row cannot go into its collection, or null. Dynamic fields are free."""
+    reason = F.when(F.isnull("_limits"), "unknown_collection")
     for rule in sorted(_field_rules(group), key=lambda r: FIELD_VIOLATIONS.index(r.violation)):
         reason = reason.when(rule.is_broken, rule.violation)
-    return reason
+    return _with_limits(rows, group).select(*map(quoted, rows.columns), reason.alias("reason"))
+
+
+def _with_limits(rows: DataFrame, group: CollectionGroup) -> DataFrame:
+    """Add what the row's collection declares about each column, in the order of the columns.
+
+    The broadcast has one row per member. As ``CASE`` expressions, this many limits would make
+    the generated code too long for the JVM to compile.
+    """
+    records = []
+    for collection in group:
+        declared = {field.field_name: asdict(field) for field in collection.field_defs}
+        limits = [declared.get(column) for column in group.columns]
+        records.append((*collection.name, collection.enable_dynamic, limits))
+    limits_table = local_table(rows.sparkSession, records, _LIMITS_SCHEMA)
+    return rows.join(F.broadcast(limits_table), NAMES, "left")
 
 
 def _field_rules(group: CollectionGroup) -> Iterator[Rule]:
-    for column, data_type in group.columns.items():
-        value = quoted(column)
-        declared = {c.name: f for c in group for f in c.field_defs if f.field_name == column}
-        required = [name for name, f in declared.items() if not f.is_nullable]
-        dim = by_collection({name: literal(f.dim) for name, f in declared.items()})
-        max_length = by_collection({name: literal(f.max_length) for name, f in declared.items()})
-
-        if required:
-            yield Rule(column, "null_value", F.expr(f"{value} IS NULL AND {among(required)}"))
-        if data_type == "string":
-            yield Rule(column, "too_long", F.expr(f"octet_length({value}) > {max_length}"))
-        if data_type == "binary":
-            yield Rule(column, "wrong_dim", F.expr(f"8L * octet_length({value}) != {dim}"))
-        if data_type.startswith("array"):
-            yield Rule(column, "wrong_dim", F.expr(f"array_size({value}) != {dim}"))
+    """The rules that some member has. Columns without any are left out of the scan."""
+    for i, (column, data_type) in enumerate(group.columns.items()):
+        value, limit = quoted(column), f"_limits[{i}]"
+        declared = [field for c in group for field in c.field_defs if field.field_name == column]
+        has_dim = any(field.dim is not None for field in declared)
+
+        if not all(field.is_nullable for field in declared):
+            yield Rule(column, "null_value", F.expr(f"{value} IS NULL AND NOT {limit}.is_nullable"))
+        if data_type == "string" and any(field.max_length is not None for field in declared):
+            yield Rule(column, "too_long", F.expr(f"octet_length({value}) > {limit}.max_length"))
+        if data_type == "binary" and has_dim:
+            yield Rule(column, "wrong_dim", F.expr(f"8L * octet_length({value}) != {limit}.dim"))
+        if data_type.startswith("array") and has_dim:
+            yield Rule(column, "wrong_dim", F.expr(f"array_size({value}) != {limit}.dim"))
         if data_type == "array<float>":
             yield Rule(column, "bad_element", has_bad_element(column))
 
 
 def _dynamic_rules(group: CollectionGroup) -> Iterator[Rule]:
     if DYNAMIC in group.columns:
-        is_set = F.isnotnull(DYNAMIC)
-        allowed = F.expr(among(c.name for c in group if c.enable_dynamic))
+        is_set, allowed = F.isnotnull(DYNAMIC), F.col("_allows_dynamic")
         yield Rule(DYNAMIC, "not_dynamic", is_set & ~allowed)
         yield Rule(DYNAMIC, "bad_json", is_set & allowed & ~is_object(DYNAMIC))

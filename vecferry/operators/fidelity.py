@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from vecferry.catalog import NAMES
 from vecferry.functions import vectors
 from vecferry.groups import CollectionGroup
+from vecferry.operators.keys import regroup
 from vecferry.operators.reconcile import both_sides, side_counts
 from vecferry.operators.summaries import for_every_collection
 from vecferry.runtime.scratch import materialize
@@ -24,11 +25,9 @@ def vector_drift(
     verdicts = materialize(_verdicts(rows, group, vector))
     changed_keys = verdicts.where("verdict = 'changed'").select(group.row_key)
     drifts = (
-        rows.select(*group.row_key, F.col(vector).alias("vector"))
-        .join(changed_keys, group.row_key, "left_semi")
-        .groupBy(F.struct(*group.row_key).alias("pair"))
-        .agg(F.min("vector").alias("one"), F.max("vector").alias("other"))
-        .select("pair.*", vectors.differences("one", "other").alias("gaps"))
+        regroup(rows.join(changed_keys, group.row_key, "left_semi"), group.row_key)
+        .agg(F.min(vector).alias("one"), F.max(vector).alias("other"))
+        .select("_key.*", vectors.differences("one", "other").alias("gaps"))
         .select(*NAMES, F.array_max("gaps").alias("gap"), vectors.norm("gaps").alias("distance"))
     )
     counts = (

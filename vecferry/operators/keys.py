@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from vecferry.catalog import NAMES
@@ -51,6 +51,17 @@ def with_dense_keys(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataF
     return renumbered.select(*map(quoted, rows.columns), "old_id")
 
 
+def regroup(rows: DataFrame, key: Sequence[str]) -> GroupedData:
+    """Group by the ``key`` columns, as the struct ``_key``, with a shuffle of their own.
+
+    A plain ``groupBy`` would share the shuffle of an earlier join on the same columns. Spark
+    could then not split a hot key of that join, and all its rows would meet in one task. The
+    hash comes first because it sorts faster than names that most rows have in common.
+    """
+    columns = [quoted(column) for column in key]
+    return rows.groupBy(F.xxhash64(*columns).alias("_hash"), F.struct(*columns).alias("_key"))
+
+
 def best_per_key(
     rows: DataFrame, key: Sequence[str], rank: Column, *, lowest: bool = False
 ) -> DataFrame:
@@ -61,9 +72,9 @@ def best_per_key(
     others = F.struct(*(quoted(column) for column in rows.columns if column not in key))
     best = F.min_by(others, rank) if lowest else F.max_by(others, rank)
     return (
-        rows.groupBy(*key)
+        regroup(rows, key)
         .agg(best.alias("_best"), F.count("*").alias("n_candidates"))
-        .select(*key, "_best.*", "n_candidates")
+        .select("_key.*", "_best.*", "n_candidates")
     )
 
 

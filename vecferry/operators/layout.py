@@ -34,11 +34,6 @@ def partition_folder(partition_name: Column) -> Column:
     return F.when(partition_name.rlike(_SAFE_NAME), partition_name).otherwise(hashed)
 
 
-def count_folders(group: CollectionGroup) -> int:
-    """How many partitions and buckets the members declare."""
-    return sum(max(c.num_partitions, len(c.partition_names)) for c in group)
-
-
 def bucket_number(partition: Column) -> Column:
     """The number in the name of a bucket."""
     return F.substr(partition, F.lit(len(BUCKET_PREFIX) + 1)).cast("int")

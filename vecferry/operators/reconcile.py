@@ -12,12 +12,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vecferry.catalog import NAMES, PARTITION, Name
+from vecferry.catalog import NAMES, NAMES_SCHEMA, PARTITION, Name
 from vecferry.functions.digests import column_hash, digest, hash_total
 from vecferry.functions.sql_text import among, quoted
 from vecferry.groups import CollectionGroup
+from vecferry.operators.keys import regroup
 from vecferry.operators.ranking import number_rows, running_total
-from vecferry.operators.summaries import NAMES_SCHEMA, for_every_collection
+from vecferry.operators.summaries import for_every_collection
 from vecferry.runtime.frames import local_table
 from vecferry.runtime.scratch import materialize
 
@@ -151,15 +152,9 @@ def differing_rows(
     if by_value:
         return rows.groupBy(values).agg(*side_counts()).where("n_source != n_target")
     unequal = materialize(count_by_content(source, target, group).where("n_source != n_target"))
-    # One struct as the key, so that this shuffle is not merged with the join's, which would
-    # keep Spark from splitting a hot digest there.
-    return (
-        with_digest(rows, group)
-        .join(unequal, CONTENT)
-        .withColumn("_content", F.struct(*CONTENT))
-        .dropDuplicates(["_content"])
-        .select(*values, "n_source", "n_target")
-    )
+    found = with_digest(rows, group).join(unequal, CONTENT)
+    example = F.first(F.struct(*values, "n_source", "n_target")).alias("_example")
+    return regroup(found, CONTENT).agg(example).select("_example.*")
 
 
 def differing_keys(source: DataFrame, target: DataFrame, group: CollectionGroup) -> DataFrame:

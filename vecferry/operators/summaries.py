@@ -5,14 +5,12 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vecferry.catalog import NAMES, Name
+from vecferry.catalog import NAMES, NAMES_SCHEMA, Name
 from vecferry.functions.sql_text import quoted
 from vecferry.groups import CollectionGroup, columns_of
 from vecferry.operators.layout import partition_key_text
 from vecferry.runtime.frames import local_table
 
-NAMES_SCHEMA = "db_name string, collection_name string"
-
 # The bytes that a value of each type takes, as SQL with the column in place of {}.
 _VECTOR_BYTES = {
     "array<float>": "4L * array_size({})",

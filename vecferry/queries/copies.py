@@ -11,7 +11,7 @@ from vecferry.groups import CollectionGroup
 from vecferry.jobs import reshape
 from vecferry.jobs.export import export_json, restore_json
 from vecferry.jobs.migrate import migrate
-from vecferry.operators.layout import bucket_number, partition_key_text
+from vecferry.operators.layout import bucket_number, partition_folder, partition_key_text
 from vecferry.operators.summaries import for_every_collection
 from vecferry.queries.rehearsal import (
     PASSAGE_KEY,
@@ -126,14 +126,16 @@ def copy_named_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     target = reopened(target)
     figures = (
         target.union_over(lambda rows, _: rows.select(*NAMES, STORED_IN, VECTOR), located=True)
-        .groupBy(*NAMES, F.col(STORED_IN).alias(PARTITION))
+        .groupBy(*NAMES, STORED_IN)
         .agg(F.count("*").alias("n_rows"), vector_checksum())
     )
     declared = _partitions(source.definitions_table()).withColumn("declared", F.lit(True))
     return (
         _partitions(target.definitions_table())
         .join(declared, PLACEMENT, "left")
-        .join(figures, PLACEMENT, "left")
+        .withColumn(STORED_IN, partition_folder(F.col(PARTITION)))
+        .join(figures, [*NAMES, STORED_IN], "left")
+        .drop(STORED_IN)
         .fillna({"declared": False, "n_rows": 0, "abs_sum": 0})
     )
 

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecferry.catalog import DEFAULT_PARTITION, NAMES
+from vecferry.catalog import DEFAULT_PARTITION, NAMES, NAMES_SCHEMA
 from vecferry.jobs import definitions
 from vecferry.jobs.migrate import migrate
-from vecferry.operators.summaries import NAMES_SCHEMA
 from vecferry.plans.moves import plan_moves
 from vecferry.queries.rehearsal import (
     contents,

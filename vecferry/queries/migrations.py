@@ -5,14 +5,14 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecferry.catalog import NAMES, Name
+from vecferry.catalog import NAMES, NAMES_SCHEMA, Name
 from vecferry.functions.sql_text import literal, quoted
 from vecferry.groups import columns_of
 from vecferry.jobs import load
 from vecferry.jobs.cutover import cut_over
 from vecferry.jobs.definitions import pending_indexes
 from vecferry.jobs.migrate import migrate
-from vecferry.operators.summaries import NAMES_SCHEMA, for_every_collection
+from vecferry.operators.summaries import for_every_collection
 from vecferry.queries.rehearsal import (
     VECTOR,
     contents,

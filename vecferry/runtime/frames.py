@@ -43,6 +43,12 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
+def parquet_options(table: DataFrame) -> dict[str, str]:
+    """Writer options that keep Parquet from building dictionaries of vector elements in vain."""
+    vectors = (column for column, data_type in table.dtypes if data_type == "array<float>")
+    return {f"parquet.enable.dictionary#{column}.list.element": "false" for column in vectors}
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """A file scan, dealt out to all cores if a few files of middling size would leave some idle.
 

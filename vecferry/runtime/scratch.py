@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vecferry.errors import MigrationError
 from vecferry.runtime.files import TemporaryFolder
+from vecferry.runtime.frames import parquet_options
 
 _tables_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("tables", default=None)
 
@@ -31,7 +32,7 @@ def materialize(table: DataFrame) -> DataFrame:
     folder = TemporaryFolder(spark, _shared_root(spark), "table")
     if (made := _tables_in_scope.get()) is not None:
         made.append(folder)
-    table.write.parquet(folder.uri)
+    table.write.options(**parquet_options(table)).parquet(folder.uri)
     return spark.read.schema(table.schema).parquet(folder.uri)
 
 

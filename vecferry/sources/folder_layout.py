@@ -22,8 +22,8 @@ from vecferry.catalog import DEFAULT_PARTITION, PARTITION, Collection, Name
 from vecferry.functions.sql_text import by_collection, literal, quoted
 from vecferry.groups import CollectionGroup
 from vecferry.operators.keys import key_in_use, unused_key
-from vecferry.operators.layout import count_folders, partition_folder, storage_partition
-from vecferry.runtime.frames import empty_table
+from vecferry.operators.layout import partition_folder, storage_partition
+from vecferry.runtime.frames import empty_table, parquet_options
 
 LABEL = "_collection"
 STORED_IN = "_partition"
@@ -94,7 +94,7 @@ def write_rows(
     """
     write_id = new_write_id()
     rows = rows.withColumns({LABEL: label_column(group), STORED_IN: storage_partition(group)})
-    if not clustered and count_folders(group) > 1:
+    if not clustered:
         # Otherwise every task would write a sliver into every folder. Unlike a plain
         # repartition, a rebalance spreads a hot partition over as many tasks as it needs.
         rows = rows.hint("rebalance", LABEL, STORED_IN)
@@ -111,6 +111,7 @@ def write_rows(
         F.expr(f"collect_set(struct({LABEL}, {PARTITION})) AS partitions"),
     )
     writer = observed.write.mode("append").partitionBy(LABEL, "_write", STORED_IN)
+    writer = writer.options(**parquet_options(rows))
     if batch_size:
         writer = writer.option("maxRecordsPerFile", batch_size)
     writer.parquet(f"{root}/{shape_folder(group.collections[0])}")
