@@ -15,6 +15,8 @@ def source(spark, tmp_path):
 def test_a_copy_falls_behind_and_is_brought_up_to_date(spark, source, tmp_path, capsys):
     target_dir = str(tmp_path / "target")
     run = ["--source", source.uri, "--target", target_dir, "--skip", "a.y", "--target-db", "t"]
+    assert main(["migrate", *run, "--dry-run"]) == 0
+    assert main(["verify", *run, "--by", "counts"]) == 1
     assert main(["migrate", *run, "--batch-size", "1", "--skip-index"]) == 0
     assert "created" in capsys.readouterr().out
     assert main(["migrate", *run]) == 1
@@ -22,10 +24,14 @@ def test_a_copy_falls_behind_and_is_brought_up_to_date(spark, source, tmp_path,
     source.append(source.group([Name("a", "x")]), table(spark, [Item(3)]))
     checks = [["verify", *run, "--by", by] for by in ("counts", "fingerprints", "rows")]
     assert [main(check) for check in checks] == [1, 1, 1]
+    assert main(["diff", "keys", *run]) == 0
+    assert "|3  |missing|" in capsys.readouterr().out
     assert main(["sync", "upsert", *run, "--time-column", "at"]) == 0
     assert main(["compact", "--target", target_dir]) == 0
     assert [main(check) for check in checks] == [0, 0, 0]
-    assert main(["index", *run]) == main(["load", *run]) == 0
+    assert main(["index", *run]) == main(["verify", *run, "--by", "definitions"]) == 0
+    assert main(["load", *run, "--memory-budget", "1"]) == 1
+    assert main(["load", *run]) == 0
 
 
 def test_export_restore_and_inspect(spark, source, tmp_path):
@@ -38,6 +44,38 @@ def test_export_restore_and_inspect(spark, source, tmp_path):
     assert spark.read.parquet(output).where("grain = 'total'").first()[3:] == (2, 1, 2)
 
 
+def test_lines_and_rows_that_do_not_fit_are_set_aside(spark, source, tmp_path, capsys):
+    # Made up for the test, the second line broken on purpose.
+    lines = ['{"id":3,"vec":[1,2],"text":"much too long"}', '{"id":4']
+    (tmp_path / "lines.json").write_text("\n".join(lines))
+    importing = ["import", str(tmp_path / "lines.json"), "a.x", "--fields", "text", "vec"]
+    assert main([*importing, "--target", source.uri, "--quarantine", str(tmp_path / "q1")]) == 0
+    assert "bad_json" in capsys.readouterr().out
+
+    run = ["--source", source.uri, "--target", str(tmp_path / "target")]
+    assert main(["define", *run]) == 0
+    assert main(["adapt", *run, "--quarantine", str(tmp_path / "q2")]) == 0
+    assert "too_long" in capsys.readouterr().out
+
+
+def test_rows_and_changes_are_followed(spark, source, tmp_path, capsys):
+    def stream(kind, rows):
+        inbox = str(tmp_path / kind)
+        rows.write.parquet(inbox)
+        return [inbox, "--state-dir", f"{inbox}-state", "--time-column", "at"]
+
+    rows = table(spark, [Item(3)])
+    log = table(spark, [Item(1)]).selectExpr(
+        "*", "7L AS change_id", "'delete' AS change_kind", "at AS logged_at"
+    )
+    for kind, content in (("rows", rows), ("changes", log)):
+        assert main(["follow", kind, *stream(kind, content), "--target", source.uri]) == 0
+    stored = FolderStore(spark, source.uri).table(Name("a", "x"))
+    assert sorted(items_of(stored)) == [Item(2), Item(3)]
+    assert main(["lag", *stream("lag", log)]) == 0
+    assert "2025-01-01 00:00:00" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("wrong", [["--batch-size", "0"], ["--batch-size", "1k"], ["--unknown"]])
 def test_bad_options_are_rejected(wrong):
     with pytest.raises(SystemExit, match="2"):

@@ -21,6 +21,7 @@ from vecferry import (
 )
 from vecferry.jobs.definitions import add_missing_indexes
 from vecferry.jobs.export import export_json, restore_json
+from vecferry.jobs.verify import verify_definitions
 from vecferry.queries.rehearsal import reopened
 
 AX, AY, BX = Name("a", "x"), Name("a", "y"), Name("b", "x")
@@ -100,6 +101,11 @@ def test_a_refused_run_writes_nothing(source, target, options, error, message):
     assert files_of(target) == []
 
 
+def test_a_dry_run_reports_and_writes_nothing(source, target):
+    assert statuses(migrate(source, target, "b.*", dry_run=True)) == {"b.x": "created"}
+    assert files_of(target) == []
+
+
 def test_every_conflict_is_named(source, target):
     fill(target, [collection("a.y"), collection("b.x"), collection("a.w", alias_names=("x",))], [])
     before = files_of(target)
@@ -143,6 +149,28 @@ def test_skipped_indexes_can_be_added_once(source, target):
     assert add_missing_indexes(source, reopened(target)) == {AX: []}
 
 
+def test_every_part_of_a_definition_is_compared(spark, target):
+    def index(name, **params):
+        return Index(name, "vec", "FLAT", "L2", params)
+
+    original = collection(
+        props={"k": None}, alias_names=("main",), index_defs=(index("i", a="1", b="2"), index("j"))
+    )
+    indexes = (index("j", a="1"), index("i", b="2", a="1"))
+    copy = collection(field_defs=WIDER[::-1], num_shards=2, index_defs=indexes)
+    fill(target, [copy], [Item(1, partition_name="p")])
+    found = verify_definitions(MemorySource(spark, [original]), target, [AX])
+    lacking = found.selectExpr("part", "item", "source_value IS NULL", "target_value IS NULL")
+    assert sorted(lacking.collect()) == [
+        ("alias", "main", False, True),
+        ("field", "vec", False, False),
+        ("index", "j", False, False),
+        ("partition", "p", True, False),
+        ("property", "k", False, True),
+        ("setting", "num_shards", False, False),
+    ]
+
+
 def test_replace_drops_only_selected_collections(source, target):
     fill(target, [collection("a.x"), collection("b.x")], [Item(8), Item(9, db_name="b")])
     report = migrate(source, target, "a.*", if_exists="replace")
@@ -157,6 +185,25 @@ def test_merge_unites_rows_and_aliases(source, target):
     assert target.databases() == {"t": {}}
 
 
+def test_namesakes_can_be_renamed_and_are_still_verified(source, target, tmp_path):
+    def qualified(old):
+        return replace(old, collection_name=f"{old.db_name}_{old.collection_name}")
+
+    options = {"target_db": "t", "redefine": qualified, "report_dir": str(tmp_path / "reports")}
+    report = cut_over(source, target, "a.x,b.x", **options)
+    assert statuses(report) == {"t.a_x": "loaded", "t.b_x": "loaded"}
+    assert (ids(target, Name("t", "a_x")), ids(target, Name("t", "b_x"))) == ([1, 1, 2], [4])
+
+
+def test_a_new_partition_key_gives_one_file_per_bucket(target):
+    fill(target, [collection()], [Item(i, partition_name=f"p{i % 5}") for i in range(100)])
+    migrate(target, target, target_db="t", redefine=lambda old: old.with_partition_key("id", 2))
+    assert ids(target, Name("t", "x")) == list(range(100))
+    assert len(target.table(Name("t", "x")).inputFiles()) == 2
+    with pytest.raises(ValueError, match="buckets by missing"):
+        collection().with_partition_key("missing", 2)
+
+
 def test_partitions_can_be_copied_one_after_the_other(source, target):
     migrate(source, target, "a.x", partitions=["p"])
     assert ids(target, AX) == [2]
@@ -206,6 +253,17 @@ def test_load_maps_names_and_skips_what_is_loaded(source, target, caplog):
     assert "Skipped t.y" in caplog.text
 
 
+def test_load_counts_resident_collections_against_the_budget(source, target):
+    migrate(source, target, "a.*")
+    target.load(AY)
+    five_rows = 5 * (len("t") + 2 * 4)
+    with pytest.raises(PreflightError, match=f"{five_rows} bytes would be resident"):
+        load_collections(source, target, "a.x", memory_budget=five_rows - 1)
+    assert not target.is_loaded(AX)
+    load_collections(source, target, "a.x", memory_budget=five_rows)
+    assert target.is_loaded(AX)
+
+
 def test_load_stops_at_a_collection_that_the_target_lacks(source, target, caplog):
     migrate(source, target, "a.x")
     with pytest.raises(StoreError, match="b.x"):

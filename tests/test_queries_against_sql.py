@@ -16,6 +16,8 @@ from vecferry.queries import (
     migrations_sql,
     planning,
     planning_sql,
+    redesigns,
+    redesigns_sql,
     updates,
     updates_sql,
     verification,
@@ -30,6 +32,7 @@ EXPECTED = {
     migrations.append_into_existing_collections: migrations_sql.APPENDED_COLLECTIONS,
     migrations.replace_existing_collections: migrations_sql.REPLACED_COLLECTIONS,
     migrations.merge_collections: migrations_sql.MERGED_COLLECTIONS,
+    migrations.migrate_into_spark_tables: migrations_sql.TABLES_AND_VIEWS,
     migrations.load_collections: migrations_sql.LOADED_COLLECTIONS,
     migrations.migrate_verify_load: migrations_sql.CUTOVER,
     planning.validate_run_requests: planning_sql.REQUEST_VERDICTS,
@@ -49,6 +52,9 @@ EXPECTED = {
     copies.copy_named_partitions: copies_sql.NAMED_PARTITIONS,
     copies.copy_listed_partitions: copies_sql.LISTED_PARTITIONS,
     copies.export_restore_json: copies_sql.RESTORED_IMAGES,
+    redesigns.flatten_with_renames: redesigns_sql.RENAMED_COLLECTIONS,
+    redesigns.change_partition_key: redesigns_sql.REBUCKETED_PASSAGES,
+    redesigns.split_hot_tenants: redesigns_sql.SPLIT_COLLECTIONS,
     dynamic.profile_dynamic_fields: dynamic_sql.DYNAMIC_FIELD_PROFILE,
     dynamic.copy_with_quarantine: dynamic_sql.QUARANTINE_OUTCOMES,
     inventory.count_collections: inventory_sql.COUNTS_WITH_TOTALS,
@@ -58,6 +64,7 @@ EXPECTED = {
     inventory.find_merge_key_conflicts: inventory_sql.SHARED_KEYS,
     updates.resume_partial_copy: updates_sql.RESUMED_COPIES,
     updates.copy_incremental: updates_sql.TOPPED_UP_COPIES,
+    updates.delete_vanished_keys: updates_sql.PRUNED_COPIES,
     updates.remove_double_appends: updates_sql.DEDUPLICATED_COPIES,
     updates.repair_target: updates_sql.REPAIRED_COPIES,
     updates.restore_partition_placement: updates_sql.RESTORED_PARTITIONS,
@@ -67,6 +74,7 @@ EXPECTED = {
     verification.reconcile_by_key: verification_sql.DIFFERING_KEYS,
     verification.find_missing_key_ranges: verification_sql.MISSING_KEY_RANGES,
     verification.map_reassigned_ids: verification_sql.REASSIGNED_IDS,
+    verification.translate_change_keys: verification_sql.TRANSLATED_CHANGES,
     verification.check_vector_fidelity: verification_sql.VECTOR_DRIFT,
     verification.check_search_parity: verification_sql.NEAREST_PASSAGES,
 }

@@ -101,7 +101,8 @@ def test_upserted_rows_come_whole_from_the_winning_side(spark, data_dir):
     result = updates.upsert_into_target(spark, data_dir)
     assert_matches_sql(result.drop("body", "embedding"), data_dir, updates_sql.UPSERTED_KEYS)
     columns = (*ROW_KEY, "written_at", "body", "embedding")
-    for actions, table in (("action != 'kept'", "passages"), ("action = 'kept'", "target_passages")):
+    winning_side = {"action != 'kept'": "passages", "action = 'kept'": "target_passages"}
+    for actions, table in winning_side.items():
         held = spellings(run_sql(data_dir, f"FROM {table}"), columns)
         assert spellings(records(result.where(actions)), columns) <= held
 

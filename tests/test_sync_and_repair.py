@@ -88,6 +88,14 @@ def test_only_missing_keys_are_appended(target):
     assert totals(sync.append_missing_keys(*job)) == (0, 0)
 
 
+def test_only_vanished_keys_are_deleted(target):
+    held = [Item(1, "other"), Item(2), Item(2), Item(1, collection_name="y")]
+    job = stores(target, [Item(1), Item(3)], held)
+    assert totals(sync.delete_vanished_keys(*job)) == (3, 0)
+    assert items_of(target.read(job[2])) == held[:1]
+    assert totals(sync.delete_vanished_keys(*job)) == (0, 0)
+
+
 def test_newer_rows_are_appended_and_older_ones_counted(target):
     source_items = [Item(1, at=day(2)), Item(2), Item(2, at=day(1)), Item(2, at=day(3))]
     job = stores(target, [*source_items, Item(1, collection_name="y")], [Item(1, at=day(1))])

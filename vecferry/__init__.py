@@ -12,7 +12,14 @@ from vecferry.groups import CollectionGroup
 from vecferry.jobs.cutover import cut_over
 from vecferry.jobs.load import load_collections
 from vecferry.jobs.migrate import migrate
-from vecferry.sources import ConnectorStore, FolderStore, JsonExport, Snapshot, TableFolder
+from vecferry.sources import (
+    ConnectorStore,
+    FolderStore,
+    JsonExport,
+    Snapshot,
+    SparkTables,
+    TableFolder,
+)
 
 __all__ = [
     "Collection",
@@ -27,6 +34,7 @@ __all__ = [
     "PreflightError",
     "SelectionError",
     "Snapshot",
+    "SparkTables",
     "StoreError",
     "TableFolder",
     "VerificationError",

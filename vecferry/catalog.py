@@ -12,6 +12,7 @@ from typing import Any, NamedTuple
 
 DEFAULT_DB = "default"
 DEFAULT_PARTITION = "_default"
+BUCKET_PREFIX = f"{DEFAULT_PARTITION}_"
 
 NAMES = ["db_name", "collection_name"]
 NAMES_SCHEMA = "db_name string, collection_name string"
@@ -119,6 +120,11 @@ class Collection:
     def partition_key(self) -> str | None:
         return next((f.field_name for f in self.field_defs if f.is_partition_key), None)
 
+    @property
+    def layout(self) -> tuple[str, int] | None:
+        """Equal for collections that put a row into the same partition or bucket."""
+        return (self.partition_key, self.num_partitions) if self.partition_key else None
+
     @property
     def shape(self) -> tuple:
         """Equal for collections whose rows can share one DataFrame."""
@@ -136,6 +142,18 @@ class Collection:
             return self
         return replace(self, partition_names=united, num_partitions=len(united))
 
+    def with_partition_key(self, field_name: str, n_buckets: int) -> Collection:
+        """This definition with buckets by that field, in place of its partitions or buckets."""
+        if n_buckets < 1 or field_name not in (f.field_name for f in self.field_defs):
+            raise ValueError(f"{self.name} cannot have {n_buckets} buckets by {field_name}")
+        marked = (replace(f, is_partition_key=f.field_name == field_name) for f in self.field_defs)
+        return replace(
+            self,
+            field_defs=tuple(marked),
+            num_partitions=n_buckets,
+            partition_names=tuple(f"{BUCKET_PREFIX}{i}" for i in range(n_buckets)),
+        )
+
     def to_dict(self) -> dict[str, Any]:
         return asdict(self)
 

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from vecferry.functions.sql_text import literal, quoted
 
-MEMBERS_TYPE = "array<struct<name:string,json_type:string,value:string>>"
-
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 

@@ -112,6 +112,7 @@ def plain_definition(name: Name, table: DataFrame) -> Collection:
 
 
 def placed_in(name: Name, table: DataFrame) -> DataFrame:
-    """The rows of an ordinary table, as rows of that collection's default partition."""
+    """A table's rows as rows of that collection: of its default partition, unless they name one."""
     values = zip(PLACEMENT, (*name, DEFAULT_PARTITION))
-    return table.selectExpr(*(f"{literal(value)} AS {column}" for column, value in values), "*")
+    added = (f"{literal(value)} AS {c}" for c, value in values if c not in table.columns)
+    return table.selectExpr(*added, "*")

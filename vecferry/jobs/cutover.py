@@ -9,7 +9,7 @@ from vecferry.errors import VerificationError
 from vecferry.jobs.load import load_each
 from vecferry.jobs.migrate import migrate
 from vecferry.jobs.verify import verify_rows
-from vecferry.plans.moves import Relocated, plan_moves
+from vecferry.plans.moves import Redefinition, Relocated, plan_moves
 from vecferry.plans.selection import WILDCARD, Selection
 from vecferry.runtime.frames import collect_metadata, local_table
 from vecferry.sources.base import Source, Target
@@ -28,6 +28,7 @@ def cut_over(
     *,
     report_dir: str,
     target_db: str | None = None,
+    redefine: Redefinition | None = None,
     **migrate_options: Any,
 ) -> DataFrame:
     """Migrate a selection, compare the stored rows with the source and load what is equal.
@@ -36,9 +37,9 @@ def cut_over(
     the status ``differs`` and is not loaded; after writing the report, the job then raises
     ``VerificationError``.
     """
-    moves = {move.name: move for move in plan_moves(source, include, skip, target_db)}
+    moves = {move.name: move for move in plan_moves(source, include, skip, target_db, redefine)}
     selected = [original.name for move in moves.values() for original in move.sources]
-    migrate(source, target, selected, target_db=target_db, **migrate_options)
+    migrate(source, target, selected, target_db=target_db, redefine=redefine, **migrate_options)
 
     compared = verify_rows(Relocated(source, moves.values()), target, list(moves))
     checks = {Name(*row[:2]): row for row in collect_metadata(compared, "collections")}

@@ -1,10 +1,13 @@
 """Creating databases, empty collections and index definitions on a target."""
 
 import logging
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import replace
 
 from vecferry.catalog import DEFAULT_DB, Collection, Index, Name
+from vecferry.errors import PreflightError
+from vecferry.groups import CollectionGroup
 from vecferry.plans.moves import Move, plan_moves
 from vecferry.plans.preflight import Action, Step, missing_databases, preflight
 from vecferry.plans.selection import WILDCARD, Selection
@@ -61,6 +64,14 @@ def ensure_collections(target: Target, collections: Iterable[Collection]) -> Non
     target.create_collections(missing)
 
 
+def create_new_collections(target: Target, group: CollectionGroup) -> None:
+    """Create the group's members, or raise ``PreflightError`` if any of their names is taken."""
+    claims = Counter([*target.collections(), *group.names])
+    if taken := sorted(name for name, times in claims.items() if times > 1):
+        raise PreflightError(f"{name} exists in the target" for name in taken)
+    ensure_collections(target, group)
+
+
 def pending_indexes(original: Collection, copy: Collection) -> list[Index]:
     """The original's indexes that the copy has no counterpart for, by name or by field."""
     names = {index.index_name for index in copy.index_defs}

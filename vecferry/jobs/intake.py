@@ -4,17 +4,21 @@ The quarantine is written first, to a folder that must not exist. A repeated run
 before it could append the good rows a second time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vecferry.catalog import DEFAULT_PARTITION, PARTITION
+from vecferry.catalog import DEFAULT_PARTITION, NAMES, NAMES_SCHEMA, PARTITION, Name
+from vecferry.functions.json_objects import to_json_text
 from vecferry.groups import CollectionGroup
 from vecferry.operators.conformity import with_refusal_reason
+from vecferry.operators.field_mapping import convert
 from vecferry.operators.json_lines import parse_lines
+from vecferry.runtime.frames import empty_table, union_all
 from vecferry.runtime.scratch import materialize, scratch_scope
-from vecferry.sources.base import Target
+from vecferry.runtime.threads import map_concurrently
+from vecferry.sources.base import Source, Target
 
 
 def copy_conforming(
@@ -30,6 +34,39 @@ def copy_conforming(
     return quarantine
 
 
+def copy_adapted(
+    source: Source,
+    target: Target,
+    names: Sequence[Name],
+    quarantine_dir: str,
+    renames: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Append to existing collections whose fields differ from their source's in name or type.
+
+    Fields pair by ``renames`` (old to new) or by name, if need be ignoring case, and values are
+    cast. A row that would lose a value this way is refused as ``lost_value``; the others must
+    fit the target's definition. Returns the quarantine: each refused ``row`` as JSON, with its
+    names and ``reason``.
+    """
+    plans = [
+        (goal, _adapted(source.read(source.group(goal.names)), goal, renames or {}))
+        for origin in source.groups(names)
+        for goal in target.groups(origin.names)
+    ]
+    as_text = to_json_text(F.col("_original")).alias("row")
+    verdicts = [judged.select(*NAMES, "reason", as_text) for _, judged in plans]
+    no_rows = empty_table(source.spark, f"{NAMES_SCHEMA}, reason string, row string")
+    quarantine = _set_aside(union_all([no_rows, *verdicts]), quarantine_dir)
+
+    def append(plan: tuple[CollectionGroup, DataFrame]) -> None:
+        goal, judged = plan
+        new_keys = {collection.name for collection in goal if collection.auto_id}
+        target.append(goal, judged.where("reason IS NULL"), new_keys=new_keys)
+
+    map_concurrently(source.spark, append, plans)
+    return quarantine
+
+
 @scratch_scope()
 def import_lines(
     lines: DataFrame,
@@ -55,6 +92,16 @@ def import_lines(
     return quarantine
 
 
+def count_reasons(quarantine: DataFrame) -> DataFrame:
+    """How many rows each collection refused for each reason."""
+    return quarantine.groupBy(*NAMES, "reason").agg(F.count("*").alias("n_rows"))
+
+
+def _adapted(rows: DataFrame, goal: CollectionGroup, renames: Mapping[str, str]) -> DataFrame:
+    judged = with_refusal_reason(convert(rows, goal.columns, renames), goal)
+    return judged.withColumn("reason", F.expr("IF(_loses_value, 'lost_value', reason)"))
+
+
 def _set_aside(judged: DataFrame, quarantine_dir: str) -> DataFrame:
     # Refused rows are few and scattered; without the rebalance each task would write a tiny file.
     judged.where("reason IS NOT NULL").hint("rebalance").write.parquet(quarantine_dir)

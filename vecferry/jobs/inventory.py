@@ -1,8 +1,10 @@
 """Taking stock of a store: how much each collection holds, and what in it would cause trouble."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
-from vecferry.catalog import DYNAMIC, NAMES
+from vecferry.catalog import DYNAMIC, NAMES, Name
 from vecferry.operators import conformity, dynamic_fields, summaries
 from vecferry.sources.base import Source
 
@@ -18,10 +20,11 @@ def count_with_totals(store: Source) -> DataFrame:
     return summaries.count_rollup(count_rows(store), store.databases_table())
 
 
-def estimate_memory(store: Source) -> DataFrame:
-    """The bytes of vectors and of text in every collection, to size a target before loading."""
-    volumes = store.union_over(lambda rows, _: summaries.row_volumes(rows))
-    return summaries.load_volumes(volumes, store.collections())
+def estimate_memory(store: Source, names: Iterable[Name] | None = None) -> DataFrame:
+    """The vector and text bytes of the named collections, or all, to size a target for loading."""
+    names = list(store.collections() if names is None else names)
+    volumes = store.union_over(lambda rows, _: summaries.row_volumes(rows), names)
+    return summaries.load_volumes(volumes, names)
 
 
 def estimate_keys(store: Source) -> DataFrame:

@@ -5,6 +5,8 @@ import logging
 from pyspark.sql import DataFrame
 
 from vecferry.catalog import Name
+from vecferry.errors import PreflightError
+from vecferry.jobs.inventory import estimate_memory
 from vecferry.plans.moves import plan_moves
 from vecferry.plans.selection import WILDCARD, Selection
 from vecferry.runtime.frames import local_table
@@ -26,13 +28,19 @@ def load_collections(
     skip: str = "",
     *,
     target_db: str | None = None,
+    memory_budget: int | None = None,
     parallel_jobs: int = DEFAULT_PARALLEL_JOBS,
 ) -> DataFrame:
     """Load the target collections that a migration with the same selection fills.
 
+    With a ``memory_budget`` in bytes, nothing is loaded unless the vectors and texts of these
+    collections and of those already resident fit into it. Indexes are not counted.
+
     Returns one row per collection, with ``status`` ``loaded`` or, if it was already, ``skipped``.
     """
     names = [move.name for move in plan_moves(source, include, skip, target_db)]
+    if memory_budget is not None:
+        _require_room(target, names, memory_budget)
     statuses = load_each(target, names, parallel_jobs)
     records = (
         (*name, statuses[name], target.is_loaded(name), progress_no, len(names))
@@ -62,3 +70,11 @@ def load_each(
     statuses = map_concurrently(target.spark, load, list(enumerate(names, 1)), parallel_jobs)
     log.info("%d collections are resident", len(names))
     return dict(zip(names, statuses))
+
+
+def _require_room(target: Target, names: list[Name], memory_budget: int) -> None:
+    resident = {*names, *filter(target.is_loaded, target.collections())}
+    total = "coalesce(sum(vector_bytes + text_bytes), 0)"
+    needed = estimate_memory(target, resident).selectExpr(total).first()[0]
+    if needed > memory_budget:
+        raise PreflightError([f"{needed} bytes would be resident, but only {memory_budget} may"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vecferry.catalog import PARTITION, Name
 from vecferry.groups import CollectionGroup
 from vecferry.jobs.definitions import create_definitions
-from vecferry.plans.moves import Relocated, plan_moves
+from vecferry.plans.moves import Redefinition, Relocated, plan_moves
 from vecferry.plans.preflight import Action, IfExists, Step, preflight
 from vecferry.plans.selection import WILDCARD, Selection
 from vecferry.runtime.frames import local_table
@@ -32,6 +32,7 @@ def migrate(
     skip: str = "",
     *,
     target_db: str | None = None,
+    redefine: Redefinition | None = None,
     batch_size: int | None = None,
     skip_schema: bool = False,
     skip_index: bool = False,
@@ -42,6 +43,7 @@ def migrate(
     partitions: Sequence[str] | None = None,
     collections_per_job: int | None = None,
     parallel_jobs: int = DEFAULT_PARALLEL_JOBS,
+    dry_run: bool = False,
 ) -> DataFrame:
     """Copy the selected collections, definitions and rows, from ``source`` to ``target``.
 
@@ -52,6 +54,7 @@ def migrate(
     Args:
         include, skip: the selection and its exceptions; see ``plans.selection``.
         target_db: one database for all collections, instead of their own.
+        redefine: gives each copy other names, settings, buckets or indexes than its source has.
         batch_size: the most rows in a request to a server (1000 by default) or in a file.
         skip_schema: create nothing, and append to existing collections with the same fields.
         skip_index: leave index definitions out.
@@ -65,6 +68,7 @@ def migrate(
         partitions: copy only the rows of these named partitions.
         collections_per_job: fewer make a stop cost less work, but scan a shared table more often.
         parallel_jobs: how many Spark jobs run at once.
+        dry_run: stop after the preflight, and report what the run would do.
 
     Returns:
         One row per target collection, with its ``status`` (see ``plans.preflight.Action``), the
@@ -74,7 +78,7 @@ def migrate(
         if value is not None and value < 1:
             raise ValueError(f"{option} must be positive, not {value}")
     steps = preflight(
-        plan_moves(source, include, skip, target_db),
+        plan_moves(source, include, skip, target_db, redefine),
         source,
         target,
         skip_schema=skip_schema,
@@ -83,6 +87,8 @@ def migrate(
         strict=strict,
         partitions=partitions,
     )
+    if dry_run:
+        return _report(target, steps, copied={}, finished_in={})
     earlier = [s.name for s in steps if s.action in (Action.RESUME, Action.DONE_BEFORE)]
     last_run = {name: target.marks(name)["run_no"] for name in earlier}
     run_no = 1 + max(last_run.values(), default=0)
@@ -106,14 +112,13 @@ def migrate(
             new_keys=new_keys,
             batch_size=batch_size,
             marks=completed,
-            # A collection that was made by hand may be laid out differently from its source.
-            clustered=planned.is_clustered(group) and not skip_schema,
+            clustered=planned.is_clustered(group),
         )
         for name, n_rows in counts.items():
             log.info("[%d/%d] Copied %d rows to %s", next(progress), len(moves), n_rows, name)
         return counts
 
-    per_job = collections_per_job or min(source.collections_per_job, target.collections_per_job)
+    per_job = collections_per_job or source.collections_per_job
     jobs = [job for group in target.groups(planned.collections()) for job in group.chunks(per_job)]
     results = map_concurrently(target.spark, copy, jobs, parallel_jobs)
     copied = {name: n_rows for counts in results for name, n_rows in counts.items()}

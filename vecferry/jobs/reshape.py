@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vecferry.catalog import DYNAMIC, NAMES, Name
-from vecferry.errors import PreflightError
 from vecferry.groups import CollectionGroup, names_in
-from vecferry.jobs.definitions import ensure_collections
+from vecferry.jobs.definitions import create_new_collections
 from vecferry.operators import dynamic_fields, keys
 from vecferry.runtime.scratch import scratch_scope
 from vecferry.sources.base import Target
@@ -80,8 +79,6 @@ def merge_latest(
 
 
 def _create_for(rows: DataFrame, target: Target, key: str, names: list[Name]) -> CollectionGroup:
-    if taken := sorted(target.collections().keys() & set(names)):
-        raise PreflightError(f"{name} exists in the target" for name in taken)
     group = CollectionGroup.modelled_on(rows, key, names)
-    ensure_collections(target, group)
+    create_new_collections(target, group)
     return group

@@ -58,6 +58,14 @@ def append_missing_keys(source: Source, target: Target, group: CollectionGroup)
     return edit_report(target.spark, {name: EditCounts(0, n) for name, n in counts.items()})
 
 
+@scratch_scope()
+def delete_vanished_keys(source: Source, target: FolderStore, group: CollectionGroup) -> DataFrame:
+    """Delete the keys that are gone from the source, which appends and upserts never notice."""
+    require_stable_keys(group)
+    edit = edits.vanished_keys(source.read(group), target.read(group, located=True), group)
+    return edit_report(target.spark, target.edit(group, *edit))
+
+
 def append_newer_rows(
     source: Source, target: Target, group: CollectionGroup, time: str
 ) -> DataFrame:

@@ -5,17 +5,30 @@ from pyspark.sql import functions as F
 
 from vecferry.catalog import NAMES, PLACEMENT, Name
 from vecferry.errors import VerificationError
+from vecferry.functions.sql_text import among
 from vecferry.groups import CollectionGroup
 from vecferry.operators import reconcile
 from vecferry.operators.summaries import for_every_collection
+from vecferry.plans import audits
 from vecferry.runtime.frames import collect_metadata
 from vecferry.sources.base import Source
 
 
-def verify_counts(source: Source, target: Source) -> DataFrame:
-    """The cheapest check, which reads no values: row counts by collection and partition."""
-    sides = (store.union_over(lambda rows, _: rows.select(PLACEMENT)) for store in (source, target))
-    return reconcile.compare_counts(*sides, source.collections(), target.collections())
+def verify_definitions(source: Source, target: Source, names: list[Name]) -> DataFrame:
+    """Each field, setting, property, partition, alias and index in which a copy differs."""
+    sides = (store.definitions_table().where(among(names)) for store in (source, target))
+    return audits.definition_differences(*sides)
+
+
+def verify_counts(source: Source, target: Source, names: list[Name]) -> DataFrame:
+    """Row counts by collection and partition, also for copies not yet made. No values are read."""
+    copied = sorted(target.collections().keys() & names)
+    return reconcile.compare_counts(
+        source.union_over(lambda rows, _: rows.select(PLACEMENT), names),
+        target.union_over(lambda rows, _: rows.select(PLACEMENT), copied),
+        names,
+        copied,
+    )
 
 
 def verify_fingerprints(source: Source, target: Source, names: list[Name]) -> DataFrame:

@@ -52,14 +52,12 @@ def upsert(source: DataFrame, stored: DataFrame, group: CollectionGroup, time: s
 
 def missing_keys(source: DataFrame, stored: DataFrame, group: CollectionGroup) -> Edit:
     """Insert all source rows of the keys that are not stored."""
-    missing = materialize(
-        both_sides(source.select(group.row_key), stored.select(group.row_key))
-        .groupBy(group.row_key)
-        .agg(F.bool_and("in_source").alias("is_missing"))
-        .where("is_missing")
-        .select(group.row_key)
-    )
-    return Edit(inserts=_of_keys(source, missing))
+    return Edit(inserts=_without_keys_of(source, stored, group))
+
+
+def vanished_keys(source: DataFrame, stored: DataFrame, group: CollectionGroup) -> Edit:
+    """Delete all stored rows of the keys that the source does not have."""
+    return Edit(deletes=_without_keys_of(stored, source, group))
 
 
 def surplus_copies(source: DataFrame, stored: DataFrame, group: CollectionGroup) -> Edit:
@@ -117,6 +115,18 @@ def _of_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, keys.columns, "left_semi")
 
 
+def _without_keys_of(rows: DataFrame, others: DataFrame, group: CollectionGroup) -> DataFrame:
+    """An anti join that is safe when a key is hot in ``others``, a side that Spark cannot split."""
+    unshared = materialize(
+        both_sides(rows.select(group.row_key), others.select(group.row_key))
+        .groupBy(group.row_key)
+        .agg(F.bool_and("in_source").alias("is_unshared"))
+        .where("is_unshared")
+        .select(group.row_key)
+    )
+    return _of_keys(rows, unshared)
+
+
 def _addresses(stored: DataFrame, group: CollectionGroup) -> DataFrame:
     """Each stored row's content and address, kept so that the rows are scanned only once."""
     return materialize(with_digest(stored, group).select(*CONTENT, *ADDRESS))

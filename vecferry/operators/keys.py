@@ -10,6 +10,7 @@ from vecferry.errors import StoreError
 from vecferry.functions.digests import digest
 from vecferry.functions.sql_text import quoted
 from vecferry.operators.ranking import number_rows
+from vecferry.runtime.scratch import materialize
 
 # Assigned keys stay below this, so that a stray key near the end of the range cannot use it up.
 KEY_CEILING = 2**62
@@ -51,6 +52,25 @@ def with_dense_keys(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataF
     return renumbered.select(*map(quoted, rows.columns), "old_id")
 
 
+def translate_keys(links: DataFrame, pairs: DataFrame, key: str) -> DataFrame:
+    """Add ``new_id`` to rows that name an old ``key``, by ``reconcile.pair_reassigned_keys``.
+
+    ``status`` is ``translated``, or else says why ``new_id`` is null: the key is ``unknown`` to
+    the source, was ``not_copied``, or is ``ambiguous`` because its rows have several new keys
+    or look like the rows of other keys.
+    """
+    status = """CASE WHEN count(new_id) = 0 THEN 'not_copied'
+        WHEN count(*) = 1 AND every(status = 'matched') THEN 'translated' ELSE 'ambiguous' END"""
+    # One row per old key, so that the join can neither multiply links nor be stuck with a hot key.
+    verdicts = materialize(
+        pairs.where("old_id IS NOT NULL")
+        .groupBy(*NAMES, F.col("old_id").alias(key))
+        .agg(F.max("new_id").alias("new_id"), F.expr(status).alias("status"))
+        .withColumn("new_id", F.expr("IF(status = 'translated', new_id, NULL)"))
+    )
+    return links.join(verdicts, [*NAMES, key], "left").fillna("unknown", "status")
+
+
 def regroup(rows: DataFrame, key: Sequence[str]) -> GroupedData:
     """Group by the ``key`` columns, as the struct ``_key``, with a shuffle of their own.
 

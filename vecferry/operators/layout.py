@@ -3,12 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vecferry.catalog import DEFAULT_PARTITION, PARTITION
+from vecferry.catalog import BUCKET_PREFIX, DEFAULT_PARTITION, PARTITION
 from vecferry.functions.sql_text import by_collection, literal, quoted
 from vecferry.groups import CollectionGroup
 
-BUCKET_PREFIX = f"{DEFAULT_PARTITION}_"
-
 # Names that every file system takes. Spark keeps __HIVE_DEFAULT_PARTITION__ for nulls.
 _SAFE_NAME = r"^(?!__HIVE)\w{1,100}\z"
 

@@ -47,9 +47,9 @@ def nearest_keys(
     whose vector is finite and as long as its own. A key counts once, with its best score, and
     ties go to the smaller key. Probes with another metric or an unusable vector find nothing.
     """
-    usable = probes.where(F.col("metric").isin(*scoring.METRICS) & vectors.is_usable("query_vector"))
+    is_usable = F.col("metric").isin(*scoring.METRICS) & vectors.is_usable("query_vector")
     candidates = []
-    for page in _pages(usable, probes_per_scan):
+    for page in _pages(probes.where(is_usable), probes_per_scan):
         found = union_all(
             _candidates(rows, page, key, vector, k).withColumn("side", F.lit(side))
             for side, rows in sides.items()

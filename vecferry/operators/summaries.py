@@ -119,6 +119,24 @@ def hot_partition_keys(rows: DataFrame, group: CollectionGroup, share: float = 0
     )
 
 
+def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
+    """Exactly the non-null values that hold at least ``share`` of a collection, with ``n_rows``.
+
+    ``rows`` come from a store, so the totals that are broadcast are bounded by its catalogue.
+    """
+    if not 0 < share <= 1:
+        raise ValueError(f"the share must be above 0 and at most 1, not {share}")
+    totals = row_counts(rows).withColumnRenamed("n_rows", "n_all")
+    return (
+        rows.where(F.isnotnull(column))
+        .groupBy(*NAMES, column)
+        .agg(F.count("*").alias("n_rows"))
+        .join(F.broadcast(totals), NAMES)
+        .where(F.col("n_rows") >= F.col("n_all") * share)
+        .drop("n_all")
+    )
+
+
 def _bytes(rows: DataFrame, sizes: Mapping[str, str]) -> Column:
     terms = (
         f"coalesce({sizes[data_type].format(quoted(column))}, 0)"

@@ -1,10 +1,12 @@
-"""Reports on tables of definitions that explain why a preflight would refuse a run."""
+"""Reports on tables of definitions: why a preflight would refuse a run, and how copies differ."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vecferry.catalog import NAMES
 
+_SETTINGS = ("description", "auto_id", "enable_dynamic", "consistency", "num_shards")
+
 _FIELD_ATTRIBUTES = (
     "data_type",
     "dim",
@@ -83,6 +85,37 @@ def schema_differences(source: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
+def definition_differences(source: DataFrame, target: DataFrame) -> DataFrame:
+    """One row per ``part`` of a definition, such as an index, that only one side has as it is.
+
+    ``item`` names it, and the two values spell it as JSON; null means that the side lacks it.
+    """
+    return (
+        _parts(source, "source_value")
+        .join(_parts(target, "target_value"), [*NAMES, "part", "item"], "full")
+        .where("source_value IS DISTINCT FROM target_value")
+    )
+
+
+def _parts(definitions: DataFrame, value_column: str) -> DataFrame:
+    def listed(part: str, items: str, name: str, value: str) -> str:
+        row = f"struct('{part}' AS part, {name} AS item, to_json({value}) AS {value_column})"
+        return f"coalesce(transform({items}, x -> {row}), array())"
+
+    settings = ", ".join(f"'{setting}', string({setting})" for setting in _SETTINGS)
+    params = "map_from_entries(sort_array(map_entries(coalesce(x.params, map())))) AS params"
+    index = f"struct(x.field_name, x.index_type, x.metric, {params})"
+    lists = (
+        listed("setting", f"map_entries(map({settings}))", "x.key", "struct(x.value)"),
+        listed("property", "map_entries(props)", "x.key", "struct(x.value)"),
+        listed("field", "field_defs", "x.field_name", "x"),
+        listed("partition", "partition_names", "x", "struct()"),
+        listed("alias", "alias_names", "x", "struct()"),
+        listed("index", "index_defs", "x.index_name", index),
+    )
+    return definitions.selectExpr(*NAMES, f"inline(concat({', '.join(lists)}))")
+
+
 def _claims(definitions: DataFrame, store: str) -> DataFrame:
     names = "array_union(array(collection_name), coalesce(alias_names, array()))"
     return definitions.selectExpr("*", f"explode({names}) AS claimed_name").selectExpr(

@@ -1,18 +1,21 @@
 """Where each selected collection lands on the target."""
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from vecferry.catalog import Collection, Name, Properties
+from vecferry.catalog import NAMES, Collection, Name, Properties
 from vecferry.functions.sql_text import by_collection, literal, quoted
 from vecferry.groups import CollectionGroup
 from vecferry.plans.selection import BLANKS, WILDCARD, Selection, select_collections
 from vecferry.runtime.frames import empty_table, union_all
 from vecferry.sources.base import Source
 
+# Turns a source's definition into its copy's: with other names, settings, buckets or indexes.
+Redefinition = Callable[[Collection], Collection]
+
 
 @dataclass(frozen=True)
 class Move:
@@ -38,30 +41,36 @@ class Move:
 
 
 def plan_moves(
-    source: Source, include: Selection = WILDCARD, skip: str = "", target_db: str | None = None
+    source: Source,
+    include: Selection = WILDCARD,
+    skip: str = "",
+    target_db: str | None = None,
+    redefine: Redefinition | None = None,
 ) -> list[Move]:
     """Resolve a selection in the source's catalogue and map it to target names.
 
     Collections keep their database unless ``target_db`` names one for all of them. That one
-    inherits no properties, and collections of the same name meet in it as one move.
+    inherits no properties. Collections that end up with the same names meet as one move.
     """
     target_db = (target_db or "").strip(BLANKS)
     inherited = {} if target_db else source.databases()
-    arrivals = defaultdict(list)
+    sources, twins = defaultdict(list), defaultdict(list)
     for selected in source.describe(select_collections(source.collections(), include, skip)):
-        arrivals[Name(target_db or selected.db_name, selected.collection_name)].append(selected)
+        twin = redefine(selected) if redefine else selected
+        twin = replace(twin, db_name=target_db or twin.db_name)
+        sources[twin.name].append(selected)
+        twins[twin.name].append(twin)
     return [
-        Move(tuple(sources), _united(sources, name.db_name), inherited.get(name.db_name, {}))
-        for name, sources in arrivals.items()
+        Move(tuple(sources[name]), _united(twins[name]), inherited.get(name.db_name, {}))
+        for name in sources
     ]
 
 
-def _united(sources: list[Collection], db_name: str) -> Collection:
-    """The first source's definition, with the partitions and aliases of all."""
-    aliases = dict.fromkeys(alias for source in sources for alias in source.alias_names)
-    united = replace(sources[0], db_name=db_name, alias_names=tuple(aliases))
-    return united.with_partitions(
-        name for source in sources if not source.partition_key for name in source.partition_names
+def _united(twins: list[Collection]) -> Collection:
+    """The first definition, with the partitions and aliases of all."""
+    aliases = dict.fromkeys(alias for twin in twins for alias in twin.alias_names)
+    return replace(twins[0], alias_names=tuple(aliases)).with_partitions(
+        name for twin in twins if not twin.partition_key for name in twin.partition_names
     )
 
 
@@ -85,15 +94,16 @@ class Relocated(Source):
         return {name: move.definition for name, move in self._moves.items()}
 
     def is_clustered(self, group: CollectionGroup) -> bool:
-        return all(map(self._source.is_clustered, self._source.groups(self._landing(group))))
+        same_layout = all(s.layout == c.layout for c in group for s in self._moves[c.name].sources)
+        origins = self._source.groups(self._landing(group))
+        return same_layout and all(map(self._source.is_clustered, origins))
 
     def read(self, group: CollectionGroup) -> DataFrame:
         landing = self._landing(group)
-        renamed = {old: literal(new.db_name) for old, new in landing.items() if old != new}
+        new_names = {column: _renamed(column, landing) for column in NAMES}
         scans = []
         for origin in self._source.groups(landing):
-            values = {column: quoted(column) for column in origin.row_columns}
-            values["db_name"] = by_collection(renamed, "db_name")
+            values = {column: quoted(column) for column in origin.row_columns} | new_names
             columns = (
                 f"{values.get(column, f'CAST(NULL AS {data_type})')} AS {quoted(column)}"
                 for column, data_type in group.row_columns.items()
@@ -103,3 +113,10 @@ class Relocated(Source):
 
     def _landing(self, group: CollectionGroup) -> dict[Name, Name]:
         return {s.name: name for name in group.names for s in self._moves[name].sources}
+
+
+def _renamed(column: str, landing: dict[Name, Name]) -> str:
+    """SQL for one of a row's two names on the target."""
+    part = NAMES.index(column)
+    changed = {old: literal(new[part]) for old, new in landing.items() if old[part] != new[part]}
+    return by_collection(changed, column)

@@ -18,6 +18,17 @@ SOURCE_ROWS = """source_rows AS (
     ) SEMI JOIN source_collections USING (db_name, collection_name, row_table)
 )"""
 
+# Follows SOURCE_ROWS: the collections with a partition key, and their rows with its value.
+KEYED_ROWS = """keyed AS (
+    SELECT db_name, collection_name, num_partitions,
+        list_filter(field_defs, lambda f: f.is_partition_key)[1].field_name AS partition_key
+    FROM source_collections WHERE partition_key IS NOT NULL
+),
+keyed_rows AS (
+    SELECT *, CASE partition_key WHEN 'tenant' THEN tenant WHEN 'brand' THEN brand END AS key_value
+    FROM source_rows JOIN keyed USING (db_name, collection_name)
+)"""
+
 # Each source collection's definition, with the figures that a true copy of it has.
 SOURCE_CONTENTS = f"""{SOURCE_ROWS},
 source_contents AS (

@@ -3,7 +3,13 @@
 Where a run may choose a value, such as a new key or a bucket, that column is left out.
 """
 
-from vecferry.queries.common_sql import ABS_SUM, PASSAGE_VALUES, SOURCE_CONTENTS, SOURCE_ROWS
+from vecferry.queries.common_sql import (
+    ABS_SUM,
+    KEYED_ROWS,
+    PASSAGE_VALUES,
+    SOURCE_CONTENTS,
+    SOURCE_ROWS,
+)
 
 COPIED_PASSAGES = f"""
 SELECT db_name, collection_name, partition_name, passage_id, {PASSAGE_VALUES}
@@ -49,16 +55,10 @@ FROM source_contents
 """
 
 PARTITION_KEY_COUNTS = f"""
-WITH {SOURCE_ROWS},
-keyed AS (
-    SELECT db_name, collection_name, num_partitions,
-        list_filter(field_defs, lambda f: f.is_partition_key)[1].field_name AS partition_key
-    FROM source_collections WHERE partition_key IS NOT NULL
-)
-SELECT db_name, collection_name,
-    CASE partition_key WHEN 'tenant' THEN tenant WHEN 'brand' THEN brand END AS key_value,
-    count(*) AS n_rows, 1::BIGINT AS n_buckets, num_partitions
-FROM source_rows JOIN keyed USING (db_name, collection_name) GROUP BY ALL
+WITH {SOURCE_ROWS}, {KEYED_ROWS}
+SELECT db_name, collection_name, key_value, count(*) AS n_rows, 1::BIGINT AS n_buckets,
+    num_partitions
+FROM keyed_rows GROUP BY ALL
 """
 
 NAMED_PARTITIONS = f"""

@@ -1,13 +1,14 @@
 """Whole migrations with their various options, and loading afterwards."""
 
 from collections.abc import Iterable, Mapping
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecferry.catalog import NAMES, NAMES_SCHEMA, Name
 from vecferry.functions.sql_text import literal, quoted
-from vecferry.groups import columns_of
+from vecferry.groups import columns_of, placed_in
 from vecferry.jobs import load
 from vecferry.jobs.cutover import cut_over
 from vecferry.jobs.definitions import pending_indexes
@@ -25,7 +26,8 @@ from vecferry.queries.rehearsal import (
     writable_target,
 )
 from vecferry.runtime.frames import empty_table, local_table, union_all
-from vecferry.sources import FolderStore, TableFolder
+from vecferry.runtime.scratch import scratch_folder
+from vecferry.sources import FolderStore, SparkTables, TableFolder
 
 # The plain tables of the folder, by the database that each is to go into.
 TABLE_DATABASES = {
@@ -181,6 +183,23 @@ def migrate_table_folder(
     return union_all(_column_profile(name, target.table(name)) for name in target.collections())
 
 
+def migrate_into_spark_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move everything into tables of the session's catalog, and query each table and view.
+
+    The databases get a random prefix and stay in the catalog, as the result reads from them.
+    """
+    prefix = f"rehearsal_{uuid4().hex[:8]}_"
+    target = SparkTables(spark, prefix, scratch_folder(spark, "tables"))
+    migrate(source_snapshot(spark, data_dir), target)
+    known_as = [
+        Name(collection.db_name, name)
+        for collection in target.collections().values()
+        for name in (collection.collection_name, *collection.alias_names)
+    ]
+    tables = (placed_in(name, spark.table(target.table_name(name))) for name in known_as)
+    return _totals(spark, known_as, tables).withColumnRenamed("collection_name", "known_as")
+
+
 def load_collections(
     spark: SparkSession,
     data_dir: str,
@@ -226,10 +245,14 @@ def _rows_before(target: FolderStore, names: Iterable[Name]) -> DataFrame:
 def _served(target: FolderStore) -> DataFrame:
     """``n_rows`` and ``abs_sum`` of each loaded collection, from memory."""
     loaded = [name for name in target.collections() if target.is_loaded(name)]
-    no_rows = empty_table(target.spark, f"{NAMES_SCHEMA}, {VECTOR} array<float>")
-    rows = union_all([no_rows, *(target.table(name).to(no_rows.schema) for name in loaded)])
+    return _totals(target.spark, loaded, map(target.table, loaded))
+
+
+def _totals(spark: SparkSession, names: list[Name], tables: Iterable[DataFrame]) -> DataFrame:
+    no_rows = empty_table(spark, f"{NAMES_SCHEMA}, {VECTOR} array<float>")
+    rows = union_all([no_rows, *(table.to(no_rows.schema) for table in tables)])
     figures = rows.groupBy(NAMES).agg(F.count("*").alias("n_rows"), vector_checksum())
-    return for_every_collection(loaded, figures)
+    return for_every_collection(names, figures)
 
 
 def _column_profile(name: Name, rows: DataFrame) -> DataFrame:

@@ -78,6 +78,12 @@ SELECT collection_name,
 FROM namesakes LEFT JOIN keys USING (collection_name)
 """
 
+TABLES_AND_VIEWS = f"""
+WITH {SOURCE_CONTENTS}
+SELECT db_name, unnest(list_append(alias_names, collection_name)) AS known_as, n_rows, abs_sum
+FROM source_contents
+"""
+
 LOADED_COLLECTIONS = f"""
 WITH {TARGET_CONTENTS}
 SELECT db_name, collection_name, if(is_loaded, 'skipped', 'loaded') AS status,

@@ -17,6 +17,7 @@ from vecferry.sources import FolderStore, Snapshot
 # The snapshot's tables of passages, and the columns that its row tables have in common.
 PASSAGES = "passages"
 TARGET_PASSAGES = "target_passages"
+CHANGES = "passage_changes"
 PASSAGE_KEY = "passage_id"
 VECTOR = "embedding"
 WRITTEN_AT = "written_at"

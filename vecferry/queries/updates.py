@@ -10,6 +10,7 @@ from vecferry.jobs.reshape import store_rows
 from vecferry.operators.keys import best_per_key
 from vecferry.operators.reconcile import both_sides, side_counts
 from vecferry.queries.rehearsal import (
+    CHANGES,
     PASSAGE_KEY,
     PASSAGES,
     TARGET_PASSAGES,
@@ -55,8 +56,19 @@ def copy_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the rows written since each target collection's newest, and show the new marks."""
     source, target, group = _begun_copies(spark, data_dir)
     report = sync.append_newer_rows(source, target, group, WRITTEN_AT)
-    after = contents(target, group.names)
-    return report.join(after.selectExpr(*NAMES, "n_rows AS rows_after", "newest AS new_mark"), NAMES)
+    return report.join(contents(target, group.names), NAMES).selectExpr(
+        *report.columns, "n_rows AS rows_after", "newest AS new_mark"
+    )
+
+
+def delete_vanished_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the rows whose key the source no longer has, and count before and after."""
+    source, target, group = _begun_copies(spark, data_dir)
+    before = contents(target, group.names)
+    report = sync.delete_vanished_keys(source, target, group)
+    return _outcome(before, report, target, group).select(
+        *NAMES, "rows_before", "n_deleted", "rows_after", "abs_sum"
+    )
 
 
 def remove_double_appends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +122,7 @@ def apply_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy all passages, apply the changes logged since, and return every row of the result."""
     source = source_snapshot(spark, data_dir)
     target, copied = copy_for_changes(source)
-    sync.apply_changes(source.table("passage_changes"), target, PASSAGE_KEY, WRITTEN_AT)
+    sync.apply_changes(source.table(CHANGES), target, PASSAGE_KEY, WRITTEN_AT)
     return all_rows_like(target, copied).select(
         *copied.row_key, "tenant", "body", VECTOR, WRITTEN_AT, "change_id"
     )
@@ -136,8 +148,8 @@ def _begun_copies(
     """The source, a writable copy of the target's rows, and the collections that both have."""
     source, target = source_snapshot(spark, data_dir), empty_target(spark)
     begun = set(store_rows(source.table(TARGET_PASSAGES), target, PASSAGE_KEY).names)
-    group = source.group_in(PASSAGES)
-    return source, target, group.where(lambda c: c.name in begun and (with_auto_id or not c.auto_id))
+    group = source.group_in(PASSAGES).where(lambda c: with_auto_id or not c.auto_id)
+    return source, target, group.where(lambda c: c.name in begun)
 
 
 def _outcome(

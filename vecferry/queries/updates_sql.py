@@ -43,6 +43,15 @@ JOIN marks USING (db_name, collection_name)
 GROUP BY db_name, collection_name, old_mark
 """
 
+PRUNED_COPIES = f"""
+WITH {_BEGUN_WITH_STABLE_KEYS}
+SELECT db_name, collection_name, count(*) AS rows_before,
+    count(*) FILTER (n_source = 0) AS n_deleted, count(*) FILTER (n_source > 0) AS rows_after,
+    coalesce(sum({ABS_SUM}) FILTER (n_source > 0), 0) AS abs_sum
+FROM target_passages JOIN by_key USING (db_name, collection_name, passage_id)
+GROUP BY db_name, collection_name
+"""
+
 DEDUPLICATED_COPIES = f"""
 WITH {_ALL_BEGUN}
 SELECT db_name, collection_name, sum(n_target)::BIGINT AS rows_before,

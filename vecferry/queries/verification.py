@@ -4,11 +4,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vecferry.catalog import PLACEMENT, Collection
+from vecferry.catalog import NAMES, PLACEMENT, Collection
 from vecferry.groups import CollectionGroup
 from vecferry.jobs import verify
-from vecferry.operators import fidelity, reconcile, search
+from vecferry.operators import fidelity, keys, reconcile, search
 from vecferry.queries.rehearsal import (
+    CHANGES,
     PASSAGE_KEY,
     PASSAGES,
     TARGET_PASSAGES,
@@ -63,6 +64,16 @@ def map_reassigned_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.pair_reassigned_keys(source.read(group), target.read(group), group)
 
 
+def translate_change_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each logged change to a collection with assigned keys, the target key that it means."""
+    source, target, group = _copied(spark, data_dir, lambda collection: collection.auto_id)
+    pairs = reconcile.pair_reassigned_keys(source.read(group), target.read(group), group)
+    changes = group.own_rows(source.table(CHANGES))
+    return keys.translate_keys(changes, pairs, group.key).selectExpr(
+        *NAMES, "change_id", "change_kind", f"{group.key} AS old_id", "new_id", "status"
+    )
+
+
 def check_vector_fidelity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many copied vectors have changed, and by how much."""
     source, target, group = _copied(spark, data_dir, _keeps_keys)

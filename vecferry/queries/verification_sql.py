@@ -109,6 +109,19 @@ SELECT db_name, collection_name, max(passage_id) FILTER (in_source) AS old_id,
 FROM ranked GROUP BY db_name, collection_name, content, place, n_copies
 """
 
+TRANSLATED_CHANGES = f"""
+WITH verdicts AS (
+    SELECT db_name, collection_name, old_id AS passage_id, max(new_id) AS candidate,
+        CASE WHEN candidate IS NULL THEN 'not_copied'
+            WHEN list(status) = ['matched'] THEN 'translated' ELSE 'ambiguous' END AS verdict
+    FROM ({REASSIGNED_IDS}) GROUP BY db_name, collection_name, old_id
+)
+SELECT db_name, collection_name, change_id, change_kind, passage_id AS old_id,
+    if(verdict = 'translated', candidate, NULL) AS new_id, coalesce(verdict, 'unknown') AS status
+FROM passage_changes SEMI JOIN ({_COPIED} AND auto_id) USING (db_name, collection_name)
+LEFT JOIN verdicts USING (db_name, collection_name, passage_id)
+"""
+
 VECTOR_DRIFT = f"""
 WITH {_COPIED_WITH_STABLE_KEYS}, {_PAIRS},
 compared AS (

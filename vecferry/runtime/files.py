@@ -18,6 +18,9 @@ class Folder:
         self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri: str = self._fs.makeQualified(path).toString()
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._path_class(self.uri))
+
     def exists(self, relative: str) -> bool:
         return self._fs.exists(self._path(relative))
 

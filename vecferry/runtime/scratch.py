@@ -1,7 +1,7 @@
 """Intermediate tables in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -20,7 +20,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return TemporaryFolder(spark, _shared_root(spark), purpose).uri
 
 
-def materialize(table: DataFrame) -> DataFrame:
+def materialize(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``table`` to shared storage now and return it as read from there.
 
     The result is computed once and survives the loss of executors. It also joins well: Spark
@@ -32,7 +32,7 @@ def materialize(table: DataFrame) -> DataFrame:
     folder = TemporaryFolder(spark, _shared_root(spark), "table")
     if (made := _tables_in_scope.get()) is not None:
         made.append(folder)
-    table.write.options(**parquet_options(table)).parquet(folder.uri)
+    table.write.options(**parquet_options(table)).partitionBy(*partition_by).parquet(folder.uri)
     return spark.read.schema(table.schema).parquet(folder.uri)
 
 

@@ -5,6 +5,7 @@ from vecferry.sources.connector import ConnectorStore, ServerAdmin
 from vecferry.sources.folder_store import FolderStore
 from vecferry.sources.json_export import JsonExport
 from vecferry.sources.snapshot import Snapshot
+from vecferry.sources.spark_tables import SparkTables
 from vecferry.sources.table_folder import TableFolder
 
 __all__ = [
@@ -14,6 +15,7 @@ __all__ = [
     "ServerAdmin",
     "Snapshot",
     "Source",
+    "SparkTables",
     "TableFolder",
     "Target",
 ]

@@ -17,7 +17,7 @@ from vecferry.catalog import (
 )
 from vecferry.errors import StoreError
 from vecferry.groups import CollectionGroup, group_by_shape
-from vecferry.runtime.frames import empty_table, local_table, union_all
+from vecferry.runtime.frames import local_table, union_all
 
 # Notes that a job leaves on collections, such as how far it got. The values are JSON.
 Marks = Mapping[Name, Mapping[str, Any]]

@@ -4,14 +4,14 @@ import copy
 from collections.abc import Container, Iterable, Mapping
 from typing import Any, Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from vecferry.catalog import Collection, Index, Name, Properties
-from vecferry.functions.sql_text import among, quoted
+from vecferry.functions.sql_text import quoted
 from vecferry.groups import CollectionGroup, placed_in
 from vecferry.runtime.frames import empty_table, union_all
 from vecferry.sources.base import Marks, Target
+from vecferry.sources.separate_writes import append_each, counted_write
 
 DEFAULT_BATCH_SIZE = 1000
 
@@ -93,6 +93,9 @@ class ConnectorStore(Target):
             scans.append(placed_in(name, rows.selectExpr(*map(quoted, group.columns))))
         return union_all(scans) if scans else empty_table(self.spark, group.schema)
 
+    def is_clustered(self, group: CollectionGroup) -> bool:
+        return not any(collection.partition_key for collection in group)
+
     def append(
         self,
         group: CollectionGroup,
@@ -104,18 +107,16 @@ class ConnectorStore(Target):
         clustered: bool = False,
     ) -> dict[Name, int]:
         """See ``Target.append``. A batch is a request."""
-        counts = {}
-        for name in group.names:
-            sent = [c for c in group.columns if c != group.key or name not in new_keys]
-            options, observation = self.in_batches(batch_size)._options_for(name), Observation()
-            (
-                rows.where(among([name]))
-                .selectExpr(*map(quoted, sent))
-                .observe(observation, F.count("*").alias("n_rows"))
-                .write.save(format=self._data_source, mode="append", **options)
+
+        def send(collection: Collection, own: DataFrame) -> int:
+            sent = (c for c in group.columns if c != group.key or collection.name not in new_keys)
+            options = self.in_batches(batch_size)._options_for(collection.name)
+            return counted_write(
+                own.selectExpr(*map(quoted, sent)),
+                lambda writer: writer.save(format=self._data_source, mode="append", **options),
             )
-            counts[name] = observation.get["n_rows"]
-        return counts
+
+        return append_each(group, rows, send, clustered=clustered)
 
     def create_databases(self, databases: Mapping[str, Properties]) -> None:
         for db_name, props in databases.items():

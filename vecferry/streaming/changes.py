@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vecferry.catalog import NAMES
 from vecferry.functions.sql_text import column_list, type_name
+from vecferry.groups import CollectionGroup
 from vecferry.jobs.sync import apply_last_changes
 from vecferry.operators.edits import last_changes
 from vecferry.runtime.files import Folder
@@ -17,6 +18,11 @@ from vecferry.streaming.batches import run_batches
 _LEDGER = "ledger"
 
 
+def change_schema(group: CollectionGroup) -> str:
+    """The columns that a stream of changes to the group's members must have."""
+    return column_list(group.row_columns | {"change_id": "bigint", "change_kind": "string"})
+
+
 def start_applying(
     changes: DataFrame,
     target: FolderStore,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vecferry.catalog import NAMES
+from vecferry.catalog import NAMES, NAMES_SCHEMA
 from vecferry.functions.sql_text import quoted
 from vecferry.operators.edits import DELETE
 from vecferry.operators.keys import best_per_key
@@ -19,6 +19,12 @@ _FIGURES_SCHEMA = """
 """
 
 
+def lag_input_schema(time: str) -> str:
+    """The columns of a change that ``hourly_lag`` needs."""
+    times = f"{quoted(time)} timestamp_ntz, logged_at timestamp_ntz"
+    return f"{NAMES_SCHEMA}, change_id bigint, change_kind string, {times}"
+
+
 def hourly_lag(changes: DataFrame, time: str, late_after_seconds: int = 60) -> DataFrame:
     """Per collection and hour of ``time``: changes, deletes, late changes and the greatest lag.
 
