@@ -13,6 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter
 from pyspark.sql.datasource import WriterCommitMessage as Done
 
+from tests.samples import Item, MemorySource, collection
 from vecferry import (
     Collection,
     ConnectorStore,
@@ -24,6 +25,7 @@ from vecferry import (
     migrate,
 )
 from vecferry.jobs.definitions import add_missing_indexes
+from vecferry.jobs.verify import require_equal
 
 # Made up for the test.
 TOKEN = "user:not-a-secret"
@@ -123,3 +125,12 @@ def test_each_server_gets_its_own_token(spark, source, tmp_path):
     target = ConnectorStore(spark, "FileConnector", str(tmp_path / "new"), "other", Admin())
     with pytest.raises(PySparkException, match="wrong token"):
         migrate(source, target, "a.kept")
+
+
+def test_another_connector_gets_its_own_option_names_and_few_writers(spark, tmp_path):
+    options = {"path": "$uri/$database/$collection", "maxRecordsPerFile": "$batchsize"}
+    target = ConnectorStore(spark, "parquet", str(tmp_path), TOKEN, Admin(), options, max_writers=1)
+    source = MemorySource(spark, [collection("a.x")], map(Item, range(10)))
+    migrate(source, target, batch_size=4)
+    assert len(list(tmp_path.glob("a/x/*.parquet"))) == 3
+    require_equal(source, target, [Name("a", "x")])

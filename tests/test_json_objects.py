@@ -17,6 +17,7 @@ VALID = [
     '{"a":["x\\"y","z\\\\",-1e-7,"|",false],"b":"line\\nbreak [1,2] {\\"k\\": 3}"}',
     '{"end":null,"items":[{"end":null}],"broken":"x"}',
     '{"a":"true","b":"null","c":"{}","d":"[]","e":null,"f":[],"g":{}}',
+    '{"a":[ 1.50 ,-2e3 ],"b":[[1,2],[3]],"c":[1,\n2],"d":{"e":[0]},"f":[1,"[2]"]}',
 ]
 INVALID = [
     None,
@@ -36,6 +37,10 @@ INVALID = [
     "{'a':1}",
     "{a:1}",
     "{1:2}",
+    "{[1]:2}",
+    '{"a":[1,]}',
+    '{"a":[1 2]}',
+    '{"a":[01]}',
     '{"a":NaN}',
     '{"a":01}',
     '{"a":1.}',
@@ -82,6 +87,12 @@ def test_long_and_deep_texts_are_read_whole(spark):
     assert [member.value for member in row.members] == ['ab"' * 100_000, deep]
 
 
+def test_a_long_vector_is_read_whole(spark):
+    vector = [i / 4 for i in range(40_000)]
+    read = js.typed_value(js.member("members", "v"), "array<float>")
+    assert parsed_in_spark(spark, [f'{{"v":{vector}}}']).select(read).first()[0] == vector
+
+
 @pytest.mark.parametrize(
     ("data_type", "expected"),
     [
@@ -89,7 +100,7 @@ def test_long_and_deep_texts_are_read_whole(spark):
         ("double", {"9223372036854775807": 2.0**63, "9223372036854775808": 2.0**63, "1e1": 10.0}),
         ("string", {'"7"': "7"}),
         ("boolean", {"true": True}),
-        ("array<float>", {"[]": [], "[1, -2.5e0]": [1.0, -2.5]}),
+        ("array<float>", {"[]": [], "[1, -2.5e0]": [1.0, -2.5], "[ 1,\t2 ]": [1.0, 2.0]}),
     ],
 )
 def test_typed_values_convert_nothing(spark, data_type, expected):

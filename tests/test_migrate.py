@@ -78,6 +78,15 @@ def test_collections_of_one_shape_share_one_scan(source, target, monkeypatch):
     assert [len(group) for group in scans] == [4]
 
 
+@pytest.mark.parametrize(("shuffle", "n_files"), [(True, 1), (False, 2)])
+def test_a_shuffle_gathers_a_partition_in_one_file(spark, target, monkeypatch, shuffle, n_files):
+    source = MemorySource(spark, [collection()], map(Item, range(20)))
+    read = source.read
+    monkeypatch.setattr(source, "read", lambda group: read(group).repartition(2, "id"))
+    migrate(source, target, shuffle=shuffle)
+    assert len(target.table(AX).inputFiles()) == n_files
+
+
 def test_an_empty_selection_moves_nothing(source, target):
     assert migrate(source, target, "unused.*").isEmpty()
     assert files_of(target) == []

@@ -1,5 +1,7 @@
 """The ready-made runs, compared with independent statements of their results in SQL."""
 
+import re
+
 import pytest
 
 from tests.comparing import assert_matches_sql
@@ -81,5 +83,8 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_result_equals_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, EXPECTED[query])
+def test_result_equals_sql(spark, data_dir, capsys, query):
+    result = query(spark, data_dir)
+    assert_matches_sql(result, data_dir, EXPECTED[query])
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)

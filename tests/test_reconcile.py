@@ -82,7 +82,8 @@ def test_fingerprints_see_every_kind_of_damage_but_not_order(spark):
     ]
     items = [i._replace(collection_name=f"v{n}") for n, held in enumerate(versions) for i in held]
     group = CollectionGroup.of(*(collection(f"a.v{n}") for n in range(len(versions))))
-    prints = reconcile.fingerprints(table(spark, items), group).sort("collection_name").collect()
+    digested = reconcile.with_digest(table(spark, items), group)
+    prints = reconcile.fingerprints(digested, group.names).sort("collection_name").collect()
     original, *others = (row.fingerprint for row in prints)
     assert original == others[0] and len(set(others)) == len(others)
 

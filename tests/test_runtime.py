@@ -2,12 +2,13 @@ import threading
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from vecferry import MigrationError, Name, StoreError
-from vecferry.functions.sql_text import literal
+from vecferry.functions.sql_text import among, literal
 from vecferry.runtime import frames
 from vecferry.runtime.scratch import materialize, scratch_folder, scratch_scope
 from vecferry.runtime.threads import map_concurrently
@@ -59,6 +60,22 @@ def test_literals_come_back_unchanged(spark):
     assert list(spark.sql(f"SELECT {', '.join(map(literal, values))}").first()) == values
 
 
+@pytest.mark.parametrize("n_names", [0, 1, 3, 3000])
+def test_a_filter_on_names_is_exact_and_compiles_for_any_number(spark, configure, n_names):
+    configure({"spark.sql.codegen.fallback": "false"})
+    names = [Name(f"d{i % 50}", f"c{i}") for i in range(n_names)]
+    rows = spark.range(50 * 3000).selectExpr(
+        "concat('d', id % 50) AS db_name", "concat('c', id div 50) AS collection_name"
+    )
+    assert sorted(rows.where(among(names)).collect()) == sorted(names)
+
+
+def test_vectors_are_written_without_a_dictionary(spark):
+    rows = materialize(spark.range(100, numPartitions=1).selectExpr("array(1F) AS vec", "1F AS x"))
+    columns = pq.read_metadata(file_of(rows)).row_group(0)
+    assert [columns.column(i).has_dictionary_page for i in range(2)] == [False, True]
+
+
 @given(st.sets(st.tuples(st.text("a.-2e/é", max_size=5), st.text("a.-2e/é", max_size=5))))
 def test_different_names_get_different_and_safe_folders(names):
     labels = {label(Name(*name)) for name in names}

@@ -162,10 +162,7 @@ def _sync(spark: SparkSession, args: Namespace) -> None:
 
 @_command(
     "adapt",
-    _BETWEEN_STORES
-    | o.QUARANTINE
-    | o.OUTPUT
-    | option("--rename", "fields to pair, as old=new", nargs="+", type=o.renaming, default=[]),
+    _BETWEEN_STORES | o.QUARANTINE | o.OUTPUT | o.pairs("--rename", "fields to pair, as old=new"),
 )
 def _adapt(spark: SparkSession, args: Namespace) -> None:
     """Append the rows that fit existing collections with other fields, and set the rest aside."""

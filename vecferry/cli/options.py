@@ -46,9 +46,14 @@ def positive(text: str) -> int:
     return int(text)
 
 
-def renaming(text: str) -> tuple[str, str]:
-    old, new = text.split("=")
-    return old, new
+def pairs(flag: str, help_text: str) -> Options:
+    """An option that takes any number of ``name=value``."""
+
+    def pair(text: str) -> tuple[str, str]:
+        name, value = text.split("=", 1)
+        return name, value
+
+    return option(flag, help_text, nargs="+", type=pair, default=[])
 
 
 def _token_variable(role: str) -> str:
@@ -62,6 +67,8 @@ def _store(role: str, kinds: list[str]) -> Options:
         option(f"--{role}", f"a path, a prefix of catalog databases, or {address}", required=True)
         | option(f"--{role}-kind", "the kind of store", choices=kinds, default="folder")
         | option("--connector", "the Spark data source that reaches a server")
+        | pairs("--connector-options", "further options of the connector, as name=value")
+        | option("--max-writers", "the most tasks of one write to a server", type=positive)
         | option("--admin", "module:callable that makes a ServerAdmin of (uri, token)")
     )
 
@@ -84,6 +91,7 @@ MIGRATION = (
     | switch("--merge", "unite same-named collections in --target-db")
     | switch("--lenient", "leave out what does not fit, instead of refusing the run")
     | switch("--keep-keys", "copy assigned keys instead of assigning new ones")
+    | switch("--no-shuffle", "write rows as they are read, at the price of more and smaller files")
     | option("--partitions", "copy only these named partitions", nargs="+")
     | option("--collections-per-job", "how many collections share a Spark job", type=positive)
     | option("--parallel-jobs", "Spark jobs at once", type=positive, default=DEFAULT_PARALLEL_JOBS)
@@ -108,7 +116,8 @@ def open_store(spark: SparkSession, args: Namespace, role: str) -> Source:
         raise MigrationError("a server needs --connector and --admin")
     token = os.environ.get(_token_variable(role), "")
     admin = pkgutil.resolve_name(args.admin)(location, token)
-    return ConnectorStore(spark, args.connector, location, token, admin)
+    further = dict(args.connector_options)
+    return ConnectorStore(spark, args.connector, location, token, admin, further, args.max_writers)
 
 
 def mapping_arguments(args: Namespace) -> dict[str, Any]:
@@ -119,5 +128,5 @@ def migration_arguments(args: Namespace) -> dict[str, Any]:
     """The ``MAPPING`` and ``MIGRATION`` options as arguments of ``migrate``."""
     names = (flag.removeprefix("--").replace("-", "_") for flag in MIGRATION)
     given = {name: getattr(args, name) for name in names}
-    given["strict"] = not given.pop("lenient")
+    given["strict"], given["shuffle"] = not given.pop("lenient"), not given.pop("no_shuffle")
     return mapping_arguments(args) | given

@@ -6,7 +6,8 @@ string and the JSON text of anything else, with every number exactly as it was w
 Neither of Spark's parsers will do by itself. ``parse_json`` refuses repeated names,
 ``from_json`` cannot tell ``1`` from ``"1"``, and both shorten long numbers and ignore text
 after the object. So strings and numbers are tagged before ``from_json`` sees them:
-``"abc"`` becomes ``"|abc"`` and ``1.50`` becomes ``"1.50|"``.
+``"abc"`` becomes ``"|abc"`` and ``1.50`` becomes ``"1.50|"``. A list of numbers is tagged as a
+whole, ``"[1,2]|"``, which spares vectors a replacement for every element.
 """
 
 from pyspark.sql import Column
@@ -16,10 +17,11 @@ from vecferry.functions.sql_text import literal, quoted
 
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_NUMBER_LIST = rf"\[ *+{_NUMBER}(?: *+, *+{_NUMBER})*+ *+\]"
 
 # A string that is cut off runs to the end of the text, and a number in the place of a name is
 # left alone. Either way, text that was invalid stays invalid.
-_UNTAGGED = rf'(?s)"({_STRING_CONTENT})"?|({_NUMBER})(?!\s*+:)'
+_UNTAGGED = rf'(?s)"({_STRING_CONTENT})"?|({_NUMBER}|{_NUMBER_LIST})(?!\s*+:)'
 _TAGGED = rf'(")\|({_STRING_CONTENT}")|"([^|"]++)\|"'
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', \
@@ -30,8 +32,8 @@ _MEMBER_OF_ENTRY = f"""named_struct(
     'json_type', CASE
         WHEN entry.value IS NULL THEN 'null'
         WHEN startswith(entry.value, '|') THEN 'string'
-        WHEN endswith(entry.value, '|') THEN 'number'
         WHEN startswith(entry.value, '[') THEN 'array'
+        WHEN endswith(entry.value, '|') THEN 'number'
         WHEN startswith(entry.value, '{{') THEN 'object'
         ELSE 'boolean' END,
     'value', CASE
@@ -83,8 +85,9 @@ def typed_value(one_member: Column, data_type: str) -> Column:
     if data_type in ("float", "double"):
         return F.when(json_type == "number", value.cast(data_type))
     if data_type in ("array<float>", "array<double>"):
-        only_numbers = (json_type == "array") & value.rlike(r"^\[[-+.,\deE]*+\]$")
-        numbers = F.regexp_extract_all(value, F.lit(r"[^\[\],]++"), 0)
+        only_numbers = (json_type == "array") & value.rlike(r"^\[[-+., \deE]*+\]$")
+        listed = F.btrim(value, F.lit("[]"))
+        numbers = F.when(listed != "", F.split(listed, ",")).otherwise(F.array())
         return F.when(only_numbers, numbers.cast(data_type))
     raise ValueError(f"a JSON member cannot be read as {data_type}")
 

@@ -53,18 +53,26 @@ def any_of(conditions: Iterable[str]) -> str:
 
 
 def among(names: Iterable[Name]) -> str:
-    """The condition that a row belongs to one of the named collections."""
-    by_database = defaultdict(list)
-    for db_name, collection_name in names:
-        by_database[db_name].append(literal(collection_name))
-    return any_of(
-        f"db_name = {literal(db_name)} AND collection_name IN ({', '.join(members)})"
-        for db_name, members in by_database.items()
-    )
+    """The condition that a row belongs to one of the named collections.
+
+    It takes three set lookups at most, however many there are. The first two reach a file scan.
+    """
+    pairs = sorted({(literal(db_name), literal(member)) for db_name, member in names})
+    if not pairs:
+        return "FALSE"
+    databases, members = (sorted(set(values)) for values in zip(*pairs))
+    allowed = {"db_name": databases, "collection_name": members}
+    if len(pairs) < len(databases) * len(members):
+        allowed["(db_name, collection_name)"] = [f"({', '.join(pair)})" for pair in pairs]
+    lookups = (f"{subject} IN ({', '.join(values)})" for subject, values in allowed.items())
+    return f"({' AND '.join(lookups)})"
 
 
 def by_collection(expressions: Mapping[Name, str], otherwise: str = "NULL") -> str:
-    """For each row, the value of the expression that is given for its collection."""
+    """For each row, the value of the expression that is given for its collection.
+
+    Each distinct expression is a branch. For many distinct values, use ``groups.look_up``.
+    """
     users = defaultdict(list)
     for name, expression in expressions.items():
         if expression != otherwise:

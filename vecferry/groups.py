@@ -11,12 +11,22 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
-
-from vecferry.catalog import DEFAULT_PARTITION, DYNAMIC, NAMES, PLACEMENT, Collection, Field, Name
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from vecferry.catalog import (
+    DEFAULT_PARTITION,
+    DYNAMIC,
+    NAMES,
+    NAMES_SCHEMA,
+    PLACEMENT,
+    Collection,
+    Field,
+    Name,
+)
 from vecferry.errors import StoreError
 from vecferry.functions.sql_text import among, column_list, literal, type_name
-from vecferry.runtime.frames import collect_metadata
+from vecferry.runtime.frames import collect_metadata, local_table
 
 
 @dataclass(frozen=True)
@@ -97,10 +107,25 @@ def columns_of(rows: DataFrame) -> dict[str, str]:
     return {f.name: type_name(f.dataType) for f in rows.schema if f.name not in PLACEMENT}
 
 
+def look_up(rows: DataFrame, values: Mapping[Name, tuple], schema: str) -> DataFrame:
+    """Add the columns of ``schema``, with the values given for the row's collection, or nulls.
+
+    The broadcast has one row per collection, so the bound on metadata applies to it.
+    """
+    records = ((*name, *found) for name, found in values.items())
+    table = local_table(rows.sparkSession, records, f"{NAMES_SCHEMA}, {schema}")
+    return rows.join(F.broadcast(table), NAMES, "left")
+
+
+def by_name(report: DataFrame) -> dict[Name, Row]:
+    """Fetch a table that has one row per collection."""
+    rows = collect_metadata(report, "collections")
+    return {Name(row.db_name, row.collection_name): row for row in rows}
+
+
 def names_in(rows: DataFrame) -> list[Name]:
     """The collections that ``rows`` name, for tables that come without a catalogue."""
-    found = collect_metadata(rows.select(*NAMES).distinct(), "collections")
-    return sorted(Name(*row) for row in found)
+    return sorted(by_name(rows.select(*NAMES).distinct()))
 
 
 def plain_definition(name: Name, table: DataFrame) -> Collection:

@@ -2,16 +2,17 @@
 
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from vecferry.catalog import Name
 from vecferry.errors import VerificationError
+from vecferry.groups import by_name
 from vecferry.jobs.load import load_each
 from vecferry.jobs.migrate import migrate
-from vecferry.jobs.verify import verify_rows
+from vecferry.jobs.verify import verify_fingerprints, verify_rows
 from vecferry.plans.moves import Redefinition, Relocated, plan_moves
 from vecferry.plans.selection import WILDCARD, Selection
-from vecferry.runtime.frames import collect_metadata, local_table
+from vecferry.runtime.frames import local_table
 from vecferry.sources.base import Source, Target
 
 REPORT_SCHEMA = """
@@ -41,8 +42,7 @@ def cut_over(
     selected = [original.name for move in moves.values() for original in move.sources]
     migrate(source, target, selected, target_db=target_db, redefine=redefine, **migrate_options)
 
-    compared = verify_rows(Relocated(source, moves.values()), target, list(moves))
-    checks = {Name(*row[:2]): row for row in collect_metadata(compared, "collections")}
+    checks = _compare(Relocated(source, moves.values()), target, list(moves))
     passed = [name for name in moves if checks[name].n_missing == checks[name].n_extra == 0]
     statuses = load_each(target, passed)
 
@@ -59,3 +59,12 @@ def cut_over(
     if failed := [str(name) for name in moves if name not in statuses]:
         raise VerificationError(f"not loaded, because they differ: {', '.join(failed)}")
     return report
+
+
+def _compare(source: Source, target: Target, names: list[Name]) -> dict[Name, Row]:
+    """Fingerprints need no shuffle, so rows are matched up only where these disagree."""
+    prints = verify_fingerprints(source, target, names).where("is_equal")
+    checks = by_name(prints.selectExpr("*", "0L AS n_missing", "0L AS n_extra"))
+    if unequal := [name for name in names if name not in checks]:
+        checks |= by_name(verify_rows(source, target, unequal))
+    return checks

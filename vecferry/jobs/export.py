@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from vecferry.catalog import Name
 from vecferry.errors import VerificationError
+from vecferry.groups import by_name
 from vecferry.jobs.migrate import migrate
 from vecferry.plans.selection import WILDCARD, Selection, select_collections
-from vecferry.runtime.frames import collect_metadata
 from vecferry.sources.base import Source, Target
 from vecferry.sources.json_export import JsonExport
 
@@ -32,7 +31,7 @@ def restore_json(folder: str, target: Target) -> DataFrame:
     """
     export = JsonExport(target.spark, folder)
     report = migrate(export, target, keep_keys=True)
-    restored = {Name(*row[:2]): row.rows_copied for row in collect_metadata(report, "collections")}
+    restored = {name: row.rows_copied for name, row in by_name(report).items()}
     if wrong := {name: n for name, n in restored.items() if n != export.row_counts[name]}:
         target.drop_collections(wrong)
         details = (f"{name} has {n} of {export.row_counts[name]} rows" for name, n in wrong.items())

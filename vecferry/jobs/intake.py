@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vecferry.catalog import DEFAULT_PARTITION, NAMES, NAMES_SCHEMA, PARTITION, Name
 from vecferry.functions.json_objects import to_json_text
+from vecferry.functions.sql_text import quoted
 from vecferry.groups import CollectionGroup
 from vecferry.operators.conformity import with_refusal_reason
 from vecferry.operators.field_mapping import convert
@@ -81,14 +82,20 @@ def import_lines(
     fields. A collection's remaining columns take the line's column of the same name, or null.
     Returns the quarantine: the refused lines with their ``reason``.
     """
-    parsed = materialize(parse_lines(lines, group, fields))
-    quarantine = _set_aside(parsed.select(*lines.columns, "reason"), quarantine_dir)
+    parsed = parse_lines(lines.withColumn("_line", F.struct("*")), group, fields)
     absent = {
         column: F.lit(DEFAULT_PARTITION if column == PARTITION else None).cast(data_type)
         for column, data_type in group.row_columns.items()
         if column not in parsed.columns
     }
-    target.append(group, parsed.where("reason IS NULL").withColumns(absent))
+    # Stored so that each line is parsed once. Only the refused ones still need their text.
+    judged = materialize(
+        parsed.withColumns(absent).selectExpr(
+            *map(quoted, group.row_columns), "reason", "IF(reason IS NULL, NULL, _line) AS _line"
+        )
+    )
+    quarantine = _set_aside(judged.select("_line.*", "reason"), quarantine_dir)
+    target.append(group, judged.where("reason IS NULL"))
     return quarantine
 
 

@@ -41,6 +41,7 @@ def migrate(
     strict: bool = True,
     keep_keys: bool = False,
     partitions: Sequence[str] | None = None,
+    shuffle: bool = True,
     collections_per_job: int | None = None,
     parallel_jobs: int = DEFAULT_PARALLEL_JOBS,
     dry_run: bool = False,
@@ -66,6 +67,8 @@ def migrate(
             with a warning, instead of refusing the run.
         keep_keys: copy the keys of ``auto_id`` collections too, instead of assigning new ones.
         partitions: copy only the rows of these named partitions.
+        shuffle: if false, even rows that lie mixed at the source are written as they are read.
+            That saves sending them over the network, but each task writes a file per partition.
         collections_per_job: fewer make a stop cost less work, but scan a shared table more often.
         parallel_jobs: how many Spark jobs run at once.
         dry_run: stop after the preflight, and report what the run would do.
@@ -112,20 +115,29 @@ def migrate(
             new_keys=new_keys,
             batch_size=batch_size,
             marks=completed,
-            clustered=planned.is_clustered(group),
+            clustered=not shuffle or planned.is_clustered(group),
         )
         for name, n_rows in counts.items():
             log.info("[%d/%d] Copied %d rows to %s", next(progress), len(moves), n_rows, name)
         return counts
 
-    per_job = collections_per_job or source.collections_per_job
-    jobs = [job for group in target.groups(planned.collections()) for job in group.chunks(per_job)]
+    jobs = [
+        job
+        for group in target.groups(planned.collections())
+        for job in group.chunks(collections_per_job or _job_size(planned, target, group))
+    ]
     results = map_concurrently(target.spark, copy, jobs, parallel_jobs)
     copied = {name: n_rows for counts in results for name, n_rows in counts.items()}
     log.info("Migrated %d collections with %d rows", len(copied), sum(copied.values()))
     return _report(target, steps, copied, last_run | dict.fromkeys(copied, run_no))
 
 
+def _job_size(source: Source, target: Target, group: CollectionGroup) -> int:
+    """Collections whose rows lie mixed share a scan, even for a target that takes them singly."""
+    stores = (source, target) if source.is_clustered(group) else (source,)
+    return min(store.collections_per_job for store in stores)
+
+
 def _marks(steps: list[Step], run_no: int, *, complete: bool) -> Marks:
     """The record of progress. A store commits it with the rows, so the two cannot disagree."""
     return {s.name: {"origin": s.origin, "run_no": run_no, "complete": complete} for s in steps}

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from vecferry.catalog import NAMES, NAMES_SCHEMA, Name
 from vecferry.errors import PreflightError
-from vecferry.functions.sql_text import among, any_of, literal, quoted
-from vecferry.groups import CollectionGroup, names_in
+from vecferry.functions.sql_text import literal, quoted
+from vecferry.groups import CollectionGroup, by_name, look_up, names_in
 from vecferry.jobs.definitions import ensure_collections
 from vecferry.operators import edits
 from vecferry.operators.reconcile import both_sides, side_counts
-from vecferry.runtime.frames import collect_metadata, local_table
+from vecferry.runtime.frames import local_table
 from vecferry.runtime.scratch import materialize, scratch_scope
 from vecferry.sources.base import Source, Target
 from vecferry.sources.folder_store import EditCounts, FolderStore
@@ -75,18 +75,16 @@ def append_newer_rows(
     key the target lacks: a sign that ``append_missing_keys`` is needed as well.
     """
     require_stable_keys(group)
-    rows, stored = source.read(group), target.read(group)
-    time_type = group.columns[time]
-    marks = _per_collection(stored.groupBy(NAMES).agg(F.max(time).cast("string")))
-    # As constants the marks reach the scan, which can then skip files of old rows.
-    is_newer = any_of(
-        f"{among([name])} AND {quoted(time)} > CAST({literal(marks[name])} AS {time_type})"
-        if marks.get(name) is not None
-        else among([name])
-        for name in group.names
-    )
+    stored, time_type = target.read(group), group.columns[time]
+    marks = _per_collection(stored.groupBy(NAMES).agg(F.max(time).cast("string")).dropna())
+    rows = look_up(source.read(group), {n: (mark,) for n, mark in marks.items()}, "_mark string")
+    is_newer = f"(_mark IS NULL OR {quoted(time)} > CAST(_mark AS {time_type}))"
+    if marks and len(marks) == len(group):
+        # As a constant, the oldest mark reaches the scan, which can then skip files of old rows.
+        listed = ", ".join(map(literal, marks.values()))
+        is_newer += f" AND {quoted(time)} > array_min(CAST(array({listed}) AS array<{time_type}>))"
     left_behind = _per_collection(
-        both_sides(rows.where(f"{is_newer} IS NOT TRUE"), stored)
+        both_sides(rows.where(f"({is_newer}) IS NOT TRUE").drop("_mark"), stored)
         .groupBy(group.row_key)
         .agg(*side_counts())
         .where("n_target = 0")
@@ -127,5 +125,4 @@ def apply_last_changes(last: DataFrame, target: FolderStore, key: str) -> DataFr
 
 
 def _per_collection(figures: DataFrame) -> dict:
-    rows = collect_metadata(figures, "collections")
-    return {Name(db_name, collection_name): value for db_name, collection_name, value in rows}
+    return {name: row[-1] for name, row in by_name(figures).items()}

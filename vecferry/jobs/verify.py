@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from vecferry.catalog import NAMES, PLACEMENT, Name
 from vecferry.errors import VerificationError
 from vecferry.functions.sql_text import among
-from vecferry.groups import CollectionGroup
+from vecferry.groups import CollectionGroup, by_name
 from vecferry.operators import reconcile
 from vecferry.operators.summaries import for_every_collection
 from vecferry.plans import audits
-from vecferry.runtime.frames import collect_metadata
 from vecferry.sources.base import Source
 
 
@@ -34,11 +33,15 @@ def verify_counts(source: Source, target: Source, names: list[Name]) -> DataFram
 def verify_fingerprints(source: Source, target: Source, names: list[Name]) -> DataFrame:
     """Whether each copy equals its original, from one scan per side and no shuffle of rows."""
 
-    def compare(rows: DataFrame, group: CollectionGroup) -> DataFrame:
-        prints = (reconcile.fingerprints(side, group) for side in (rows, target.read(group)))
-        return reconcile.compare_fingerprints(*prints)
+    def digests(rows: DataFrame, group: CollectionGroup) -> DataFrame:
+        return reconcile.with_digest(rows, group).select(reconcile.CONTENT)
 
-    return source.union_over(compare, names)
+    # The source's definitions say for both sides whether keys count.
+    originals = source.union_over(digests, names)
+    copies = source.union_over(lambda _, group: digests(target.read(group), group), names)
+    return reconcile.compare_fingerprints(
+        reconcile.fingerprints(originals, names), reconcile.fingerprints(copies, names)
+    )
 
 
 def verify_rows(source: Source, target: Source, names: list[Name]) -> DataFrame:
@@ -51,8 +54,8 @@ def verify_rows(source: Source, target: Source, names: list[Name]) -> DataFrame:
 
 def require_equal(source: Source, target: Source, names: list[Name]) -> None:
     """Raise ``VerificationError`` unless each copy has its original's fingerprint."""
-    unequal = verify_fingerprints(source, target, names).where("NOT is_equal").select(NAMES)
-    if failed := sorted(str(Name(*row)) for row in collect_metadata(unequal, "collections")):
+    unequal = verify_fingerprints(source, target, names).where("NOT is_equal")
+    if failed := sorted(map(str, by_name(unequal))):
         raise VerificationError(f"the target differs from the source in {', '.join(failed)}")
 
 

@@ -7,19 +7,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vecferry.catalog import DYNAMIC, NAMES, NAMES_SCHEMA
+from vecferry.catalog import DYNAMIC, NAMES
 from vecferry.functions.json_objects import is_object
 from vecferry.functions.sql_text import quoted
 from vecferry.functions.vectors import has_bad_element
-from vecferry.groups import CollectionGroup
-from vecferry.runtime.frames import local_table
+from vecferry.groups import CollectionGroup, look_up
 
 # The reasons for refusing a row that breaks a field's definition, the weightiest first.
 FIELD_VIOLATIONS = ("null_value", "wrong_dim", "bad_element", "too_long")
 
-_LIMITS_SCHEMA = f"""
-    {NAMES_SCHEMA}, _allows_dynamic boolean,
-    _limits array<struct<is_nullable:boolean, dim:int, max_length:int>>
+_LIMITS_SCHEMA = """
+    _allows_dynamic boolean, _limits array<struct<is_nullable:boolean, dim:int, max_length:int>>
 """
 
 
@@ -58,18 +56,13 @@ def with_refusal_reason(rows: DataFrame, group: CollectionGroup) -> DataFrame:
 
 
 def _with_limits(rows: DataFrame, group: CollectionGroup) -> DataFrame:
-    """Add what the row's collection declares about each column, in the order of the columns.
-
-    The broadcast has one row per member. As ``CASE`` expressions, this many limits would make
-    the generated code too long for the JVM to compile.
-    """
-    records = []
+    """Add what the row's collection declares about each column, in the order of the columns."""
+    values = {}
     for collection in group:
         declared = {field.field_name: asdict(field) for field in collection.field_defs}
         limits = [declared.get(column) for column in group.columns]
-        records.append((*collection.name, collection.enable_dynamic, limits))
-    limits_table = local_table(rows.sparkSession, records, _LIMITS_SCHEMA)
-    return rows.join(F.broadcast(limits_table), NAMES, "left")
+        values[collection.name] = collection.enable_dynamic, limits
+    return look_up(rows, values, _LIMITS_SCHEMA)
 
 
 def _field_rules(group: CollectionGroup) -> Iterator[Rule]:

@@ -94,20 +94,19 @@ def compare_counts(
     )
 
 
-def fingerprints(rows: DataFrame, group: CollectionGroup) -> DataFrame:
-    """Per collection, ``n_rows`` and a short ``fingerprint`` of its content.
+def fingerprints(digested: DataFrame, names: Iterable[Name]) -> DataFrame:
+    """Per named collection, ``n_rows`` and a short ``fingerprint`` of rows ``with_digest``.
 
-    It is made from sums of row digests, so it takes one scan and no shuffle of rows, and prints
+    It is made from sums of the digests, so it takes one scan and no shuffle of rows, and prints
     made on different clusters can be compared.
     """
-    sums = with_digest(rows, group).groupBy(NAMES)
-    sums = sums.agg(
+    sums = digested.groupBy(NAMES).agg(
         F.count("*").alias("n_rows"),
         hash_total(F.col("_digest.high")).alias("high"),
         hash_total(F.col("_digest.low")).alias("low"),
     )
     fingerprint = F.sha2(F.concat_ws(":", "n_rows", "high", "low"), 256).alias("fingerprint")
-    return for_every_collection(group.names, sums).select(*NAMES, "n_rows", fingerprint)
+    return for_every_collection(names, sums).select(*NAMES, "n_rows", fingerprint)
 
 
 def compare_fingerprints(source_prints: DataFrame, target_prints: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from vecferry.catalog import Name
 from vecferry.functions import vectors
-from vecferry.functions.sql_text import among, by_collection, quoted, type_name
+from vecferry.functions.sql_text import among, quoted, type_name
+from vecferry.groups import look_up
 from vecferry.operators import scoring
 from vecferry.runtime.frames import union_all
 from vecferry.runtime.scratch import materialize
@@ -86,18 +87,12 @@ def _candidates(rows: DataFrame, probes: list[Row], key: str, vector: str, k: in
         query = np.array(probe.query_vector)
         lanes.setdefault(lane, []).append((probe.probe_id, probe.metric, query))
 
-    lane_of_row = {
-        name: f"CASE array_size({quoted(vector)}) "
-        + " ".join(f"WHEN {length} THEN {lane}" for length, lane in by_length.items())
-        + " END"
-        for name, by_length in lane_numbers.items()
-    }
     key_type = type_name(rows.schema[key].dataType)
+    searched = rows.where(among(lane_numbers)).where(vectors.is_usable(vector))
     return (
-        rows.where(among(lane_numbers))
-        .where(vectors.is_usable(vector))
+        look_up(searched, {n: (found,) for n, found in lane_numbers.items()}, "_lanes map<int,int>")
         .selectExpr(
-            f"int({by_collection(lane_of_row)}) AS lane",
+            f"_lanes[array_size({quoted(vector)})] AS lane",
             f"{quoted(key)} AS key",
             f"{quoted(vector)} AS vector",
         )

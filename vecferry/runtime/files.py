@@ -38,12 +38,12 @@ class Folder:
             stream.close()
 
     def publish_json(self, relative: str, content: Any) -> None:
-        """Create a file that readers see whole or not at all. It must not exist yet."""
+        """Create a file that readers see whole or not at all. Dataclasses become objects."""
         parent, separator, _ = relative.rpartition("/")
         draft = self._path(f"{parent}{separator}.draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(json.dumps(content, default=vars).encode())
         finally:
             stream.close()
         if self.exists(relative) or not self._fs.rename(draft, self._path(relative)):

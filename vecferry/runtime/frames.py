@@ -1,7 +1,6 @@
 """Small helpers around DataFrames. Only metadata ever moves between Python and Spark."""
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
 from typing import Any
 
 import pyarrow as pa
@@ -40,7 +39,12 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables, by column name. A column that a table lacks is null there."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    tables = list(tables)
+    if len(tables) <= 1:
+        return tables[0]
+    # By halves, because Spark analyzes each union anew with everything below it.
+    half = len(tables) // 2
+    return union_all(tables[:half]).unionByName(union_all(tables[half:]), allowMissingColumns=True)
 
 
 def parquet_options(table: DataFrame) -> dict[str, str]:

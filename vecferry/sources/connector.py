@@ -2,6 +2,7 @@
 
 import copy
 from collections.abc import Container, Iterable, Mapping
+from string import Template
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,10 +48,12 @@ class ServerAdmin(Protocol):
 class ConnectorStore(Target):
     """The server at ``uri``. Rows move between it and the executors, never through ``admin``.
 
-    ``data_source`` is the format name of an installed connector that takes the options ``uri``,
-    ``token``, ``database``, ``collection`` and ``batchsize``; ``options`` are added to these.
-    Such a connector knows no partitions, so rows are read as, and written to, the default one.
+    ``data_source`` is the format name of an installed connector. It gets the options ``uri``,
+    ``token``, ``database``, ``collection`` and ``batchsize``, and any further ``options``. Their
+    values may refer to those five, as in ``{"url": "$uri", "dbtable": "$database.$collection"}``.
+    A connector knows no partitions, so rows are read as, and written to, the default one.
 
+    ``max_writers`` limits the tasks of one write, so that a large cluster cannot swamp the server.
     Whether a retried task doubles rows depends on the connector. Verify the copy afterwards.
     """
 
@@ -64,12 +67,14 @@ class ConnectorStore(Target):
         token: str,
         admin: ServerAdmin,
         options: Mapping[str, str] | None = None,
+        max_writers: int | None = None,
     ):
         super().__init__(spark, uri)
         self._data_source = data_source
         self._admin = admin
         self._options = {"uri": uri, "token": token, "batchsize": DEFAULT_BATCH_SIZE}
-        self._options.update(options or {})
+        self._further_options = options or {}
+        self._max_writers = max_writers
         self._known: dict[Name, Collection] | None = None
 
     def databases(self) -> Mapping[str, Properties]:
@@ -111,12 +116,14 @@ class ConnectorStore(Target):
         def send(collection: Collection, own: DataFrame) -> int:
             sent = (c for c in group.columns if c != group.key or collection.name not in new_keys)
             options = self.in_batches(batch_size)._options_for(collection.name)
+            if self._max_writers:
+                own = own.coalesce(self._max_writers)
             return counted_write(
                 own.selectExpr(*map(quoted, sent)),
                 lambda writer: writer.save(format=self._data_source, mode="append", **options),
             )
 
-        return append_each(group, rows, send, clustered=clustered)
+        return append_each(group, rows, send)
 
     def create_databases(self, databases: Mapping[str, Properties]) -> None:
         for db_name, props in databases.items():
@@ -147,4 +154,6 @@ class ConnectorStore(Target):
         self._admin.load(name)
 
     def _options_for(self, name: Name) -> dict[str, Any]:
-        return self._options | {"database": name.db_name, "collection": name.collection_name}
+        basic = self._options | {"database": name.db_name, "collection": name.collection_name}
+        further = self._further_options.items()
+        return basic | {option: Template(text).safe_substitute(basic) for option, text in further}

@@ -10,7 +10,7 @@ serves them all while writes of other shapes run beside it.
 
 import hashlib
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timezone
 from typing import NamedTuple
 from uuid import uuid4
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vecferry.catalog import DEFAULT_PARTITION, PARTITION, Collection, Name
-from vecferry.functions.sql_text import by_collection, literal, quoted
+from vecferry.functions.sql_text import among, by_collection, literal, quoted
 from vecferry.groups import CollectionGroup
 from vecferry.operators.keys import key_in_use, unused_key
 from vecferry.operators.layout import partition_folder, storage_partition
@@ -41,12 +41,11 @@ class Tally(NamedTuple):
 
     write_id: str
     n_rows: int
-    max_key: int
-    partition_names: list[str]
+    max_key: int = 0
+    partition_names: Sequence[str] = ()
 
 
-def new_write_id() -> str:
-    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
+Tallies = dict[Name, Tally]
 
 
 def label(name: Name) -> str:
@@ -85,23 +84,24 @@ def write_rows(
     keys_above: Mapping[Name, int],
     batch_size: int | None,
     clustered: bool,
-) -> dict[Name, Tally]:
+) -> Tallies:
     """Write the rows of all members in one job, which also counts them.
 
     Members in ``keys_above`` get new keys above the given one. Keys, addresses and counts are
     all made in the job's last stage, where a retried task replaces its own output and nothing
     else, so the loss of an executor cannot repeat a key or distort a count.
     """
-    write_id = new_write_id()
+    write_id = _new_write_id()
     rows = rows.withColumns({LABEL: label_column(group), STORED_IN: storage_partition(group)})
     if not clustered:
         # Otherwise every task would write a sliver into every folder. Unlike a plain
         # repartition, a rebalance spreads a hot partition over as many tasks as it needs.
         rows = rows.hint("rebalance", LABEL, STORED_IN)
     rows = rows.withColumns({"_write": F.lit(write_id), "_row": F.monotonically_increasing_id()})
-    if keys_above:
-        fresh = {n: unused_key(group.columns[group.key], above) for n, above in keys_above.items()}
-        rows = rows.withColumn(group.key, F.expr(by_collection(fresh, quoted(group.key))))
+    if assigning := [name for name in group.names if name in keys_above]:
+        fresh = unused_key(group.columns[group.key], max(keys_above[name] for name in assigning))
+        key = F.expr(f"IF({among(assigning)}, {fresh}, {quoted(group.key)})")
+        rows = rows.withColumn(group.key, key)
 
     observation = Observation()
     observed = rows.observe(
@@ -126,6 +126,18 @@ def write_rows(
     }
 
 
+def write_addresses(root: str, group: CollectionGroup, rows: DataFrame) -> Tallies:
+    """Write the addresses of the rows to a new folder under ``root``, and count them."""
+    write_id, observation = _new_write_id(), Observation()
+    (
+        rows.select(label_column(group).alias(LABEL), *ADDRESS)
+        .hint("rebalance", *ADDRESS)
+        .observe(observation, rows_per_member(group).alias("n_rows"))
+        .write.parquet(f"{root}/{write_id}")
+    )
+    return {name: Tally(write_id, n) for name, n in zip(group.names, observation.get["n_rows"])}
+
+
 def read_rows(
     spark: SparkSession,
     root: str,
@@ -146,6 +158,10 @@ def read_rows(
     return rows.selectExpr(*columns, *ADDRESS, STORED_IN, f"_metadata.file_path AS {FILE}")
 
 
+def _new_write_id() -> str:
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
+
+
 def _max_key_per_member(group: CollectionGroup) -> Column:
     key = key_in_use(group.key, group.columns[group.key])
     maxima = (f"max(IF({LABEL} = {literal(label(name))}, {key}, 0L))" for name in group.names)

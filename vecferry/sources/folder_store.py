@@ -3,11 +3,12 @@
 import hashlib
 import re
 import threading
-from collections.abc import Container, Iterable, Mapping
+from collections.abc import Callable, Container, Iterable, Mapping
 from dataclasses import replace
+from functools import partial
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vecferry.catalog import DEFAULT_DB, Collection, Index, Name, Properties
@@ -19,6 +20,7 @@ from vecferry.runtime.threads import side_by_side
 from vecferry.sources import folder_layout as layout
 from vecferry.sources.base import Marks, Target
 from vecferry.sources.folder_catalog import Contents, Entry, FolderCatalog
+from vecferry.sources.folder_layout import Tallies
 
 
 class EditCounts(NamedTuple):
@@ -39,6 +41,7 @@ class FolderStore(Target):
         self._folder = Folder(spark, root)
         super().__init__(spark, self._folder.uri)
         self._rows_root = f"{self.uri}/rows"
+        self._deletions_root = f"{self.uri}/deletions"
         self._catalog = FolderCatalog(self._folder)
         self._write_locks: dict[tuple, threading.Lock] = {}
 
@@ -87,7 +90,7 @@ class FolderStore(Target):
         """Drop collections. Their files stay, and ``unused_folders`` lists them from now on."""
         with self._catalog.change() as draft:
             for name in names:
-                if self._entry(name).was_loaded:
+                if self.is_loaded(name):
                     self.spark.catalog.dropTempView(self.view_name(name))
                 del draft.entries[name]
 
@@ -113,7 +116,7 @@ class FolderStore(Target):
         folders = [layout.write_folder(e.definition, write) for e in entries for write in e.writes]
         rows = layout.read_rows(self.spark, self._rows_root, group, folders, partitions)
         if deletions := sorted({deletion for entry in entries for deletion in entry.deletions}):
-            paths = (f"{self.uri}/deletions/{deletion}" for deletion in deletions)
+            paths = (f"{self._deletions_root}/{deletion}" for deletion in deletions)
             deleted = self.spark.read.schema(layout.ADDRESS_SCHEMA).parquet(*paths)
             rows = rows.join(deleted, layout.ADDRESS, "left_anti")
         return rows if located else rows.drop(*layout.LOCATION)
@@ -167,34 +170,23 @@ class FolderStore(Target):
         if inserts is not None:
             inserts = _stored_columns(inserts, group)
         stored = replace(group, collections=tuple(entry.definition for entry in entries))
-        chunks = stored.chunks(self.collections_per_job)
-        inserted, deleted = {}, {}
-
-        def write_inserts() -> None:
-            for chunk in chunks if inserts is not None else ():
-                keys_above = {n: self._entry(n).max_key for n in chunk.names if n in new_keys}
-                tallies = layout.write_rows(
-                    self._rows_root,
-                    chunk,
-                    chunk.own_rows(inserts),
-                    keys_above=keys_above,
-                    batch_size=batch_size,
-                    clustered=clustered,
-                )
-                inserted.update(tallies)
-
-        def write_deletes() -> None:
-            for chunk in chunks if deletes is not None else ():
-                deleted.update(self._write_deletes(chunk, deletes))
+        insert = partial(
+            layout.write_rows,
+            self._rows_root,
+            keys_above={n: self._entry(n).max_key for n in group.names if n in new_keys},
+            batch_size=batch_size,
+            clustered=clustered,
+        )
+        delete = partial(layout.write_addresses, self._deletions_root)
 
         # Jobs that write below one shape folder would share its staging area, so they queue.
         with self._write_locks.setdefault(entries[0].definition.shape, threading.Lock()):
-            side_by_side(self.spark, write_inserts, write_deletes)
-            with self._catalog.change() as draft:
-                for name in group.names:
-                    if truncate:
-                        draft.update(name, writes=[], deletions=[])
-                    _record(draft, name, inserted.get(name), deleted.get(name), marks or {})
+            inserted, deleted = side_by_side(
+                self.spark,
+                lambda: self._in_jobs(insert, stored, inserts),
+                lambda: self._in_jobs(delete, stored, deletes),
+            )
+            self._commit(group, inserted, deleted, marks=marks or {}, truncate=truncate)
 
         counts = {n: EditCounts(_size(deleted.get(n)), _size(inserted.get(n))) for n in group.names}
         for name, count in counts.items():
@@ -220,15 +212,13 @@ class FolderStore(Target):
 
     def is_loaded(self, name: Name) -> bool:
         """Whether the collection is in the cluster's cache, which ends with the session."""
-        views, view = self.spark.catalog, self.view_name(name)
-        return self._entry(name).was_loaded and views.tableExists(view) and views.isCached(view)
+        views, view = self.spark.catalog, self.view_name(self._entry(name).definition.name)
+        return views.tableExists(view) and views.isCached(view)
 
     def load(self, name: Name) -> None:
         view = self.view_name(name)
         self.read(self.group([name])).createOrReplaceTempView(view)
         self.spark.sql(f"CACHE TABLE {quoted(view)}")
-        with self._catalog.change() as draft:
-            draft.update(name, was_loaded=True)
 
     def _entry(self, name: Name) -> Entry:
         if entry := self._catalog.contents.entries.get(name):
@@ -242,16 +232,32 @@ class FolderStore(Target):
                 raise StoreError(f"{stored.name} is stored with other columns or another key")
         return entries
 
-    def _write_deletes(self, group: CollectionGroup, rows: DataFrame) -> dict[Name, layout.Tally]:
-        write_id, observation = layout.new_write_id(), Observation()
-        (
-            group.own_rows(rows)
-            .select(layout.label_column(group).alias(layout.LABEL), *layout.ADDRESS)
-            .observe(observation, layout.rows_per_member(group).alias("n_rows"))
-            .write.parquet(f"{self.uri}/deletions/{write_id}")
-        )
-        counts = zip(group.names, observation.get["n_rows"])
-        return {name: layout.Tally(write_id, n_rows, 0, []) for name, n_rows in counts}
+    def _in_jobs(
+        self,
+        write: Callable[[CollectionGroup, DataFrame], Tallies],
+        group: CollectionGroup,
+        rows: DataFrame | None,
+    ) -> Tallies:
+        tallies = {}
+        if rows is not None:
+            for chunk in group.chunks(self.collections_per_job):
+                tallies |= write(chunk, chunk.own_rows(rows))
+        return tallies
+
+    def _commit(
+        self,
+        group: CollectionGroup,
+        inserted: Tallies,
+        deleted: Tallies,
+        *,
+        marks: Marks,
+        truncate: bool,
+    ) -> None:
+        with self._catalog.change() as draft:
+            for name in group.names:
+                if truncate:
+                    draft.update(name, writes=[], deletions=[])
+                _record(draft, name, inserted.get(name), deleted.get(name), marks)
 
 
 def _stored_columns(rows: DataFrame, group: CollectionGroup) -> DataFrame:

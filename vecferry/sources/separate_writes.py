@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from vecferry.catalog import Collection, Name
-from vecferry.functions.sql_text import among
 from vecferry.groups import CollectionGroup
 from vecferry.runtime.scratch import materialize, scratch_scope
 from vecferry.runtime.threads import map_concurrently
@@ -15,26 +14,19 @@ from vecferry.sources.folder_layout import LABEL, label, label_column
 
 @scratch_scope()
 def append_each(
-    group: CollectionGroup,
-    rows: DataFrame,
-    append_one: Callable[[Collection, DataFrame], int],
-    *,
-    clustered: bool,
+    group: CollectionGroup, rows: DataFrame, append_one: Callable[[Collection, DataFrame], int]
 ) -> dict[Name, int]:
     """Call ``append_one`` with each member and its rows, and return the counts that it gives.
 
-    Rows of several members that lie mixed are first sorted into one scratch folder per member.
-    That takes one scan, where filtering them would take one for every member.
+    The rows of several members are first sorted into one scratch folder per member. That takes
+    one scan, where filtering them would take one for every member.
     """
-    is_mixed = len(group) > 1 and not clustered
-    if is_mixed:
-        labelled = group.own_rows(rows).withColumn(LABEL, label_column(group))
-        rows = materialize(labelled, partition_by=[LABEL])
+    rows = group.own_rows(rows).withColumn(LABEL, label_column(group))
+    if len(group) > 1:
+        rows = materialize(rows.hint("rebalance", LABEL), partition_by=[LABEL])
 
     def append(collection: Collection) -> int:
-        name = collection.name
-        is_own = F.col(LABEL) == label(name) if is_mixed else F.expr(among([name]))
-        return append_one(collection, rows.where(is_own))
+        return append_one(collection, rows.where(F.col(LABEL) == label(collection.name)))
 
     return dict(zip(group.names, map_concurrently(rows.sparkSession, append, group.collections)))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vecferry.catalog import DATABASES_SCHEMA, DEFINITIONS_SCHEMA, Collection, Name, Properties
 from vecferry.functions.sql_text import among
-from vecferry.groups import CollectionGroup
+from vecferry.groups import CollectionGroup, by_name
 from vecferry.runtime.frames import collect_metadata, empty_table, union_all
 from vecferry.sources.base import Source
 
@@ -74,9 +74,8 @@ class Snapshot(Source):
     @cached_property
     def _records(self) -> dict[Name, dict[str, Any]]:
         schema = f"{DEFINITIONS_SCHEMA}, row_table string, is_loaded boolean"
-        rows = collect_metadata(self.table(f"{self._side}_collections", schema), "collections")
-        records = {Name(r.db_name, r.collection_name): r.asDict(recursive=True) for r in rows}
-        return dict(sorted(records.items()))
+        rows = by_name(self.table(f"{self._side}_collections", schema))
+        return {name: rows[name].asDict(recursive=True) for name in sorted(rows)}
 
     @cached_property
     def _collections(self) -> dict[Name, Collection]:

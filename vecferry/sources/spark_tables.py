@@ -146,7 +146,7 @@ class SparkTables(Target):
             own = own.selectExpr(*map(quoted, self._table(name).columns))
             return counted_write(own, lambda writer: writer.insertInto(table))
 
-        return append_each(group, rows, insert, clustered=clustered)
+        return append_each(group, rows, insert)
 
     def is_loaded(self, name: Name) -> bool:
         self.describe([name])

@@ -38,7 +38,7 @@ def start_applying(
     neither revert nor revive a row, however late it comes. The ledger is written after the
     target: a stop between the two merely applies the same changes again.
 
-    A batch reads the target's keys and writes only the changed rows.
+    A batch scans the keys of the ledger and of the target, and writes only the changed rows.
     """
     row_key = [*NAMES, key]
     entry = {c: type_name(changes.schema[c].dataType) for c in (*row_key, time, "change_id")}
@@ -48,11 +48,13 @@ def start_applying(
 
     @scratch_scope()
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        new = last_changes(batch, key, time)
+        new = materialize(last_changes(batch, key, time))
         old = batch.sparkSession.read.schema(column_list(entry)).parquet(ledger_dir)
-        superseded = F.struct(old[time], old.change_id) >= F.struct(new[time], new.change_id)
+        is_later = F.struct(old[time], old.change_id) >= F.struct(new[time], new.change_id)
         same_key = [old[column] == new[column] for column in row_key]
-        due = materialize(new.join(old, [*same_key, superseded], "left_anti"))
+        # With the ledger on the left, a small batch is broadcast and the ledger is not shuffled.
+        settled = old.join(new, [*same_key, is_later], "left_semi")
+        due = materialize(new.join(settled, row_key, "left_anti"))
         apply_last_changes(due, target, key)
         due.select(*entry).write.parquet(ledger_dir, mode="append")
 
