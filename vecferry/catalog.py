@@ -10,8 +10,11 @@ from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, fields, replace
 from typing import Any, NamedTuple
 
+# The database that every store has, and the partition that every collection has.
 DEFAULT_DB = "default"
 DEFAULT_PARTITION = "_default"
+
+# Under a partition key, the partitions are buckets named _default_0, _default_1 and so on.
 BUCKET_PREFIX = f"{DEFAULT_PARTITION}_"
 
 NAMES = ["db_name", "collection_name"]

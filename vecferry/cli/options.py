@@ -93,6 +93,7 @@ MIGRATION = (
     | switch("--keep-keys", "copy assigned keys instead of assigning new ones")
     | switch("--no-shuffle", "write rows as they are read, at the price of more and smaller files")
     | option("--partitions", "copy only these named partitions", nargs="+")
+    | option("--portions", "copy files in this many resumable steps", type=positive, default=1)
     | option("--collections-per-job", "how many collections share a Spark job", type=positive)
     | option("--parallel-jobs", "Spark jobs at once", type=positive, default=DEFAULT_PARALLEL_JOBS)
 )

@@ -16,7 +16,7 @@ from vecferry.groups import CollectionGroup
 from vecferry.operators.conformity import with_refusal_reason
 from vecferry.operators.field_mapping import convert
 from vecferry.operators.json_lines import parse_lines
-from vecferry.runtime.frames import empty_table, union_all
+from vecferry.runtime.frames import union_or_empty
 from vecferry.runtime.scratch import materialize, scratch_scope
 from vecferry.runtime.threads import map_concurrently
 from vecferry.sources.base import Source, Target
@@ -56,8 +56,8 @@ def copy_adapted(
     ]
     as_text = to_json_text(F.col("_original")).alias("row")
     verdicts = [judged.select(*NAMES, "reason", as_text) for _, judged in plans]
-    no_rows = empty_table(source.spark, f"{NAMES_SCHEMA}, reason string, row string")
-    quarantine = _set_aside(union_all([no_rows, *verdicts]), quarantine_dir)
+    schema = f"{NAMES_SCHEMA}, reason string, row string"
+    quarantine = _set_aside(union_or_empty(source.spark, verdicts, schema), quarantine_dir)
 
     def append(plan: tuple[CollectionGroup, DataFrame]) -> None:
         goal, judged = plan

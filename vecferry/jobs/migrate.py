@@ -2,7 +2,8 @@
 
 import itertools
 import logging
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,10 +42,11 @@ def migrate(
     strict: bool = True,
     keep_keys: bool = False,
     partitions: Sequence[str] | None = None,
+    dry_run: bool = False,
+    portions: int = 1,
     shuffle: bool = True,
     collections_per_job: int | None = None,
     parallel_jobs: int = DEFAULT_PARALLEL_JOBS,
-    dry_run: bool = False,
 ) -> DataFrame:
     """Copy the selected collections, definitions and rows, from ``source`` to ``target``.
 
@@ -61,25 +63,31 @@ def migrate(
         skip_index: leave index definitions out.
         if_exists: for a collection that the target has, ``"fail"``; ``"replace"``, which drops
             it first; or ``"resume"``, which accepts those that a stopped run of the same
-            migration left and copies only the incomplete ones.
+            migration left and copies only what they lack.
         merge: allow same-named collections to become one in ``target_db``.
         strict: if false, collections whose fields do not fit and aliases that clash are left out
             with a warning, instead of refusing the run.
         keep_keys: copy the keys of ``auto_id`` collections too, instead of assigning new ones.
         partitions: copy only the rows of these named partitions.
+        dry_run: stop after the preflight, and report what the run would do.
+        portions: copy the source's files in this many steps. Only one step's rows are shuffled
+            at a time or lost by a stop. The files must not change until the run is complete.
         shuffle: if false, even rows that lie mixed at the source are written as they are read.
             That saves sending them over the network, but each task writes a file per partition.
         collections_per_job: fewer make a stop cost less work, but scan a shared table more often.
         parallel_jobs: how many Spark jobs run at once.
-        dry_run: stop after the preflight, and report what the run would do.
 
     Returns:
         One row per target collection, with its ``status`` (see ``plans.preflight.Action``), the
         ``rows_copied`` by this run and the number of the run that it was ``finished_in``.
     """
-    for option, value in (("batch_size", batch_size), ("collections_per_job", collections_per_job)):
-        if value is not None and value < 1:
-            raise ValueError(f"{option} must be positive, not {value}")
+    _require_positive(
+        batch_size=batch_size,
+        portions=portions,
+        collections_per_job=collections_per_job,
+        parallel_jobs=parallel_jobs,
+    )
+    shares = source.in_batches(batch_size).in_portions(portions)
     steps = preflight(
         plan_moves(source, include, skip, target_db, redefine),
         source,
@@ -88,38 +96,38 @@ def migrate(
         if_exists=if_exists,
         merge=merge,
         strict=strict,
-        partitions=partitions,
+        extent=f"{'all rows' if partitions is None else sorted(partitions)} in {portions} portions",
     )
+    progress = _Progress(target, steps, portions)
     if dry_run:
-        return _report(target, steps, copied={}, finished_in={})
-    earlier = [s.name for s in steps if s.action in (Action.RESUME, Action.DONE_BEFORE)]
-    last_run = {name: target.marks(name)["run_no"] for name in earlier}
-    run_no = 1 + max(last_run.values(), default=0)
+        return progress.report(copied={})
     if not skip_schema:
-        begun = _marks(steps, run_no, complete=False)
-        create_definitions(steps, target, skip_index=skip_index, marks=begun)
+        create_definitions(steps, target, skip_index=skip_index, marks=progress.marks_after(0))
 
     moves = [step.move for step in steps if step.action.copies]
-    planned = Relocated(source.in_batches(batch_size), moves)
+    planned = Relocated(source, moves)
     new_keys = {move.name for move in moves if move.definition.auto_id and not keep_keys}
-    completed = _marks(steps, run_no, complete=True)
-    progress = itertools.count(1)
-
-    def copy(group: CollectionGroup) -> dict[Name, int]:
-        rows = planned.read(group)
-        if partitions is not None:
-            rows = rows.where(F.col(PARTITION).isin(list(partitions)))
-        counts = target.append(
-            group,
-            rows,
-            new_keys=new_keys,
-            batch_size=batch_size,
-            marks=completed,
-            clustered=not shuffle or planned.is_clustered(group),
-        )
-        for name, n_rows in counts.items():
-            log.info("[%d/%d] Copied %d rows to %s", next(progress), len(moves), n_rows, name)
-        return counts
+    finished = itertools.count(1)
+
+    def copy(group: CollectionGroup) -> Counter[Name]:
+        totals = Counter()
+        for portion_no, share in enumerate(shares, start=1):
+            pending = progress.lacking(portion_no, group)
+            rows = Relocated(share, moves).read(pending)
+            if partitions is not None:
+                rows = rows.where(F.col(PARTITION).isin(list(partitions)))
+            counts = target.append(
+                pending,
+                rows,
+                new_keys=new_keys,
+                batch_size=batch_size,
+                marks=progress.marks_after(portion_no),
+                clustered=not shuffle or planned.is_clustered(group),
+            )
+            totals.update(counts)
+        for name, n_rows in totals.items():
+            log.info("[%d/%d] Copied %d rows to %s", next(finished), len(moves), n_rows, name)
+        return totals
 
     jobs = [
         job
@@ -127,9 +135,47 @@ def migrate(
         for job in group.chunks(collections_per_job or _job_size(planned, target, group))
     ]
     results = map_concurrently(target.spark, copy, jobs, parallel_jobs)
-    copied = {name: n_rows for counts in results for name, n_rows in counts.items()}
+    copied = {name: n_rows for totals in results for name, n_rows in totals.items()}
     log.info("Migrated %d collections with %d rows", len(copied), sum(copied.values()))
-    return _report(target, steps, copied, last_run | dict.fromkeys(copied, run_no))
+    return progress.report(copied)
+
+
+class _Progress:
+    """How far earlier runs of a migration got, and the marks with which this run continues.
+
+    A store commits marks together with the rows, so the two cannot disagree.
+    """
+
+    def __init__(self, target: Target, steps: list[Step], n_portions: int):
+        self._spark, self._steps, self._n_portions = target.spark, steps, n_portions
+        begun = (s.name for s in steps if s.action in (Action.RESUME, Action.DONE_BEFORE))
+        marks = {name: target.marks(name) for name in begun}
+        self._portions_done = {name: mark["portions_done"] for name, mark in marks.items()}
+        self._finished_in = {n: mark["run_no"] for n, mark in marks.items() if mark["complete"]}
+        self._run_no = 1 + max((mark["run_no"] for mark in marks.values()), default=0)
+
+    def lacking(self, portion_no: int, group: CollectionGroup) -> CollectionGroup:
+        return group.where(lambda c: self._portions_done.get(c.name, 0) < portion_no)
+
+    def marks_after(self, portion_no: int) -> Marks:
+        complete = portion_no == self._n_portions
+        state = {"run_no": self._run_no, "portions_done": portion_no, "complete": complete}
+        return {step.name: {"origin": step.origin, **state} for step in self._steps}
+
+    def report(self, copied: Mapping[Name, int]) -> DataFrame:
+        records = (
+            (
+                *step.name,
+                [source.db_name for source in step.move.sources],
+                step.action.value,
+                copied.get(step.name, 0),
+                self._run_no if step.name in copied else self._finished_in.get(step.name),
+                progress_no,
+                len(self._steps),
+            )
+            for progress_no, step in enumerate(self._steps, start=1)
+        )
+        return local_table(self._spark, records, REPORT_SCHEMA)
 
 
 def _job_size(source: Source, target: Target, group: CollectionGroup) -> int:
@@ -138,24 +184,7 @@ def _job_size(source: Source, target: Target, group: CollectionGroup) -> int:
     return min(store.collections_per_job for store in stores)
 
 
-def _marks(steps: list[Step], run_no: int, *, complete: bool) -> Marks:
-    """The record of progress. A store commits it with the rows, so the two cannot disagree."""
-    return {s.name: {"origin": s.origin, "run_no": run_no, "complete": complete} for s in steps}
-
-
-def _report(
-    target: Target, steps: list[Step], copied: dict[Name, int], finished_in: dict[Name, int]
-) -> DataFrame:
-    records = (
-        (
-            *step.name,
-            [source.db_name for source in step.move.sources],
-            step.action.value,
-            copied.get(step.name, 0),
-            finished_in.get(step.name),
-            progress_no,
-            len(steps),
-        )
-        for progress_no, step in enumerate(steps, start=1)
-    )
-    return local_table(target.spark, records, REPORT_SCHEMA)
+def _require_positive(**options: int | None) -> None:
+    for option, value in options.items():
+        if value is not None and value < 1:
+            raise ValueError(f"{option} must be positive, not {value}")

@@ -10,7 +10,7 @@ from vecferry.catalog import NAMES, Collection, Name, Properties
 from vecferry.functions.sql_text import by_collection, literal, quoted
 from vecferry.groups import CollectionGroup
 from vecferry.plans.selection import BLANKS, WILDCARD, Selection, select_collections
-from vecferry.runtime.frames import empty_table, union_all
+from vecferry.runtime.frames import union_or_empty
 from vecferry.sources.base import Source
 
 # Turns a source's definition into its copy's: with other names, settings, buckets or indexes.
@@ -109,7 +109,7 @@ class Relocated(Source):
                 for column, data_type in group.row_columns.items()
             )
             scans.append(self._source.read(origin).selectExpr(*columns))
-        return union_all(scans) if scans else empty_table(self.spark, group.schema)
+        return union_or_empty(self.spark, scans, group.schema)
 
     def _landing(self, group: CollectionGroup) -> dict[Name, Name]:
         return {s.name: name for name in group.names for s in self._moves[name].sources}

@@ -58,11 +58,12 @@ def preflight(
     if_exists: IfExists = "fail",
     merge: bool = False,
     strict: bool = True,
-    partitions: Iterable[str] | None = None,
+    extent: str = "",
 ) -> list[Step]:
     """Decide what to do about each move, or raise ``PreflightError`` with every obstacle.
 
-    The options are those of ``migrate``.
+    ``extent`` describes which rows a run copies and in what portions; only a run of the same
+    extent can be resumed. The other options are those of ``migrate``.
     """
     if if_exists not in get_args(IfExists):
         raise ValueError(f"if_exists must be one of {get_args(IfExists)}, not {if_exists!r}")
@@ -72,9 +73,7 @@ def preflight(
     steps, problems = [], []
     for move in moves:
         sources = ", ".join(str(s.name) for s in move.sources)
-        origin = f"{sources} of {source.uri}"
-        if partitions is not None:
-            origin += f", partitions {sorted(partitions)}"
+        origin = f"{sources} of {source.uri}: {extent}"
         exists = move.name in existing
         action = _action(move, target, origin, exists, skip_schema, if_exists)
 
@@ -111,8 +110,13 @@ def _action(
     """None if the collection's presence, or its absence, forbids the move."""
     if not exists:
         return None if skip_schema else Action.CREATE
-    if if_exists == "resume" and (marks := target.marks(move.name)).get("origin") == origin:
-        return Action.DONE_BEFORE if marks["complete"] else Action.RESUME
+    if if_exists == "resume":
+        marks = target.marks(move.name)
+        if marks.get("origin") == origin:
+            return Action.DONE_BEFORE if marks["complete"] else Action.RESUME
+        if not marks.get("complete", True):
+            # Another run stopped in the middle of it, and appending might double its rows.
+            return None
     if skip_schema:
         return Action.APPEND
     return Action.REPLACE if if_exists == "replace" else None

@@ -20,7 +20,7 @@ from vecferry.queries.rehearsal import (
     vector_checksum,
     writable_target,
 )
-from vecferry.runtime.frames import empty_table, union_all
+from vecferry.runtime.frames import union_or_empty
 from vecferry.runtime.threads import map_concurrently
 from vecferry.sources.folder_layout import STORED_IN
 
@@ -93,7 +93,7 @@ def split_hot_tenants(spark: SparkSession, data_dir: str, share: float = 0.05) -
     routes = map_concurrently(
         spark, lambda group: copy_splitting_hot_values(source, target, group, share), groups
     )
-    homes = union_all([empty_table(spark, ROUTES_SCHEMA), *routes]).selectExpr(
+    homes = union_or_empty(spark, routes, ROUTES_SCHEMA).selectExpr(
         "db_name", "moved_to AS collection_name", "collection_name AS split_from", "key_value"
     )
     stored = contents(target).join(homes, NAMES, "left")

@@ -47,6 +47,11 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return union_all(tables[:half]).unionByName(union_all(tables[half:]), allowMissingColumns=True)
 
 
+def union_or_empty(spark: SparkSession, tables: Iterable[DataFrame], schema: str) -> DataFrame:
+    """Like ``union_all``, but with no tables the result is an empty one of that schema."""
+    return union_all(list(tables) or [empty_table(spark, schema)])
+
+
 def parquet_options(table: DataFrame) -> dict[str, str]:
     """Writer options that keep Parquet from building dictionaries of vector elements in vain."""
     vectors = (column for column, data_type in table.dtypes if data_type == "array<float>")

@@ -1,5 +1,6 @@
 """What jobs need from the store they read and from the store they write."""
 
+import copy
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Container, Iterable, Mapping
 from typing import Any
@@ -52,6 +53,12 @@ class Source(ABC):
         """This store, read in requests of that many rows. Files are not read by request."""
         return self
 
+    def in_portions(self, n_portions: int) -> list["Source"]:
+        """This store as that many, which between them hold every row once."""
+        if n_portions > 1:
+            raise StoreError(f"{self.uri} cannot be read in portions")
+        return [self]
+
     def is_clustered(self, group: CollectionGroup) -> bool:
         """Whether each task of ``read`` gets rows of few partitions, so a copy needs no shuffle."""
         return False
@@ -89,6 +96,24 @@ class Source(ABC):
         return local_table(self.spark, records, DEFINITIONS_SCHEMA)
 
 
+class FileSource(Source):
+    """A source whose rows lie in files. Its scans go through ``_own_files``."""
+
+    _file_condition: str | None = None
+
+    def in_portions(self, n_portions: int) -> list[Source]:
+        """A portion is a share of the files. Spark skips the others without opening them."""
+        if n_portions == 1:
+            return [self]
+        portions = [copy.copy(self) for _ in range(n_portions)]
+        for i, portion in enumerate(portions):
+            portion._file_condition = f"pmod(xxhash64(_metadata.file_path), {n_portions}) = {i}"
+        return portions
+
+    def _own_files(self, scan: DataFrame) -> DataFrame:
+        return scan.where(self._file_condition) if self._file_condition else scan
+
+
 class Target(Source):
     """A store in which collections can be created, filled and loaded."""
 

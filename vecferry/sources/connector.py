@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from vecferry.catalog import Collection, Index, Name, Properties
 from vecferry.functions.sql_text import quoted
 from vecferry.groups import CollectionGroup, placed_in
-from vecferry.runtime.frames import empty_table, union_all
+from vecferry.runtime.frames import union_or_empty
 from vecferry.sources.base import Marks, Target
 from vecferry.sources.separate_writes import append_each, counted_write
 
+# The rows in one request to a server, unless a run says otherwise.
 DEFAULT_BATCH_SIZE = 1000
 
 
@@ -96,7 +97,7 @@ class ConnectorStore(Target):
         for name in group.names:
             rows = self.spark.read.load(format=self._data_source, **self._options_for(name))
             scans.append(placed_in(name, rows.selectExpr(*map(quoted, group.columns))))
-        return union_all(scans) if scans else empty_table(self.spark, group.schema)
+        return union_or_empty(self.spark, scans, group.schema)
 
     def is_clustered(self, group: CollectionGroup) -> bool:
         return not any(collection.partition_key for collection in group)

@@ -10,7 +10,7 @@ serves them all while writes of other shapes run beside it.
 
 import hashlib
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 from typing import NamedTuple
 from uuid import uuid4
@@ -22,8 +22,8 @@ from vecferry.catalog import DEFAULT_PARTITION, PARTITION, Collection, Name
 from vecferry.functions.sql_text import among, by_collection, literal, quoted
 from vecferry.groups import CollectionGroup
 from vecferry.operators.keys import key_in_use, unused_key
-from vecferry.operators.layout import partition_folder, storage_partition
-from vecferry.runtime.frames import empty_table, parquet_options
+from vecferry.operators.layout import storage_partition
+from vecferry.runtime.frames import parquet_options
 
 LABEL = "_collection"
 STORED_IN = "_partition"
@@ -138,22 +138,19 @@ def write_addresses(root: str, group: CollectionGroup, rows: DataFrame) -> Talli
     return {name: Tally(write_id, n) for name, n in zip(group.names, observation.get["n_rows"])}
 
 
+def located_schema(group: CollectionGroup) -> str:
+    """The group's columns, followed by those of ``LOCATION``."""
+    return f"{group.schema}, {ADDRESS_SCHEMA}, {STORED_IN} string, {FILE} string"
+
+
 def read_rows(
-    spark: SparkSession,
-    root: str,
-    group: CollectionGroup,
-    folders: list[str],
-    partitions: Iterable[str] | None,
+    spark: SparkSession, root: str, group: CollectionGroup, folders: list[str]
 ) -> DataFrame:
-    """The rows in the given write folders, with their address, partition folder and file."""
-    schema = f"{group.schema}, {ADDRESS_SCHEMA}, {STORED_IN} string"
-    if not folders:
-        return empty_table(spark, f"{schema}, {FILE} string")
+    """The rows in one or more write folders, with the columns of ``located_schema``."""
+    schema = f"{group.schema}, {ADDRESS_SCHEMA}, {STORED_IN} string, {LABEL} string"
     shape = folders[0].partition("/")[0]
-    reader = spark.read.schema(f"{schema}, {LABEL} string").option("basePath", f"{root}/{shape}")
+    reader = spark.read.schema(schema).option("basePath", f"{root}/{shape}")
     rows = reader.parquet(*(f"{root}/{folder}" for folder in folders))
-    if partitions is not None:
-        rows = rows.where(F.col(STORED_IN).isin([partition_folder(F.lit(p)) for p in partitions]))
     columns = map(quoted, group.row_columns)
     return rows.selectExpr(*columns, *ADDRESS, STORED_IN, f"_metadata.file_path AS {FILE}")
 

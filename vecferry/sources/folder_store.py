@@ -9,16 +9,19 @@ from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vecferry.catalog import DEFAULT_DB, Collection, Index, Name, Properties
 from vecferry.errors import StoreError
 from vecferry.functions.sql_text import quoted, type_name
 from vecferry.groups import CollectionGroup
+from vecferry.operators.layout import partition_folder
 from vecferry.runtime.files import Folder
+from vecferry.runtime.frames import union_or_empty
 from vecferry.runtime.threads import side_by_side
 from vecferry.sources import folder_layout as layout
-from vecferry.sources.base import Marks, Target
+from vecferry.sources.base import FileSource, Marks, Target
 from vecferry.sources.folder_catalog import Contents, Entry, FolderCatalog
 from vecferry.sources.folder_layout import Tallies
 
@@ -28,7 +31,7 @@ class EditCounts(NamedTuple):
     n_inserted: int
 
 
-class FolderStore(Target):
+class FolderStore(FileSource, Target):
     """The store under ``root``, which need not exist yet.
 
     Files are only ever added. Inserts go to a new subfolder of the collection's folder, deletes
@@ -112,13 +115,14 @@ class FolderStore(Target):
         ``partitions`` limits the scan to the folders of those named partitions or buckets.
         ``located`` adds each row's address, partition folder and file.
         """
-        entries = self._entries(group)
-        folders = [layout.write_folder(e.definition, write) for e in entries for write in e.writes]
-        rows = layout.read_rows(self.spark, self._rows_root, group, folders, partitions)
-        if deletions := sorted({deletion for entry in entries for deletion in entry.deletions}):
-            paths = (f"{self._deletions_root}/{deletion}" for deletion in deletions)
-            deleted = self.spark.read.schema(layout.ADDRESS_SCHEMA).parquet(*paths)
-            rows = rows.join(deleted, layout.ADDRESS, "left_anti")
+        filled = [entry for entry in self._entries(group) if entry.writes]
+        # Scanned apart, so that only collections with deleted rows go through a join.
+        parts = [e for e in filled if e.deletions], [e for e in filled if not e.deletions]
+        scans = [self._scan(group, entries) for entries in parts if entries]
+        rows = union_or_empty(self.spark, scans, layout.located_schema(group))
+        if partitions is not None:
+            folders = [partition_folder(F.lit(name)) for name in partitions]
+            rows = rows.where(F.col(layout.STORED_IN).isin(folders))
         return rows if located else rows.drop(*layout.LOCATION)
 
     def is_clustered(self, group: CollectionGroup) -> bool:
@@ -232,6 +236,15 @@ class FolderStore(Target):
                 raise StoreError(f"{stored.name} is stored with other columns or another key")
         return entries
 
+    def _scan(self, group: CollectionGroup, entries: list[Entry]) -> DataFrame:
+        folders = [layout.write_folder(e.definition, write) for e in entries for write in e.writes]
+        rows = self._own_files(layout.read_rows(self.spark, self._rows_root, group, folders))
+        if deletions := sorted({deletion for entry in entries for deletion in entry.deletions}):
+            paths = (f"{self._deletions_root}/{deletion}" for deletion in deletions)
+            deleted = self.spark.read.schema(layout.ADDRESS_SCHEMA).parquet(*paths)
+            return rows.join(deleted, layout.ADDRESS, "left_anti").select(rows["*"])
+        return rows
+
     def _in_jobs(
         self,
         write: Callable[[CollectionGroup, DataFrame], Tallies],

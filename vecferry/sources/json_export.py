@@ -15,7 +15,7 @@ from vecferry.runtime.files import Folder
 from vecferry.runtime.frames import empty_table
 from vecferry.runtime.threads import map_concurrently
 from vecferry.sources import folder_layout as layout
-from vecferry.sources.base import Source
+from vecferry.sources.base import FileSource, Source
 
 _MANIFEST = "manifest.json"
 
@@ -26,7 +26,7 @@ _TIME_FORMATS = {
 }
 
 
-class JsonExport(Source):
+class JsonExport(FileSource):
     """An export: one folder per collection, and a manifest with definitions and row counts.
 
     The manifest is written last, so an export that was interrupted cannot be opened.
@@ -85,7 +85,7 @@ class JsonExport(Source):
         schema = _with_text_keys(T.StructType.fromDDL(group.schema))
         lines = self.spark.read.options(**_TIME_FORMATS).json(paths, schema, mode="FAILFAST")
         casts = (f"CAST({quoted(c)} AS {t}) AS {quoted(c)}" for c, t in group.row_columns.items())
-        return lines.selectExpr(*casts)
+        return self._own_files(lines).selectExpr(*casts)
 
 
 def _write_lines(

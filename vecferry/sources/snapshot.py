@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from vecferry.catalog import DATABASES_SCHEMA, DEFINITIONS_SCHEMA, Collection, Name, Properties
 from vecferry.functions.sql_text import among
 from vecferry.groups import CollectionGroup, by_name
-from vecferry.runtime.frames import collect_metadata, empty_table, union_all
-from vecferry.sources.base import Source
+from vecferry.runtime.frames import collect_metadata, union_or_empty
+from vecferry.sources.base import FileSource
 
 
-class Snapshot(Source):
+class Snapshot(FileSource):
     """The store that ``<side>_databases.parquet`` and ``<side>_collections.parquet`` describe.
 
     A collection's rows are those that carry its two names in the table that its ``row_table``
@@ -49,8 +49,11 @@ class Snapshot(Source):
         by_table = defaultdict(list)
         for collection in self.describe(group.names):
             by_table[self._table_of(collection.name)].append(collection.name)
-        scans = [self.table(t, group.schema).where(among(names)) for t, names in by_table.items()]
-        return union_all(scans) if scans else empty_table(self.spark, group.schema)
+        scans = [
+            self._own_files(self.table(table_name, group.schema)).where(among(names))
+            for table_name, names in by_table.items()
+        ]
+        return union_or_empty(self.spark, scans, group.schema)
 
     def group_in(self, row_table: str) -> CollectionGroup:
         """The collections whose rows lie in that table."""

@@ -19,7 +19,7 @@ from vecferry.groups import CollectionGroup, placed_in, plain_definition
 from vecferry.operators.keys import key_in_use, unused_key
 from vecferry.operators.layout import storage_partition
 from vecferry.runtime.files import Folder
-from vecferry.runtime.frames import collect_metadata, empty_table, union_all
+from vecferry.runtime.frames import collect_metadata, union_or_empty
 from vecferry.runtime.threads import map_concurrently
 from vecferry.sources.base import Marks, Target
 from vecferry.sources.folder_layout import STORED_IN
@@ -67,7 +67,7 @@ class SparkTables(Target):
             placed_in(name, self._table(name)).selectExpr(*map(quoted, group.row_columns))
             for name in group.names
         ]
-        return union_all(scans) if scans else empty_table(self.spark, group.schema)
+        return union_or_empty(self.spark, scans, group.schema)
 
     def is_clustered(self, group: CollectionGroup) -> bool:
         return True
@@ -180,7 +180,7 @@ class SparkTables(Target):
 
     def _listed(self, statement: str, column: str) -> set[str]:
         rows = collect_metadata(self.spark.sql(statement), "databases or tables")
-        return {row[column] for row in rows}
+        return {row[column] for row in rows if not row.asDict().get("isTemporary")}
 
     @cached_property
     def _databases(self) -> dict[str, Properties]:

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from vecferry.catalog import DEFAULT_DB, Collection, Name, Properties
 from vecferry.groups import CollectionGroup, placed_in, plain_definition
 from vecferry.runtime.files import Folder
-from vecferry.runtime.frames import empty_table, spread, union_all
+from vecferry.runtime.frames import spread, union_or_empty
 from vecferry.runtime.threads import map_concurrently
-from vecferry.sources.base import Source
+from vecferry.sources.base import FileSource
 
 
-class TableFolder(Source):
+class TableFolder(FileSource):
     """The files or folders named ``<table>.<file_format>``, with the schemas found in them.
 
     ``databases`` lists the tables of each database. Without it, every table of the folder is a
@@ -43,8 +43,8 @@ class TableFolder(Source):
         return {name: plain_definition(name, table) for name, table in self._tables.items()}
 
     def read(self, group: CollectionGroup) -> DataFrame:
-        scans = [placed_in(name, spread(self._tables[name])) for name in group.names]
-        return union_all(scans) if scans else empty_table(self.spark, group.schema)
+        scans = [placed_in(n, spread(self._own_files(self._tables[n]))) for n in group.names]
+        return union_or_empty(self.spark, scans, group.schema)
 
     def is_clustered(self, group: CollectionGroup) -> bool:
         return True
