@@ -68,13 +68,13 @@ def test_every_type_survives_a_json_export(spark, every_type, target, tmp_path):
 
 def test_odd_names_stay_apart(spark, target):
     partitions = ["01", "1", "1e3", "null", "", None, "a/b=%", "é", "__HIVE_DEFAULT_PARTITION__"]
-    names = [("a.b", "c"), ("a", "b.c"), ("", "it's ${x}\\"), ("a", "*{é}")]
+    names = [("a.b", "c"), ("a", "b.c"), ("", "it's ${x}\\"), ("a", "*{é}"), ("a", "b" * 255)]
     items = [Item(i, partition_name=name) for i, name in enumerate(partitions)]
     items += [Item(0, db_name=db, collection_name=name) for db, name in names]
     group = store_rows(table(spark, items), target, "id")
     store = reopened(target)
     assert set(items_of(store.read(group))) == set(items)
-    assert [store.table(Name(*name)).count() for name in names] == [1, 1, 1, 1]
+    assert [store.table(Name(*name)).count() for name in names] == [1, 1, 1, 1, 1]
     wanted = store.read(store.group([X]), partitions=["01", "é"])
     assert sorted(item.partition_name for item in items_of(wanted)) == ["01", "é"]
 

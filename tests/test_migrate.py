@@ -152,6 +152,13 @@ def test_skip_schema_appends_to_collections_that_fit(source, target):
     assert target.collections()[AX].index_defs == target.collections()[AX].alias_names == ()
 
 
+def test_new_keys_never_overwrite_another_field(source, target):
+    keyed_by_text = tuple(replace(f, is_primary=f.field_name == "text") for f in FIELDS)
+    fill(target, [collection("a.y", field_defs=keyed_by_text)], [])
+    with pytest.raises(PreflightError, match="do not fit a.y"):
+        migrate(source, target, "a.y", skip_schema=True)
+
+
 def test_skipped_indexes_can_be_added_once(source, target):
     migrate(source, target, "a.x", skip_index=True)
     assert add_missing_indexes(source, target) == {AX: [INDEX]}

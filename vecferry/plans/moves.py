@@ -30,12 +30,16 @@ class Move:
         return self.definition.name
 
     def fits(self, existing: Collection | None = None) -> bool:
-        """Whether all sources agree with each other, and with an existing target collection."""
+        """Whether all sources agree with each other, and with an existing target collection.
+
+        Under ``auto_id`` that includes the key field, as new keys would overwrite any other.
+        """
         goal = existing or self.definition
         return all(
             source.signature == goal.signature
             and source.columns.items() <= goal.columns.items()
             and source.auto_id == self.definition.auto_id
+            and (source.key == goal.key or not source.auto_id)
             for source in self.sources
         )
 

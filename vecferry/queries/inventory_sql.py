@@ -40,7 +40,8 @@ field_violations AS (
         if(NOT is_nullable AND (fields ->> field_name) IS NULL, 'null_value', NULL),
         if(data_type = 'string' AND strlen(fields ->> field_name) > max_length, 'too_long', NULL),
         if(data_type = 'binary' AND n_bits != dim, 'wrong_dim', NULL),
-        if(field_name = 'embedding' AND len(embedding) != dim, 'wrong_dim', NULL),
+        if(json_type(fields, field_name) = 'ARRAY' AND json_array_length(fields, field_name) != dim,
+            'wrong_dim', NULL),
         if(field_name = 'embedding' AND {HAS_BAD_ELEMENT}, 'bad_element', NULL)
     ]) AS violation
     FROM checked JOIN declared USING (db_name, collection_name)

@@ -9,6 +9,7 @@ serves them all while writes of other shapes run beside it.
 """
 
 import hashlib
+import json
 import re
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
@@ -49,13 +50,15 @@ Tallies = dict[Name, Tally]
 
 
 def label(name: Name) -> str:
-    """``db.name``, with characters that are unsafe in a path spelt as ``-<code point>-``."""
-    return ".".join(re.sub(r"(?a)\W", lambda odd: f"-{ord(odd[0]):x}-", part) for part in name)
+    """``db.name``, or a hash of the two if they are too long or odd for the name of a folder."""
+    if all(re.fullmatch(r"(?a)\w{1,100}", part) for part in name):
+        return str(name)
+    return f"sha256-{hashlib.sha256(json.dumps(name).encode()).hexdigest()}"
 
 
 def label_column(group: CollectionGroup) -> Column:
-    respelt = {name: literal(label(name)) for name in group.names if label(name) != str(name)}
-    return F.expr(by_collection(respelt, "concat(db_name, '.', collection_name)"))
+    hashed = {name: literal(label(name)) for name in group.names if label(name) != str(name)}
+    return F.expr(by_collection(hashed, "concat(db_name, '.', collection_name)"))
 
 
 def shape_folder(collection: Collection) -> str:
