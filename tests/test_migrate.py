@@ -296,6 +296,12 @@ def test_cutover_loads_only_what_passed(spark, source, target, tmp_path):
     assert (target.is_loaded(AX), target.is_loaded(BX)) == (False, True)
 
 
+def test_a_lenient_cutover_passes_over_what_was_left_out(source, target, tmp_path):
+    fill(target, [collection("a.x"), collection("b.x", field_defs=FIELDS[:2])], [])
+    options = {"report_dir": str(tmp_path / "reports"), "skip_schema": True, "strict": False}
+    assert statuses(cut_over(source, target, "a.x,b.x", **options)) == {"a.x": "loaded"}
+
+
 def test_a_short_export_is_not_restored(source, target, tmp_path):
     folder = tmp_path / "export"
     assert export_json(source, str(folder)).row_counts[Name("default", "z")] == 0

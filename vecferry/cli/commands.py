@@ -206,10 +206,10 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
     target = FolderStore(spark, args.target)
     group = _only(_own_groups(target, args))
     if args.what == "rows":
-        rows = watch_folder(spark, args.inbox, group.schema)
+        rows = _inbox(spark, args, group.schema)
         query = start_copy(rows, target, group, args.state_dir, args.every)
     else:
-        log = group.own_rows(watch_folder(spark, args.inbox, change_schema(group)))
+        log = group.own_rows(_inbox(spark, args, change_schema(group)))
         query = start_applying(log, target, group.key, args.time_column, args.state_dir, args.every)
     query.awaitTermination()
 
@@ -217,7 +217,7 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
 @_command("lag", o.STREAM | o.TIME | o.OUTPUT)
 def _lag(spark: SparkSession, args: Namespace) -> None:
     """Keep hourly figures on the volume and delay of a stream of changes."""
-    log = watch_folder(spark, args.inbox, lag_input_schema(args.time_column))
+    log = _inbox(spark, args, lag_input_schema(args.time_column))
     start_lag_monitor(log, args.time_column, args.state_dir, every=args.every).awaitTermination()
     _report(args, read_lag(spark, args.state_dir))
 
@@ -269,6 +269,10 @@ def _selected(spark: SparkSession, args: Namespace) -> Source:
     return Relocated(source, plan_moves(source, **o.mapping_arguments(args)))
 
 
+def _inbox(spark: SparkSession, args: Namespace, schema: str) -> DataFrame:
+    return watch_folder(spark, args.inbox, schema, args.bytes_per_batch)
+
+
 def _own_groups(store: Source, args: Namespace) -> list[CollectionGroup]:
     return store.groups(select_collections(store.collections(), args.include, args.skip))
 

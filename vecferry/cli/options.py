@@ -105,6 +105,7 @@ STREAM = (
     option("inbox", "the folder in which Parquet files arrive")
     | option("--state-dir", "where progress is kept between starts", required=True)
     | option("--every", 'an interval such as "1 minute"; without one, catch up and stop')
+    | option("--bytes-per-batch", "about the most input for one micro-batch", type=positive)
 )
 
 

@@ -11,7 +11,7 @@ from vecferry.jobs.load import load_each
 from vecferry.jobs.migrate import migrate
 from vecferry.jobs.verify import verify_fingerprints, verify_rows
 from vecferry.plans.moves import Redefinition, Relocated, plan_moves
-from vecferry.plans.selection import WILDCARD, Selection
+from vecferry.plans.selection import WILDCARD, Selection, select_collections
 from vecferry.runtime.frames import local_table
 from vecferry.sources.base import Source, Target
 
@@ -36,11 +36,13 @@ def cut_over(
 
     The report is added to ``report_dir`` as Parquet and returned. A collection that differs has
     the status ``differs`` and is not loaded; after writing the report, the job then raises
-    ``VerificationError``.
+    ``VerificationError``. What a lenient migration leaves out is neither compared nor loaded.
     """
-    moves = {move.name: move for move in plan_moves(source, include, skip, target_db, redefine)}
-    selected = [original.name for move in moves.values() for original in move.sources]
-    migrate(source, target, selected, target_db=target_db, redefine=redefine, **migrate_options)
+    mapping = {"target_db": target_db, "redefine": redefine}
+    selected = select_collections(source.collections(), include, skip)
+    migration = migrate(source, target, selected, **mapping, **migrate_options)
+    finished = by_name(migration.where("finished_in IS NOT NULL"))
+    moves = {m.name: m for m in plan_moves(source, selected, **mapping) if m.name in finished}
 
     checks = _compare(Relocated(source, moves.values()), target, list(moves))
     passed = [name for name in moves if checks[name].n_missing == checks[name].n_extra == 0]

@@ -55,21 +55,29 @@ def replicate_definitions(
     return [step.name for step in steps]
 
 
-def ensure_collections(target: Target, collections: Iterable[Collection]) -> None:
-    """Create those of the collections, and their databases, that the target lacks."""
+def ensure_collections(
+    target: Target, collections: Iterable[Collection], source: Source | None = None
+) -> None:
+    """Create those of the collections, and their databases, that the target lacks.
+
+    A new database gets the properties that it has in ``source``, if one is given.
+    """
     existing = target.collections()
     missing = [collection for collection in collections if collection.name not in existing]
-    present = {DEFAULT_DB, *target.databases()}
-    target.create_databases({c.db_name: {} for c in missing if c.db_name not in present})
+    needed = {collection.db_name for collection in missing} - {DEFAULT_DB, *target.databases()}
+    inherited = source.databases() if source else {}
+    target.create_databases({db_name: inherited.get(db_name, {}) for db_name in sorted(needed)})
     target.create_collections(missing)
 
 
-def create_new_collections(target: Target, group: CollectionGroup) -> None:
+def create_new_collections(
+    target: Target, group: CollectionGroup, source: Source | None = None
+) -> None:
     """Create the group's members, or raise ``PreflightError`` if any of their names is taken."""
     claims = Counter([*target.collections(), *group.names])
     if taken := sorted(name for name, times in claims.items() if times > 1):
         raise PreflightError(f"{name} exists in the target" for name in taken)
-    ensure_collections(target, group)
+    ensure_collections(target, group, source)
 
 
 def pending_indexes(original: Collection, copy: Collection) -> list[Index]:

@@ -39,7 +39,7 @@ def copy_splitting_hot_values(
         routes.append((*name, value, added[-1].collection_name))
 
     widened = replace(group, collections=(*group, *added))
-    create_new_collections(target, widened)
+    create_new_collections(target, widened, source)
     # At most 1 / share routes per collection, which bounds the broadcast.
     routes_table = local_table(source.spark, routes, ROUTES_SCHEMA)
     lookup = F.broadcast(routes_table.toDF(*NAMES, "_key_value", "_moved_to"))

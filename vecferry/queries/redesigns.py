@@ -2,15 +2,18 @@
 
 from collections import Counter
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecferry.catalog import NAMES, Collection
+from vecferry.jobs.definitions import create_databases
 from vecferry.jobs.intake import copy_adapted
 from vecferry.jobs.migrate import migrate
 from vecferry.jobs.split import ROUTES_SCHEMA, copy_splitting_hot_values
 from vecferry.operators.summaries import for_every_collection
+from vecferry.plans.moves import plan_moves
 from vecferry.queries.rehearsal import (
     PASSAGES,
     contents,
@@ -88,11 +91,11 @@ def change_partition_key(
 def split_hot_tenants(spark: SparkSession, data_dir: str, share: float = 0.05) -> DataFrame:
     """Copy the collections with a partition key, giving each hot value a collection of its own."""
     source, target = source_snapshot(spark, data_dir), empty_target(spark)
-    groups = source.groups(name for name, c in source.collections().items() if c.partition_key)
-    target.create_databases({c.db_name: {} for group in groups for c in group})
-    routes = map_concurrently(
-        spark, lambda group: copy_splitting_hot_values(source, target, group, share), groups
-    )
+    keyed = [name for name, collection in source.collections().items() if collection.partition_key]
+    # Created first, because groups that run side by side may share a database.
+    create_databases(plan_moves(source, keyed), target)
+    split = partial(copy_splitting_hot_values, source, target, share=share)
+    routes = map_concurrently(spark, split, source.groups(keyed))
     homes = union_or_empty(spark, routes, ROUTES_SCHEMA).selectExpr(
         "db_name", "moved_to AS collection_name", "collection_name AS split_from", "key_value"
     )

@@ -7,7 +7,7 @@ from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vecferry.catalog import Collection, Index, Name, Properties
+from vecferry.catalog import NAMES, Collection, Index, Name, Properties
 from vecferry.functions.sql_text import quoted
 from vecferry.groups import CollectionGroup, placed_in
 from vecferry.runtime.frames import union_or_empty
@@ -124,6 +124,8 @@ class ConnectorStore(Target):
                 lambda writer: writer.save(format=self._data_source, mode="append", **options),
             )
 
+        if len(group) > 1 and not clustered:
+            rows = rows.hint("rebalance", *NAMES)
         return append_each(group, rows, send)
 
     def create_databases(self, databases: Mapping[str, Properties]) -> None:

@@ -23,7 +23,7 @@ def append_each(
     """
     rows = group.own_rows(rows).withColumn(LABEL, label_column(group))
     if len(group) > 1:
-        rows = materialize(rows.hint("rebalance", LABEL), partition_by=[LABEL])
+        rows = materialize(rows, partition_by=[LABEL])
 
     def append(collection: Collection) -> int:
         return append_one(collection, rows.where(F.col(LABEL) == label(collection.name)))

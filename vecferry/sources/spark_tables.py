@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecferry.catalog import PARTITION, Collection, Index, Name, Properties
+from vecferry.catalog import NAMES, PARTITION, Collection, Index, Name, Properties
 from vecferry.errors import StoreError
 from vecferry.functions.sql_text import column_list, literal, quoted
 from vecferry.groups import CollectionGroup, placed_in, plain_definition
@@ -137,16 +137,17 @@ class SparkTables(Target):
                 limit = f"maxRecordsPerFile = {batch_size}"
                 self.spark.sql(f"ALTER TABLE {table} SET SERDEPROPERTIES ({limit})")
                 self.spark.catalog.refreshTable(table)
-            own = own.withColumn(STORED_IN, storage_partition(self.group([name])))
-            if not clustered:
-                own = own.hint("rebalance", STORED_IN)
             if name in new_keys:
                 own = own.withColumn(collection.key, F.expr(self._unused_key(collection)))
             # insertInto pairs columns by position, so they are put in the table's order.
             own = own.selectExpr(*map(quoted, self._table(name).columns))
             return counted_write(own, lambda writer: writer.insertInto(table))
 
-        return append_each(group, rows, insert)
+        stored = replace(group, collections=tuple(self.describe(group.names)))
+        rows = rows.withColumn(STORED_IN, storage_partition(stored))
+        if not clustered:
+            rows = rows.hint("rebalance", *NAMES, STORED_IN)
+        return append_each(stored, rows, insert)
 
     def is_loaded(self, name: Name) -> bool:
         self.describe([name])
