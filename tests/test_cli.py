@@ -40,6 +40,10 @@ def test_export_restore_and_inspect(spark, source, tmp_path):
     assert main(["restore", export_dir, "--target", target_dir]) == 0
     restored = FolderStore(spark, target_dir).table(Name("a", "x"))
     assert sorted(items_of(restored)) == [Item(1), Item(2)]
+    prints = [str(tmp_path / name) for name in ("old_prints", "new_prints")]
+    for store, report in zip((source.uri, target_dir), prints):
+        assert main(["inspect", "fingerprints", "--source", store, "--output", report]) == 0
+    assert spark.read.parquet(*prints).distinct().count() == 2
     assert main(["inspect", "counts", "--source", target_dir, "--output", output]) == 0
     assert spark.read.parquet(output).where("grain = 'total'").first()[3:] == (2, 1, 2)
 

@@ -12,6 +12,7 @@ from vecferry.jobs.repair import compact
 from vecferry.jobs.reshape import store_rows
 from vecferry.queries.rehearsal import reopened
 from vecferry.runtime.files import Folder
+from vecferry.runtime.threads import map_concurrently
 
 X = Name("a", "x")
 
@@ -122,6 +123,12 @@ def test_assigned_keys_are_unused_across_writes(spark, target, key):
     assert reopened(target).read(group).select(key).dropna().distinct().count() == 41
 
 
+def test_appends_from_two_threads_assign_different_keys(spark, target):
+    group, rows = fill(target, [collection(auto_id=True)], []), table(spark, [Item(1)] * 5)
+    map_concurrently(spark, lambda _: target.append(group, rows, new_keys=[X]), range(2))
+    assert target.read(group).select("id").distinct().count() == 10
+
+
 def test_a_write_that_is_not_committed_leaves_no_trace(spark, target, monkeypatch):
     group = fill(target, [collection()], [Item(1)])
 

@@ -37,6 +37,7 @@ _INSPECTIONS = {
     "memory": inventory.estimate_memory,
     "keys": inventory.estimate_keys,
     "hot-keys": inventory.find_hot_partition_keys,
+    "fingerprints": inventory.take_fingerprints,
     "violations": inventory.count_violations,
     "dynamic-fields": inventory.profile_dynamic_fields,
 }

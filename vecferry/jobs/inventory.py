@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from vecferry.catalog import DYNAMIC, NAMES, Name
-from vecferry.operators import conformity, dynamic_fields, summaries
+from vecferry.operators import conformity, dynamic_fields, reconcile, summaries
 from vecferry.sources.base import Source
 
 
@@ -41,6 +41,12 @@ def find_hot_partition_keys(store: Source, share: float = 0.01) -> DataFrame:
     )
 
 
+def take_fingerprints(store: Source) -> DataFrame:
+    """A short text per collection that a true copy has too, even on another cluster."""
+    digests = store.union_over(reconcile.content_digests)
+    return reconcile.fingerprints(digests, store.collections())
+
+
 def count_violations(store: Source) -> DataFrame:
     """How many rows break each rule of their collection's definition."""
     return store.union_over(conformity.count_violations)

@@ -77,21 +77,16 @@ def append_newer_rows(
     require_stable_keys(group)
     stored, time_type = target.read(group), group.columns[time]
     marks = _per_collection(stored.groupBy(NAMES).agg(F.max(time).cast("string")).dropna())
-    rows = look_up(source.read(group), {n: (mark,) for n, mark in marks.items()}, "_mark string")
-    is_newer = f"(_mark IS NULL OR {quoted(time)} > CAST(_mark AS {time_type}))"
-    if marks and len(marks) == len(group):
-        # As a constant, the oldest mark reaches the scan, which can then skip files of old rows.
-        listed = ", ".join(map(literal, marks.values()))
-        is_newer += f" AND {quoted(time)} > array_min(CAST(array({listed}) AS array<{time_type}>))"
+    older, newer = _split_at_marks(source.read(group), group, time, marks)
     left_behind = _per_collection(
-        both_sides(rows.where(f"({is_newer}) IS NOT TRUE").drop("_mark"), stored)
+        both_sides(older, stored)
         .groupBy(group.row_key)
         .agg(*side_counts())
         .where("n_target = 0")
         .groupBy(NAMES)
         .sum("n_source")
     )
-    appended = target.append(group, rows.where(is_newer))
+    appended = target.append(group, newer)
     for name, n_rows in left_behind.items():
         log.warning("%d older rows of %s are still missing from the target", n_rows, name)
     report = local_table(
@@ -124,5 +119,20 @@ def apply_last_changes(last: DataFrame, target: FolderStore, key: str) -> DataFr
     return edit_report(target.spark, counts)
 
 
+def _split_at_marks(
+    rows: DataFrame, group: CollectionGroup, time: str, marks: Mapping[Name, str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows up to their collection's mark, and those after it or without one."""
+    time_type = group.columns[time]
+    is_newer = f"(_mark IS NULL OR {quoted(time)} > CAST(_mark AS {time_type}))"
+    if marks and len(marks) == len(group):
+        # As a constant, the oldest mark reaches the scan, which can then skip files of old rows.
+        listed = ", ".join(map(literal, marks.values()))
+        is_newer += f" AND {quoted(time)} > array_min(CAST(array({listed}) AS array<{time_type}>))"
+    marked = look_up(rows, {name: (mark,) for name, mark in marks.items()}, "_mark string")
+    older, newer = marked.where(f"({is_newer}) IS NOT TRUE"), marked.where(is_newer)
+    return older.drop("_mark"), newer.drop("_mark")
+
+
 def _per_collection(figures: DataFrame) -> dict:
     return {name: row[-1] for name, row in by_name(figures).items()}

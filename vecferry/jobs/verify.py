@@ -32,13 +32,11 @@ def verify_counts(source: Source, target: Source, names: list[Name]) -> DataFram
 
 def verify_fingerprints(source: Source, target: Source, names: list[Name]) -> DataFrame:
     """Whether each copy equals its original, from one scan per side and no shuffle of rows."""
-
-    def digests(rows: DataFrame, group: CollectionGroup) -> DataFrame:
-        return reconcile.with_digest(rows, group).select(reconcile.CONTENT)
-
+    originals = source.union_over(reconcile.content_digests, names)
     # The source's definitions say for both sides whether keys count.
-    originals = source.union_over(digests, names)
-    copies = source.union_over(lambda _, group: digests(target.read(group), group), names)
+    copies = source.union_over(
+        lambda _, group: reconcile.content_digests(target.read(group), group), names
+    )
     return reconcile.compare_fingerprints(
         reconcile.fingerprints(originals, names), reconcile.fingerprints(copies, names)
     )

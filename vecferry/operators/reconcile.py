@@ -50,6 +50,11 @@ def with_digest(rows: DataFrame, group: CollectionGroup) -> DataFrame:
     return rows.withColumn("_digest", content)
 
 
+def content_digests(rows: DataFrame, group: CollectionGroup) -> DataFrame:
+    """Only each row's names and digest, which are the same columns for every group."""
+    return with_digest(rows, group).select(CONTENT)
+
+
 def count_by_content(source: DataFrame, target: DataFrame, group: CollectionGroup) -> DataFrame:
     """How often each side holds each content."""
     return with_digest(both_sides(source, target), group).groupBy(CONTENT).agg(*side_counts())
@@ -95,7 +100,7 @@ def compare_counts(
 
 
 def fingerprints(digested: DataFrame, names: Iterable[Name]) -> DataFrame:
-    """Per named collection, ``n_rows`` and a short ``fingerprint`` of rows ``with_digest``.
+    """Per named collection, ``n_rows`` and a short ``fingerprint`` of its ``content_digests``.
 
     It is made from sums of the digests, so it takes one scan and no shuffle of rows, and prints
     made on different clusters can be compared.

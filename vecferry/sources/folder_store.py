@@ -174,17 +174,17 @@ class FolderStore(FileSource, Target):
         if inserts is not None:
             inserts = _stored_columns(inserts, group)
         stored = replace(group, collections=tuple(entry.definition for entry in entries))
-        insert = partial(
-            layout.write_rows,
-            self._rows_root,
-            keys_above={n: self._entry(n).max_key for n in group.names if n in new_keys},
-            batch_size=batch_size,
-            clustered=clustered,
-        )
-        delete = partial(layout.write_addresses, self._deletions_root)
 
-        # Jobs that write below one shape folder would share its staging area, so they queue.
+        # Writes below one shape folder queue, or they would share its staging area and new keys.
         with self._write_locks.setdefault(entries[0].definition.shape, threading.Lock()):
+            insert = partial(
+                layout.write_rows,
+                self._rows_root,
+                keys_above={n: self._entry(n).max_key for n in group.names if n in new_keys},
+                batch_size=batch_size,
+                clustered=clustered,
+            )
+            delete = partial(layout.write_addresses, self._deletions_root)
             inserted, deleted = side_by_side(
                 self.spark,
                 lambda: self._in_jobs(insert, stored, inserts),
