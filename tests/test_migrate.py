@@ -19,7 +19,7 @@ from vecferry import (
     load_collections,
     migrate,
 )
-from vecferry.jobs.definitions import add_missing_indexes
+from vecferry.jobs.definitions import add_missing_indexes, ensure_collections
 from vecferry.jobs.export import export_json, restore_json
 from vecferry.jobs.verify import verify_definitions
 from vecferry.queries.rehearsal import reopened
@@ -297,7 +297,7 @@ def test_cutover_loads_only_what_passed(spark, source, target, tmp_path):
 
 
 def test_a_lenient_cutover_passes_over_what_was_left_out(source, target, tmp_path):
-    fill(target, [collection("a.x"), collection("b.x", field_defs=FIELDS[:2])], [])
+    ensure_collections(target, [collection("a.x"), collection("b.x", field_defs=FIELDS[:2])])
     options = {"report_dir": str(tmp_path / "reports"), "skip_schema": True, "strict": False}
     assert statuses(cut_over(source, target, "a.x,b.x", **options)) == {"a.x": "loaded"}
 
