@@ -139,6 +139,8 @@ def _diff(spark: SparkSession, args: Namespace) -> None:
     """List where copies differ from their source. They must all have the same columns."""
     source, target = _selected(spark, args), o.open_store(spark, args, "target")
     group = _only(source.groups())
+    if args.what == "keys":
+        sync.require_stable_keys(group)
     _report(args, _DIFFERENCES[args.what](source.read(group), target.read(group), group))
 
 
