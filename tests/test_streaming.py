@@ -1,6 +1,7 @@
 """The streaming jobs, each stopped at its worst moment: after its work, before the checkpoint."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -122,3 +123,11 @@ def test_lag_counts_each_change_once_in_any_time_zone(spark, feed, configure):
         (skipped_hour, 2, 1, 1, 60_000_001),
         (day(300), 1, 0, 0, -1_000_000),
     ]
+
+
+def test_the_lag_monitor_has_its_own_number_of_partitions(spark, feed, configure):
+    configure({"spark.sql.shuffle.partitions": "50"})
+    feed.deliver(change(1, "insert", Item(1)))
+    feed.run(lambda stream: lag.start_lag_monitor(stream, "at", feed.state_dir, n_partitions=3))
+    assert len(list(Path(feed.state_dir).glob("checkpoint/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "50"

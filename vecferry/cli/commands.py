@@ -217,11 +217,19 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
     query.awaitTermination()
 
 
-@_command("lag", o.STREAM | o.TIME | o.OUTPUT)
+@_command(
+    "lag",
+    o.STREAM
+    | o.TIME
+    | o.OUTPUT
+    | option("--state-partitions", "about one per core; fixed at the first start", type=o.positive),
+)
 def _lag(spark: SparkSession, args: Namespace) -> None:
     """Keep hourly figures on the volume and delay of a stream of changes."""
     log = _inbox(spark, args, lag_input_schema(args.time_column))
-    start_lag_monitor(log, args.time_column, args.state_dir, every=args.every).awaitTermination()
+    start_lag_monitor(
+        log, args.time_column, args.state_dir, every=args.every, n_partitions=args.state_partitions
+    ).awaitTermination()
     _report(args, read_lag(spark, args.state_dir))
 
 

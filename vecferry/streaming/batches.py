@@ -1,6 +1,7 @@
 """What the streaming jobs share: reading a folder as a stream and running its micro-batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +16,22 @@ def watch_folder(
     return spark.readStream.schema(schema).options(**limits).parquet(folder)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n_partitions: int | None) -> Iterator[None]:
+    """Let the queries that first start inside keep their state in that many partitions.
+
+    Spark otherwise takes the session's shuffle partitions, which suit batch jobs but cost a
+    stream one state file each per micro-batch. A checkpoint keeps the number for good.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, n_partitions or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def run_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],

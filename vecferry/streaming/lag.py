@@ -10,7 +10,7 @@ from vecferry.operators.edits import DELETE
 from vecferry.operators.keys import best_per_key
 from vecferry.runtime.files import Folder
 from vecferry.runtime.frames import empty_table
-from vecferry.streaming.batches import run_batches
+from vecferry.streaming.batches import run_batches, state_partitions
 
 _FIGURES = "figures"
 _FIGURES_SCHEMA = """
@@ -56,15 +56,20 @@ def start_lag_monitor(
     state_dir: str,
     late_after_seconds: int = 60,
     every: str | None = None,
+    n_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep ``hourly_lag`` up to date in a table under ``state_dir``; see ``read_lag``."""
+    """Keep ``hourly_lag`` up to date in a table under ``state_dir``; see ``read_lag``.
+
+    ``n_partitions`` spreads the state. About one per core is enough.
+    """
 
     def store(changed_hours: DataFrame, batch_id: int) -> None:
         versioned = changed_hours.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         versioned.write.parquet(f"{state_dir}/{_FIGURES}", mode="append")
 
     figures = hourly_lag(changes, time, late_after_seconds)
-    return run_batches(figures, store, state_dir, every, output_mode="update")
+    with state_partitions(changes.sparkSession, n_partitions):
+        return run_batches(figures, store, state_dir, every, output_mode="update")
 
 
 def read_lag(spark: SparkSession, state_dir: str) -> DataFrame:
