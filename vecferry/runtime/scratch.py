@@ -1,10 +1,10 @@
 """Intermediate tables in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,12 +28,7 @@ def materialize(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     are plain shuffles, whose hot keys adaptive execution can split. It cannot do so for a join
     that sits directly on an aggregation.
     """
-    spark = table.sparkSession
-    folder = TemporaryFolder(spark, _shared_root(spark), "table")
-    if (made := _tables_in_scope.get()) is not None:
-        made.append(folder)
-    table.write.options(**parquet_options(table)).partitionBy(*partition_by).parquet(folder.uri)
-    return spark.read.schema(table.schema).parquet(folder.uri)
+    return _store(table, partition_by, _tables_in_scope.get())
 
 
 @contextmanager
@@ -52,6 +47,29 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def stored_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorator: materialize a function's result, and remove the tables it made on the way."""
+
+    @wraps(compute)
+    def run(*args, **kwargs) -> DataFrame:
+        callers_tables = _tables_in_scope.get()
+        with scratch_scope():
+            return _store(compute(*args, **kwargs), (), callers_tables)
+
+    return run
+
+
+def _store(
+    table: DataFrame, partition_by: Sequence[str], scope: list[TemporaryFolder] | None
+) -> DataFrame:
+    spark = table.sparkSession
+    folder = TemporaryFolder(spark, _shared_root(spark), "table")
+    if scope is not None:
+        scope.append(folder)
+    table.write.options(**parquet_options(table)).partitionBy(*partition_by).parquet(folder.uri)
+    return spark.read.schema(table.schema).parquet(folder.uri)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
