@@ -113,9 +113,9 @@ RULES = (
     ),
     *((name.upper(), name) for name in _GNU_VERSIONS),
     *(
-        ("-".join(filter(None, ("CC-BY", use, reuse, suffix))).upper(), f"cc:{use}:{reuse}:{digits}")
+        ("-".join(filter(None, ("CC-BY", use, reuse, end))).upper(), f"cc:{use}:{reuse}:{digits}")
         for use, reuse in _CC_TERMS
-        for suffix, digits in (("$1", r"(\d\.\d)"), ("", r"\."))
+        for end, digits in (("$1", r"(\d\.\d)"), ("", r"\."))
     ),
     ("CC0-1.0", "cc0"),
     ("BSL-1.0", "boost"),

@@ -7,14 +7,26 @@ Every run returns one row per document or page, with digests in place of texts.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecferry.llm import secret_scan, warc
+from vecferry.llm import pii, pii_patterns, secret_scan, warc
+from vecferry.llm.decontamination import find_benchmark_leaks
+from vecferry.llm.kneser_ney import train_language_model
 from vecferry.llm.license_scan import scan_licenses
+from vecferry.llm.near_duplicates import near_duplicate_groups
+from vecferry.llm.perplexity import keep_fluent, score_perplexity
 from vecferry.llm.quality_rules import apply_quality_rules
-from vecferry.llm.recipes import mix_by_words, read_table
+from vecferry.llm.recipes import mix_by_words, read_table, verdicts
 from vecferry.llm.spans import span_report
+from vecferry.llm.substring_dedup import remove_repeated_passages
+from vecferry.llm.tables import broadcast_if_small
+from vecferry.llm.words import words_of
 from vecferry.runtime.scratch import scratch_folder
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by four-word shingles and a similarity of 0.8."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=4)
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, storing equal payloads once, and describe the records read back."""
     pages = read_table(spark, data_dir, "pages")
@@ -22,6 +34,13 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.describe_pages(warc.read_archives(archives))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 20 words that occurred before."""
+    cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), window_words=20)
+    digest = F.sha2(F.array_join(words_of("text"), " "), 256)
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix as large as the corpus."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
@@ -29,6 +48,23 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and the one it has most of."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    closest = F.min(F.struct(-F.col("overlap"), "item_id", "overlap", "has_answer"))
+    leaks = find_benchmark_leaks(docs, benchmark).groupBy("doc_id")
+    leaks = leaks.agg(F.count("*").alias("n_items"), closest.alias("closest"))
+    judged = docs.select("doc_id").join(leaks, "doc_id", "left")
+    return judged.select(
+        "doc_id",
+        F.col("n_items").isNotNull().alias("contaminated"),
+        F.coalesce("n_items", F.lit(0)).alias("n_items"),
+        "closest.item_id",
+        "closest.overlap",
+        "closest.has_answer",
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document has secrets."""
     scanned = secret_scan.scan_secrets(read_table(spark, data_dir, "documents"))
@@ -52,7 +88,22 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of those labelled good; the worst tenth goes."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    trusted = broadcast_if_small(verdicts(labels).where("is_trusted").select("doc_id"))
+    model = train_language_model(docs.join(trusted, "doc_id", "semi"))
+    return keep_fluent(score_perplexity(docs, model))
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names, and the strictest terms among them."""
     scanned = scan_licenses(read_table(spark, data_dir, "documents"))
     return scanned.withColumns({c: F.array_join(c, ",") for c in ("licenses", "sentence_ids")})
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has personal data, by patterns and a tagger trained on the corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    scanned = pii.scan_personal_data(docs, pii.fit_tagger(docs))
+    return span_report(scanned, pii_patterns.KINDS, ["rank", "start"])

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-_SPAN = pa.struct(
+SPAN = pa.struct(
     [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("by_pattern", pa.bool_())]
 )
-_FINDINGS = pa.struct([("spans", pa.list_(_SPAN)), ("redacted", pa.string())])
+_FINDINGS = pa.struct([("spans", pa.list_(SPAN)), ("redacted", pa.string())])
 
 
 class Span(NamedTuple):

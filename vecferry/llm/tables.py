@@ -44,7 +44,7 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
 
 
 def with_row_key(docs: DataFrame, *content: str) -> DataFrame:
-    """``doc_id``, the ``content`` columns and ``ROW_KEY``: the id, null last, and a content hash."""
+    """``doc_id``, the ``content`` columns and ``ROW_KEY``: the id, null last, and their hash."""
     return docs.select(
         "doc_id",
         *content,

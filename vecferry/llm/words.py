@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vecferry.llm.arrays import scramble
+from vecferry.llm.arrays import ranges, scramble
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -38,7 +38,7 @@ class Words:
         nothing, space = (pa.scalar(value, pa.large_binary()) for value in (b"", b" "))
         texts = texts.cast(pa.large_binary()).fill_null(nothing)
         _, offsets, data = pc.binary_join_element_wise(texts, nothing, space).buffers()
-        offsets = np.frombuffer(offsets, np.int64, len(texts) + 1)
+        self._offsets = offsets = np.frombuffer(offsets, np.int64, len(texts) + 1)
         # The padding lets eight bytes be read from the start of any word.
         self.data = b"".join([data[: offsets[-1]], b" " * 8])
         if byte_map:
@@ -74,3 +74,18 @@ class Words:
         kept = self._in_word.copy()
         kept[self.ends] = True
         return codes[kept].tobytes(), np.append(0, np.cumsum(self.ends - self.starts + 1))
+
+    def without(self, is_removed: np.ndarray) -> pa.Array:
+        """The texts, as bytes, without the marked words and the white space after each."""
+        text_ends = self._offsets[1:] - 1
+        removed = np.flatnonzero(is_removed)
+        owners = np.searchsorted(text_ends, self.starts[removed])
+        next_starts = np.append(self.starts[1:], len(self.data))[removed]
+        lengths = np.minimum(next_starts, text_ends[owners]) - self.starts[removed]
+        kept = np.ones(self._offsets[-1], bool)
+        kept[text_ends] = kept[ranges(self.starts[removed], lengths)] = False
+        sizes = np.diff(self._offsets) - 1 - np.bincount(owners, lengths, len(text_ends))
+        offsets = np.append(0, np.cumsum(sizes)).astype(np.int64)
+        data = np.frombuffer(self.data, np.uint8, len(kept))[kept]
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
