@@ -7,6 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# An odd multiplier that spreads small numbers over all 64 bits.
+GOLDEN_RATIO = 0x9E3779B97F4A7C15
+
 
 def blocks(
     batches: Iterable[pa.RecordBatch], column: str, max_bytes: int
@@ -85,4 +88,4 @@ def sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
 
 def sequence_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of each ``width`` consecutive hashes, in their order."""
-    return sliding(hashes, width, lambda left, right: scramble(left) + right * 0x9E3779B97F4A7C15)
+    return sliding(hashes, width, lambda left, right: scramble(left) + right * GOLDEN_RATIO)

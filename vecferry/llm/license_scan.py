@@ -18,7 +18,7 @@ from vecferry.llm import license_rules
 # Notices are wrapped, so a line break ends a sentence only before an empty line, a numbered
 # clause or a word with which notices begin. "v. 2.0" and "Inc. nor" do not end one.
 _SENTENCE_END = (
-    r"(?<=[.!?])(?<!\b(?:v|Inc|Ltd|Co))\s"
+    r"(?<=[.!?])(?<!\b(?:v|Inc|Ltd|Co)\.)\s"
     r"|\n(?=[^\p{L}\p{N}\n]{0,20}+(?:\n|\d[.)] |SPDX-|Copyright |Licen[sc]e(?:d |:)|Released "
     r"|Distributed |All rights |Redistributions |Neither ))"
 )

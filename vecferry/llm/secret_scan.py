@@ -44,6 +44,8 @@ _ENCODINGS = (
 )
 _TOKEN = r"(e[wy][A-Za-z0-9_-]{10,})\.[A-Za-z0-9_-]*\.([A-Za-z0-9_-]{40,})"
 _WHOLE_TOKEN = re.compile(f"(?<![A-Za-z0-9_-]){_TOKEN}")
+# The last line of a key file, with too little after it to be another secret.
+_LAST_FOOTER = re.compile(rb"-----END [A-Z0-9 ]{1,40}-----\r?\n?(?=.{0,15}\Z)", re.DOTALL)
 _PADDING = re.compile("={0,2}")
 
 
@@ -94,11 +96,12 @@ def _secret_in_run(run: re.Match, encoding: _Encoding) -> Span | None:
     data = encoding.decode(_SEPARATOR.sub("", run[0]))
     if key := private_key(data):
         kind, size = key
-        end = run.start() + _end_of_digit(run[0], -(-size * 8 // encoding.bits_per_digit))
     elif wrapped := next(_confirmed_spans(data.decode("latin-1")), None):
-        kind, end = wrapped.kind, run.end()
+        footer = _LAST_FOOTER.search(data)
+        kind, size = wrapped.kind, footer.end() if footer else len(data)
     else:
         return None
+    end = run.start() + _end_of_digit(run[0], -(-size * 8 // encoding.bits_per_digit))
     return Span(kind, run.start(), _PADDING.match(run.string, end).end(), False)
 
 

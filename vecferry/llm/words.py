@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vecferry.llm.arrays import ranges, scramble
+from vecferry.llm.arrays import GOLDEN_RATIO, ranges, scramble
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -55,7 +55,7 @@ class Words:
         eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
         lengths = self.ends - self.starts
         hashes = scramble(eights[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)])
-        hashes += lengths.view(np.uint64)
+        hashes += lengths.view(np.uint64) * GOLDEN_RATIO
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _LONG_WORD_BYTES, 8):
             left = lengths[longer] - done
