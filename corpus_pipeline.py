@@ -67,8 +67,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each one's result is stored for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored_result(stage)(spark, docs, sf_dir)
-    return docs
+    """Apply all stages to ``documents``."""
+    return _result_of(STAGES, spark, sf_dir)
+
+
+@stored_result
+def _result_of(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each stage's result is stored for the next one, and removed once that is stored too."""
+    *earlier, (_, stage) = stages
+    docs = _result_of(earlier, spark, sf_dir) if earlier else read_table(spark, sf_dir, "documents")
+    return stage(spark, docs, sf_dir)
