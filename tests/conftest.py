@@ -2,7 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from vecferry import FolderStore
 
@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -32,6 +34,19 @@ def target(spark, tmp_path):
     return FolderStore(spark, str(tmp_path / "target"))
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The tables that are written as Parquet during one test, intermediate ones included."""
+    tables, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *args, **options):
+        tables.append(writer._df)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return tables
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

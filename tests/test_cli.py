@@ -21,17 +21,25 @@ def test_a_copy_falls_behind_and_is_brought_up_to_date(spark, source, tmp_path,
     assert "created" in capsys.readouterr().out
     assert main(["migrate", *run]) == 1
 
-    source.append(source.group([Name("a", "x")]), table(spark, [Item(3)]))
+    source.append(source.group([Name("a", "x")]), table(spark, map(Item, range(3, 702))))
     checks = [["verify", *run, "--by", by] for by in ("counts", "fingerprints", "rows")]
     assert [main(check) for check in checks] == [1, 1, 1]
-    assert main(["diff", "keys", *run]) == 0
-    assert "|3  |missing|" in capsys.readouterr().out
+    capsys.readouterr()
+    assert main(["diff", "keys", *run]) == 1
+    printed = capsys.readouterr().out
+    assert printed.count("\tmissing\t") == 699 and printed.endswith("699 differences\n")
     assert main(["sync", "upsert", *run, "--time-column", "at"]) == 0
     assert main(["compact", "--target", target_dir]) == 0
     assert [main(check) for check in checks] == [0, 0, 0]
     assert main(["index", *run]) == main(["verify", *run, "--by", "definitions"]) == 0
-    assert main(["load", *run, "--memory-budget", "1"]) == 1
-    assert main(["load", *run]) == 0
+    assert main(["diff", "keys", *run]) == 0
+
+
+def test_nothing_is_loaded_that_would_be_gone_at_exit(source, tmp_path, capsys, caplog):
+    run = ["--source", source.uri, "--target", str(tmp_path / "target")]
+    assert main(["cutover", *run, "--report-dir", str(tmp_path / "reports")]) == 0
+    assert "verified" in capsys.readouterr().out
+    assert main(["load", *run]) == 1 and "only until this command ends" in caplog.text
 
 
 def test_export_restore_and_inspect(spark, source, tmp_path):

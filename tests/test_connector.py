@@ -20,6 +20,7 @@ from vecferry import (
     Field,
     Index,
     Name,
+    PreflightError,
     StoreError,
     load_collections,
     migrate,
@@ -134,3 +135,40 @@ def test_another_connector_gets_its_own_option_names_and_few_writers(spark, tmp_
     migrate(source, target, batch_size=4)
     assert len(list(tmp_path.glob("a/x/*.parquet"))) == 3
     require_equal(source, target, [Name("a", "x")])
+
+
+@pytest.mark.parametrize("options", [{"skip_schema": True}, {"if_exists": "replace"}])
+@pytest.mark.parametrize(
+    ("address", "respelled"),
+    [
+        ("/data/srv", "/data/srv/"),
+        ("http://Db.Example:19530", "tcp://me@db.example.:19530/"),
+        ("https://db.example", "db.example:443/x/.."),
+        ("localhost:19530", "http://127.0.0.1:19530"),
+    ],
+)
+def test_another_spelling_of_the_source_is_refused(spark, options, address, respelled):
+    # This admin cannot drop, and the connector does not exist: any write would fail otherwise.
+    admin = Admin(collections=[collection()])
+    stores = (ConnectorStore(spark, "none", uri, TOKEN, admin) for uri in (address, respelled))
+    with pytest.raises(PreflightError, match="onto itself"):
+        migrate(*stores, **options)
+
+
+def test_another_port_is_another_server(spark):
+    admin = Admin(collections=[collection()])
+    stores = (ConnectorStore(spark, "none", f"localhost:{port}", TOKEN, admin) for port in (1, 2))
+    assert migrate(*stores, skip_schema=True, dry_run=True).count() == 1
+
+
+def test_partitions_cannot_be_taken_from_a_connector(source, target):
+    with pytest.raises(PreflightError, match="which partition"):
+        migrate(source, target, partitions=["p"])
+    assert not target.collections()
+
+
+def test_a_server_gets_no_value_of_a_generated_field(spark, source, tmp_path):
+    target = ConnectorStore(spark, "FileConnector", str(tmp_path / "new"), TOKEN, Admin())
+    migrate(source, target, "a.kept", redefine=lambda c: c.with_generated({"vec": "array(id)"}))
+    (request,) = tmp_path.glob("new/a/kept/*")
+    assert json.loads(request.read_text()) == [{"id": i} for i in range(5)]

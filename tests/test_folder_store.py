@@ -1,3 +1,6 @@
+import random
+import re
+import threading
 from dataclasses import replace
 from pathlib import Path
 
@@ -5,14 +8,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import FIELDS, GROUP, Item, collection, fill, items_of, table
-from vecferry import CollectionGroup, FolderStore, Index, Name, StoreError
+from vecferry import (
+    CollectionGroup,
+    FolderStore,
+    Index,
+    Name,
+    PreflightError,
+    SparkTables,
+    StoreError,
+    migrate,
+)
 from vecferry.jobs.definitions import ensure_collections
 from vecferry.jobs.export import export_json, restore_json
 from vecferry.jobs.repair import compact
 from vecferry.jobs.reshape import store_rows
 from vecferry.queries.rehearsal import reopened
+from vecferry.runtime import frames
 from vecferry.runtime.files import Folder
 from vecferry.runtime.threads import map_concurrently
+from vecferry.sources import folder_catalog, folder_layout, folder_store
 
 X = Name("a", "x")
 
@@ -184,3 +198,93 @@ def test_a_loaded_collection_serves_later_writes_until_it_is_dropped(spark, targ
     assert spark.table(target.view_name(X)).count() == target.table(X).count() == 2
     target.drop_collections([X])
     assert not spark.catalog.tableExists(target.view_name(X))
+
+
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_keys_are_assigned_whatever_keys_are_stored(spark, target, tmp_path, in_catalog):
+    if in_catalog:
+        target = SparkTables(spark, "crowded_", str(tmp_path / "tables"))
+    pick = random.Random(0)
+    held = {
+        "random": [pick.randrange(-(2**63), 2**63) for _ in range(3000)] + [2**63 - 1],
+        "edge": [4_600_000_000_000_000_000, 2**62 - 1],
+        "negative": [-(2**63), -1],
+    }
+    items = [Item(key, collection_name=name) for name, keys in held.items() for key in keys]
+    group = fill(target, [collection(f"a.{name}", auto_id=True) for name in held], items)
+    for _ in range(2):
+        target.append(group, table(spark, items), new_keys=group.names)
+    assert target.read(group).select(group.row_key).dropna().distinct().count() == 3 * len(items)
+
+
+def test_writes_to_collections_of_one_schema_overlap(spark, target, monkeypatch):
+    group = fill(target, [collection("a.x"), collection("a.y")], [])
+    rows, both_writing = table(spark, [Item(1), Item(2, collection_name="y")]), threading.Barrier(2)
+    write_rows = folder_layout.write_rows
+
+    def meet_and_write(*args, **options):
+        both_writing.wait(timeout=60)
+        return write_rows(*args, **options)
+
+    monkeypatch.setattr(folder_layout, "write_rows", meet_and_write)
+    map_concurrently(spark, lambda single: target.append(single, rows), group.chunks(1))
+    assert reopened(target).read(group).count() == 2
+
+
+def test_the_aggregates_of_a_write_do_not_grow_with_its_members(spark, target, written, capsys):
+    sizes = set()
+    for n in (2, 60):
+        group = CollectionGroup.of(*(collection(f"d{n}.c{i}") for i in range(n)))
+        ensure_collections(target, group)
+        owners = [name for i, name in enumerate(group.names) for _ in range(i % 3)]
+        rows = table(spark, (Item(1, **name._asdict()) for name in owners))
+        assert target.append(group, rows) == {name: owners.count(name) for name in group.names}
+        written[-1].explain()
+        sizes.add(re.search("CollectMetrics.*", capsys.readouterr().out)[0].count("("))
+    assert len(sizes) == 1
+
+
+def test_too_many_partition_names_fail_a_write(spark, target, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_METADATA_ROWS", 3)
+    items = [Item(i, partition_name=f"p{i}") for i in range(40)]
+    with pytest.raises(StoreError, match="more than 3 partitions"):
+        fill(target, [collection()], items)
+    bucketed = collection("a.y").with_partition_key("text", 2)
+    fill(target, [bucketed], [item._replace(collection_name="y") for item in items])
+    assert [target.table(name).count() for name in target.collections()] == [0, 40]
+
+
+def test_commits_stay_small_and_a_store_opens_from_its_last_page(spark, target, monkeypatch):
+    monkeypatch.setattr(folder_catalog, "FILES_PER_PAGE", 5)
+    group = fill(target, [collection(), collection("a.y")], [Item(1)])
+    target.drop_collections([Name("a", "y")])
+    for _ in range(9):
+        target.append(GROUP, table(spark, [Item(1)]))
+    files = sorted(Path(target.uri.removeprefix("file:")).glob("catalog/*/*.json"))
+    assert len({file.stat().st_size for i, file in enumerate(files) if i > 3 and i % 5}) == 1
+    # Made up for the test: the earlier pages are ruined, so reading them would fail.
+    for file in files[:10]:
+        file.write_text("ruined")
+    assert reopened(target).collections() == {X: group.collections[0]}
+    assert reopened(target).table(X).count() == 10
+
+
+def test_more_deletions_than_may_be_broadcast(spark, target, monkeypatch):
+    monkeypatch.setattr(folder_store, "MAX_BROADCAST_DELETIONS", 3)
+    group = fill(target, [collection()], map(Item, range(50)))
+    target.edit(group, deletes=target.read(group, located=True).where("id >= 10"))
+    assert sorted(items_of(target.read(group))) == list(map(Item, range(10)))
+
+
+def test_a_collection_is_read_by_its_alias(target):
+    fill(target, [collection(alias_names=("main",))], [Item(1)])
+    assert items_of(reopened(target).table(Name("a", "main"))) == [Item(1)]
+    with pytest.raises(StoreError, match="no collection"):
+        target.table(Name("b", "main"))
+
+
+def test_a_link_to_the_source_is_refused_as_the_target(spark, target, tmp_path):
+    fill(target, [collection()], [Item(1)])
+    (tmp_path / "link").symlink_to(tmp_path / "target")
+    with pytest.raises(PreflightError, match="onto itself"):
+        migrate(target, FolderStore(spark, f"file://{tmp_path}/link/"), if_exists="replace")

@@ -5,7 +5,7 @@ from pyspark.errors import AnalysisException
 
 from tests.json_model import parse
 from tests.samples import FIELDS, GROUP, INF, NAN, Item, collection, day, fill, items_of, table
-from vecferry import CollectionGroup, PreflightError
+from vecferry import CollectionGroup, Field, FolderStore, Index, PreflightError
 from vecferry.jobs import intake, reshape
 from vecferry.operators import dynamic_fields
 from vecferry.operators.conformity import count_violations
@@ -111,3 +111,17 @@ def test_reshaping_refuses_existing_collections(spark, target):
     fill(target, GROUP, [])
     with pytest.raises(PreflightError, match="a.x exists"):
         reshape.store_rows(table(spark, [Item(1)]), target, "id")
+
+
+def test_reshaped_copies_keep_their_definition(spark, target, tmp_path):
+    indexes = (Index("by_vec", "vec"), Index("by_text", "text"))
+    original = collection(alias_names=("main",), index_defs=indexes).with_partition_key("text", 4)
+    rows = table(spark, [Item(1, extra='{"n":1}')])
+    (promoted,) = reshape.copy_promoted(rows, target, "id", {"n": "int"}, [original])
+    assert set(promoted.field_defs) == {*original.field_defs, Field("n", "int")}
+    assert replace(promoted, field_defs=original.field_defs, columns=original.columns) == original
+
+    other, side = FolderStore(spark, tmp_path / "other"), str(tmp_path / "unreadable")
+    (packed,) = reshape.copy_packed(rows, other, "id", ["text"], side, [original])
+    assert (packed.index_defs, packed.alias_names) == (indexes[:1], ("main",))
+    assert (packed.partition_key, packed.num_partitions, packed.enable_dynamic) == (None, 1, True)

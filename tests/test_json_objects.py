@@ -109,3 +109,12 @@ def test_typed_values_convert_nothing(spark, data_type, expected):
     rows = parsed_in_spark(spark, [f'{{"v":{value}}}' for value in values])
     rows = rows.select("text", js.typed_value(js.member("members", "v"), data_type))
     assert {text[5:-1]: v for text, v in rows.collect() if v is not None} == expected
+
+
+def test_objects_beyond_the_limits_of_sparks_parser_count_as_invalid(spark):
+    def nested(depth):
+        return '{"a":' * depth + "1" + "}" * depth
+
+    texts = [nested(900), f'{{"{"n" * 49_000}":1}}', nested(1100), f'{{"{"n" * 60_000}":1}}']
+    rows = local_table(spark, enumerate(texts), "id int, text string").sort("id")
+    assert [row[0] for row in rows.select(js.is_object("text")).collect()] == [1, 1, 0, 0]

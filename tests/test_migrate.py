@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from tests.samples import FIELDS, Item, MemorySource, collection, fill, items_of
 from vecferry import (
+    FolderStore,
     Index,
     Name,
     PreflightError,
     SelectionError,
+    Snapshot,
+    SparkTables,
     StoreError,
     TableFolder,
     VerificationError,
@@ -23,6 +26,7 @@ from vecferry.jobs.definitions import add_missing_indexes, ensure_collections
 from vecferry.jobs.export import export_json, restore_json
 from vecferry.jobs.verify import verify_definitions
 from vecferry.queries.rehearsal import reopened
+from vecferry.runtime import frames
 
 AX, AY, BX = Name("a", "x"), Name("a", "y"), Name("b", "x")
 INDEX = Index("by_vec", "vec", "FLAT", "L2")
@@ -176,14 +180,13 @@ def test_every_part_of_a_definition_is_compared(spark, target):
     copy = collection(field_defs=WIDER[::-1], num_shards=2, index_defs=indexes)
     fill(target, [copy], [Item(1, partition_name="p")])
     found = verify_definitions(MemorySource(spark, [original]), target, [AX])
-    lacking = found.selectExpr("part", "item", "source_value IS NULL", "target_value IS NULL")
-    assert sorted(lacking.collect()) == [
-        ("alias", "main", False, True),
-        ("field", "vec", False, False),
-        ("index", "j", False, False),
-        ("partition", "p", True, False),
-        ("property", "k", False, True),
-        ("setting", "num_shards", False, False),
+    assert sorted(row[2:] for row in found.collect()) == [
+        ("alias", "main", "present", "true", "false"),
+        ("field", "vec", "dim", "2", "3"),
+        ("index", "j", "params.a", None, "1"),
+        ("partition", "p", "present", "false", "true"),
+        ("property", "k", "present", "true", "false"),
+        ("setting", "num_shards", "value", "1", "2"),
     ]
 
 
@@ -312,3 +315,49 @@ def test_a_short_export_is_not_restored(source, target, tmp_path):
     with pytest.raises(VerificationError, match="a.x has . of 3 rows"):
         restore_json(str(folder), target)
     assert AX not in target.collections() and ids(target, AY) == [3, 3]
+
+
+def test_overlapping_catalog_prefixes_are_one_store(spark, tmp_path):
+    wide, narrow = (SparkTables(spark, prefix, str(tmp_path)) for prefix in ("lap_", "lap_over_"))
+    fill(wide, [collection("over_a.x")], [Item(1, db_name="over_a")])
+    with pytest.raises(PreflightError, match="onto itself"):
+        migrate(wide, narrow, target_db="a", if_exists="replace")
+    assert wide.read(wide.groups()[0]).count() == 1
+
+
+def test_a_cutover_of_some_partitions_opens_and_compares_only_those(spark, target, tmp_path):
+    source = FolderStore(spark, tmp_path / "source")
+    fill(source, [collection()], ITEMS)
+    # Made up for the test: the files of the other partition are ruined, so reading them would fail.
+    for file in tmp_path.glob("source/**/_partition=_default/*.parquet"):
+        file.write_bytes(b"ruined")
+    report = cut_over(source, target, partitions=["p"], report_dir=str(tmp_path / "reports"))
+    assert report.select("n_source", "n_target", "status").collect() == [(1, 1, "loaded")]
+
+
+def test_a_cutover_that_keeps_keys_compares_them(source, target, tmp_path, monkeypatch):
+    def append_renumbered(group, rows, **options):
+        return FolderStore.append(target, group, rows.withColumn("id", F.col("id") + 1), **options)
+
+    monkeypatch.setattr(target, "append", append_renumbered)
+    with pytest.raises(VerificationError, match="a.y"):
+        cut_over(source, target, "a.y", keep_keys=True, report_dir=str(tmp_path / "reports"))
+
+
+def test_the_bound_on_metadata_applies_to_the_selection(spark, data_dir, target, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_METADATA_ROWS", 10)
+    source = Snapshot(spark, data_dir)
+    assert migrate(source, target, "faq,media.*", dry_run=True).count() > 1
+    with pytest.raises(StoreError, match="more than 10 collections"):
+        migrate(source, target, dry_run=True)
+
+
+def test_generated_fields_are_made_by_the_target_and_not_compared(source, target, tmp_path):
+    rules = {"text": "concat(coalesce(text, 'no'), id)"}
+    redefined = {"redefine": lambda original: original.with_generated(rules)}
+    cut_over(source, target, "a.x", report_dir=str(tmp_path / "reports"), **redefined)
+    assert sorted(item.text for item in items_of(target.table(AX))) == ["no1", "no1", "no2"]
+    stored = reopened(target).collections()[AX]
+    assert (stored.generated, stored.index_defs) == (rules, (INDEX,))
+    with pytest.raises(ValueError, match="cannot generate id"):
+        stored.with_generated({"id": "1"})

@@ -6,11 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from vecferry import MigrationError, Name, StoreError
 from vecferry.functions.sql_text import among, literal
 from vecferry.runtime import frames
-from vecferry.runtime.scratch import materialize, scratch_folder, scratch_scope
+from vecferry.runtime.scratch import materialize, scratch_folder, scratch_scope, stored_result
+from vecferry.runtime.settings import session_settings, shuffle_partitions
 from vecferry.runtime.threads import map_concurrently
 from vecferry.sources.folder_layout import label
 
@@ -81,3 +83,29 @@ def test_different_names_get_different_and_safe_folders(names):
     labels = {label(Name(*name)) for name in names}
     assert len(labels) == len(names)
     assert all(text.isascii() and "/" not in text for text in labels)
+
+
+def test_a_stored_result_outlives_the_tables_it_was_made_from(spark):
+    steps = []
+
+    @stored_result
+    def doubled():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].selectExpr("2 * id AS id")
+
+    assert sorted(doubled().collect()) == [(0,), (2,), (4,)] and not file_of(steps[0]).exists()
+
+
+def test_settings_are_put_back_after_a_failure(spark):
+    changed = {"spark.sql.shuffle.partitions": "3", "vecferry.test": "on"}
+    with pytest.raises(InterruptedError), session_settings(spark, changed):
+        assert shuffle_partitions(spark) == 3
+        raise InterruptedError
+    assert (shuffle_partitions(spark), spark.conf.get("vecferry.test", None)) == (8, None)
+
+
+def test_observed_counts_are_exact_up_to_the_bound(spark):
+    name = (F.col("id") % frames.MAX_METADATA_ROWS).cast("string")
+    rows = spark.range(2 * frames.MAX_METADATA_ROWS + 1)
+    counts = frames.observed_counts(rows.select(frames.counts_by(name)).first()[0], "names")
+    assert counts.pop("0") == 3 and set(counts.values()) == {2}

@@ -1,10 +1,13 @@
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_same_rows
 from tests.samples import INF, NAN, Item, table
+from vecferry.operators.scoring import best_in_batches
 from vecferry.operators.search import nearest_keys, search_parity
 from vecferry.runtime.frames import local_table
 
@@ -58,3 +61,12 @@ def test_search_equals_brute_force(spark, configure, key, probes_per_scan):
 def test_no_probes_find_nothing(spark):
     rows = table(spark, [Item(1)])
     assert search_parity(rows, rows, local_table(spark, [], PROBES_SCHEMA), "id", "vec").isEmpty()
+
+
+def test_a_task_sends_on_only_the_best_keys_of_all_its_batches():
+    batches = [
+        pa.record_batch({"lane": [0] * 4, "key": [9 - i, 20, 21, 22], "vector": [[1.0]] * 4})
+        for i in range(6)
+    ]
+    (best,) = best_in_batches(batches, {0: [(7, "IP", np.ones(1))]}, k=3)
+    assert best["key"].to_pylist() == [4, 5, 6]

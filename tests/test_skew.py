@@ -1,10 +1,15 @@
 """One key holds half of all rows and nothing is small enough to broadcast, as at full scale."""
 
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import GROUP
+from vecferry.jobs.reshape import copy_with_dense_keys, store_rows
 from vecferry.operators import edits, fidelity, keys, reconcile
+from vecferry.operators.sieve import sieve, without_listed
 from vecferry.runtime.scratch import materialize
 
 N_ROWS = 8000
@@ -55,7 +60,6 @@ JOINING = {
     "upserted_rows": lambda s, t: edits.upsert(s, located(t), GROUP, "at").inserts,
     "replaced_rows": lambda s, t: edits.upsert(s, located(t), GROUP, "at").deletes,
     "missing_rows": lambda s, t: edits.missing_keys(s, t.limit(0), GROUP).inserts,
-    "vector_drift": lambda s, t: fidelity.vector_drift(s, t, GROUP, "vec"),
 }
 
 
@@ -65,6 +69,12 @@ def test_joins_split_a_hot_key(spark, capsys, operator):
     assert "skew=true" in final_plan(result, capsys)
 
 
+def test_a_hot_key_that_has_no_partner_never_reaches_the_join(spark, capsys):
+    drift = fidelity.vector_drift(lopsided(spark, 1), lopsided(spark, 2), GROUP, "vec")
+    plan = final_plan(drift, capsys)
+    assert "SortMergeJoin" in plan and "_sieve_word" in plan and "skew=true" not in plan
+
+
 def test_copies_of_one_row_are_reduced_before_their_last_shuffle(spark, capsys):
     sides = lopsided(spark, 1, copies=True), lopsided(spark, 2, copies=True)
     plan = final_plan(reconcile.differing_rows(*sides, GROUP), capsys)
@@ -76,3 +86,54 @@ def test_dense_keys_spread_one_collection_and_its_copies_over_tasks(spark, capsy
     assert "SinglePartition" not in final_plan(renumbered, capsys)
     per_task = renumbered.groupBy(F.spark_partition_id()).count()
     assert max(row["count"] for row in per_task.collect()) < N_ROWS / 3
+
+
+def test_the_sieve_keeps_every_partner_and_hardly_any_other_row(spark):
+    rows, listed = spark.range(200_000), spark.range(0, 200_000, 10)
+    passed = sieve(rows, listed).groupBy(F.col("id") % 10 == 0).count()
+    assert Counter(dict(passed.collect())) - Counter({False: 20}) == {True: 20_000}
+    assert without_listed(rows, listed).count() == 180_000
+
+
+FETCHING = {
+    "repair": lambda s, t: edits.difference(s, located(t), GROUP).inserts,
+    "differing_rows": lambda s, t: reconcile.differing_rows(s, t, GROUP),
+    "upserted_rows": JOINING["upserted_rows"],
+    "missing_rows": JOINING["missing_rows"],
+    "vector_drift": lambda s, t: fidelity.vector_drift(s, t, GROUP, "vec"),
+}
+
+
+def vector_shuffles(table):
+    """The plan below each shuffle of a table that carries the vectors."""
+
+    def below(node):
+        if node.nodeName() == "Exchange" and "array<float>" in node.schema().catalogString():
+            yield node.toString()
+        for i in range(node.children().size()):
+            yield from below(node.children().apply(i))
+
+    plan = table._jdf.queryExecution().executedPlan()
+    return list(below(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan))
+
+
+@pytest.mark.parametrize("operator", FETCHING)
+def test_vectors_are_shuffled_only_after_a_sieve(spark, written, operator):
+    result = FETCHING[operator](lopsided(spark, 1), lopsided(spark, 2))
+    shuffles = [plan for step in (*written, result) for plan in vector_shuffles(step)]
+    # A stored table with digests holds rows that have already been chosen.
+    assert shuffles and all(re.search("_sieve_word|FileScan.*_digest", plan) for plan in shuffles)
+
+
+def test_dense_keys_shuffle_and_write_the_vectors_once(spark, target, tmp_path, written):
+    copy_with_dense_keys(lopsided(spark, 1), target, "id", ["at", "id"], str(tmp_path / "map"))
+    _, copy = (step for step in written if "vec" in step.columns)
+    assert len(vector_shuffles(copy)) == 1
+    new_ids = spark.read.parquet(str(tmp_path / "map")).select("new_id")
+    assert sorted(row.new_id for row in new_ids.collect()) == list(range(1, N_ROWS + 1))
+
+
+def test_deleted_rows_are_left_out_without_a_shuffle(spark, target):
+    group = store_rows(lopsided(spark, 1), target, "id")
+    target.edit(group, deletes=target.read(group, located=True).where("id = 0"))
+    assert not vector_shuffles(target.read(group)) and target.read(group).count() == N_ROWS / 2

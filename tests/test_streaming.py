@@ -83,11 +83,11 @@ def test_late_changes_neither_revert_nor_revive(spark, feed, target):
     )
     feed.run(start)
     assert sorted(items_of(reopened(target).read(group))) == [newest, Item(3), Item(3), Item(4)]
-    in_force = changes.applied_changes(spark, feed.state_dir, "id", "at")
+    in_force = changes.applied_changes(spark, feed.state_dir)
     assert dict(in_force.select("id", "change_id").collect()) == {1: 7, 2: 8, 4: 10}
 
 
-def test_a_stop_before_the_ledger_is_written_loses_nothing(feed, target, monkeypatch):
+def test_a_stop_before_the_state_is_committed_loses_nothing(feed, target, monkeypatch):
     group, apply = fill(target, [collection()], [Item(1)]), changes.apply_last_changes
 
     def apply_and_crash(*args):
@@ -131,3 +131,22 @@ def test_the_lag_monitor_has_its_own_number_of_partitions(spark, feed, configure
     feed.run(lambda stream: lag.start_lag_monitor(stream, "at", feed.state_dir, n_partitions=3))
     assert len(list(Path(feed.state_dir).glob("checkpoint/state/0/[0-9]*"))) == 3
     assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+
+
+@pytest.mark.parametrize("job", ["changes", "lag"])
+def test_later_batches_store_no_more_than_earlier_ones(feed, target, job):
+    fill(target, [collection()], [Item(9)])
+    for number in range(6):
+        feed.deliver(change(number, "insert", Item(number)))
+    stream = watch_folder(feed.spark, feed.inbox, SCHEMA, bytes_per_batch=1)
+    if job == "changes":
+        query = changes.start_applying(stream, target, "id", "at", feed.state_dir, n_partitions=1)
+    else:
+        query = lag.start_lag_monitor(stream, "at", feed.state_dir, n_partitions=1)
+    query.awaitTermination()
+
+    assert "RocksDB" in Path(feed.state_dir, "checkpoint/offsets/5").read_text()
+    state = sorted(Path(feed.state_dir).glob("checkpoint/state/0/0/[1-6].changelog"))
+    assert len(state) == 6 and state[-1].stat().st_size < 1.5 * state[0].stat().st_size
+    commits = sorted(Path(target.uri.removeprefix("file:")).glob("catalog/*/*.json"))[3:]
+    assert len({file.stat().st_size for file in commits}) == (job == "changes")

@@ -25,6 +25,9 @@ PLACEMENT = [*NAMES, PARTITION]
 # The column in which a row carries its undeclared (dynamic) fields, as one JSON object.
 DYNAMIC = "extra"
 
+# The column in which a row whose key was assigned anew remembers its key at the source.
+SOURCE_KEY = "_source_key"
+
 DATABASES_SCHEMA = "db_name string, props map<string,string>"
 
 DEFINITIONS_SCHEMA = """
@@ -86,6 +89,7 @@ class Collection:
     ``columns`` maps the name of each column that its rows hold to the column's type. Unless
     it is given, these are the declared fields and the dynamic column. With a partition key,
     ``num_partitions`` is the number of buckets over which the key's values are spread.
+    ``generated`` maps each field that the store fills by itself to its rule, in Spark SQL.
     """
 
     db_name: str
@@ -102,6 +106,7 @@ class Collection:
     alias_names: tuple[str, ...] = ()
     index_defs: tuple[Index, ...] = ()
     columns: Mapping[str, str] = field(default_factory=dict)
+    generated: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if not self.columns:
@@ -138,6 +143,36 @@ class Collection:
         """Equal for collections whose fields agree in name, type and dimension."""
         return frozenset((f.field_name, f.data_type, f.dim) for f in self.field_defs)
 
+    @property
+    def store_made(self) -> frozenset[str]:
+        """The columns whose values each store makes by itself, so that copies differ in them."""
+        return frozenset([*self.generated, *([self.key] if self.auto_id else [])])
+
+    def with_generated(self, rules: Mapping[str, str]) -> Collection:
+        """This definition with those declared fields generated, each by its rule."""
+        allowed = {f.field_name for f in self.field_defs} - {self.key}
+        if refused := sorted(rules.keys() - allowed):
+            raise ValueError(f"{self.name} cannot generate {', '.join(refused)}")
+        return replace(self, generated={**self.generated, **rules})
+
+    def with_fields_of(self, other: Collection) -> Collection:
+        """This definition with the other's fields, keeping all it says about those that remain."""
+        kept = {
+            f.field_name: replace(f, is_primary=f.field_name == other.key)
+            for f in self.field_defs
+            if other.columns.get(f.field_name) == f.data_type
+        }
+        reshaped = replace(
+            self,
+            field_defs=tuple(kept.get(f.field_name, f) for f in other.field_defs),
+            columns=other.columns,
+            index_defs=tuple(index for index in self.index_defs if index.field_name in kept),
+            generated={name: rule for name, rule in self.generated.items() if name in kept},
+        )
+        if reshaped.partition_key == self.partition_key:
+            return reshaped
+        return replace(reshaped, num_partitions=1, partition_names=(DEFAULT_PARTITION,))
+
     def with_partitions(self, partition_names: Iterable[str]) -> Collection:
         """This definition with those named partitions too. A partition key rules them out."""
         united = tuple(dict.fromkeys([*self.partition_names, *partition_names]))

@@ -5,10 +5,12 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vecferry.cli import options as o
 from vecferry.cli.options import option, switch
-from vecferry.errors import SelectionError
+from vecferry.errors import PreflightError, SelectionError
+from vecferry.functions.sql_text import quoted
 from vecferry.groups import CollectionGroup, placed_in
 from vecferry.jobs import definitions, intake, inventory, repair, sync, verify
 from vecferry.jobs.cutover import cut_over
@@ -17,10 +19,10 @@ from vecferry.jobs.load import load_collections
 from vecferry.jobs.migrate import migrate
 from vecferry.operators import reconcile
 from vecferry.plans.moves import Relocated, plan_moves
-from vecferry.plans.selection import select_collections
+from vecferry.plans.selection import select_in
 from vecferry.runtime.frames import union_all
 from vecferry.runtime.scratch import materialize
-from vecferry.sources import FolderStore, Source
+from vecferry.sources import FolderStore, Source, Target
 from vecferry.streaming.batches import watch_folder
 from vecferry.streaming.changes import change_schema, start_applying
 from vecferry.streaming.copy import start_copy
@@ -30,8 +32,6 @@ Run = Callable[[SparkSession, Namespace], int | None]
 
 COMMANDS: dict[str, tuple[Run, o.Options]] = {}
 
-_SHOWN_ROWS = 500
-
 _INSPECTIONS = {
     "counts": inventory.count_with_totals,
     "memory": inventory.estimate_memory,
@@ -49,9 +49,9 @@ _CHECKS = {
     "rows": (verify.verify_rows, "n_missing + n_extra > 0"),
 }
 _DIFFERENCES = {
-    "keys": reconcile.differing_keys,
-    "rows": reconcile.differing_rows,
-    "assigned-keys": reconcile.pair_reassigned_keys,
+    "keys": (reconcile.differing_keys, "TRUE"),
+    "rows": (reconcile.differing_rows, "TRUE"),
+    "assigned-keys": (reconcile.pair_reassigned_keys, "status IN ('source_only', 'target_only')"),
 }
 _SYNCS_BY_TIME = {"upsert": sync.upsert, "newer-rows": sync.append_newer_rows}
 _SYNCS = {
@@ -62,6 +62,7 @@ _SYNCS = {
     "partitions": repair.restore_partitions,
     "exact": repair.repair,
 }
+_KEEP_BLANKS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _BETWEEN_STORES = o.SOURCE | o.TARGET | o.MAPPING
 
 
@@ -91,9 +92,10 @@ def _migrate(spark: SparkSession, args: Namespace) -> None:
     | option("--report-dir", "where run reports are kept", required=True),
 )
 def _cutover(spark: SparkSession, args: Namespace) -> None:
-    """Migrate, compare the copy with the source, and load what is equal."""
-    arguments = o.migration_arguments(args)
-    _report(args, cut_over(*_stores(spark, args), report_dir=args.report_dir, **arguments))
+    """Migrate, compare the copy with the source, and have a server load what is equal."""
+    source, target = _stores(spark, args)
+    arguments = o.migration_arguments(args) | {"load": target.keeps_loaded}
+    _report(args, cut_over(source, target, report_dir=args.report_dir, **arguments))
 
 
 @_command(
@@ -103,9 +105,12 @@ def _cutover(spark: SparkSession, args: Namespace) -> None:
     | option("--memory-budget", "refuse to have more bytes resident", type=o.positive),
 )
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Make migrated collections resident for queries."""
+    """Have a server make migrated collections resident for queries."""
+    source, target = _stores(spark, args)
+    if not target.keeps_loaded:
+        raise PreflightError([f"{target.uri} would stay loaded only until this command ends"])
     arguments = o.mapping_arguments(args) | {"memory_budget": args.memory_budget}
-    _report(args, load_collections(*_stores(spark, args), **arguments))
+    _report(args, load_collections(source, target, **arguments))
 
 
 @_command("define", _BETWEEN_STORES | o.SKIP_INDEX)
@@ -135,13 +140,18 @@ def _verify(spark: SparkSession, args: Namespace) -> int:
 
 
 @_command("diff", option("what", "what to list", choices=_DIFFERENCES) | _BETWEEN_STORES | o.OUTPUT)
-def _diff(spark: SparkSession, args: Namespace) -> None:
-    """List where copies differ from their source. They must all have the same columns."""
+def _diff(spark: SparkSession, args: Namespace) -> int:
+    """List where copies with the same columns differ from their source; exit with 1 if any do."""
     source, target = _selected(spark, args), o.open_store(spark, args, "target")
     group = _only(source.groups())
     if args.what == "keys":
         sync.require_stable_keys(group)
-    _report(args, _DIFFERENCES[args.what](source.read(group), target.read(group), group))
+    compare, differs = _DIFFERENCES[args.what]
+    report = materialize(compare(source.read(group), target.read(group), group))
+    _report(args, report)
+    n_differences = report.where(differs).count()
+    print(f"{n_differences} differences")
+    return 1 if n_differences else 0
 
 
 @_command(
@@ -187,7 +197,7 @@ def _adapt(spark: SparkSession, args: Namespace) -> None:
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Import JSON lines into a collection, and set aside those that do not fit."""
     target = o.open_store(spark, args, "target")
-    names = select_collections(target.collections(), args.collection)
+    names = select_in(target, args.collection)
     if len(names) != 1:
         raise SelectionError(f"{args.collection} does not name exactly one collection")
     texts = spark.read.text(args.files)
@@ -202,7 +212,8 @@ def _import(spark: SparkSession, args: Namespace) -> None:
     | o.STREAM
     | o.FOLDER_TARGET
     | o.SELECTION
-    | o.TIME,
+    | o.TIME
+    | o.STATE_PARTITIONS,
 )
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep appending rows, or applying changes, to collections that have the same columns."""
@@ -213,17 +224,12 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
         query = start_copy(rows, target, group, args.state_dir, args.every)
     else:
         log = group.own_rows(_inbox(spark, args, change_schema(group)))
-        query = start_applying(log, target, group.key, args.time_column, args.state_dir, args.every)
+        pace = {"every": args.every, "n_partitions": args.state_partitions}
+        query = start_applying(log, target, group.key, args.time_column, args.state_dir, **pace)
     query.awaitTermination()
 
 
-@_command(
-    "lag",
-    o.STREAM
-    | o.TIME
-    | o.OUTPUT
-    | option("--state-partitions", "about one per core; fixed at the first start", type=o.positive),
-)
+@_command("lag", o.STREAM | o.TIME | o.OUTPUT | o.STATE_PARTITIONS)
 def _lag(spark: SparkSession, args: Namespace) -> None:
     """Keep hourly figures on the volume and delay of a stream of changes."""
     log = _inbox(spark, args, lag_input_schema(args.time_column))
@@ -271,7 +277,7 @@ def _restore(spark: SparkSession, args: Namespace) -> None:
     _report(args, restore_json(args.folder, o.open_store(spark, args, "target")))
 
 
-def _stores(spark: SparkSession, args: Namespace) -> tuple[Source, Source]:
+def _stores(spark: SparkSession, args: Namespace) -> tuple[Source, Target]:
     return o.open_store(spark, args, "source"), o.open_store(spark, args, "target")
 
 
@@ -285,7 +291,7 @@ def _inbox(spark: SparkSession, args: Namespace, schema: str) -> DataFrame:
 
 
 def _own_groups(store: Source, args: Namespace) -> list[CollectionGroup]:
-    return store.groups(select_collections(store.collections(), args.include, args.skip))
+    return store.groups(select_in(store, args.include, args.skip))
 
 
 def _only(groups: list[CollectionGroup]) -> CollectionGroup:
@@ -295,7 +301,12 @@ def _only(groups: list[CollectionGroup]) -> CollectionGroup:
 
 
 def _report(args: Namespace, report: DataFrame) -> None:
+    """Store a report, or print all of it with tabs between the values, a partition at a time."""
     if args.output:
         report.write.parquet(args.output)
-    else:
-        report.show(_SHOWN_ROWS, truncate=False)
+        return
+    print(*report.columns, sep="\t")
+    texts = (f"string({quoted(column)})" for column in report.columns)
+    lines = F.to_csv(F.struct(*map(F.expr, texts)), {"sep": "\t", **_KEEP_BLANKS})
+    for (line,) in report.select(lines).toLocalIterator():
+        print(line)

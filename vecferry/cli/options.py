@@ -98,7 +98,7 @@ MIGRATION = (
     | option("--parallel-jobs", "Spark jobs at once", type=positive, default=DEFAULT_PARALLEL_JOBS)
 )
 
-OUTPUT = option("--output", "write the report here as Parquet instead of showing it")
+OUTPUT = option("--output", "write the report here as Parquet instead of printing it")
 QUARANTINE = option("--quarantine", "a new folder for the refused rows", required=True)
 TIME = option("--time-column", "the column that says when a row was written", default="written_at")
 STREAM = (
@@ -107,6 +107,9 @@ STREAM = (
     | option("--every", 'an interval such as "1 minute"; without one, catch up and stop')
     | option("--bytes-per-batch", "about the most input for one micro-batch", type=positive)
 )
+STATE_PARTITIONS = option(
+    "--state-partitions", "about one per core; fixed at the first start", type=positive
+)
 
 
 def open_store(spark: SparkSession, args: Namespace, role: str) -> Source:

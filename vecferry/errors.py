@@ -19,6 +19,14 @@ class PreflightError(MigrationError):
         super().__init__("the run was refused: " + "; ".join(self.problems))
 
 
+class MemoryBudgetError(PreflightError):
+    """A load was refused, because ``needed_bytes`` would have been resident after it."""
+
+    def __init__(self, needed_bytes: int, budget_bytes: int):
+        self.needed_bytes = needed_bytes
+        super().__init__([f"{needed_bytes} bytes would be resident, but only {budget_bytes} may"])
+
+
 class StoreError(MigrationError):
     """A store cannot do what it was asked, such as reading a collection that it lacks."""
 

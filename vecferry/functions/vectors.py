@@ -1,4 +1,4 @@
-"""Expressions over dense vectors, which are ``array<float>`` columns."""
+"""Expressions over vectors: dense ones are ``array<float>``, sparse ones ``map<int,float>``."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,3 +39,12 @@ def differences(left: str, right: str) -> Column:
 def norm(vector: str) -> Column:
     """The Euclidean length, in double precision."""
     return F.expr(f"sqrt(aggregate({quoted(vector)}, 0D, (total, x) -> total + double(x) * x))")
+
+
+def hashed_word_counts(column: str) -> str:
+    """SQL for a text as a sparse vector: each word between spaces adds 1 at 31 bits of its CRC."""
+    words = f"array_remove(split({quoted(column)}, ' '), '')"
+    positions = f"transform({words}, word -> int(crc32(word) % {2**31}))"
+    entry = "struct(place, float(size(places) - size(array_remove(places, place))))"
+    counts = f"map_from_entries(transform(array_distinct(places), place -> {entry}))"
+    return f"transform(array({positions}), places -> {counts})[0]"

@@ -25,7 +25,7 @@ from vecferry.catalog import (
     Name,
 )
 from vecferry.errors import StoreError
-from vecferry.functions.sql_text import among, column_list, literal, type_name
+from vecferry.functions.sql_text import among, by_collection, column_list, literal, quoted, type_name
 from vecferry.runtime.frames import collect_metadata, local_table
 
 
@@ -93,6 +93,15 @@ class CollectionGroup:
         """The rows that belong to a member. The filter reaches the file scan."""
         return rows.where(among(self.names))
 
+    def with_generated_values(self, rows: DataFrame) -> DataFrame:
+        """The rows with the generated fields of their collection computed by its rules."""
+        rules = defaultdict(dict)
+        for collection in self:
+            for column, rule in collection.generated.items():
+                rules[column][collection.name] = f"CAST(({rule}) AS {self.columns[column]})"
+        values = {c: F.expr(by_collection(given, quoted(c))) for c, given in rules.items()}
+        return rows.withColumns(values) if values else rows
+
 
 def group_by_shape(collections: Iterable[Collection]) -> list[CollectionGroup]:
     """Sort collections into as few groups as their columns allow."""

@@ -1,5 +1,6 @@
 """Cutting over in one run: migrate, prove the copy complete, and only then load it."""
 
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
@@ -11,7 +12,7 @@ from vecferry.jobs.load import load_each
 from vecferry.jobs.migrate import migrate
 from vecferry.jobs.verify import verify_fingerprints, verify_rows
 from vecferry.plans.moves import Redefinition, Relocated, plan_moves
-from vecferry.plans.selection import WILDCARD, Selection, select_collections
+from vecferry.plans.selection import WILDCARD, Selection, select_in
 from vecferry.runtime.frames import local_table
 from vecferry.sources.base import Source, Target
 
@@ -30,6 +31,7 @@ def cut_over(
     report_dir: str,
     target_db: str | None = None,
     redefine: Redefinition | None = None,
+    load: bool = True,
     **migrate_options: Any,
 ) -> DataFrame:
     """Migrate a selection, compare the stored rows with the source and load what is equal.
@@ -37,16 +39,22 @@ def cut_over(
     The report is added to ``report_dir`` as Parquet and returned. A collection that differs has
     the status ``differs`` and is not loaded; after writing the report, the job then raises
     ``VerificationError``. What a lenient migration leaves out is neither compared nor loaded.
+    Only the ``partitions`` that were copied are compared, and with ``keep_keys`` the keys too.
+    Without ``load``, the collections that are equal have the status ``verified``.
     """
     mapping = {"target_db": target_db, "redefine": redefine}
-    selected = select_collections(source.collections(), include, skip)
+    selected = select_in(source, include, skip)
     migration = migrate(source, target, selected, **mapping, **migrate_options)
     finished = by_name(migration.where("finished_in IS NOT NULL"))
     moves = {m.name: m for m in plan_moves(source, selected, **mapping) if m.name in finished}
+    if migrate_options.get("keep_keys"):
+        for name, move in moves.items():
+            moves[name] = replace(move, definition=replace(move.definition, auto_id=False))
 
-    checks = _compare(Relocated(source, moves.values()), target, list(moves))
+    copied = Relocated(source, moves.values(), migrate_options.get("partitions"))
+    checks = _compare(copied, target, list(moves))
     passed = [name for name in moves if checks[name].n_missing == checks[name].n_extra == 0]
-    statuses = load_each(target, passed)
+    statuses = load_each(target, passed) if load else dict.fromkeys(passed, "verified")
 
     records = (
         {

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from vecferry.errors import VerificationError
 from vecferry.groups import by_name
 from vecferry.jobs.migrate import migrate
-from vecferry.plans.selection import WILDCARD, Selection, select_collections
+from vecferry.plans.selection import WILDCARD, Selection, select_in
 from vecferry.sources.base import Source, Target
 from vecferry.sources.json_export import JsonExport
 
@@ -19,7 +19,7 @@ def export_json(
     compression: str = "none",
 ) -> JsonExport:
     """Write the selected collections as JSON lines, with their definitions and row counts."""
-    names = select_collections(source.collections(), include, skip)
+    names = select_in(source, include, skip)
     return JsonExport.write(source, names, folder, compression)
 
 

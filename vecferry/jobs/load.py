@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from vecferry.catalog import Name
-from vecferry.errors import PreflightError
+from vecferry.errors import MemoryBudgetError
 from vecferry.jobs.inventory import estimate_memory
 from vecferry.plans.moves import plan_moves
 from vecferry.plans.selection import WILDCARD, Selection
@@ -37,16 +37,17 @@ def load_collections(
     collections and of those already resident fit into it. Indexes are not counted.
 
     Returns one row per collection, with ``status`` ``loaded`` or, if it was already, ``skipped``.
+    Under a budget, ``needed_bytes`` tells how much of it is in use afterwards.
     """
     names = [move.name for move in plan_moves(source, include, skip, target_db)]
-    if memory_budget is not None:
-        _require_room(target, names, memory_budget)
+    needed = None if memory_budget is None else _require_room(target, names, memory_budget)
     statuses = load_each(target, names, parallel_jobs)
     records = (
         (*name, statuses[name], target.is_loaded(name), progress_no, len(names))
         for progress_no, name in enumerate(names, start=1)
     )
-    return local_table(target.spark, records, REPORT_SCHEMA)
+    report = local_table(target.spark, records, REPORT_SCHEMA)
+    return report if needed is None else report.selectExpr("*", f"{needed}L AS needed_bytes")
 
 
 def load_each(
@@ -72,9 +73,10 @@ def load_each(
     return dict(zip(names, statuses))
 
 
-def _require_room(target: Target, names: list[Name], memory_budget: int) -> None:
+def _require_room(target: Target, names: list[Name], memory_budget: int) -> int:
     resident = {*names, *filter(target.is_loaded, target.collections())}
     total = "coalesce(sum(vector_bytes + text_bytes), 0)"
     needed = estimate_memory(target, resident).selectExpr(total).first()[0]
     if needed > memory_budget:
-        raise PreflightError([f"{needed} bytes would be resident, but only {memory_budget} may"])
+        raise MemoryBudgetError(needed, memory_budget)
+    return needed

@@ -6,9 +6,9 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from vecferry.catalog import PARTITION, Name
+from vecferry.catalog import SOURCE_KEY, Name
+from vecferry.functions.sql_text import quoted
 from vecferry.groups import CollectionGroup
 from vecferry.jobs.definitions import create_definitions
 from vecferry.plans.moves import Redefinition, Relocated, plan_moves
@@ -98,14 +98,14 @@ def migrate(
         strict=strict,
         extent=f"{'all rows' if partitions is None else sorted(partitions)} in {portions} portions",
     )
+    moves = [step.move for step in steps if step.action.copies]
+    planned = Relocated(source, moves, partitions)
     progress = _Progress(target, steps, portions)
     if dry_run:
         return progress.report(copied={})
     if not skip_schema:
         create_definitions(steps, target, skip_index=skip_index, marks=progress.marks_after(0))
 
-    moves = [step.move for step in steps if step.action.copies]
-    planned = Relocated(source, moves)
     new_keys = {move.name for move in moves if move.definition.auto_id and not keep_keys}
     finished = itertools.count(1)
 
@@ -113,9 +113,9 @@ def migrate(
         totals = Counter()
         for portion_no, share in enumerate(shares, start=1):
             pending = progress.lacking(portion_no, group)
-            rows = Relocated(share, moves).read(pending)
-            if partitions is not None:
-                rows = rows.where(F.col(PARTITION).isin(list(partitions)))
+            rows = Relocated(share, moves, partitions).read(pending)
+            if keep_keys:
+                rows = rows.selectExpr("*", f"{quoted(group.key)} AS {SOURCE_KEY}")
             counts = target.append(
                 pending,
                 rows,

@@ -1,12 +1,16 @@
 """Undoing what earlier runs did wrong to a target. A second run of any job changes nothing."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from vecferry.groups import CollectionGroup
+from vecferry.catalog import NAMES, SOURCE_KEY
+from vecferry.errors import PreflightError
+from vecferry.groups import CollectionGroup, names_in
 from vecferry.jobs.sync import edit_report, require_stable_keys
 from vecferry.jobs.verify import require_equal
 from vecferry.operators import edits
-from vecferry.runtime.scratch import scratch_scope
+from vecferry.operators.reconcile import pair_reassigned_keys
+from vecferry.runtime.scratch import materialize, scratch_scope
 from vecferry.sources.base import Source
 from vecferry.sources.folder_store import FolderStore
 
@@ -45,9 +49,30 @@ def restore_partitions(source: Source, target: FolderStore, group: CollectionGro
     return edit_report(target.spark, target.edit(group, *edit))
 
 
+@scratch_scope()
+def recover_key_map(source: Source, target: FolderStore, group: CollectionGroup) -> DataFrame:
+    """Give a copy whose keys were assigned elsewhere a key map, so that changes can be replayed.
+
+    Rows pair off by content, so the copy must equal its source, if need be after ``repair``, and
+    have no key twice. Equal rows may swap their old keys, which no change can tell.
+    """
+    require_equal(source, target, group.names)
+    pairs = pair_reassigned_keys(source.read(group), target.read(group), group)
+    old_keys = materialize(
+        pairs.groupBy(*NAMES, F.col("new_id").alias(group.key)).agg(
+            F.min("old_id").alias(SOURCE_KEY), F.count("*").alias("_n_rows")
+        )
+    )
+    if ambiguous := names_in(old_keys.where("_n_rows > 1")):
+        raise PreflightError(f"{name} has several rows under one key" for name in ambiguous)
+    mapped = target.read(group).join(old_keys, group.row_key, "left")
+    return edit_report(target.spark, target.edit(group, mapped, truncate=True))
+
+
 def compact(target: FolderStore, group: CollectionGroup) -> DataFrame:
     """Rewrite collections as one write without deleted rows, so that they read fast again.
 
-    Worth running after many edits or micro-batches. No value changes, assigned keys included.
+    Worth running after many edits or micro-batches. Values, assigned keys and key maps stay.
     """
-    return edit_report(target.spark, target.edit(group, target.read(group), truncate=True))
+    rows = target.read(group, located=True)
+    return edit_report(target.spark, target.edit(group, rows, truncate=True))

@@ -1,48 +1,69 @@
 """Copies that change the rows on their way: other fields, other keys or fewer repeats.
 
 They take a DataFrame with the placement columns, such as a store's ``read`` gives, and create
-the target collections from the columns of the result. Each returns the group that it filled.
+the target collections from the columns of the result. Given the ``originals``, the definitions
+at the source, they keep settings, dimensions, partitions, aliases and the indexes of all fields
+that remain. Each returns the group that it filled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vecferry.catalog import DYNAMIC, NAMES, Name
-from vecferry.groups import CollectionGroup, names_in
+from vecferry.catalog import DYNAMIC, NAMES, SOURCE_KEY, Collection, Name
+from vecferry.groups import CollectionGroup, columns_of, names_in
 from vecferry.jobs.definitions import create_new_collections
 from vecferry.operators import dynamic_fields, keys
-from vecferry.runtime.scratch import scratch_scope
+from vecferry.runtime.scratch import materialize, scratch_scope
 from vecferry.sources.base import Target
 from vecferry.sources.folder_store import FolderStore
 
 
-def store_rows(rows: DataFrame, target: Target, key: str) -> CollectionGroup:
+def store_rows(
+    rows: DataFrame, target: Target, key: str, originals: Iterable[Collection] = ()
+) -> CollectionGroup:
     """Copy the rows as they are into new collections, one for each pair of names among them."""
-    group = _create_for(rows, target, key, names_in(rows))
+    group = _create_for(rows, target, key, names_in(rows), originals)
     target.append(group, rows)
     return group
 
 
 @scratch_scope()
 def copy_with_dense_keys(
-    rows: DataFrame, target: FolderStore, key: str, order_by: Sequence[str], key_map_dir: str
+    rows: DataFrame,
+    target: FolderStore,
+    key: str,
+    order_by: Sequence[str],
+    key_map_dir: str,
+    originals: Iterable[Collection] = (),
 ) -> CollectionGroup:
     """Copy with keys that run from 1 in each collection, in the order of ``order_by``.
 
     The map from ``old_id`` to ``new_id`` is written to ``key_map_dir``, which must not exist.
     """
-    names = names_in(rows)
     renumbered = keys.with_dense_keys(rows, key, order_by)
-    group = _create_for(renumbered.drop("old_id"), target, key, names)
-    renumbered.select(*NAMES, "old_id", F.col(key).alias("new_id")).write.parquet(key_map_dir)
-    target.edit(group, renumbered, clustered=True)
+    group = _create_for(renumbered.drop("old_id"), target, key, names_in(rows), originals)
+    if columns_of(rows)[key] == group.columns[key]:
+        target.edit(group, renumbered.withColumnRenamed("old_id", SOURCE_KEY), clustered=True)
+        key_map = target.key_map(group)
+    else:
+        # A stored row has no place for an old key of another type.
+        renumbered = materialize(renumbered)
+        target.edit(group, renumbered, clustered=True)
+        key_map = renumbered.select(*NAMES, "old_id", F.col(key).alias("new_id"))
+    key_map.write.parquet(key_map_dir)
     return group
 
 
 def copy_packed(
-    rows: DataFrame, target: Target, key: str, columns: Sequence[str], unreadable_dir: str
+    rows: DataFrame,
+    target: Target,
+    key: str,
+    columns: Sequence[str],
+    unreadable_dir: str,
+    originals: Iterable[Collection] = (),
 ) -> CollectionGroup:
     """Copy into collections that hold ``columns`` as dynamic fields instead of declaring them.
 
@@ -50,35 +71,52 @@ def copy_packed(
     their keys to ``unreadable_dir``, which must not exist.
     """
     packed = dynamic_fields.pack(rows, columns)
-    group = _create_for(packed, target, key, names_in(rows))
+    dynamic = (replace(original, enable_dynamic=True) for original in originals)
+    group = _create_for(packed, target, key, names_in(rows), dynamic)
     dynamic_fields.unreadable(rows).select(*NAMES, key, DYNAMIC).write.parquet(unreadable_dir)
     target.append(group, packed)
     return group
 
 
 def copy_promoted(
-    rows: DataFrame, target: Target, key: str, fields: Mapping[str, str]
+    rows: DataFrame,
+    target: Target,
+    key: str,
+    fields: Mapping[str, str],
+    originals: Iterable[Collection] = (),
 ) -> CollectionGroup:
     """Copy into collections that declare the dynamic ``fields`` (name to type) as columns."""
-    return store_rows(dynamic_fields.promote(rows, fields), target, key)
+    return store_rows(dynamic_fields.promote(rows, fields), target, key, originals)
 
 
 def merge_latest(
-    rows: DataFrame, target: Target, key: str, time: str, target_db: str
+    rows: DataFrame,
+    target: Target,
+    key: str,
+    time: str,
+    target_db: str,
+    originals: Iterable[Collection] = (),
 ) -> CollectionGroup:
     """Merge same-named collections into ``target_db``, keeping the newest row of each key.
 
-    Each row gains ``source_db``, where it came from, and ``n_candidates``, its key's rows.
+    Each row gains ``source_db``, where it came from, and ``n_candidates``, its key's rows. The
+    first original of each name lends its definition, but not its aliases, which might clash.
     """
     names = sorted({Name(target_db, name.collection_name) for name in names_in(rows)})
     winners = keys.latest_across_databases(rows, key, time)
     winners = winners.withColumns({"source_db": F.col("db_name"), "db_name": F.lit(target_db)})
-    group = _create_for(winners, target, key, names)
+    moved = [replace(original, db_name=target_db, alias_names=()) for original in originals]
+    group = _create_for(winners, target, key, names, reversed(moved))
     target.append(group, winners)
     return group
 
 
-def _create_for(rows: DataFrame, target: Target, key: str, names: list[Name]) -> CollectionGroup:
-    group = CollectionGroup.modelled_on(rows, key, names)
+def _create_for(
+    rows: DataFrame, target: Target, key: str, names: list[Name], originals: Iterable[Collection]
+) -> CollectionGroup:
+    plain = CollectionGroup.modelled_on(rows, key, names)
+    known = {original.name: original for original in originals}
+    members = (known[c.name].with_fields_of(c) if c.name in known else c for c in plain)
+    group = replace(plain, collections=tuple(members))
     create_new_collections(target, group)
     return group

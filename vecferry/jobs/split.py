@@ -29,7 +29,8 @@ def copy_splitting_hot_values(
     Returns the routes that applications need: each ``key_value`` and where it was ``moved_to``.
     """
     rows = source.read(group).withColumn("_key_value", partition_key_text(group))
-    hot = collect_metadata(frequent_values(rows, "_key_value", share), "hot values")
+    # Spark selects the hot values. Each becomes a collection, so they are bounded as plans are.
+    hot = collect_metadata(frequent_values(rows, "_key_value", share), "collections to create")
     originals, ranks = {c.name: c for c in group}, Counter()
     routes, added = [], []
     for db_name, collection_name, value, _ in sorted(hot, key=lambda r: (-r.n_rows, r._key_value)):

@@ -6,16 +6,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecferry.catalog import NAMES, NAMES_SCHEMA, Name
+from vecferry.catalog import NAMES, NAMES_SCHEMA, SOURCE_KEY, Name
 from vecferry.errors import PreflightError
-from vecferry.functions.sql_text import literal, quoted
+from vecferry.functions.sql_text import by_collection, literal, quoted
 from vecferry.groups import CollectionGroup, by_name, look_up, names_in
 from vecferry.jobs.definitions import ensure_collections
 from vecferry.operators import edits
 from vecferry.operators.reconcile import both_sides, side_counts
-from vecferry.runtime.frames import local_table
+from vecferry.runtime.files import Folder
+from vecferry.runtime.frames import empty_table, local_table
 from vecferry.runtime.scratch import materialize, scratch_scope
 from vecferry.sources.base import Source, Target
+from vecferry.sources.folder_layout import ADDRESS
 from vecferry.sources.folder_store import EditCounts, FolderStore
 
 log = logging.getLogger(__name__)
@@ -23,6 +25,9 @@ log = logging.getLogger(__name__)
 # The columns that a change log has besides those of the rows and ``change_id``.
 LOG_COLUMNS = ("change_kind", "logged_at")
 
+_UNTRANSLATED = "untranslated_changes"
+_UNTRANSLATED_SCHEMA = f"{NAMES_SCHEMA}, source_key string, change_id bigint"
+
 
 def edit_report(spark: SparkSession, counts: Mapping[Name, EditCounts]) -> DataFrame:
     """``n_deleted`` and ``n_inserted`` per collection, logged and as a table."""
@@ -104,6 +109,11 @@ def apply_changes(changes: DataFrame, target: FolderStore, key: str, time: str)
     A change is a whole row with a ``change_id`` and a ``change_kind``. Order of arrival and
     repeated deliveries do not matter. Collections that have a ``change_id`` column record there
     which change supplied a row.
+
+    A change names its row by the key at the source. Where the target has keys of its own, the row
+    is found through the key map, and a written row gets a new key and joins the map. A delete that
+    finds no row there is kept in ``untranslated_changes``. A collection with keys of its own and
+    no map is refused; ``repair.recover_key_map`` gives it one.
     """
     return apply_last_changes(materialize(edits.last_changes(changes, key, time)), target, key)
 
@@ -111,14 +121,41 @@ def apply_changes(changes: DataFrame, target: FolderStore, key: str, time: str)
 def apply_last_changes(last: DataFrame, target: FolderStore, key: str) -> DataFrame:
     """Apply changes of which each key has one, creating the collections that the target lacks."""
     names = names_in(last)
+    renumbered = set(filter(target.has_own_keys, target.collections().keys() & names))
+    if unmapped := sorted(name for name in renumbered if not target.has_key_map(name)):
+        raise PreflightError(f"{name} has keys of its own and no key map" for name in unmapped)
     ensure_collections(target, CollectionGroup.modelled_on(last.drop(*LOG_COLUMNS), key, names))
     counts = {}
     for group in target.groups(names):
-        edit = edits.changed_rows(last, target.read(group, located=True), group)
-        counts |= target.edit(group, *edit)
+        source_key = by_collection(dict.fromkeys(renumbered, SOURCE_KEY), quoted(group.key))
+        stored = target.read(group, located=True).withColumn(group.key, F.expr(source_key))
+        writes, replaced = edits.changed_rows(last, stored, group)
+        if translated := group.where(lambda collection: collection.name in renumbered):
+            replaced = materialize(replaced.select(*group.row_key, *ADDRESS))
+            _set_aside_untranslated(translated.own_rows(last), replaced, target, group)
+        counts |= target.edit(group, writes, replaced, new_keys=renumbered)
     return edit_report(target.spark, counts)
 
 
+def untranslated_changes(target: FolderStore) -> DataFrame:
+    """The deletes whose ``source_key``, given as text, stood for no row of the target."""
+    if not Folder(target.spark, target.uri).exists(_UNTRANSLATED):
+        return empty_table(target.spark, _UNTRANSLATED_SCHEMA)
+    reader = target.spark.read.schema(_UNTRANSLATED_SCHEMA)
+    return reader.parquet(f"{target.uri}/{_UNTRANSLATED}").distinct()
+
+
+def _set_aside_untranslated(
+    changes: DataFrame, found: DataFrame, target: FolderStore, group: CollectionGroup
+) -> None:
+    (
+        changes.where(F.col("change_kind") == edits.DELETE)
+        .join(found.select(group.row_key).distinct(), group.row_key, "left_anti")
+        .selectExpr(*NAMES, f"string({quoted(group.key)}) AS source_key", "change_id")
+        .write.parquet(f"{target.uri}/{_UNTRANSLATED}", mode="append")
+    )
+
+
 def _split_at_marks(
     rows: DataFrame, group: CollectionGroup, time: str, marks: Mapping[Name, str]
 ) -> tuple[DataFrame, DataFrame]:

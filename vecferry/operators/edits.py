@@ -3,7 +3,8 @@
 ``stored`` is always a located read of the target, so that single copies of a row can be
 deleted by address. Each operator first reduces both sides to one narrow row per key or content
 and stores that. Whole rows then meet a table of known size without repeats: it is broadcast if
-it is small, and otherwise Spark can split the hot keys of the join.
+it is small, and otherwise Spark can split the hot keys of the join. Rows with their vectors first
+pass a sieve, so that such a join shuffles little more than the rows that it keeps.
 """
 
 from typing import NamedTuple
@@ -18,6 +19,7 @@ from vecferry.groups import CollectionGroup
 from vecferry.operators.keys import best_per_key
 from vecferry.operators.ranking import take_per_group
 from vecferry.operators.reconcile import CONTENT, both_sides, side_counts, with_digest
+from vecferry.operators.sieve import sieve
 from vecferry.runtime.scratch import materialize
 from vecferry.runtime.threads import side_by_side
 from vecferry.sources.folder_layout import ADDRESS
@@ -46,18 +48,19 @@ def upsert(source: DataFrame, stored: DataFrame, group: CollectionGroup, time: s
         .where("n_source > 1 OR n_source = 1 AND (n_target != 1 OR differ)")
         .select(group.row_key)
     )
-    newest = best_per_key(_of_keys(source, stale), group.row_key, F.struct(time))
+    newest = best_per_key(_of_keys(sieve(source, stale), stale), group.row_key, F.struct(time))
     return Edit(newest, _of_keys(stored, stale))
 
 
 def missing_keys(source: DataFrame, stored: DataFrame, group: CollectionGroup) -> Edit:
     """Insert all source rows of the keys that are not stored."""
-    return Edit(inserts=_without_keys_of(source, stored, group))
+    missing = _unshared_keys(source, stored, group)
+    return Edit(inserts=_of_keys(sieve(source, missing), missing))
 
 
 def vanished_keys(source: DataFrame, stored: DataFrame, group: CollectionGroup) -> Edit:
     """Delete all stored rows of the keys that the source does not have."""
-    return Edit(deletes=_without_keys_of(stored, source, group))
+    return Edit(deletes=_of_keys(stored, _unshared_keys(stored, source, group)))
 
 
 def surplus_copies(source: DataFrame, stored: DataFrame, group: CollectionGroup) -> Edit:
@@ -76,9 +79,10 @@ def difference(source: DataFrame, stored: DataFrame, group: CollectionGroup) ->
     originals, addresses = with_digest(source, group), _addresses(stored, group)
     unequal = materialize(_count_by_content(originals, addresses).where("n_source != n_target"))
     unequal = unequal.withColumn("quota", F.expr("abs(n_source - n_target)"))
+    lacking = unequal.where("n_source > n_target")
     inserts, deletes = side_by_side(
         source.sparkSession,
-        lambda: _take(originals, unequal.where("n_source > n_target")),
+        lambda: _take(sieve(originals, lacking.select(CONTENT)), lacking),
         lambda: _take(addresses, unequal.where("n_source < n_target")),
     )
     return Edit(inserts, deletes)
@@ -115,16 +119,15 @@ def _of_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, keys.columns, "left_semi")
 
 
-def _without_keys_of(rows: DataFrame, others: DataFrame, group: CollectionGroup) -> DataFrame:
-    """An anti join that is safe when a key is hot in ``others``, a side that Spark cannot split."""
-    unshared = materialize(
+def _unshared_keys(rows: DataFrame, others: DataFrame, group: CollectionGroup) -> DataFrame:
+    """The keys that only ``rows`` have. An anti join could not split a hot key of ``others``."""
+    return materialize(
         both_sides(rows.select(group.row_key), others.select(group.row_key))
         .groupBy(group.row_key)
         .agg(F.bool_and("in_source").alias("is_unshared"))
         .where("is_unshared")
         .select(group.row_key)
     )
-    return _of_keys(rows, unshared)
 
 
 def _addresses(stored: DataFrame, group: CollectionGroup) -> DataFrame:

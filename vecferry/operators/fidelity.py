@@ -8,6 +8,7 @@ from vecferry.functions import vectors
 from vecferry.groups import CollectionGroup
 from vecferry.operators.keys import regroup
 from vecferry.operators.reconcile import both_sides, side_counts
+from vecferry.operators.sieve import sieve
 from vecferry.operators.summaries import for_every_collection
 from vecferry.runtime.scratch import materialize
 
@@ -24,8 +25,9 @@ def vector_drift(
     rows = both_sides(source, target)
     verdicts = materialize(_verdicts(rows, group, vector))
     changed_keys = verdicts.where("verdict = 'changed'").select(group.row_key)
+    changed = sieve(rows, changed_keys).join(changed_keys, group.row_key, "left_semi")
     drifts = (
-        regroup(rows.join(changed_keys, group.row_key, "left_semi"), group.row_key)
+        regroup(changed, group.row_key)
         .agg(F.min(vector).alias("one"), F.max(vector).alias("other"))
         .select("_key.*", vectors.differences("one", "other").alias("gaps"))
         .select(*NAMES, F.array_max("gaps").alias("gap"), vectors.norm("gaps").alias("distance"))

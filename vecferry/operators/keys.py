@@ -1,53 +1,86 @@
 """Primary keys: assigning new ones, finding repeated ones and choosing one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from vecferry.catalog import NAMES
+from vecferry.catalog import NAMES, Name
 from vecferry.errors import StoreError
 from vecferry.functions.digests import digest
-from vecferry.functions.sql_text import quoted
-from vecferry.operators.ranking import number_rows
+from vecferry.functions.sql_text import by_collection, quoted
+from vecferry.groups import CollectionGroup, by_name, look_up
+from vecferry.operators.ranking import number_rows, number_wide_rows
 from vecferry.runtime.scratch import materialize
 
-# Assigned keys stay below this, so that a stray key near the end of the range cannot use it up.
-KEY_CEILING = 2**62
+LARGEST_KEY = 2**63 - 1
 
-# What one write may need: each of its tasks counts within a range of its own, 2**33 keys wide.
-_KEYS_PER_WRITE = 2**56
+# Above a key below this, there is room for every task of a write to count in a range of its own.
+ROOMY_BELOW = 2**62
 
 
-def unused_key(key_type: str, highest: int) -> str:
-    """SQL for a new key, where ``highest`` is the greatest one in use below ``KEY_CEILING``.
+def with_unused_keys(
+    rows: DataFrame,
+    group: CollectionGroup,
+    key_bounds: Mapping[Name, int],
+    read_stored: Callable[[CollectionGroup], DataFrame],
+) -> DataFrame:
+    """Give new keys to the rows of the members in ``key_bounds``, which no stored key exceeds.
 
-    It takes no shuffle and no coordination between tasks, and so it leaves gaps.
+    Keys above the bound take no shuffle and no coordination between tasks. If a member has keys
+    near the end of the range, as random ones are, its widest gap is looked up among the stored
+    keys and the rows are numbered into it.
     """
+    key_type, old_key = group.columns[group.key], quoted(group.key)
+    if not key_bounds:
+        return rows
     if key_type == "string":
-        return "uuid()"
+        fresh = by_collection(dict.fromkeys(key_bounds, "uuid()"), old_key)
+        return rows.withColumn(group.key, F.expr(fresh))
     if key_type != "bigint":
         raise StoreError(f"keys can be assigned to bigint and string fields, not to {key_type}")
-    if highest + _KEYS_PER_WRITE > KEY_CEILING:
-        raise StoreError(f"too few keys are left above {highest}")
-    return f"{highest + 1}L + monotonically_increasing_id()"
-
 
-def key_in_use(key: str, key_type: str) -> str:
-    """SQL for the value whose maximum ``unused_key`` needs. It is 0 for keys out of its way."""
-    if key_type != "bigint":
-        return "0L"
-    return f"IF({quoted(key)} BETWEEN 0 AND {KEY_CEILING - 1}, {quoted(key)}, 0L)"
+    if crowded := group.where(lambda c: key_bounds.get(c.name, 0) >= ROOMY_BELOW):
+        packed = rows.select(*NAMES, F.struct("*").alias("row"))
+        numbered = number_rows(packed, NAMES, few_groups=True)
+        key_bounds = {**key_bounds, **_gap_starts(read_stored(crowded), crowded, numbered)}
+        rows = numbered.selectExpr("row.*", "row_no AS _count")
+    else:
+        rows = rows.withColumn("_count", F.monotonically_increasing_id() + 1)
+    if len(set(key_bounds.values())) == 1:
+        rows = rows.withColumn("_base", F.expr(by_collection(key_bounds)))
+    else:
+        rows = look_up(rows, {name: (base,) for name, base in key_bounds.items()}, "_base bigint")
+    rows = rows.withColumn(group.key, F.expr(f"coalesce(_base + _count, {old_key})"))
+    return rows.drop("_base", "_count")
+
+
+def _gap_starts(stored: DataFrame, group: CollectionGroup, new: DataFrame) -> dict[Name, int]:
+    """For each member, the key after which most positive keys are unused: enough for ``new``."""
+    key = F.col(quoted(group.key))
+    origins = new.select(NAMES).distinct().withColumn("key", F.lit(0))
+    next_used = F.lead("low").over(Window.partitionBy(NAMES).orderBy("low"))
+    gaps = (
+        group.own_rows(stored.where(key > 0).select(*NAMES, key.alias("key")).union(origins))
+        .groupBy(*NAMES, F.shiftright("key", 48))
+        .agg(F.min("key").alias("low"), F.max("key").alias("start"))
+        .withColumn("width", F.coalesce(next_used - 1, F.lit(LARGEST_KEY)) - F.col("start"))
+        .groupBy(NAMES)
+        .agg(F.max(F.struct("width", "start")).alias("gap"))
+    )
+    found = by_name(gaps.join(new.groupBy(NAMES).agg(F.count("*").alias("n_rows")), NAMES))
+    if full := [str(name) for name, row in found.items() if row.n_rows > row.gap.width]:
+        raise StoreError(f"no gap in the keys of {', '.join(full)} fits; write in portions")
+    return {name: row.gap.start for name, row in found.items()}
 
 
 def with_dense_keys(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """Renumber each collection from 1 without gaps, keeping the old key in ``old_id``.
 
-    Ties in ``order_by`` go by content, so the same rows always get the same numbers, however
-    the input is ordered or split.
+    Ties in ``order_by`` go by content, so the same rows get the same numbers however the input
+    is ordered or split. Only a tie of more rows than one task should hold is in no fixed order.
     """
-    tagged = rows.withColumn("_content", digest(rows, rows.columns)["high"])
-    numbered = number_rows(tagged, NAMES, [*order_by, "_content"], few_groups=True)
+    numbered = number_wide_rows(rows, NAMES, order_by, digest(rows, rows.columns)["high"])
     renumbered = numbered.withColumns({"old_id": F.col(key), key: F.col("row_no")})
     return renumbered.select(*map(quoted, rows.columns), "old_id")
 

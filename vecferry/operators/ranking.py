@@ -5,14 +5,18 @@ may be a large part of the data. Here the rows are cut into slices of ordinary s
 is handled by itself, and only one summary row per slice and group passes through a window.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from operator import le, lt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vecferry.functions.sql_text import literal, type_name
 from vecferry.runtime.scratch import materialize
+from vecferry.runtime.settings import shuffle_partitions
 
 _PIECE = ["_group", "_slice"]
+_SAMPLES_PER_SLICE = 20
 
 
 def number_rows(
@@ -41,6 +45,31 @@ def number_rows(
     )
 
 
+def number_wide_rows(
+    rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], tie_break: Column
+) -> DataFrame:
+    """Add ``row_no`` as ``number_rows`` does, with one shuffle of the rows and no copy of them.
+
+    Slices and their sizes come from the grouping and ordering columns alone, and are broadcast:
+    there are a few for each shuffle partition and group, so the groups must be collections or
+    as few. ``rows`` must read alike every time, as stored files do; a difference is an error.
+    """
+    sliced = _between_bounds(rows, [*partition_by, *order_by])
+    sliced = sliced.withColumn("_group", F.struct(*partition_by))
+    sizes = sliced.groupBy(_PIECE).agg(F.count("*").alias("_size"))
+    pieces = F.broadcast(sizes.withColumn("_before", _total_before("_size")))
+    piece = Window.partitionBy(_PIECE)
+    changed = F.raise_error(F.lit("the rows changed while they were numbered"))
+    row_no = F.when(F.expr("_seen = _size"), F.expr("_before + _place")).otherwise(changed)
+    return (
+        sliced.withColumn("_place", F.row_number().over(piece.orderBy(*order_by, tie_break)))
+        .withColumn("_seen", F.count("*").over(piece))
+        .join(pieces, _PIECE, "left")
+        .withColumn("row_no", row_no)
+        .drop(*_PIECE, "_place", "_seen", "_size", "_before")
+    )
+
+
 def take_per_group(rows: DataFrame, partition_by: Sequence[str], quota: str) -> DataFrame:
     """Any ``quota`` rows of each group, where that column is the same within a group.
 
@@ -95,5 +124,32 @@ def _sliced(rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[str
     return stored.withColumn("_group", F.struct(*partition_by))
 
 
+def _between_bounds(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``_slice``, which rises at and after each bound that a sample of the columns gives.
+
+    Rows that equal several bounds are dealt over as many slices, by their input partition.
+    """
+    n_slices, values = shuffle_partitions(rows.sparkSession), rows.select(*columns)
+    sample = values.sample(min(_SAMPLES_PER_SLICE * n_slices / max(values.count(), 1), 1.0), seed=0)
+    as_text = F.array(*(F.col(column).cast("string") for column in columns))
+    drawn = sample.repartition(1).sortWithinPartitions(*columns).select(as_text).collect()
+    bounds = [texts for (texts,) in drawn[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]]
+    listed = ", ".join(f"struct({', '.join(map(literal, texts))})" for texts in bounds)
+    ordered = F.sort_array(F.expr(f"CAST(array({listed}) AS array<{type_name(values.schema)}>)"))
+    steps = F.lit([2**power for power in range(len(bounds).bit_length(), -1, -1)])
+
+    def count_bounds(is_counted: Callable[[Column, Column], Column]) -> Column:
+        def bisect(n: Column, step: Column) -> Column:
+            bound = F.get(ordered, n + step - 1)
+            return F.when(is_counted(bound, F.struct(*columns)), n + step).otherwise(n)
+
+        return F.aggregate(steps, F.lit(0), bisect)
+
+    lane = F.spark_partition_id() % F.greatest(F.expr("_not_above - _below"), F.lit(1))
+    placed = rows.withColumns({"_below": count_bounds(lt), "_not_above": count_bounds(le)})
+    placed = placed.withColumn("_slice", F.expr("_below + _not_above") + lane)
+    return placed.drop("_below", "_not_above")
+
+
 def _total_before(amount: str) -> Column:
     return F.sum(amount).over(Window.partitionBy("_group").orderBy("_slice")) - F.col(amount)

@@ -1,7 +1,7 @@
 """Comparing the rows of a source with those of its copy.
 
-Two rows have the same *content* if they agree in all columns other than their partition and,
-where the store assigns keys (``auto_id``), their key. Repeats always count.
+Two rows have the same *content* if they agree in all columns other than their partition, their
+generated fields and, where the store assigns keys (``auto_id``), their key. Repeats always count.
 
 The sides are united and aggregated, never joined row by row: a key or a row with very many
 copies is reduced within each task, and only keys and digests cross the network.
@@ -18,6 +18,7 @@ from vecferry.functions.sql_text import among, quoted
 from vecferry.groups import CollectionGroup
 from vecferry.operators.keys import regroup
 from vecferry.operators.ranking import number_rows, running_total
+from vecferry.operators.sieve import sieve
 from vecferry.operators.summaries import for_every_collection
 from vecferry.runtime.frames import local_table
 from vecferry.runtime.scratch import materialize
@@ -44,9 +45,10 @@ def with_digest(rows: DataFrame, group: CollectionGroup) -> DataFrame:
     """Add ``_digest``, which is equal for rows of the same content."""
     columns = sorted(group.columns)
     content = digest(rows, columns)
-    if assigning := [c.name for c in group if c.auto_id]:
-        keyless = digest(rows, (column for column in columns if column != group.key))
-        content = F.when(F.expr(among(assigning)), keyless).otherwise(content)
+    for ignored in dict.fromkeys(c.store_made for c in group if c.store_made):
+        ignoring = F.expr(among(c.name for c in group if c.store_made == ignored))
+        rest = digest(rows, (column for column in columns if column not in ignored))
+        content = F.when(ignoring, rest).otherwise(content)
     return rows.withColumn("_digest", content)
 
 
@@ -156,7 +158,7 @@ def differing_rows(
     if by_value:
         return rows.groupBy(values).agg(*side_counts()).where("n_source != n_target")
     unequal = materialize(count_by_content(source, target, group).where("n_source != n_target"))
-    found = with_digest(rows, group).join(unequal, CONTENT)
+    found = sieve(with_digest(rows, group), unequal.select(CONTENT)).join(unequal, CONTENT)
     example = F.first(F.struct(*values, "n_source", "n_target")).alias("_example")
     return regroup(found, CONTENT).agg(example).select("_example.*")
 

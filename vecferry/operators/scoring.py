@@ -1,7 +1,7 @@
-"""The arithmetic of a vector search, on one Arrow batch inside a task.
+"""The arithmetic of a vector search, on the Arrow batches of one task.
 
-This is the only code that runs in Python workers. It is sent along with the job, so it must not
-import the rest of the package.
+This is the only part of a migration that runs in Python workers. It is sent along with the job,
+so it must not import the rest of the package.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
@@ -18,13 +18,14 @@ Probe = tuple[int, str, np.ndarray]
 def best_in_batches(
     batches: Iterable[pa.RecordBatch], lanes: Mapping[int, list[Probe]], k: int
 ) -> Iterator[pa.RecordBatch]:
-    """For each batch of ``lane, key, vector``, the best ``k`` keys of each probe of each lane.
+    """From batches of ``lane, key, vector``, the best ``k`` keys of each probe of each lane.
 
-    A key among the best ``k`` of all rows is among the best ``k`` of the batch that holds its
-    best row, so nothing is lost by sending on only these.
+    A key among the best ``k`` of all rows is among the best ``k`` of the task that holds its
+    best row, so nothing is lost by keeping only these and sending them on at the end.
     """
+    best: dict[tuple[int, str], dict] = {}
     for batch in batches:
-        lane_of_row = batch["lane"].to_numpy()
+        key_type, lane_of_row = batch["key"].type, batch["lane"].to_numpy()
         for lane in np.unique(lane_of_row):
             rows = batch.filter(lane_of_row == lane).sort_by("key")
             matrix = rows["vector"].flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
@@ -32,16 +33,32 @@ def best_in_batches(
             _, key_starts = np.unique(rows["key"].to_numpy(zero_copy_only=False), return_index=True)
             for probe_id, metric, query in lanes[lane]:
                 costs = np.minimum.reduceat(_costs(matrix, norms, query, metric), key_starts)
-                best = np.argsort(costs, kind="stable")[:k]
-                best = best[np.isfinite(costs[best])]
-                yield pa.record_batch(
-                    {
-                        "probe_id": np.full(len(best), probe_id, dtype=np.int64),
-                        "key": rows["key"].take(key_starts[best]),
-                        "cost": costs[best],
-                        "score": costs[best] if metric == "L2" else -costs[best],
-                    }
-                )
+                places = _cheapest(costs, k)
+                found = zip(rows["key"].take(key_starts[places]).to_pylist(), costs[places])
+                best[probe_id, metric] = _merged(best.get((probe_id, metric), {}), found, k)
+    for (probe_id, metric), cost_of_key in best.items():
+        costs = np.array(list(cost_of_key.values()))
+        yield pa.record_batch(
+            {
+                "probe_id": np.full(len(costs), probe_id, dtype=np.int64),
+                "key": pa.array(list(cost_of_key), key_type),
+                "cost": costs,
+                "score": costs if metric == "L2" else -costs,
+            }
+        )
+
+
+def _cheapest(costs: np.ndarray, k: int) -> np.ndarray:
+    """The places of the ``k`` least finite costs, of equal ones the first."""
+    limit = np.partition(costs, k - 1)[k - 1] if len(costs) > k else np.inf
+    places = np.flatnonzero((costs <= limit) & np.isfinite(costs))
+    return places[np.argsort(costs[places], kind="stable")[:k]]
+
+
+def _merged(cost_of_key: dict, found: Iterable[tuple], k: int) -> dict:
+    for key, cost in found:
+        cost_of_key[key] = min(cost, cost_of_key.get(key, np.inf))
+    return dict(sorted(cost_of_key.items(), key=lambda entry: entry[::-1])[:k])
 
 
 def _costs(matrix: np.ndarray, norms: np.ndarray, query: np.ndarray, metric: str) -> np.ndarray:

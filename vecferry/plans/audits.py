@@ -1,5 +1,7 @@
 """Reports on tables of definitions: why a preflight would refuse a run, and how copies differ."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,31 +88,51 @@ def schema_differences(source: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def definition_differences(source: DataFrame, target: DataFrame) -> DataFrame:
-    """One row per ``part`` of a definition, such as an index, that only one side has as it is.
+    """One row for each ``attribute`` in which a source collection's copy differs from it.
 
-    ``item`` names it, and the two values spell it as JSON; null means that the side lacks it.
+    An ``item`` of some ``kind``, such as an index, that only one side has gives just the attribute
+    ``present``, and so does a collection that the target lacks. Both values are given as text.
     """
-    return (
-        _parts(source, "source_value")
-        .join(_parts(target, "target_value"), [*NAMES, "part", "item"], "full")
-        .where("source_value IS DISTINCT FROM target_value")
+    is_keyed = F.expr("exists(field_defs, f -> f.is_partition_key) AS is_keyed")
+    paired = source.select(*NAMES, is_keyed).join(target.select(NAMES), NAMES)
+    originals, copies = (
+        _items(definitions.join(paired, NAMES), side)
+        for definitions, side in ((source, "source"), (target, "target"))
+    )
+    attributes = """IF(source IS NULL OR target IS NULL,
+        array(('present', string(source IS NOT NULL), string(target IS NOT NULL))),
+        transform(array_union(map_keys(source), map_keys(target)),
+            name -> struct(name AS col1, source[name] AS col2, target[name] AS col3)))"""
+    differences = originals.join(copies, [*NAMES, "kind", "item"], "full").selectExpr(
+        *NAMES, "kind", "item", f"inline({attributes}) AS (attribute, source_value, target_value)"
     )
+    absent = source.join(target, NAMES, "left_anti").selectExpr(
+        *NAMES, "'collection'", "collection_name", "'present'", "'true'", "'false'"
+    )
+    return differences.where("source_value IS DISTINCT FROM target_value").union(absent)
+
 
+def _items(definitions: DataFrame, side: str) -> DataFrame:
+    """``kind``, ``item`` and, in the column ``side``, a map of its attributes."""
 
-def _parts(definitions: DataFrame, value_column: str) -> DataFrame:
-    def listed(part: str, items: str, name: str, value: str) -> str:
-        row = f"struct('{part}' AS part, {name} AS item, to_json({value}) AS {value_column})"
+    def listed(kind: str, items: str, name: str, attributes: str) -> str:
+        row = f"struct('{kind}' AS kind, {name} AS item, {attributes} AS {side})"
         return f"coalesce(transform({items}, x -> {row}), array())"
 
-    settings = ", ".join(f"'{setting}', string({setting})" for setting in _SETTINGS)
-    params = "map_from_entries(sort_array(map_entries(coalesce(x.params, map())))) AS params"
-    index = f"struct(x.field_name, x.index_type, x.metric, {params})"
+    def as_texts(prefix: str, names: Iterable[str]) -> str:
+        pairs = ", ".join(f"'{name}', string({prefix}{name})" for name in names)
+        return f"CAST(map({pairs}) AS map<string,string>)"
+
+    settings = f"""filter(map_entries({as_texts("", (*_SETTINGS, "num_partitions"))}),
+        setting -> is_keyed OR setting.key != 'num_partitions')"""
+    params = "transform_keys(coalesce(x.params, map()), (name, value) -> concat('params.', name))"
+    index = f"map_concat({as_texts('x.', ('field_name', 'index_type', 'metric'))}, {params})"
     lists = (
-        listed("setting", f"map_entries(map({settings}))", "x.key", "struct(x.value)"),
-        listed("property", "map_entries(props)", "x.key", "struct(x.value)"),
-        listed("field", "field_defs", "x.field_name", "x"),
-        listed("partition", "partition_names", "x", "struct()"),
-        listed("alias", "alias_names", "x", "struct()"),
+        listed("setting", settings, "x.key", as_texts("x.", ["value"])),
+        listed("property", "map_entries(props)", "x.key", as_texts("x.", ["value"])),
+        listed("field", "field_defs", "x.field_name", as_texts("x.", _FIELD_ATTRIBUTES)),
+        listed("partition", "partition_names", "x", as_texts("", ())),
+        listed("alias", "alias_names", "x", as_texts("", ())),
         listed("index", "index_defs", "x.index_name", index),
     )
     return definitions.selectExpr(*NAMES, f"inline(concat({', '.join(lists)}))")

@@ -1,15 +1,16 @@
 """Where each selected collection lands on the target."""
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from vecferry.catalog import NAMES, Collection, Name, Properties
+from vecferry.errors import PreflightError
 from vecferry.functions.sql_text import by_collection, literal, quoted
 from vecferry.groups import CollectionGroup
-from vecferry.plans.selection import BLANKS, WILDCARD, Selection, select_collections
+from vecferry.plans.selection import BLANKS, WILDCARD, Selection, select_in
 from vecferry.runtime.frames import union_or_empty
 from vecferry.sources.base import Source
 
@@ -59,7 +60,7 @@ def plan_moves(
     target_db = (target_db or "").strip(BLANKS)
     inherited = {} if target_db else source.databases()
     sources, twins = defaultdict(list), defaultdict(list)
-    for selected in source.describe(select_collections(source.collections(), include, skip)):
+    for selected in source.describe(select_in(source, include, skip)):
         twin = redefine(selected) if redefine else selected
         twin = replace(twin, db_name=target_db or twin.db_name)
         sources[twin.name].append(selected)
@@ -82,13 +83,20 @@ class Relocated(Source):
     """The selected part of a source under its target names: what the target ought to hold.
 
     Jobs that compare or synchronize two stores pair collections by name. Give them this view
-    when the copy went into another database.
+    when the copy went into another database, or was of some ``partitions`` only. Fields that the
+    target generates are null in it.
     """
 
-    def __init__(self, source: Source, moves: Iterable[Move]):
+    def __init__(
+        self, source: Source, moves: Iterable[Move], partitions: Sequence[str] | None = None
+    ):
+        if partitions is not None and not source.knows_partitions:
+            raise PreflightError([f"{source.uri} does not tell which partition a row is in"])
         super().__init__(source.spark, source.uri)
         self.collections_per_job = source.collections_per_job
+        self.knows_partitions = source.knows_partitions
         self._source = source
+        self._partitions = partitions
         self._moves = {move.name: move for move in moves}
 
     def databases(self) -> dict[str, Properties]:
@@ -105,16 +113,26 @@ class Relocated(Source):
     def read(self, group: CollectionGroup) -> DataFrame:
         landing = self._landing(group)
         new_names = {column: _renamed(column, landing) for column in NAMES}
+        left_out = defaultdict(dict)
+        for old, new in landing.items():
+            for column in self._moves[new].definition.generated:
+                left_out[column][old] = "NULL"
         scans = []
         for origin in self._source.groups(landing):
-            values = {column: quoted(column) for column in origin.row_columns} | new_names
+            values = {c: by_collection(left_out[c], quoted(c)) for c in origin.row_columns}
+            values |= new_names
             columns = (
                 f"{values.get(column, f'CAST(NULL AS {data_type})')} AS {quoted(column)}"
                 for column, data_type in group.row_columns.items()
             )
-            scans.append(self._source.read(origin).selectExpr(*columns))
+            scans.append(self._scan(origin).selectExpr(*columns))
         return union_or_empty(self.spark, scans, group.schema)
 
+    def _scan(self, origin: CollectionGroup) -> DataFrame:
+        if self._partitions is None:
+            return self._source.read(origin)
+        return self._source.read_partitions(origin, self._partitions)
+
     def _landing(self, group: CollectionGroup) -> dict[Name, Name]:
         return {s.name: name for name in group.names for s in self._moves[name].sources}
 

@@ -68,8 +68,7 @@ def preflight(
     if if_exists not in get_args(IfExists):
         raise ValueError(f"if_exists must be one of {get_args(IfExists)}, not {if_exists!r}")
     existing = target.collections()
-    same_store = source.uri == target.uri
-    being_read = {s.name for move in moves for s in move.sources} if same_store else set()
+    being_read = {source.identity(s.name) for move in moves for s in move.sources}
     steps, problems = [], []
     for move in moves:
         sources = ", ".join(str(s.name) for s in move.sources)
@@ -77,7 +76,7 @@ def preflight(
         exists = move.name in existing
         action = _action(move, target, origin, exists, skip_schema, if_exists)
 
-        if move.name in being_read:
+        if target.identity(move.name) in being_read:
             problems.append(f"{move.name} would be copied onto itself")
         elif action is None:
             problems.append(f"{move.name} {'exists in' if exists else 'is not in'} the target")

@@ -21,6 +21,8 @@ from collections.abc import Iterable
 
 from vecferry.catalog import DEFAULT_DB, Name
 from vecferry.errors import SelectionError
+from vecferry.functions.sql_text import among, any_of, literal
+from vecferry.sources.base import Source
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +37,17 @@ QUALIFIED_TOKEN = r"([^.]*)\.([^.]+)\.*"
 Selection = str | Iterable[Name]
 
 
+def select_in(store: Source, include: Selection = WILDCARD, skip: str = "") -> list[Name]:
+    """``select_collections`` in a store, which need only list what the selection can match."""
+    include = include if isinstance(include, str) else list(include)
+    patterns = _patterns(include) if isinstance(include, str) else include
+    if None in patterns:
+        return select_collections(store.collections(), include, skip)
+    databases = (literal(p.db_name) for p in patterns if p.collection_name == WILDCARD)
+    condition = any_of([among(patterns), *(f"db_name = {db_name}" for db_name in databases)])
+    return select_collections(store.candidates(condition), include, skip)
+
+
 def select_collections(
     available: Iterable[Name], include: Selection = WILDCARD, skip: str = ""
 ) -> list[Name]:
@@ -57,21 +70,29 @@ def select_collections(
 
 
 def _expand(include: str, available: list[Name]) -> list[Name]:
+    return [name for pattern in _patterns(include) for name in _matches(pattern, available)]
+
+
+def _patterns(include: str) -> list[Name | None]:
+    """The tokens as names. None stands for every collection."""
     trimmed = include.strip(BLANKS)
     if not trimmed:
         raise SelectionError("the selection is blank")
     listed = trimmed.rstrip(",")
     tokens = [piece.strip(BLANKS) for piece in listed.split(",")] if listed else []
-    return [name for token in tokens for name in _matches(token, available)]
+    return [None if token == WILDCARD else _parsed(token) for token in tokens]
 
 
-def _matches(token: str, available: list[Name]) -> list[Name]:
-    if token == WILDCARD:
-        return available
+def _parsed(token: str) -> Name:
     parts = re.fullmatch(QUALIFIED_TOKEN, token if "." in token else f"{DEFAULT_DB}.{token}")
     if not parts:
         raise SelectionError(f"malformed token {token!r}: expected *, db.*, db.name or name")
-    named = Name(*parts.groups())
-    if named.collection_name == WILDCARD:
-        return [name for name in available if name.db_name == named.db_name]
-    return [named]
+    return Name(*parts.groups())
+
+
+def _matches(pattern: Name | None, available: list[Name]) -> list[Name]:
+    if pattern is None:
+        return available
+    if pattern.collection_name == WILDCARD:
+        return [name for name in available if name.db_name == pattern.db_name]
+    return [pattern]

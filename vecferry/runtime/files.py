@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import os
 import uuid
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -18,6 +20,15 @@ class Folder:
         self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri: str = self._fs.makeQualified(path).toString()
 
+    @cached_property
+    def resolved_uri(self) -> str:
+        """The same for every spelling of the folder: with the default port, and without links."""
+        uri = self._path_class(self.uri).toUri()
+        if uri.getScheme() == "file":
+            return f"file:{os.path.realpath(uri.getPath())}"
+        service = self._fs.getCanonicalServiceName() or uri.getAuthority() or ""
+        return f"{uri.getScheme()}://{service}".lower() + uri.getPath()
+
     def create(self) -> None:
         self._fs.mkdirs(self._path_class(self.uri))
 
@@ -38,7 +49,11 @@ class Folder:
             stream.close()
 
     def publish_json(self, relative: str, content: Any) -> None:
-        """Create a file that readers see whole or not at all. Dataclasses become objects."""
+        """Create a file that readers see whole or not at all. Dataclasses become objects.
+
+        An existing file is an error. Of two simultaneous callers only one succeeds where a rename
+        refuses to replace a file, as on HDFS; object stores and local disks do not promise that.
+        """
         parent, separator, _ = relative.rpartition("/")
         draft = self._path(f"{parent}{separator}.draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)

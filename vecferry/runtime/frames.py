@@ -1,10 +1,12 @@
 """Small helpers around DataFrames. Only metadata ever moves between Python and Spark."""
 
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,6 +25,25 @@ def collect_metadata(table: DataFrame, what: str) -> list[Row]:
     return rows
 
 
+def counts_by(name: Column) -> Column:
+    """Aggregate for an observation, which cannot group: the rows of each name, in one hash map.
+
+    The map is that of a frequent-items sketch. It counts exactly until it is full, and it has
+    room for twice the names that ``observed_counts`` accepts.
+    """
+    sizes = F.lit(MAX_METADATA_ROWS + 1), F.lit(2 * MAX_METADATA_ROWS)
+    return F.struct(F.call_function("approx_top_k", name, *sizes), F.count("*"))
+
+
+def observed_counts(observed: Row, what: str) -> Counter[str]:
+    """The result of ``counts_by``. Too many names are an error, never an estimate."""
+    items, n_rows = observed
+    counts = Counter(dict(map(tuple, items)))
+    if len(counts) > MAX_METADATA_ROWS or counts.total() != n_rows:
+        raise StoreError(f"found more than {MAX_METADATA_ROWS} {what}, too many for one run")
+    return counts
+
+
 def local_table(
     spark: SparkSession, records: Iterable[Mapping[str, Any] | tuple], schema: str
 ) -> DataFrame:
@@ -56,14 +77,3 @@ def parquet_options(table: DataFrame) -> dict[str, str]:
     """Writer options that keep Parquet from building dictionaries of vector elements in vain."""
     vectors = (column for column, data_type in table.dtypes if data_type == "array<float>")
     return {f"parquet.enable.dictionary#{column}.list.element": "false" for column in vectors}
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """A file scan, dealt out to all cores if a few files of middling size would leave some idle.
-
-    This pays before costly work on each row. A scan with more splits than cores, or a tiny one
-    with a single split, is returned as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_lumpy = len(scan.inputFiles()) < cores and 1 < scan.rdd.getNumPartitions() <= cores
-    return scan.repartition(cores) if is_lumpy else scan

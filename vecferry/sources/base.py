@@ -2,15 +2,17 @@
 
 import copy
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Container, Iterable, Mapping
+from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vecferry.catalog import (
     DATABASES_SCHEMA,
     DEFINITIONS_SCHEMA,
     DYNAMIC,
+    PARTITION,
     Collection,
     Index,
     Name,
@@ -31,7 +33,10 @@ class Source(ABC):
     """A store whose definitions and rows can be read."""
 
     # How many collections one Spark job may handle together.
-    collections_per_job = 200
+    collections_per_job = 1000
+
+    # Whether rows are read with the named partition that they are in.
+    knows_partitions = True
 
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
@@ -49,6 +54,18 @@ class Source(ABC):
     def read(self, group: CollectionGroup) -> DataFrame:
         """The rows of the group's members, with the columns of ``group.schema``."""
 
+    def read_partitions(self, group: CollectionGroup, partitions: Sequence[str]) -> DataFrame:
+        """Like ``read``, but only the rows of those named partitions."""
+        return self.read(group).where(F.col(PARTITION).isin(list(partitions)))
+
+    def candidates(self, condition: str) -> Iterable[Name]:
+        """At least the collections whose two names meet a condition in SQL."""
+        return self.collections()
+
+    def identity(self, name: Name) -> tuple:
+        """Equal for two stores' collections that are one and the same, however they are reached."""
+        return self.uri, name
+
     def in_batches(self, batch_size: int | None) -> "Source":
         """This store, read in requests of that many rows. Files are not read by request."""
         return self
@@ -117,6 +134,9 @@ class FileSource(Source):
 class Target(Source):
     """A store in which collections can be created, filled and loaded."""
 
+    # Whether a loaded collection stays so when the Spark session ends.
+    keeps_loaded = False
+
     @abstractmethod
     def create_databases(self, databases: Mapping[str, Properties]) -> None:
         """Create databases with the given properties."""
@@ -148,10 +168,10 @@ class Target(Source):
     ) -> dict[Name, int]:
         """Append each row to the member of ``group`` that it names, matching columns by name.
 
-        The collections in ``new_keys`` ignore the rows' keys and assign unused ones. No unit
-        handed to the store holds more than ``batch_size`` rows. ``clustered`` says that the rows
-        of a partition already lie together. Returns the number of rows per member, counted
-        during the write.
+        The collections in ``new_keys`` ignore the rows' keys and assign unused ones, and all
+        ignore the values of generated fields. No unit handed to the store holds more than
+        ``batch_size`` rows. ``clustered`` says that the rows of a partition already lie together.
+        Returns the number of rows per member, counted during the write.
         """
 
     def marks(self, name: Name) -> Mapping[str, Any]:

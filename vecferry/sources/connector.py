@@ -1,9 +1,11 @@
 """A running vector database server, reached through its Spark connector."""
 
 import copy
+import posixpath
 from collections.abc import Container, Iterable, Mapping
 from string import Template
 from typing import Any, Protocol
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +19,10 @@ from vecferry.sources.separate_writes import append_each, counted_write
 # The rows in one request to a server, unless a run says otherwise.
 DEFAULT_BATCH_SIZE = 1000
 
+# Names of the local machine, and the ports that an address need not state.
+_LOOPBACK = ("localhost", "127.0.0.1", "::1", "0.0.0.0")
+_DEFAULT_PORTS = (80, 443)
+
 
 class ServerAdmin(Protocol):
     """A server's catalogue calls, which connectors lack. Write it with the server's client."""
@@ -52,13 +58,16 @@ class ConnectorStore(Target):
     ``data_source`` is the format name of an installed connector. It gets the options ``uri``,
     ``token``, ``database``, ``collection`` and ``batchsize``, and any further ``options``. Their
     values may refer to those five, as in ``{"url": "$uri", "dbtable": "$database.$collection"}``.
-    A connector knows no partitions, so rows are read as, and written to, the default one.
+    A connector knows no partitions, so rows are read as, and written to, the default one, and a
+    copy of listed partitions is refused.
 
     ``max_writers`` limits the tasks of one write, so that a large cluster cannot swamp the server.
     Whether a retried task doubles rows depends on the connector. Verify the copy afterwards.
     """
 
     collections_per_job = 1
+    knows_partitions = False
+    keeps_loaded = True
 
     def __init__(
         self,
@@ -87,6 +96,9 @@ class ConnectorStore(Target):
             self._known = {collection.name: collection for collection in listed}
         return self._known
 
+    def identity(self, name: Name) -> tuple:
+        return _endpoint(self.uri), name
+
     def in_batches(self, batch_size: int | None) -> "ConnectorStore":
         resized = copy.copy(self)
         resized._options = self._options | ({"batchsize": batch_size} if batch_size else {})
@@ -115,7 +127,8 @@ class ConnectorStore(Target):
         """See ``Target.append``. A batch is a request."""
 
         def send(collection: Collection, own: DataFrame) -> int:
-            sent = (c for c in group.columns if c != group.key or collection.name not in new_keys)
+            omitted = {*collection.generated, group.key if collection.name in new_keys else None}
+            sent = (column for column in group.columns if column not in omitted)
             options = self.in_batches(batch_size)._options_for(collection.name)
             if self._max_writers:
                 own = own.coalesce(self._max_writers)
@@ -160,3 +173,15 @@ class ConnectorStore(Target):
         basic = self._options | {"database": name.db_name, "collection": name.collection_name}
         further = self._further_options.items()
         return basic | {option: Template(text).safe_substitute(basic) for option, text in further}
+
+
+def _endpoint(uri: str) -> tuple:
+    """Host, port and path of an address, whatever its scheme, case, credentials and slashes."""
+    address = urlsplit("//" + uri.strip().split("://", 1)[-1])
+    try:
+        port = None if address.port in _DEFAULT_PORTS else address.port
+    except ValueError:
+        port = address.netloc.lower()
+    host = (address.hostname or "").rstrip(".")
+    path = posixpath.normpath("/" + unquote(address.path).lstrip("/"))
+    return _LOOPBACK[0] if host in _LOOPBACK else host, port, path

@@ -2,16 +2,17 @@
 
 ::
 
-    <shape>/_collection=<db>.<name>/_write=<id>/_partition=<name or bucket>/part-*.parquet
+    _write=<id>/_collection=<db>.<name>/_partition=<name or bucket>/part-*.parquet
 
-Collections with the same columns share a ``<shape>`` folder, so that one partitioned write
-serves them all while writes of other shapes run beside it.
+One partitioned write serves any number of collections with the same columns. It has a folder of
+its own, so other writes can run beside it.
 """
 
 import hashlib
 import json
 import re
-from collections.abc import Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
 from typing import NamedTuple
 from uuid import uuid4
@@ -19,12 +20,12 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from vecferry.catalog import DEFAULT_PARTITION, PARTITION, Collection, Name
+from vecferry.catalog import DEFAULT_PARTITION, PARTITION, SOURCE_KEY, Name
 from vecferry.functions.sql_text import among, by_collection, literal, quoted
 from vecferry.groups import CollectionGroup
-from vecferry.operators.keys import key_in_use, unused_key
+from vecferry.operators.keys import LARGEST_KEY, ROOMY_BELOW, with_unused_keys
 from vecferry.operators.layout import storage_partition
-from vecferry.runtime.frames import parquet_options
+from vecferry.runtime.frames import counts_by, observed_counts, parquet_options
 
 LABEL = "_collection"
 STORED_IN = "_partition"
@@ -34,16 +35,18 @@ FILE = "_file"
 ADDRESS = ["_write", "_row"]
 ADDRESS_SCHEMA = "_write string, _row bigint"
 
-LOCATION = [*ADDRESS, STORED_IN, FILE]
+LOCATION = [SOURCE_KEY, *ADDRESS, STORED_IN, FILE]
 
 
 class Tally(NamedTuple):
-    """What one write put into one collection."""
+    """What one write put into one collection. No key of it exceeds ``key_bound``."""
 
     write_id: str
     n_rows: int
-    max_key: int = 0
+    key_bound: int = 0
     partition_names: Sequence[str] = ()
+    has_new_keys: bool = False
+    lacks_source_keys: bool = False
 
 
 Tallies = dict[Name, Tally]
@@ -61,22 +64,8 @@ def label_column(group: CollectionGroup) -> Column:
     return F.expr(by_collection(hashed, "concat(db_name, '.', collection_name)"))
 
 
-def shape_folder(collection: Collection) -> str:
-    return hashlib.sha256(repr(collection.shape).encode()).hexdigest()[:12]
-
-
-def collection_folder(collection: Collection) -> str:
-    return f"{shape_folder(collection)}/{LABEL}={label(collection.name)}"
-
-
-def write_folder(collection: Collection, write_id: str) -> str:
-    return f"{collection_folder(collection)}/_write={write_id}"
-
-
-def rows_per_member(group: CollectionGroup) -> Column:
-    """Aggregate over labelled rows: an array with the number of rows of each member."""
-    counts = (f"count_if({LABEL} = {literal(label(name))})" for name in group.names)
-    return F.expr(f"array({', '.join(counts)})")
+def write_folder(name: Name, write_id: str) -> str:
+    return f"_write={write_id}/{LABEL}={label(name)}"
 
 
 def write_rows(
@@ -84,49 +73,38 @@ def write_rows(
     group: CollectionGroup,
     rows: DataFrame,
     *,
-    keys_above: Mapping[Name, int],
+    key_bounds: Mapping[Name, int],
+    read_stored: Callable[[CollectionGroup], DataFrame],
     batch_size: int | None,
     clustered: bool,
 ) -> Tallies:
     """Write the rows of all members in one job, which also counts them.
 
-    Members in ``keys_above`` get new keys above the given one. Keys, addresses and counts are
-    all made in the job's last stage, where a retried task replaces its own output and nothing
-    else, so the loss of an executor cannot repeat a key or distort a count.
+    Members in ``key_bounds`` get new keys, and their rows keep the old ones as ``SOURCE_KEY``.
+    Keys, addresses and counts are all made in the job's last stage, where a retried task replaces
+    its own output and nothing else, so the loss of an executor cannot repeat a key or distort a
+    count. The work per row is the same for any number of members.
     """
     write_id = _new_write_id()
+    rows = group.with_generated_values(rows)
     rows = rows.withColumns({LABEL: label_column(group), STORED_IN: storage_partition(group)})
     if not clustered:
         # Otherwise every task would write a sliver into every folder. Unlike a plain
         # repartition, a rebalance spreads a hot partition over as many tasks as it needs.
         rows = rows.hint("rebalance", LABEL, STORED_IN)
-    rows = rows.withColumns({"_write": F.lit(write_id), "_row": F.monotonically_increasing_id()})
-    if assigning := [name for name in group.names if name in keys_above]:
-        fresh = unused_key(group.columns[group.key], max(keys_above[name] for name in assigning))
-        key = F.expr(f"IF({among(assigning)}, {fresh}, {quoted(group.key)})")
-        rows = rows.withColumn(group.key, key)
+    if assigning := {name: key_bounds[name] for name in group.names if name in key_bounds}:
+        old_key = by_collection(dict.fromkeys(assigning, quoted(group.key)), SOURCE_KEY)
+        rows = rows.withColumn(SOURCE_KEY, F.expr(old_key))
+        rows = with_unused_keys(rows, group, assigning, read_stored)
+    rows = rows.withColumn("_row", F.monotonically_increasing_id())
 
     observation = Observation()
-    observed = rows.observe(
-        observation,
-        rows_per_member(group).alias("n_rows"),
-        _max_key_per_member(group).alias("max_key"),
-        F.expr(f"collect_set(struct({LABEL}, {PARTITION})) AS partitions"),
-    )
-    writer = observed.write.mode("append").partitionBy(LABEL, "_write", STORED_IN)
+    writer = rows.observe(observation, *_measures(group)).write.partitionBy(LABEL, STORED_IN)
     writer = writer.options(**parquet_options(rows))
     if batch_size:
         writer = writer.option("maxRecordsPerFile", batch_size)
-    writer.parquet(f"{root}/{shape_folder(group.collections[0])}")
-
-    seen = observation.get
-    partitions = {label(name): [] for name in group.names}
-    for owner, partition_name in seen["partitions"]:
-        partitions[owner].append(DEFAULT_PARTITION if partition_name is None else partition_name)
-    return {
-        name: Tally(write_id, n_rows, max_key or 0, sorted(partitions[label(name)]))
-        for name, n_rows, max_key in zip(group.names, seen["n_rows"], seen["max_key"])
-    }
+    writer.parquet(f"{root}/_write={write_id}")
+    return _tallies(write_id, group, observation.get)
 
 
 def write_addresses(root: str, group: CollectionGroup, rows: DataFrame) -> Tallies:
@@ -135,34 +113,76 @@ def write_addresses(root: str, group: CollectionGroup, rows: DataFrame) -> Talli
     (
         rows.select(label_column(group).alias(LABEL), *ADDRESS)
         .hint("rebalance", *ADDRESS)
-        .observe(observation, rows_per_member(group).alias("n_rows"))
+        .observe(observation, counts_by(F.col(LABEL)).alias("counts"))
         .write.parquet(f"{root}/{write_id}")
     )
-    return {name: Tally(write_id, n) for name, n in zip(group.names, observation.get["n_rows"])}
+    counts = observed_counts(observation.get["counts"], "collections")
+    return {name: Tally(write_id, counts[label(name)]) for name in group.names}
+
+
+def read_addresses(spark: SparkSession, folders: list[str], names: list[Name]) -> DataFrame:
+    """The addresses that the folders list for the named collections."""
+    listed = spark.read.schema(f"{LABEL} string, {ADDRESS_SCHEMA}").parquet(*folders)
+    labels = ", ".join(literal(label(name)) for name in names)
+    return listed.where(f"{LABEL} IN ({labels})").select(ADDRESS)
 
 
 def located_schema(group: CollectionGroup) -> str:
     """The group's columns, followed by those of ``LOCATION``."""
-    return f"{group.schema}, {ADDRESS_SCHEMA}, {STORED_IN} string, {FILE} string"
+    return f"{_stored_schema(group)}, {FILE} string"
 
 
 def read_rows(
     spark: SparkSession, root: str, group: CollectionGroup, folders: list[str]
 ) -> DataFrame:
     """The rows in one or more write folders, with the columns of ``located_schema``."""
-    schema = f"{group.schema}, {ADDRESS_SCHEMA}, {STORED_IN} string, {LABEL} string"
-    shape = folders[0].partition("/")[0]
-    reader = spark.read.schema(schema).option("basePath", f"{root}/{shape}")
+    reader = spark.read.schema(f"{_stored_schema(group)}, {LABEL} string").option("basePath", root)
     rows = reader.parquet(*(f"{root}/{folder}" for folder in folders))
-    columns = map(quoted, group.row_columns)
-    return rows.selectExpr(*columns, *ADDRESS, STORED_IN, f"_metadata.file_path AS {FILE}")
+    columns = [*map(quoted, group.row_columns), SOURCE_KEY, *ADDRESS, STORED_IN]
+    return rows.selectExpr(*columns, f"_metadata.file_path AS {FILE}")
+
+
+def _stored_schema(group: CollectionGroup) -> str:
+    source_key = f"{SOURCE_KEY} {group.columns[group.key]}"
+    return f"{group.schema}, {source_key}, {ADDRESS_SCHEMA}, {STORED_IN} string"
 
 
 def _new_write_id() -> str:
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
 
 
-def _max_key_per_member(group: CollectionGroup) -> Column:
-    key = key_in_use(group.key, group.columns[group.key])
-    maxima = (f"max(IF({LABEL} = {literal(label(name))}, {key}, 0L))" for name in group.names)
-    return F.expr(f"array({', '.join(maxima)})")
+def _measures(group: CollectionGroup) -> list[Column]:
+    """Under a partition key the rows' own partition names mean nothing, and are not gathered."""
+    key = quoted(group.key)
+    number = key if group.columns[group.key] == "bigint" else "0L"
+    named = f"IF({among(c.name for c in group if c.partition_key)}, NULL, {PARTITION})"
+    place = f"concat({LABEL}, '/', coalesce({named}, {literal(DEFAULT_PARTITION)}))"
+    conditions = {
+        "crowded": f"{number} >= {ROOMY_BELOW}",
+        "renumbered": f"string({SOURCE_KEY}) != string({key})",
+        "unmapped": f"{SOURCE_KEY} IS NULL",
+    }
+    return [
+        counts_by(F.expr(place)).alias("counts"),
+        F.expr(f"max(IF({number} < {ROOMY_BELOW}, {number}, 0L)) AS key_bound"),
+        *(F.expr(f"collect_set(IF({c}, {LABEL}, NULL)) AS {n}") for n, c in conditions.items()),
+    ]
+
+
+def _tallies(write_id: str, group: CollectionGroup, seen: Mapping) -> Tallies:
+    partitions = defaultdict(Counter)
+    for place, n_rows in observed_counts(seen["counts"], "partitions").items():
+        owner, partition_name = place.split("/", 1)
+        partitions[owner][partition_name] = n_rows
+    crowded, renumbered, unmapped = (set(seen[n]) for n in ("crowded", "renumbered", "unmapped"))
+    return {
+        name: Tally(
+            write_id,
+            partitions[owner].total(),
+            LARGEST_KEY if owner in crowded else seen["key_bound"] or 0,
+            sorted(partitions[owner]),
+            owner in renumbered,
+            owner in unmapped,
+        )
+        for name, owner in zip(group.names, map(label, group.names))
+    }

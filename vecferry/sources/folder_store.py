@@ -1,9 +1,10 @@
-"""A writable store on any Hadoop file system: one Parquet folder per collection."""
+"""A writable store of Parquet folders, on a Hadoop file system."""
 
 import hashlib
 import re
 import threading
-from collections.abc import Callable, Container, Iterable, Mapping
+from collections.abc import Callable, Container, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import replace
 from functools import partial
 from typing import Any, NamedTuple
@@ -12,19 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vecferry.catalog import DEFAULT_DB, Collection, Index, Name, Properties
+from vecferry.catalog import DEFAULT_DB, NAMES, PARTITION, SOURCE_KEY, Collection, Index, Name, Properties
 from vecferry.errors import StoreError
 from vecferry.functions.sql_text import quoted, type_name
 from vecferry.groups import CollectionGroup
 from vecferry.operators.layout import partition_folder
+from vecferry.operators.sieve import without_listed
 from vecferry.runtime.files import Folder
-from vecferry.runtime.frames import union_or_empty
+from vecferry.runtime.frames import union_all, union_or_empty
 from vecferry.runtime.threads import side_by_side
 from vecferry.sources import folder_layout as layout
 from vecferry.sources.base import FileSource, Marks, Target
 from vecferry.sources.folder_catalog import Contents, Entry, FolderCatalog
 from vecferry.sources.folder_layout import Tallies
 
+# The most addresses of deleted rows that a read sends to every executor.
+MAX_BROADCAST_DELETIONS = 1_000_000
+
 
 class EditCounts(NamedTuple):
     n_deleted: int
@@ -34,7 +39,7 @@ class EditCounts(NamedTuple):
 class FolderStore(FileSource, Target):
     """The store under ``root``, which need not exist yet.
 
-    Files are only ever added. Inserts go to a new subfolder of the collection's folder, deletes
+    Files are only ever added. Inserts go to new folders, one for each collection, deletes
     are lists of row addresses, and both take effect when the catalogue lists them. A failed job
     therefore leaves the store as it was, an edit costs in proportion to the rows it touches, and
     a DataFrame from ``read`` keeps showing the rows of the moment it was made.
@@ -46,7 +51,10 @@ class FolderStore(FileSource, Target):
         self._rows_root = f"{self.uri}/rows"
         self._deletions_root = f"{self.uri}/deletions"
         self._catalog = FolderCatalog(self._folder)
-        self._write_locks: dict[tuple, threading.Lock] = {}
+        self._write_locks: dict[Name, threading.Lock] = {}
+
+    def describe(self, names: Iterable[Name]) -> list[Collection]:
+        return [self._entry(name).definition for name in names]
 
     def databases(self) -> Mapping[str, Properties]:
         return self._catalog.contents.databases
@@ -55,22 +63,45 @@ class FolderStore(FileSource, Target):
         entries = self._catalog.contents.entries
         return {name: entries[name].definition for name in sorted(entries)}
 
-    def databases_table(self) -> DataFrame:
-        return self._catalog.table(self.spark).selectExpr("inline(databases)")
-
-    def definitions_table(self) -> DataFrame:
-        return self._catalog.table(self.spark).selectExpr("inline(collections.definition)")
+    def identity(self, name: Name) -> tuple:
+        return self._folder.resolved_uri, name
 
     def marks(self, name: Name) -> Mapping[str, Any]:
         return self._entry(name).marks
 
     def resolve_alias(self, db_name: str, alias_name: str) -> Name:
         """The collection that an alias stands for."""
-        for name, collection in self.collections().items():
-            if name.db_name == db_name and alias_name in collection.alias_names:
-                return name
+        if name := self._catalog.contents.aliases.get(Name(db_name, alias_name)):
+            return name
         raise StoreError(f"{self.uri} has no alias {db_name}.{alias_name}")
 
+    def move_aliases(self, successors: Mapping[Name, Name]) -> None:
+        """Hand all aliases of each collection to its successor in the same database, at once."""
+        with self._catalog.change() as draft:
+            for old, new in (self.describe(pair) for pair in successors.items()):
+                if old.db_name != new.db_name:
+                    raise StoreError(f"the aliases of {old.name} cannot leave their database")
+                aliases = (*new.alias_names, *old.alias_names)
+                draft.update(old.name, definition=replace(old, alias_names=()))
+                draft.update(new.name, definition=replace(new, alias_names=aliases))
+
+    def has_own_keys(self, name: Name) -> bool:
+        """Whether the collection assigns its keys, or was filled under other keys than it got."""
+        entry = self._entry(name)
+        return entry.definition.auto_id or entry.has_new_keys
+
+    def has_key_map(self, name: Name) -> bool:
+        """Whether every row of the collection knows its key at the source."""
+        return not self._entry(name).lacks_source_keys
+
+    def key_map(self, group: CollectionGroup) -> DataFrame:
+        """Each row's key as ``new_id``, and as ``old_id`` its key at the source if it has one.
+
+        The old key is stored in the row, so the map cannot fall behind the rows.
+        """
+        pair = f"{SOURCE_KEY} AS old_id", f"{quoted(group.key)} AS new_id"
+        return self.read(group, located=True).selectExpr(*NAMES, *pair)
+
     def create_databases(self, databases: Mapping[str, Properties]) -> None:
         with self._catalog.change() as draft:
             if taken := sorted(databases.keys() & draft.databases.keys()):
@@ -113,7 +144,7 @@ class FolderStore(FileSource, Target):
         """The rows of the group's members.
 
         ``partitions`` limits the scan to the folders of those named partitions or buckets.
-        ``located`` adds each row's address, partition folder and file.
+        ``located`` adds each row's key at the source, address, partition folder and file.
         """
         filled = [entry for entry in self._entries(group) if entry.writes]
         # Scanned apart, so that only collections with deleted rows go through a join.
@@ -125,12 +156,19 @@ class FolderStore(FileSource, Target):
             rows = rows.where(F.col(layout.STORED_IN).isin(folders))
         return rows if located else rows.drop(*layout.LOCATION)
 
+    def read_partitions(self, group: CollectionGroup, partitions: Sequence[str]) -> DataFrame:
+        """Opens only the folders of those partitions, except where buckets make the folders."""
+        named = self.read(group.where(lambda c: not c.partition_key), partitions=partitions)
+        bucketed = self.read(group.where(lambda c: c.partition_key))
+        return union_all([named, bucketed]).where(F.col(PARTITION).isin(list(partitions)))
+
     def is_clustered(self, group: CollectionGroup) -> bool:
-        # Leaving deleted rows out is a join, which may shuffle the others.
-        return not any(entry.deletions for entry in self._entries(group))
+        return True
 
     def table(self, name: Name) -> DataFrame:
-        """The rows of one collection, served from memory if it is loaded."""
+        """The rows of one collection, by its name or an alias; from memory if it is loaded."""
+        contents = self._catalog.contents
+        name = name if name in contents.entries else contents.aliases.get(name, name)
         if self.is_loaded(name):
             return self.spark.table(self.view_name(name))
         return self.read(self.group([name]))
@@ -166,7 +204,8 @@ class FolderStore(FileSource, Target):
         """Insert and delete rows and store ``marks``, all in one atomic step.
 
         ``deletes`` holds the names and addresses of rows from ``read(located=True)``, and
-        ``truncate`` deletes all earlier rows. The other options are those of ``append``.
+        ``truncate`` deletes all earlier rows. Inserts that were renumbered beforehand may bring
+        their ``SOURCE_KEY``. The other options are those of ``append``.
         """
         entries = self._entries(group)
         if not entries:
@@ -175,12 +214,12 @@ class FolderStore(FileSource, Target):
             inserts = _stored_columns(inserts, group)
         stored = replace(group, collections=tuple(entry.definition for entry in entries))
 
-        # Writes below one shape folder queue, or they would share its staging area and new keys.
-        with self._write_locks.setdefault(entries[0].definition.shape, threading.Lock()):
+        with self._writing_to(group.names):
             insert = partial(
                 layout.write_rows,
                 self._rows_root,
-                keys_above={n: self._entry(n).max_key for n in group.names if n in new_keys},
+                key_bounds={n: self._entry(n).key_bound for n in group.names if n in new_keys},
+                read_stored=self.read,
                 batch_size=batch_size,
                 clustered=clustered,
             )
@@ -195,7 +234,7 @@ class FolderStore(FileSource, Target):
         counts = {n: EditCounts(_size(deleted.get(n)), _size(inserted.get(n))) for n in group.names}
         for name, count in counts.items():
             if (truncate or any(count)) and self.is_loaded(name):
-                self.load(name)
+                self._cache(name, "CACHE LAZY TABLE")
         return counts
 
     def unused_folders(self) -> list[str]:
@@ -203,10 +242,10 @@ class FolderStore(FileSource, Target):
 
         The store never removes them. It is safe to do so while nothing else uses the store.
         """
-        entries = self._catalog.contents.entries.values()
-        used = {f"rows/{layout.write_folder(e.definition, w)}" for e in entries for w in e.writes}
-        used |= {f"deletions/{deletion}" for entry in entries for deletion in entry.deletions}
-        found = self._folder.find(f"rows/*/{layout.LABEL}=*/*") + self._folder.find("deletions/*")
+        entries = self._catalog.contents.entries.items()
+        used = {f"rows/{layout.write_folder(name, w)}" for name, e in entries for w in e.writes}
+        used |= {f"deletions/{deletion}" for _, entry in entries for deletion in entry.deletions}
+        found = self._folder.find(f"rows/*/{layout.LABEL}=*") + self._folder.find("deletions/*")
         return [f"{self.uri}/{folder}" for folder in found if folder not in used]
 
     def view_name(self, name: Name) -> str:
@@ -220,9 +259,20 @@ class FolderStore(FileSource, Target):
         return views.tableExists(view) and views.isCached(view)
 
     def load(self, name: Name) -> None:
+        self._cache(name, "CACHE TABLE")
+
+    def _cache(self, name: Name, statement: str) -> None:
         view = self.view_name(name)
         self.read(self.group([name])).createOrReplaceTempView(view)
-        self.spark.sql(f"CACHE TABLE {quoted(view)}")
+        self.spark.sql(f"{statement} {quoted(view)}")
+
+    @contextmanager
+    def _writing_to(self, names: list[Name]) -> Iterator[None]:
+        """Writes to one collection queue, or they could take the same keys. Others overlap."""
+        with ExitStack() as locks:
+            for name in sorted(set(names)):
+                locks.enter_context(self._write_locks.setdefault(name, threading.Lock()))
+            yield
 
     def _entry(self, name: Name) -> Entry:
         if entry := self._catalog.contents.entries.get(name):
@@ -237,13 +287,15 @@ class FolderStore(FileSource, Target):
         return entries
 
     def _scan(self, group: CollectionGroup, entries: list[Entry]) -> DataFrame:
-        folders = [layout.write_folder(e.definition, write) for e in entries for write in e.writes]
+        folders = [layout.write_folder(e.definition.name, w) for e in entries for w in e.writes]
         rows = self._own_files(layout.read_rows(self.spark, self._rows_root, group, folders))
-        if deletions := sorted({deletion for entry in entries for deletion in entry.deletions}):
-            paths = (f"{self._deletions_root}/{deletion}" for deletion in deletions)
-            deleted = self.spark.read.schema(layout.ADDRESS_SCHEMA).parquet(*paths)
-            return rows.join(deleted, layout.ADDRESS, "left_anti").select(rows["*"])
-        return rows
+        lists = sorted({f"{self._deletions_root}/{d}" for e in entries for d in e.deletions})
+        if not lists:
+            return rows
+        deleted = layout.read_addresses(self.spark, lists, [e.definition.name for e in entries])
+        if sum(entry.n_deleted for entry in entries) > MAX_BROADCAST_DELETIONS:
+            return without_listed(rows, deleted)
+        return rows.join(F.broadcast(deleted), layout.ADDRESS, "left_anti").select(rows["*"])
 
     def _in_jobs(
         self,
@@ -269,7 +321,8 @@ class FolderStore(FileSource, Target):
         with self._catalog.change() as draft:
             for name in group.names:
                 if truncate:
-                    draft.update(name, writes=[], deletions=[])
+                    draft.update(name, writes=[], deletions=[], n_deleted=0)
+                    draft.update(name, lacks_source_keys=False)
                 _record(draft, name, inserted.get(name), deleted.get(name), marks)
 
 
@@ -279,7 +332,9 @@ def _stored_columns(rows: DataFrame, group: CollectionGroup) -> DataFrame:
     for column in StructType.fromDDL(group.schema):
         if (found := given.get(column.name, "missing")) != (wanted := type_name(column.dataType)):
             raise StoreError(f"column {column.name} should be {wanted} but is {found}")
-    return rows.selectExpr(*map(quoted, group.row_columns))
+    source_key = SOURCE_KEY if SOURCE_KEY in given else "NULL"
+    source_key = f"try_cast({source_key} AS {group.columns[group.key]}) AS {SOURCE_KEY}"
+    return rows.selectExpr(*map(quoted, group.row_columns), source_key)
 
 
 def _size(tally: layout.Tally | None) -> int:
@@ -296,11 +351,14 @@ def _record(
     entry = draft.entries[name]
     draft.update(name, marks={**entry.marks, **marks.get(name, {})})
     if _size(deleted):
-        draft.update(name, deletions=[*entry.deletions, deleted.write_id])
+        deletions = [*entry.deletions, deleted.write_id]
+        draft.update(name, deletions=deletions, n_deleted=entry.n_deleted + deleted.n_rows)
     if _size(inserted):
         draft.update(
             name,
             definition=entry.definition.with_partitions(inserted.partition_names),
             writes=[*entry.writes, inserted.write_id],
-            max_key=max(entry.max_key, inserted.max_key),
+            key_bound=max(entry.key_bound, inserted.key_bound),
+            has_new_keys=entry.has_new_keys or inserted.has_new_keys,
+            lacks_source_keys=entry.lacks_source_keys or inserted.lacks_source_keys,
         )

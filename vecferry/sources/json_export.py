@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vecferry.catalog import Collection, Name, Properties
@@ -12,10 +14,10 @@ from vecferry.errors import StoreError
 from vecferry.functions.sql_text import quoted
 from vecferry.groups import CollectionGroup
 from vecferry.runtime.files import Folder
-from vecferry.runtime.frames import empty_table
+from vecferry.runtime.frames import counts_by, empty_table, observed_counts
 from vecferry.runtime.threads import map_concurrently
-from vecferry.sources import folder_layout as layout
 from vecferry.sources.base import FileSource, Source
+from vecferry.sources.folder_layout import LABEL, label, label_column
 
 _MANIFEST = "manifest.json"
 
@@ -81,7 +83,7 @@ class JsonExport(FileSource):
         filled = [c for c in self.describe(group.names) if self.row_counts[c.name]]
         if not filled:
             return empty_table(self.spark, group.schema)
-        paths = [f"{self.uri}/{layout.collection_folder(c)}" for c in filled]
+        paths = [f"{self.uri}/{_shape_folder(c)}/{LABEL}={label(c.name)}" for c in filled]
         schema = _with_text_keys(T.StructType.fromDDL(group.schema))
         lines = self.spark.read.options(**_TIME_FORMATS).json(paths, schema, mode="FAILFAST")
         casts = (f"CAST({quoted(c)} AS {t}) AS {quoted(c)}" for c, t in group.row_columns.items())
@@ -93,13 +95,19 @@ def _write_lines(
 ) -> dict[Name, int]:
     observation = Observation()
     (
-        rows.withColumn(layout.LABEL, layout.label_column(group))
-        .observe(observation, layout.rows_per_member(group).alias("n_rows"))
-        .write.partitionBy(layout.LABEL)
+        rows.withColumn(LABEL, label_column(group))
+        .observe(observation, counts_by(F.col(LABEL)).alias("counts"))
+        .write.partitionBy(LABEL)
         .options(compression=compression, **_TIME_FORMATS)
-        .json(f"{root}/{layout.shape_folder(group.collections[0])}", mode="append")
+        .json(f"{root}/{_shape_folder(group.collections[0])}", mode="append")
     )
-    return dict(zip(group.names, observation.get["n_rows"]))
+    counts = observed_counts(observation.get["counts"], "collections")
+    return {name: counts[label(name)] for name in group.names}
+
+
+def _shape_folder(collection: Collection) -> str:
+    """Collections with the same columns share a folder, which one partitioned write fills."""
+    return hashlib.sha256(repr(collection.shape).encode()).hexdigest()[:12]
 
 
 def _with_text_keys(data_type: T.DataType) -> T.DataType:

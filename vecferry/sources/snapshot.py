@@ -1,23 +1,32 @@
 """A store that was dumped to Parquet tables: two catalogue tables and shared row tables."""
 
+from __future__ import annotations
+
 from collections import defaultdict
+from collections.abc import Iterable
 from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vecferry.catalog import DATABASES_SCHEMA, DEFINITIONS_SCHEMA, Collection, Name, Properties
+from vecferry.errors import StoreError
 from vecferry.functions.sql_text import among
 from vecferry.groups import CollectionGroup, by_name
 from vecferry.runtime.frames import collect_metadata, union_or_empty
+from vecferry.runtime.threads import side_by_side
 from vecferry.sources.base import FileSource
 
+_EVERYTHING = "TRUE"
+
 
 class Snapshot(FileSource):
     """The store that ``<side>_databases.parquet`` and ``<side>_collections.parquet`` describe.
 
     A collection's rows are those that carry its two names in the table that its ``row_table``
-    column names. For a catalogue without that column, pass ``row_table``.
+    column names. For a catalogue without that column, pass ``row_table``; with neither, the
+    collection is empty. Definitions are fetched as a run asks for them, so the bound on metadata
+    applies to what it selects and not to the whole catalogue.
     """
 
     def __init__(
@@ -27,6 +36,20 @@ class Snapshot(FileSource):
         self._folder = folder
         self._side = side
         self._row_table = row_table
+        self._fetched: dict[Name, dict[str, Any]] = {}
+        self._matches: dict[str, list[Name]] = {}
+
+    @classmethod
+    def write_catalog(
+        cls, folder: str, databases: DataFrame, definitions: DataFrame, side: str = "source"
+    ) -> Snapshot:
+        """Store the two catalogue tables in a folder that lacks them, and open the result."""
+        side_by_side(
+            databases.sparkSession,
+            lambda: databases.write.parquet(f"{folder}/{side}_databases.parquet"),
+            lambda: definitions.write.parquet(f"{folder}/{side}_collections.parquet"),
+        )
+        return cls(databases.sparkSession, folder, side)
 
     def table(self, table_name: str, schema: str | None = None) -> DataFrame:
         """A whole table of the folder, whatever the catalogue says."""
@@ -43,7 +66,24 @@ class Snapshot(FileSource):
         return self._databases
 
     def collections(self) -> dict[Name, Collection]:
-        return self._collections
+        return {found.name: found for found in self.describe(self.candidates(_EVERYTHING))}
+
+    def candidates(self, condition: str) -> list[Name]:
+        condition = _EVERYTHING if _EVERYTHING in self._matches else condition
+        if condition not in self._matches:
+            schema = f"{DEFINITIONS_SCHEMA}, row_table string, is_loaded boolean"
+            rows = by_name(self.table(f"{self._side}_collections", schema).where(condition))
+            self._fetched.update({name: row.asDict(recursive=True) for name, row in rows.items()})
+            self._matches[condition] = sorted(rows)
+        return self._matches[condition]
+
+    def describe(self, names: Iterable[Name]) -> list[Collection]:
+        names = list(names)
+        if unseen := [name for name in names if name not in self._fetched]:
+            self.candidates(among(unseen))
+        if missing := [str(name) for name in unseen if name not in self._fetched]:
+            raise StoreError(f"{self.uri} has no collection {', '.join(missing)}")
+        return [Collection.from_dict(self._fetched[name]) for name in names]
 
     def read(self, group: CollectionGroup) -> DataFrame:
         by_table = defaultdict(list)
@@ -52,34 +92,25 @@ class Snapshot(FileSource):
         scans = [
             self._own_files(self.table(table_name, group.schema)).where(among(names))
             for table_name, names in by_table.items()
+            if table_name
         ]
         return union_or_empty(self.spark, scans, group.schema)
 
     def group_in(self, row_table: str) -> CollectionGroup:
         """The collections whose rows lie in that table."""
-        if names := [name for name in self._records if self._table_of(name) == row_table]:
+        if names := [n for n in self.candidates(_EVERYTHING) if self._table_of(n) == row_table]:
             return self.group(names)
         rows = self.table(row_table)
         return CollectionGroup.modelled_on(rows, rows.columns[0], [])
 
     def loaded_names(self) -> list[Name]:
         """The collections that were resident when the snapshot was taken."""
-        return [name for name, record in self._records.items() if record["is_loaded"]]
+        return [name for name in self.candidates(_EVERYTHING) if self._fetched[name]["is_loaded"]]
 
     def _table_of(self, name: Name) -> str:
-        return self._records[name]["row_table"] or self._row_table
+        return self._fetched[name]["row_table"] or self._row_table
 
     @cached_property
     def _databases(self) -> dict[str, Properties]:
         rows = collect_metadata(self.databases_table(), "databases")
         return {db_name: props or {} for db_name, props in rows}
-
-    @cached_property
-    def _records(self) -> dict[Name, dict[str, Any]]:
-        schema = f"{DEFINITIONS_SCHEMA}, row_table string, is_loaded boolean"
-        rows = by_name(self.table(f"{self._side}_collections", schema))
-        return {name: rows[name].asDict(recursive=True) for name in sorted(rows)}
-
-    @cached_property
-    def _collections(self) -> dict[Name, Collection]:
-        return {name: Collection.from_dict(record) for name, record in self._records.items()}

@@ -16,7 +16,7 @@ from vecferry.catalog import NAMES, PARTITION, Collection, Index, Name, Properti
 from vecferry.errors import StoreError
 from vecferry.functions.sql_text import column_list, literal, quoted
 from vecferry.groups import CollectionGroup, placed_in, plain_definition
-from vecferry.operators.keys import key_in_use, unused_key
+from vecferry.operators.keys import with_unused_keys
 from vecferry.operators.layout import storage_partition
 from vecferry.runtime.files import Folder
 from vecferry.runtime.frames import collect_metadata, union_or_empty
@@ -48,7 +48,8 @@ class SparkTables(Target):
         table_format: str = "parquet",
     ):
         self._prefix = prefix.lower()
-        super().__init__(spark, f"{spark.catalog.currentCatalog()}.{self._prefix}*")
+        self._catalog_name = spark.catalog.currentCatalog()
+        super().__init__(spark, f"{self._catalog_name}.{self._prefix}*")
         self._location = location
         self._format = table_format
 
@@ -56,6 +57,10 @@ class SparkTables(Target):
         """What SQL calls a collection or an alias."""
         return f"{self._namespace(name.db_name)}.{quoted(_identifier(name.collection_name))}"
 
+    def identity(self, name: Name) -> tuple:
+        """The table, which two stores can share if the prefix of one begins with the other's."""
+        return self._catalog_name, self.table_name(name)
+
     def databases(self) -> dict[str, Properties]:
         return self._databases
 
@@ -138,13 +143,14 @@ class SparkTables(Target):
                 self.spark.sql(f"ALTER TABLE {table} SET SERDEPROPERTIES ({limit})")
                 self.spark.catalog.refreshTable(table)
             if name in new_keys:
-                own = own.withColumn(collection.key, F.expr(self._unused_key(collection)))
+                bounds = {name: self._highest_key(collection)}
+                own = with_unused_keys(own, CollectionGroup.of(collection), bounds, self.read)
             # insertInto pairs columns by position, so they are put in the table's order.
             own = own.selectExpr(*map(quoted, self._table(name).columns))
             return counted_write(own, lambda writer: writer.insertInto(table))
 
         stored = replace(group, collections=tuple(self.describe(group.names)))
-        rows = rows.withColumn(STORED_IN, storage_partition(stored))
+        rows = stored.with_generated_values(rows).withColumn(STORED_IN, storage_partition(stored))
         if not clustered:
             rows = rows.hint("rebalance", *NAMES, STORED_IN)
         return append_each(stored, rows, insert)
@@ -174,10 +180,11 @@ class SparkTables(Target):
         folder.create()
         return f"LOCATION {literal(folder.uri)}"
 
-    def _unused_key(self, collection: Collection) -> str:
-        key_type = collection.columns[collection.key]
-        highest = f"coalesce(max({key_in_use(collection.key, key_type)}), 0)"
-        return unused_key(key_type, self._table(collection.name).selectExpr(highest).first()[0])
+    def _highest_key(self, collection: Collection) -> int:
+        if collection.columns[collection.key] != "bigint":
+            return 0
+        highest = f"greatest(max({quoted(collection.key)}), 0)"
+        return self._table(collection.name).selectExpr(highest).first()[0]
 
     def _listed(self, statement: str, column: str) -> set[str]:
         rows = collect_metadata(self.spark.sql(statement), "databases or tables")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vecferry.catalog import DEFAULT_DB, Collection, Name, Properties
 from vecferry.groups import CollectionGroup, placed_in, plain_definition
 from vecferry.runtime.files import Folder
-from vecferry.runtime.frames import spread, union_or_empty
+from vecferry.runtime.frames import union_or_empty
 from vecferry.runtime.threads import map_concurrently
 from vecferry.sources.base import FileSource
 
@@ -43,7 +43,7 @@ class TableFolder(FileSource):
         return {name: plain_definition(name, table) for name, table in self._tables.items()}
 
     def read(self, group: CollectionGroup) -> DataFrame:
-        scans = [placed_in(n, spread(self._own_files(self._tables[n]))) for n in group.names]
+        scans = [placed_in(name, self._own_files(self._tables[name])) for name in group.names]
         return union_or_empty(self.spark, scans, group.schema)
 
     def is_clustered(self, group: CollectionGroup) -> bool:

@@ -1,12 +1,21 @@
 """What the streaming jobs share: reading a folder as a stream and running its micro-batches."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from vecferry.runtime.settings import session_settings
+
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def watch_folder(
     spark: SparkSession, folder: str, schema: StructType | str, bytes_per_batch: int | None = None
@@ -16,20 +25,15 @@ def watch_folder(
     return spark.readStream.schema(schema).options(**limits).parquet(folder)
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, n_partitions: int | None) -> Iterator[None]:
-    """Let the queries that first start inside keep their state in that many partitions.
+def state_on_disk(spark: SparkSession, n_partitions: int | None) -> AbstractContextManager:
+    """Let the queries that first start inside keep their state in RocksDB, in so many partitions.
 
-    Spark otherwise takes the session's shuffle partitions, which suit batch jobs but cost a
-    stream one state file each per micro-batch. A checkpoint keeps the number for good.
+    State then needs no heap, and a micro-batch stores only what it changed. Without a number,
+    Spark takes the session's shuffle partitions, which suit batch jobs but cost a stream one state
+    file each per micro-batch. A checkpoint keeps both choices for good.
     """
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, n_partitions or usual)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+    partitions = {"spark.sql.shuffle.partitions": str(n_partitions)} if n_partitions else {}
+    return session_settings(spark, _ROCKSDB | partitions)
 
 
 def run_batches(

@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vecferry.catalog import NAMES
-from vecferry.functions.sql_text import column_list, type_name
+from vecferry.functions.sql_text import column_list, quoted, type_name
 from vecferry.groups import CollectionGroup
 from vecferry.jobs.sync import apply_last_changes
-from vecferry.operators.edits import last_changes
 from vecferry.runtime.files import Folder
 from vecferry.runtime.frames import empty_table
 from vecferry.runtime.scratch import materialize, scratch_scope
 from vecferry.sources.folder_store import FolderStore
-from vecferry.streaming.batches import run_batches
+from vecferry.streaming.batches import run_batches, state_on_disk
 
-_LEDGER = "ledger"
+_COLUMNS = "applied_columns.json"
 
 
 def change_schema(group: CollectionGroup) -> str:
@@ -30,37 +29,41 @@ def start_applying(
     time: str,
     state_dir: str,
     every: str | None = None,
+    n_partitions: int | None = None,
 ) -> StreamingQuery:
     """Merge each micro-batch of ``changes`` into the target, as ``apply_changes`` would.
 
-    A ledger under ``state_dir`` holds the key, time and id of every applied change, deletes
-    included. A change is applied only if it is later than its key's entries, so an old one can
-    neither revert nor revive a row, however late it comes. The ledger is written after the
-    target: a stop between the two merely applies the same changes again.
+    The stream's state, in ``n_partitions`` of RocksDB, holds the latest change of every key,
+    deletes included. A batch looks up only its own keys there and applies their latest changes,
+    so an old one can neither revert nor revive a row, however late it comes. After a stop, the
+    last batch merely applies the same changes again.
 
-    A batch scans the keys of the ledger and of the target, and writes only the changed rows.
+    A batch scans the keys of the collections that it touches, and writes only the changed rows.
     """
-    row_key = [*NAMES, key]
-    entry = {c: type_name(changes.schema[c].dataType) for c in (*row_key, time, "change_id")}
-    ledger_dir = f"{state_dir}/{_LEDGER}"
-    if not Folder(target.spark, state_dir).exists(_LEDGER):
-        empty_table(target.spark, column_list(entry)).write.parquet(ledger_dir)
+    row_key, state = [*NAMES, key], Folder(target.spark, state_dir)
+    if not state.exists(_COLUMNS):
+        shown = (changes.schema[column] for column in (*row_key, time, "change_id"))
+        state.publish_json(_COLUMNS, {column.name: type_name(column.dataType) for column in shown})
 
     @scratch_scope()
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        new = materialize(last_changes(batch, key, time))
-        old = batch.sparkSession.read.schema(column_list(entry)).parquet(ledger_dir)
-        is_later = F.struct(old[time], old.change_id) >= F.struct(new[time], new.change_id)
-        same_key = [old[column] == new[column] for column in row_key]
-        # With the ledger on the left, a small batch is broadcast and the ledger is not shuffled.
-        settled = old.join(new, [*same_key, is_later], "left_semi")
-        due = materialize(new.join(settled, row_key, "left_anti"))
-        apply_last_changes(due, target, key)
-        due.select(*entry).write.parquet(ledger_dir, mode="append")
+        apply_last_changes(materialize(batch), target, key)
 
-    return run_batches(changes, merge, state_dir, every)
+    rank = F.struct(time, "change_id")
+    others = (quoted(c) for c in changes.columns if c not in (*row_key, time, "change_id"))
+    latest = (
+        changes.groupBy(row_key)
+        .agg(F.max(rank).alias("_rank"), F.max_by(F.struct(*others), rank).alias("_others"))
+        .select(*row_key, "_rank.*", "_others.*")
+    )
+    with state_on_disk(changes.sparkSession, n_partitions):
+        return run_batches(latest, merge, state_dir, every, output_mode="update")
 
 
-def applied_changes(spark: SparkSession, state_dir: str, key: str, time: str) -> DataFrame:
-    """For each key that the stream has changed, the ``time`` and ``change_id`` now in force."""
-    return last_changes(spark.read.parquet(f"{state_dir}/{_LEDGER}"), key, time)
+def applied_changes(spark: SparkSession, state_dir: str) -> DataFrame:
+    """For each key that the stream has changed, the time and ``change_id`` now in force."""
+    state = Folder(spark, state_dir)
+    if not state.find("checkpoint/commits/[0-9]*"):
+        return empty_table(spark, column_list(state.read_json(_COLUMNS)))
+    entries = spark.read.load(f"{state_dir}/checkpoint", format="statestore")
+    return entries.select("key.*", "value.max.*")

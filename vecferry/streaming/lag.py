@@ -10,7 +10,7 @@ from vecferry.operators.edits import DELETE
 from vecferry.operators.keys import best_per_key
 from vecferry.runtime.files import Folder
 from vecferry.runtime.frames import empty_table
-from vecferry.streaming.batches import run_batches, state_partitions
+from vecferry.streaming.batches import run_batches, state_on_disk
 
 _FIGURES = "figures"
 _FIGURES_SCHEMA = """
@@ -60,7 +60,7 @@ def start_lag_monitor(
 ) -> StreamingQuery:
     """Keep ``hourly_lag`` up to date in a table under ``state_dir``; see ``read_lag``.
 
-    ``n_partitions`` spreads the state. About one per core is enough.
+    ``n_partitions`` spreads the state, which is kept in RocksDB. About one per core is enough.
     """
 
     def store(changed_hours: DataFrame, batch_id: int) -> None:
@@ -68,7 +68,7 @@ def start_lag_monitor(
         versioned.write.parquet(f"{state_dir}/{_FIGURES}", mode="append")
 
     figures = hourly_lag(changes, time, late_after_seconds)
-    with state_partitions(changes.sparkSession, n_partitions):
+    with state_on_disk(changes.sparkSession, n_partitions):
         return run_batches(figures, store, state_dir, every, output_mode="update")
 
 
