@@ -36,6 +36,7 @@ EXPECTED = {
     migrations.merge_collections: migrations_sql.MERGED_COLLECTIONS,
     migrations.migrate_into_spark_tables: migrations_sql.TABLES_AND_VIEWS,
     migrations.load_collections: migrations_sql.LOADED_COLLECTIONS,
+    migrations.load_within_memory_budget: migrations_sql.BUDGETED_LOADS,
     migrations.migrate_verify_load: migrations_sql.CUTOVER,
     planning.validate_run_requests: planning_sql.REQUEST_VERDICTS,
     planning.resolve_run_requests: planning_sql.RESOLVED_REQUESTS,
@@ -48,6 +49,7 @@ EXPECTED = {
     definitions.replicate_definitions: definitions_sql.REPLICATED_DEFINITIONS,
     definitions.add_missing_indexes: definitions_sql.COMPLETED_INDEXES,
     definitions.read_through_aliases: definitions_sql.CONTENTS_BY_ALIAS,
+    definitions.recopy_and_switch_aliases: definitions_sql.SWITCHED_ALIASES,
     copies.copy_collection_rows: copies_sql.COPIED_PASSAGES,
     copies.copy_all_field_types: copies_sql.COPIED_LISTINGS,
     copies.assign_dense_ids: copies_sql.DENSE_IDS,
@@ -83,8 +85,9 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_result_equals_sql(spark, data_dir, capsys, query):
+def test_result_equals_sql(spark, data_dir, capsys, written, query):
     result = query(spark, data_dir)
     assert_matches_sql(result, data_dir, EXPECTED[query])
-    result.explain()
+    for table in (*written, result):
+        table.explain()
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)

@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from tests.comparing import run_sql
+from tests.comparing import assert_matches_sql
 from tests.json_model import parse
 from tests.samples import FIELDS, GROUP, Item, MemorySource, collection, fill, items_of, table
 from vecferry import Field, Name, PreflightError
@@ -73,14 +73,9 @@ def test_adapted_rows_arrive_or_are_kept_whole(spark, target, tmp_path):
     }
 
 
-def test_every_row_for_a_differing_collection_has_one_outcome(spark, data_dir):
-    outcomes = redesigns.adapt_to_differing_fields(spark, data_dir).collect()
-    totals = Counter()
-    for row in outcomes:
-        totals[row.db_name, row.collection_name] += row.n_rows
-    expected = run_sql(data_dir, redesigns_sql.ROWS_TO_ADAPT)
-    assert totals == {(row["db_name"], row["collection_name"]): row["n_rows"] for row in expected}
-    assert "copied" in {row.outcome for row in outcomes}
+def test_every_row_for_a_differing_collection_has_its_outcome(spark, data_dir):
+    outcomes = redesigns.adapt_to_differing_fields(spark, data_dir)
+    assert_matches_sql(outcomes, data_dir, redesigns_sql.ADAPTED_OUTCOMES)
 
 
 def test_hot_values_get_collections_of_their_own(spark, target):

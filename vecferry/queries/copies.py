@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vecferry.catalog import NAMES, PARTITION, PLACEMENT
 from vecferry.functions.sql_text import among, by_collection, literal
+from vecferry.functions.vectors import hashed_word_counts
 from vecferry.groups import CollectionGroup
 from vecferry.jobs import reshape
 from vecferry.jobs.export import export_json, restore_json
@@ -59,6 +60,15 @@ def copy_with_new_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read(group).select(*group.row_key, kept_id, PARTITION, *value_columns(group))
 
 
+def copy_without_generated_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the listings to a target that makes their sparse vectors itself, from their titles."""
+    source, target = source_snapshot(spark, data_dir), empty_target(spark)
+    group, rules = source.group_in("listings"), {"sparse_terms": hashed_word_counts("title")}
+    migrate(source, target, group.names, redefine=lambda c: c.with_generated(rules), keep_keys=True)
+    stored = reopened(target).read(group)
+    return stored.select(*NAMES, "sku", "title", sorted_entries("sparse_terms"), VECTOR, WRITTEN_AT)
+
+
 def assign_dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy all passages under keys 1, 2, 3... in the order of writing, and map old keys to new."""
     rows, target = source_snapshot(spark, data_dir).table(PASSAGES), empty_target(spark)

@@ -90,3 +90,9 @@ SELECT collection_name, sku, first(db_name ORDER BY written_at DESC, db_name) AS
     max(written_at) AS written_at, count(*) AS n_candidates
 FROM listings GROUP BY collection_name, sku
 """
+
+# All columns but the generated one, as DuckDB has no CRC-32.
+LISTING_TITLES = """
+SELECT db_name, collection_name, sku, title, embedding, written_at
+FROM listings JOIN source_collections USING (db_name, collection_name) WHERE row_table = 'listings'
+"""

@@ -3,41 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecferry.catalog import DEFAULT_PARTITION, NAMES, NAMES_SCHEMA
-from vecferry.jobs import definitions
+from vecferry.catalog import DEFAULT_PARTITION, NAMES, NAMES_SCHEMA, Name
+from vecferry.groups import placed_in
+from vecferry.jobs import catalogs
+from vecferry.jobs.load import load_each
 from vecferry.jobs.migrate import migrate
-from vecferry.plans.moves import plan_moves
+from vecferry.jobs.refresh import refresh_behind_aliases
+from vecferry.operators.summaries import for_every_collection
+from vecferry.plans.audits import definition_differences
 from vecferry.queries.rehearsal import (
-    contents,
+    VECTOR,
+    WRITTEN_AT,
     empty_target,
     reopened,
     sorted_entries,
     source_snapshot,
     target_snapshot,
+    vector_checksum,
     writable_target,
 )
-from vecferry.runtime.frames import local_table
+from vecferry.runtime.frames import empty_table, local_table, union_all
+from vecferry.runtime.scratch import scratch_folder
+from vecferry.sources import FolderStore
 
 
 def create_missing_databases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the databases that a full migration needs, and list all that the target then has."""
-    target = empty_target(spark)
-    target.create_databases(target_snapshot(spark, data_dir).databases())
-    created = definitions.create_databases(plan_moves(source_snapshot(spark, data_dir)), target)
-    stored = reopened(target).databases_table()
-    return stored.select(
-        "db_name", F.col("db_name").isin(created).alias("created"), sorted_entries("props")
-    )
+    source, target = source_snapshot(spark, data_dir), target_snapshot(spark, data_dir)
+    prepared = catalogs.create_databases(source, target, scratch_folder(spark, "catalog"))
+    before = target.databases_table().select("db_name", F.lit(True).alias("existed"))
+    stored = prepared.databases_table().join(before, "db_name", "left")
+    return stored.select("db_name", F.isnull("existed").alias("created"), sorted_entries("props"))
 
 
 def replicate_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create an empty twin of every collection, and show the definitions as they were stored."""
-    target = empty_target(spark)
-    definitions.replicate_definitions(source_snapshot(spark, data_dir), target)
+    twin = catalogs.replicate(source_snapshot(spark, data_dir), scratch_folder(spark, "catalog"))
     partition_key = F.expr("get(filter(field_defs, f -> f.is_partition_key), 0).field_name")
     named_partitions = F.array_remove("partition_names", DEFAULT_PARTITION)
-    stored = reopened(target).definitions_table()
-    return stored.select(
+    return twin.definitions_table().select(
         *NAMES,
         "description",
         "auto_id",
@@ -56,35 +60,67 @@ def replicate_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def add_missing_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the target the index definitions it lacks, and list all of its indexes afterwards."""
-    target = writable_target(spark, data_dir, with_rows=False)
-    added = definitions.add_missing_indexes(source_snapshot(spark, data_dir), target)
-    new = local_table(
-        spark,
-        ((*name, index.index_name, True) for name, indexes in added.items() for index in indexes),
-        f"{NAMES_SCHEMA}, index_name string, added boolean",
+    source, target = source_snapshot(spark, data_dir), target_snapshot(spark, data_dir)
+    completed = catalogs.add_indexes(source, target, scratch_folder(spark, "catalog"))
+    before = target.definitions_table().selectExpr(
+        *NAMES, "explode(index_defs.index_name) AS index_name", "false AS added"
     )
-    stored = reopened(target).definitions_table().select(*NAMES, F.inline("index_defs"))
+    stored = completed.definitions_table().select(*NAMES, F.inline("index_defs"))
     return (
         stored.withColumn("params", sorted_entries("params"))
-        .join(new, [*NAMES, "index_name"], "left")
-        .fillna(False, "added")
+        .join(before, [*NAMES, "index_name"], "left")
+        .fillna(True, "added")
     )
 
 
+def verify_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field, setting, property, partition, alias and index in which the target differs."""
+    stores = source_snapshot(spark, data_dir), target_snapshot(spark, data_dir)
+    return definition_differences(*(store.definitions_table() for store in stores))
+
+
 def read_through_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the collections that have aliases, and read each on the target by alias."""
     source, target = source_snapshot(spark, data_dir), empty_target(spark)
     migrate(source, target, [name for name, c in source.collections().items() if c.alias_names])
-    target = reopened(target)
-    resolved = local_table(
-        spark,
-        (
-            (*target.resolve_alias(collection.db_name, alias_name), alias_name)
-            for collection in target.collections().values()
-            for alias_name in collection.alias_names
-        ),
-        f"{NAMES_SCHEMA}, alias_name string",
+    return _read_by_alias(target)
+
+
+def recopy_and_switch_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the target collections that have aliases, and read each alias before and after."""
+    source, target = source_snapshot(spark, data_dir), writable_target(spark, data_dir)
+    aliased = {name for name, collection in target.collections().items() if collection.alias_names}
+    in_use = sorted(aliased & source.collections().keys())
+    load_each(target, [n for n in target_snapshot(spark, data_dir).loaded_names() if n in aliased])
+    before = _read_by_alias(target).selectExpr(
+        "db_name", "alias_name", "collection_name AS old_collection", "n_rows AS rows_before"
     )
-    return resolved.join(contents(target), NAMES).select(
-        "db_name", "alias_name", "collection_name", "n_rows", "abs_sum", "newest"
+    refresh_behind_aliases(source, target, in_use)
+    return before.join(_read_by_alias(target), ["db_name", "alias_name"]).selectExpr(
+        "db_name",
+        "alias_name",
+        "old_collection",
+        "collection_name AS new_collection",
+        "rows_before",
+        "n_rows AS rows_after",
+        "abs_sum",
+    )
+
+
+def _read_by_alias(target: FolderStore) -> DataFrame:
+    """What a new reader finds under each alias, and the collection that it stands for."""
+    spark, target = target.spark, reopened(target)
+    aliases = [Name(c.db_name, a) for c in target.collections().values() for a in c.alias_names]
+    no_rows = empty_table(spark, f"{VECTOR} array<float>, {WRITTEN_AT} timestamp_ntz")
+    tables = [placed_in(alias, target.table(alias).to(no_rows.schema)) for alias in aliases]
+    figures = (
+        union_all(tables or [placed_in(Name("", ""), no_rows)])
+        .groupBy(NAMES)
+        .agg(F.count("*").alias("n_rows"), vector_checksum(), F.max(WRITTEN_AT).alias("newest"))
+    )
+    resolved = [(*alias, target.resolve_alias(*alias).collection_name) for alias in aliases]
+    return (
+        local_table(spark, resolved, f"{NAMES_SCHEMA}, stands_for string")
+        .join(for_every_collection(aliases, figures), NAMES)
+        .toDF("db_name", "alias_name", "collection_name", "n_rows", "abs_sum", "newest")
     )

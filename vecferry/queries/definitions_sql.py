@@ -1,6 +1,6 @@
 """What the runs in ``definitions`` must return, in DuckDB SQL over the snapshot's tables."""
 
-from vecferry.queries.common_sql import SOURCE_CONTENTS
+from vecferry.queries.common_sql import SOURCE_CONTENTS, TARGET_CONTENTS
 
 PREPARED_DATABASES = """
 WITH databases AS (
@@ -44,3 +44,11 @@ WITH {SOURCE_CONTENTS}
 SELECT db_name, unnest(alias_names) AS alias_name, collection_name, n_rows, abs_sum, newest
 FROM source_contents
 """
+
+SWITCHED_ALIASES = f"""
+WITH {SOURCE_CONTENTS}, {TARGET_CONTENTS}
+SELECT db_name, unnest(t.alias_names) AS alias_name, collection_name AS old_collection,
+    collection_name || if(s.n_rows IS NULL, '', '_next') AS new_collection, t.n_rows AS rows_before,
+    coalesce(s.n_rows, t.n_rows) AS rows_after, coalesce(s.abs_sum, t.abs_sum) AS abs_sum
+FROM target_contents t LEFT JOIN source_contents s USING (db_name, collection_name)
+"""

@@ -39,9 +39,11 @@ def profile_dynamic_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_dynamic_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy all passages with ``doc_ref`` and ``tags`` as dynamic fields, and read those back."""
-    rows, target = source_snapshot(spark, data_dir).table(PASSAGES), empty_target(spark)
-    unreadable_dir = f"{target.uri}/unreadable"
-    group = reshape.copy_packed(rows, target, PASSAGE_KEY, ["doc_ref", "tags"], unreadable_dir)
+    source, target = source_snapshot(spark, data_dir), empty_target(spark)
+    rows, originals = source.table(PASSAGES), source.group_in(PASSAGES)
+    group = reshape.copy_packed(
+        rows, target, PASSAGE_KEY, ["doc_ref", "tags"], f"{target.uri}/unreadable", originals
+    )
     return (
         reopened(target)
         .read(group)
@@ -63,8 +65,9 @@ def promote_dynamic_fields(
     spark: SparkSession, data_dir: str, fields: Mapping[str, str] = COMMON_FIELDS
 ) -> DataFrame:
     """Copy all passages with some dynamic fields as typed columns, and list those that stay."""
-    rows, target = source_snapshot(spark, data_dir).table(PASSAGES), empty_target(spark)
-    group = reshape.copy_promoted(rows, target, PASSAGE_KEY, fields)
+    source, target = source_snapshot(spark, data_dir), empty_target(spark)
+    rows, originals = source.table(PASSAGES), source.group_in(PASSAGES)
+    group = reshape.copy_promoted(rows, target, PASSAGE_KEY, fields, originals)
     stored = reopened(target).read(group).withColumn("members", js.members(DYNAMIC))
     return stored.select(*group.row_key, *fields, js.member_names("members").alias("rest_names"))
 

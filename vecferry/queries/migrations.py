@@ -1,17 +1,20 @@
 """Whole migrations with their various options, and loading afterwards."""
 
 from collections.abc import Iterable, Mapping
-from uuid import uuid4
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecferry.catalog import NAMES, NAMES_SCHEMA, Name
+from vecferry.catalog import NAMES, NAMES_SCHEMA, SOURCE_KEY, Name
+from vecferry.errors import MemoryBudgetError
 from vecferry.functions.sql_text import literal, quoted
-from vecferry.groups import columns_of, placed_in
+from vecferry.groups import by_name, columns_of, placed_in
 from vecferry.jobs import load
 from vecferry.jobs.cutover import cut_over
 from vecferry.jobs.definitions import pending_indexes
+from vecferry.jobs.inventory import estimate_memory
+from vecferry.jobs.links import Link, migrate_linked
 from vecferry.jobs.migrate import migrate
 from vecferry.operators.summaries import for_every_collection
 from vecferry.queries.rehearsal import (
@@ -183,17 +186,20 @@ def migrate_table_folder(
     return union_all(_column_profile(name, target.table(name)) for name in target.collections())
 
 
-def migrate_into_spark_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def migrate_into_spark_tables(
+    spark: SparkSession, data_dir: str, prefix: str = "rehearsal_"
+) -> DataFrame:
     """Move everything into tables of the session's catalog, and query each table and view.
 
-    The databases get a random prefix and stay in the catalog, as the result reads from them.
+    The databases stay in the catalog under ``prefix``, as the result reads from them. A later
+    call with the same prefix replaces their tables.
     """
-    prefix = f"rehearsal_{uuid4().hex[:8]}_"
+    source = source_snapshot(spark, data_dir)
     target = SparkTables(spark, prefix, scratch_folder(spark, "tables"))
-    migrate(source_snapshot(spark, data_dir), target)
+    migrate(source, target, if_exists="replace")
     known_as = [
         Name(collection.db_name, name)
-        for collection in target.collections().values()
+        for collection in source.collections().values()
         for name in (collection.collection_name, *collection.alias_names)
     ]
     tables = (placed_in(name, spark.table(target.table_name(name))) for name in known_as)
@@ -215,6 +221,70 @@ def load_collections(
     )
 
 
+def load_within_memory_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load one database after the other, with room for three quarters of all the target holds."""
+    source, target = source_snapshot(spark, data_dir), writable_target(spark, data_dir)
+    load.load_each(target, target_snapshot(spark, data_dir).loaded_names())
+    sizes = {n: v.vector_bytes + v.text_bytes for n, v in by_name(estimate_memory(target)).items()}
+    budget, outcomes = sum(sizes.values()) * 3 // 4, {}
+    shared = sorted(source.collections().keys() & sizes.keys())
+    for names in (list(members) for _, members in groupby(shared, lambda name: name.db_name)):
+        try:
+            report = by_name(load.load_collections(source, target, names, memory_budget=budget))
+            outcomes |= {name: (row.needed_bytes, row.status) for name, row in report.items()}
+        except MemoryBudgetError as refusal:
+            for name in names:
+                status = "skipped" if target.is_loaded(name) else "refused"
+                outcomes[name] = refusal.needed_bytes, status
+    return local_table(
+        spark,
+        (
+            (*name, sizes[name], needed, budget, status, target.is_loaded(name))
+            for name, (needed, status) in outcomes.items()
+        ),
+        f"""{NAMES_SCHEMA}, n_bytes bigint, needed_bytes bigint, budget_bytes bigint,
+        status string, loaded_after boolean""",
+    )
+
+
+def migrate_linked_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give customers and orders new keys, and follow the rewritten links from every line item."""
+    tables = ("customer", "orders", "lineitem")
+    customer, orders, lineitem = (Name("tpch", table) for table in tables)
+    target = empty_target(spark)
+    migrate_linked(
+        TableFolder(spark, data_dir, {"tpch": tables}),
+        target,
+        [Link(orders, "o_custkey", customer), Link(lineitem, "l_orderkey", orders)],
+        f"{target.uri}/broken_links",
+        auto_id=[customer, orders],
+    )
+    target = reopened(target)
+
+    def stored(name: Name, *columns: str) -> DataFrame:
+        return target.read(target.group([name]), located=True).selectExpr(*columns)
+
+    def key_map(key: str) -> tuple[str, str]:
+        return f"{SOURCE_KEY} AS old_{key[2:]}", f"{key} AS new_{key[2:]}"
+
+    its_order = stored(orders, *key_map("o_orderkey"), "o_totalprice", "o_custkey AS new_custkey")
+    return (
+        stored(lineitem, "l_partkey", "l_linenumber", "l_orderkey AS new_orderkey")
+        .join(its_order, "new_orderkey", "left")
+        .join(stored(customer, *key_map("c_custkey"), "c_name"), "new_custkey", "left")
+        .select(
+            "l_partkey",
+            "l_linenumber",
+            "old_orderkey",
+            "new_orderkey",
+            "o_totalprice",
+            "old_custkey",
+            "new_custkey",
+            "c_name",
+        )
+    )
+
+
 def migrate_verify_load(
     spark: SparkSession,
     data_dir: str,

@@ -101,3 +101,37 @@ SELECT collection_name, db_name AS source_db, n_rows AS n_source, 0::BIGINT AS n
 FROM source_contents
 WHERE db_name IN ('support', 'shop') OR db_name = 'media' AND collection_name != 'thumbs'
 """
+
+# All columns but the new keys, whose values are open.
+FOLLOWED_LINKS = """
+SELECT l_partkey, l_linenumber, o_orderkey AS old_orderkey, o_totalprice, c_custkey AS old_custkey,
+    c_name
+FROM lineitem LEFT JOIN orders ON l_orderkey = o_orderkey
+LEFT JOIN customer ON o_custkey = c_custkey
+"""
+
+BUDGETED_LOADS = """
+WITH RECURSIVE sizes AS (
+    SELECT db_name, collection_name, is_loaded, coalesce(sum(
+        4 * coalesce(len(embedding), 0) + strlen(concat(tenant, doc_ref, body, extra))
+    ), 0)::BIGINT AS n_bytes
+    FROM target_collections LEFT JOIN target_passages USING (db_name, collection_name) GROUP BY ALL
+),
+selected AS (
+    SELECT *, dense_rank() OVER (ORDER BY db_name) AS load_no
+    FROM sizes SEMI JOIN source_collections USING (db_name, collection_name)
+),
+additions AS (SELECT load_no, sum(if(is_loaded, 0, n_bytes)) AS added FROM selected GROUP BY ALL),
+loads AS (
+    SELECT 0::BIGINT AS load_no, (sum(n_bytes) * 3 // 4)::BIGINT AS budget_bytes,
+        0::BIGINT AS needed_bytes, sum(if(is_loaded, n_bytes, 0))::BIGINT AS resident
+    FROM sizes
+    UNION ALL SELECT a.load_no, budget_bytes, resident + added,
+        resident + if(resident + added > budget_bytes, 0, added)
+    FROM loads l JOIN additions a ON a.load_no = l.load_no + 1
+)
+SELECT db_name, collection_name, n_bytes, needed_bytes, budget_bytes,
+    if(is_loaded, 'skipped', if(needed_bytes > budget_bytes, 'refused', 'loaded')) AS status,
+    status != 'refused' AS loaded_after
+FROM selected JOIN loads USING (load_no)
+"""

@@ -1,6 +1,13 @@
 """What the runs in ``redesigns`` must return, in DuckDB SQL over the snapshot's tables."""
 
-from vecferry.queries.common_sql import ABS_SUM, KEYED_ROWS, SIGNATURE, SOURCE_CONTENTS, SOURCE_ROWS
+from vecferry.queries.common_sql import (
+    ABS_SUM,
+    HAS_BAD_ELEMENT,
+    KEYED_ROWS,
+    SIGNATURE,
+    SOURCE_CONTENTS,
+    SOURCE_ROWS,
+)
 
 RENAMED_COLLECTIONS = f"""
 WITH {SOURCE_CONTENTS},
@@ -55,10 +62,36 @@ GROUP BY db_name, collection_name
 """
 
 # Only the totals over all outcomes, as the casts depend on the target's definitions.
-ROWS_TO_ADAPT = f"""
-WITH {SOURCE_CONTENTS}
-SELECT db_name, collection_name, n_rows
-FROM (SELECT *, {SIGNATURE} AS signature FROM source_contents) s
-JOIN (SELECT *, {SIGNATURE} AS signature FROM target_collections) t USING (db_name, collection_name)
-WHERE s.signature IS DISTINCT FROM t.signature AND n_rows > 0
+# For the kinds of difference that hand-made collections have: the case of a name, a limit, a
+# dimension, and a price that is a double.
+ADAPTED_OUTCOMES = f"""
+WITH {SOURCE_ROWS},
+differing AS (
+    SELECT db_name, collection_name,
+        map_from_entries(list_transform(t.field_defs, lambda f: (lower(f.field_name), f))) AS goal
+    FROM (SELECT *, {SIGNATURE} AS signature FROM source_collections) s
+    JOIN (SELECT *, {SIGNATURE} AS signature FROM target_collections) t
+        USING (db_name, collection_name)
+    WHERE s.signature IS DISTINCT FROM t.signature
+),
+judged AS (
+    SELECT *, map_entries(map(
+        ['tenant', 'doc_ref', 'body', 'sku', 'brand', 'title'],
+        [tenant, doc_ref, body, sku, brand, title]
+    )) AS texts
+    FROM source_rows JOIN differing USING (db_name, collection_name)
+)
+SELECT db_name, collection_name, CASE
+    WHEN goal['price'].data_type = 'double'
+        AND price IS DISTINCT FROM try_cast(price::VARCHAR::DOUBLE::VARCHAR AS DECIMAL(38, 10))
+        THEN 'lost_value'
+    WHEN embedding IS NULL AND NOT goal['embedding'].is_nullable
+        OR len(list_filter(texts, lambda t: t.value IS NULL AND NOT goal[t.key].is_nullable)) > 0
+        THEN 'null_value'
+    WHEN len(embedding) != goal['embedding'].dim THEN 'wrong_dim'
+    WHEN {HAS_BAD_ELEMENT} THEN 'bad_element'
+    WHEN len(list_filter(texts, lambda t: strlen(t.value) > goal[t.key].max_length)) > 0
+        THEN 'too_long'
+    ELSE 'copied' END AS outcome, count(*) AS n_rows
+FROM judged GROUP BY 1, 2, 3
 """

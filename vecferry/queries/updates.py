@@ -1,11 +1,14 @@
 """Topping up and repairing a target that earlier runs have left incomplete or damaged."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecferry.catalog import NAMES, PLACEMENT
-from vecferry.groups import CollectionGroup
+from vecferry.catalog import NAMES, PLACEMENT, SOURCE_KEY
+from vecferry.groups import CollectionGroup, names_in
 from vecferry.jobs import repair, sync
+from vecferry.jobs.definitions import create_new_collections
 from vecferry.jobs.reshape import store_rows
 from vecferry.operators.keys import best_per_key
 from vecferry.operators.reconcile import both_sides, side_counts
@@ -128,6 +131,27 @@ def apply_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def replay_changes_with_new_ids(spark: SparkSession, data_dir: str, n_runs: int = 3) -> DataFrame:
+    """Copy all passages under new keys, replay the change log in runs, and return every row."""
+    source, target = source_snapshot(spark, data_dir), empty_target(spark)
+    rows, changes = source.table(PASSAGES), source.table(CHANGES)
+    names = names_in(rows.select(NAMES).union(changes.select(NAMES)))
+    group = CollectionGroup.modelled_on(rows, PASSAGE_KEY, names)
+    group = replace(group, collections=tuple(replace(c, auto_id=True) for c in group))
+    create_new_collections(target, group)
+    target.append(group, rows, new_keys=names)
+
+    time = F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {WRITTEN_AT})")
+    first, last = changes.agg(F.zeroifnull(F.min(time)), F.zeroifnull(F.max(time))).first()
+    run_of_change = F.floor((time - first) * n_runs / (last - first + 1))
+    for run in range(n_runs):
+        period = changes.where(run_of_change == run)
+        sync.apply_changes(period, reopened(target), PASSAGE_KEY, WRITTEN_AT)
+    keys = f"{SOURCE_KEY} AS old_id", f"{PASSAGE_KEY} AS new_id"
+    stored = reopened(target).read(group, located=True)
+    return stored.selectExpr(*NAMES, *keys, "tenant", "body", VECTOR, WRITTEN_AT)
+
+
 def copy_for_changes(source: Snapshot) -> tuple[FolderStore, CollectionGroup]:
     """A target with all passages, and a ``change_id`` column in which changes leave their mark."""
     target = empty_target(source.spark)

@@ -95,3 +95,9 @@ FROM last_changes WHERE change_kind != 'delete'
 UNION ALL SELECT db_name, collection_name, passage_id, tenant, body, embedding, written_at, NULL
 FROM passages ANTI JOIN last_changes USING (db_name, collection_name, passage_id)
 """
+
+# All columns but the new keys, whose values are open.
+ROWS_BY_SOURCE_KEY = f"""
+SELECT db_name, collection_name, passage_id AS old_id, tenant, body, embedding, written_at
+FROM ({ROWS_AFTER_CHANGES})
+"""
