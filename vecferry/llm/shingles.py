@@ -100,6 +100,7 @@ def _similar(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
         holds = np.zeros((len(sets), columns[end - 1] - columns[start] + 1), np.float32)
         holds[holders[start:end], columns[start:end] - columns[start]] = 1
         common += (holds @ holds.T).astype(np.int64)
+    np.fill_diagonal(common, sizes)
     union = np.add.outer(sizes, sizes) - common
     return common * threshold.denominator >= union * threshold.numerator
 
