@@ -79,6 +79,8 @@ def _pattern_spans(text: str) -> Iterator[Span]:
 
 
 def _confirmed_spans(text: str) -> Iterator[Span]:
+    # Or the letter of an escaped line break would pass for the first digit after it.
+    text = re.sub(r"\\[rn]", "\r\n", text)
     for token in _WHOLE_TOKEN.finditer(text):
         if is_signed_token(*token.groups()):
             yield Span("signed_token", *token.span(), False)
