@@ -25,7 +25,14 @@ from vecferry.catalog import (
     Name,
 )
 from vecferry.errors import StoreError
-from vecferry.functions.sql_text import among, by_collection, column_list, literal, quoted, type_name
+from vecferry.functions.sql_text import (
+    among,
+    by_collection,
+    column_list,
+    literal,
+    quoted,
+    type_name,
+)
 from vecferry.runtime.frames import collect_metadata, local_table
 
 

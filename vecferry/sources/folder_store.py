@@ -13,7 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vecferry.catalog import DEFAULT_DB, NAMES, PARTITION, SOURCE_KEY, Collection, Index, Name, Properties
+from vecferry.catalog import (
+    DEFAULT_DB,
+    NAMES,
+    PARTITION,
+    SOURCE_KEY,
+    Collection,
+    Index,
+    Name,
+    Properties,
+)
 from vecferry.errors import StoreError
 from vecferry.functions.sql_text import quoted, type_name
 from vecferry.groups import CollectionGroup
