@@ -42,10 +42,10 @@ def sum_over_rows(
         total = add(np.frombuffer(part) for (part,) in rows_of(batches, "total"))
         yield pa.record_batch({"total": [total.tobytes()]})
 
-    fan_in = math.isqrt(shuffle_partitions(table.sparkSession))
-    totals = table.mapInArrow(of_task, "total binary").repartition(fan_in)
-    totals = totals.mapInArrow(of_tasks, "total binary")
-    return add(np.frombuffer(row.total) for row in totals.toLocalIterator(prefetchPartitions=True))
+    totals = table.mapInArrow(of_task, "total binary")
+    for n_tasks in (math.isqrt(shuffle_partitions(table.sparkSession)), 1):
+        totals = totals.repartition(n_tasks).mapInArrow(of_tasks, "total binary")
+    return add(np.frombuffer(row.total) for row in totals.collect())
 
 
 def passage_frequencies(passages: np.ndarray, n_terms: int) -> np.ndarray:
