@@ -5,10 +5,11 @@ from collections import Counter
 import pytest
 
 from tests.comparing import assert_matches_sql
-from tests.samples import FIELDS, GROUP, Item, MemorySource, collection, day, fill, items_of
+from tests.samples import FIELDS, GROUP, Item, MemorySource, collection, day, fill, items_of, table
 from vecferry import Field, Name, PreflightError, TableFolder, migrate
 from vecferry.jobs import repair, sync
 from vecferry.jobs.links import Link, migrate_linked
+from vecferry.jobs.reshape import copy_with_dense_keys
 from vecferry.jobs.verify import require_equal
 from vecferry.queries import migrations, migrations_sql, updates, updates_sql
 from vecferry.queries.rehearsal import reopened
@@ -53,6 +54,14 @@ def test_a_copy_without_a_key_map_is_refused_until_it_has_one(spark, target):
     assert sorted(items_of(reopened(target).table(X))) == renumbered[1:]
 
 
+def test_renumbered_copies_take_changes_but_no_job_that_pairs_by_key(spark, target, tmp_path):
+    copy_with_dense_keys(table(spark, ORIGINALS), target, "id", ["id"], str(tmp_path / "map"))
+    with pytest.raises(PreflightError, match="keys of a.x differ"):
+        sync.upsert(MemorySource(spark, GROUP, ORIGINALS), target, GROUP, "at")
+    replay(target, (1, "delete", Item(3)))
+    assert sorted(item.id for item in items_of(reopened(target).table(X))) == [2, 3, 4, 5]
+
+
 def test_appends_and_repairs_find_unused_keys_among_extreme_ones(spark, target):
     keys = [4_600_000_000_000_000_000, 2**63 - 1, -(2**63), -7, 0x5851F42D4C957F2D]
     held = [item._replace(id=key) for item, key in zip(ORIGINALS, keys)]

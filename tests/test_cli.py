@@ -42,6 +42,14 @@ def test_nothing_is_loaded_that_would_be_gone_at_exit(source, tmp_path, capsys,
     assert main(["load", *run]) == 1 and "only until this command ends" in caplog.text
 
 
+def test_a_collection_is_refreshed_twice_behind_its_alias(spark, source, target):
+    fill(target, [collection(alias_names=("main",))], [])
+    run = ["refresh", "--source", source.uri, "--target", target.uri, "--include", "a.x"]
+    assert main([*run, "--suffix", "_1"]) == 0
+    assert main([*run, "--suffix", "_2", "--old-suffix", "_1"]) == 0
+    assert FolderStore(spark, target.uri).resolve_alias("a", "main") == Name("a", "x_2")
+
+
 def test_export_restore_and_inspect(spark, source, tmp_path):
     export_dir, target_dir, output = (str(tmp_path / name) for name in ("export", "new", "report"))
     assert main(["export", export_dir, "--source", source.uri]) == 0

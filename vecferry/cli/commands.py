@@ -17,6 +17,7 @@ from vecferry.jobs.cutover import cut_over
 from vecferry.jobs.export import export_json, restore_json
 from vecferry.jobs.load import load_collections
 from vecferry.jobs.migrate import migrate
+from vecferry.jobs.refresh import refresh_behind_aliases
 from vecferry.operators import reconcile
 from vecferry.plans.moves import Relocated, plan_moves
 from vecferry.plans.selection import select_in
@@ -61,6 +62,7 @@ _SYNCS = {
     "surplus-copies": repair.remove_surplus_copies,
     "partitions": repair.restore_partitions,
     "exact": repair.repair,
+    "key-map": repair.recover_key_map,
 }
 _KEEP_BLANKS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _BETWEEN_STORES = o.SOURCE | o.TARGET | o.MAPPING
@@ -113,6 +115,22 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     _report(args, load_collections(source, target, **arguments))
 
 
+@_command(
+    "refresh",
+    o.SOURCE
+    | o.FOLDER_TARGET
+    | o.SELECTION
+    | o.OUTPUT
+    | option("--suffix", "what the names of the new copies end with", default="_next")
+    | option("--old-suffix", "what the names of the copies in use end with", default=""),
+)
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Copy collections beside those in use, verify them, and move the aliases over."""
+    source, target = o.open_store(spark, args, "source"), FolderStore(spark, args.target)
+    endings = {"suffix": args.suffix, "old_suffix": args.old_suffix}
+    _report(args, refresh_behind_aliases(source, target, args.include, args.skip, **endings))
+
+
 @_command("define", _BETWEEN_STORES | o.SKIP_INDEX)
 def _define(spark: SparkSession, args: Namespace) -> None:
     """Create empty twins of collections on a target."""
@@ -145,7 +163,7 @@ def _diff(spark: SparkSession, args: Namespace) -> int:
     source, target = _selected(spark, args), o.open_store(spark, args, "target")
     group = _only(source.groups())
     if args.what == "keys":
-        sync.require_stable_keys(group)
+        sync.require_stable_keys(group, target)
     compare, differs = _DIFFERENCES[args.what]
     report = materialize(compare(source.read(group), target.read(group), group))
     _report(args, report)

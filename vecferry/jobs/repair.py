@@ -44,7 +44,7 @@ def restore_partitions(source: Source, target: FolderStore, group: CollectionGro
 
     A row stays if the source lacks its key or has it in several partitions.
     """
-    require_stable_keys(group)
+    require_stable_keys(group, target)
     edit = edits.misplaced_rows(source.read(group), target.read(group, located=True), group)
     return edit_report(target.spark, target.edit(group, *edit))
 

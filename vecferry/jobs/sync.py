@@ -37,9 +37,9 @@ def edit_report(spark: SparkSession, counts: Mapping[Name, EditCounts]) -> DataF
     return local_table(spark, records, f"{NAMES_SCHEMA}, n_deleted bigint, n_inserted bigint")
 
 
-def require_stable_keys(group: CollectionGroup) -> None:
-    """Refuse to pair rows by key where each store assigns keys of its own."""
-    if assigning := [c.name for c in group if c.auto_id]:
+def require_stable_keys(group: CollectionGroup, target: Target) -> None:
+    """Refuse to pair rows by key where either store assigns keys of its own."""
+    if assigning := [c.name for c in group if c.auto_id or target.has_own_keys(c.name)]:
         raise PreflightError(f"the keys of {name} differ between stores" for name in assigning)
 
 
@@ -49,7 +49,7 @@ def upsert(source: Source, target: FolderStore, group: CollectionGroup, time: st
 
     The source wins even over newer target rows. Keys that only the target has are kept.
     """
-    require_stable_keys(group)
+    require_stable_keys(group, target)
     edit = edits.upsert(source.read(group), target.read(group, located=True), group, time)
     return edit_report(target.spark, target.edit(group, *edit))
 
@@ -57,7 +57,7 @@ def upsert(source: Source, target: FolderStore, group: CollectionGroup, time: st
 @scratch_scope()
 def append_missing_keys(source: Source, target: Target, group: CollectionGroup) -> DataFrame:
     """Finish a copy that left no record of its progress, by appending the keys it lacks."""
-    require_stable_keys(group)
+    require_stable_keys(group, target)
     missing = edits.missing_keys(source.read(group), target.read(group), group)
     counts = target.append(group, missing.inserts)
     return edit_report(target.spark, {name: EditCounts(0, n) for name, n in counts.items()})
@@ -66,7 +66,7 @@ def append_missing_keys(source: Source, target: Target, group: CollectionGroup)
 @scratch_scope()
 def delete_vanished_keys(source: Source, target: FolderStore, group: CollectionGroup) -> DataFrame:
     """Delete the keys that are gone from the source, which appends and upserts never notice."""
-    require_stable_keys(group)
+    require_stable_keys(group, target)
     edit = edits.vanished_keys(source.read(group), target.read(group, located=True), group)
     return edit_report(target.spark, target.edit(group, *edit))
 
@@ -79,7 +79,7 @@ def append_newer_rows(
     Reports that ``old_mark``, the ``rows_appended``, and as ``left_behind`` the older rows whose
     key the target lacks: a sign that ``append_missing_keys`` is needed as well.
     """
-    require_stable_keys(group)
+    require_stable_keys(group, target)
     stored, time_type = target.read(group), group.columns[time]
     marks = _per_collection(stored.groupBy(NAMES).agg(F.max(time).cast("string")).dropna())
     older, newer = _split_at_marks(source.read(group), group, time, marks)

@@ -174,6 +174,10 @@ class Target(Source):
         Returns the number of rows per member, counted during the write.
         """
 
+    def has_own_keys(self, name: Name) -> bool:
+        """Whether a collection's rows may have other keys than they had at their source."""
+        return self.describe([name])[0].auto_id
+
     def marks(self, name: Name) -> Mapping[str, Any]:
         """The marks that were stored together with a collection's creation and appends.
 

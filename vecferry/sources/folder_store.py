@@ -95,9 +95,7 @@ class FolderStore(FileSource, Target):
                 draft.update(new.name, definition=replace(new, alias_names=aliases))
 
     def has_own_keys(self, name: Name) -> bool:
-        """Whether the collection assigns its keys, or was filled under other keys than it got."""
-        entry = self._entry(name)
-        return entry.definition.auto_id or entry.has_new_keys
+        return super().has_own_keys(name) or self._entry(name).has_new_keys
 
     def has_key_map(self, name: Name) -> bool:
         """Whether every row of the collection knows its key at the source."""
