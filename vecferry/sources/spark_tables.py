@@ -10,7 +10,6 @@ from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vecferry.catalog import NAMES, PARTITION, Collection, Index, Name, Properties
 from vecferry.errors import StoreError
