@@ -54,6 +54,13 @@ def test_a_crowd_of_near_copies_and_its_outsiders_lose_no_link(spark):
     assert found == brute_force(enumerate(texts), 5)
 
 
+def test_variants_without_shingles_of_their_own_branch_to_the_last_depth(spark):
+    pick, parts = random.Random(0), [prose(f"part{i}", 12) for i in range(20)]
+    texts = [" ".join(parts[2 * i + (pick.random() < 0.3)] for i in range(10)) for _ in range(90)]
+    found = by_id(near_duplicate_groups(documents(spark, texts), shingle_words=2, tile_size=2))
+    assert found == brute_force(enumerate(texts), 2)
+
+
 def test_null_and_repeated_ids(spark):
     a, b = prose(1), prose(2)
     rows = [(None, a), (5, a), (5, a), (5, b), (3, edited(b, 1, 0)), (9, a), (7, None)]

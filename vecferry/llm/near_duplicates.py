@@ -6,9 +6,10 @@ documents tend to stay together. Small nodes are compared exhaustively on full s
 branch again. The number of trees follows from the recall asked for.
 
 A crowd of near copies would never become small. So the top nodes are first compared in pieces,
-which links most of a crowd at linear cost. From then on a node counts as small if few of its
-members are outside its largest linked group, and only those are compared with the rest.
-Pairs exist only inside a task, in tiles of bounded size.
+which links most of a crowd at linear cost. Members with too many shingles of their own to reach
+the threshold, as pages from one template have, then drop out. From there on a node counts as small
+if few of its members are outside its largest linked group, and only those are compared with the
+rest. Pairs exist only inside a task, in tiles of bounded size.
 """
 
 import math
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from vecferry.llm import shingles
 from vecferry.llm.components import connected_components
+from vecferry.llm.packets import PACKETS
 from vecferry.llm.shingles import SKETCH_TOKENS, TOKEN_BYTES
 from vecferry.llm.tables import broadcast_if_small, releasing_shuffles
 from vecferry.runtime.frames import union_all
@@ -31,6 +33,8 @@ from vecferry.runtime.scratch import materialize, stored_result
 _BRANCHES, _TOKENS_PER_BRANCH, _MAX_DEPTH = 3, 3, 4
 # In a tile, a document takes one place for each of so many shingles.
 _SHINGLES_PER_PLACE = 2000
+# So many places' shingles are counted together.
+_PLACES_PER_ROUTE = 1000
 
 
 @releasing_shuffles
@@ -51,8 +55,9 @@ def near_duplicate_groups(
     group's smallest id) and ``kept`` (whether that is the document's own), one row per input row.
 
     A text with fewer words than a shingle is one shingle. A null or wordless text is linked with
-    nothing, and so is a row with a null id, which is kept. Rows with the same id are one
-    document, with the links of all their texts. No rows give no rows.
+    nothing, and so is a row with a null id, which is kept. Repeated rows get the same result.
+    Different texts under one id are linked, unless a smaller id has the same shingles as one of
+    them. No rows give no rows.
     """
     n_trees = trees_for_recall(threshold, recall)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -67,7 +72,7 @@ def near_duplicate_groups(
     nodes = _shared_nodes(_children(distinct.withColumn("node", F.lit(0)), n_trees))
     candidates = docs.join(broadcast_if_small(nodes.select("doc_id").distinct()), "doc_id", "semi")
     full_sets = partial(shingles.set_batches, width=shingle_words)
-    sets = materialize(candidates.distinct().mapInArrow(full_sets, shingles.SETS))
+    sets = materialize(candidates.mapInArrow(full_sets, shingles.SETS))
     roots = _link(nodes, distinct, sets, Fraction(threshold).limit_denominator(10**6), tile_size)
 
     components = distinct.join(roots, "doc_id", "left").select(
@@ -107,15 +112,14 @@ def _link(
     """``doc_id`` and ``root`` of the linked documents, from the members of the top nodes."""
     pools = _pools(nodes.withColumn("is_open", F.lit(False)), tile_size)
     roots = connected_components(_compare(_pieces(pools), sets, threshold))
-    split_pools = materialize(pools.where("n_pieces > 1 AND doc_id = anchor").select("anchor"))
-    if split_pools.isEmpty():
-        return roots
-    unfinished = (
-        nodes.join(split_pools, "anchor", "semi")
+    unfinished = materialize(
+        nodes.join(pools.where("n_pieces > 1 AND doc_id = anchor"), "anchor", "semi")
         .join(roots, "doc_id", "left")
         .select("node", "doc_id", "size", F.coalesce("root", "doc_id").alias("root"))
     )
-    leaves = _descend(unfinished, distinct, tile_size)
+    if unfinished.isEmpty():
+        return roots
+    leaves = _descend(_within_reach(unfinished, sets, threshold), distinct, tile_size)
     links = _compare(_tiles(_pools(leaves, tile_size)), sets, threshold)
     return connected_components(roots.union(links))
 
@@ -139,6 +143,35 @@ def _shared_nodes(members: DataFrame) -> DataFrame:
     return materialize(members.join(shared, "node").select("node", "anchor", "doc_id", "size"))
 
 
+def _within_reach(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members that could reach the threshold in their node. The bound loses no link.
+
+    A set has at most its shared shingles in common with another, and that other has at least as
+    many shingles as the node's smallest set.
+    """
+    documents = broadcast_if_small(members.select("doc_id", "size").distinct())
+    n_routes = documents.agg(F.sum("size")).first()[0] // _PLACES_PER_ROUTE + 1
+    sets = sets.join(documents, "doc_id", "semi")
+    sizes = sets.selectExpr("doc_id", "checksum", "length(shingles) div 8 AS n")
+    profiles = materialize(
+        sets.mapInArrow(partial(shingles.holder_packets, n_routes=n_routes), PACKETS)
+        .repartition("route")
+        .sortWithinPartitions("route")
+        .mapInArrow(shingles.unique_counts, shingles.UNIQUE_COUNTS)
+        .unionByName(sizes, allowMissingColumns=True)
+        .repartition("doc_id")
+        .groupBy("doc_id", "checksum")
+        .agg(F.max("n").alias("n"), F.zeroifnull(F.sum("n_unique")).alias("n_unique"))
+        .groupBy("doc_id")
+        .agg(F.min("n").alias("n"), F.expr("max(n - n_unique) AS n_shared"))
+    )
+    profiled = members.join(profiles, "doc_id")
+    smallest = materialize(profiled.groupBy("node").agg(F.min("n").alias("smallest")))
+    union = F.expr("n + greatest(smallest - n_shared, 0)")
+    can_reach = F.col("n_shared") * threshold.denominator >= union * threshold.numerator
+    return profiled.join(smallest, "node").where(can_reach).select(members.columns)
+
+
 def _descend(members: DataFrame, distinct: DataFrame, tile_size: int) -> DataFrame:
     """Branch until nodes are small. Returns their members; ``is_open`` marks the outsiders."""
     leaves = []
@@ -179,7 +212,7 @@ def _pools(members: DataFrame, tile_size: int) -> DataFrame:
         F.ceil(F.sum("size") / tile_size).alias("n_pieces"),
         F.ceil(F.sum(F.when(F.col("is_open"), F.col("size"))) / tile_size).alias("n_open_pieces"),
     )
-    return pooled.join(broadcast_if_small(pieces), "anchor")
+    return pooled.join(materialize(pieces), "anchor")
 
 
 def _pieces(pools: DataFrame) -> DataFrame:

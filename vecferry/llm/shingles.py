@@ -11,14 +11,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from vecferry.llm.arrays import blocks, runs, scramble, sequence_hashes, tally
-from vecferry.llm.packets import rows_of
+from vecferry.llm.packets import by_route, pack, packet_batch, rows_of, unpack
 from vecferry.llm.words import Words
 
-# A sketch has one token for each hash function: the last two bytes of the smallest hash.
+# A sketch has one token for each hash function: two bytes that stand for the smallest hash.
 SKETCH_TOKENS, TOKEN_BYTES = 128, 2
 
 SKETCHES = "doc_id long, n_shingles long, set_id binary, sketch binary"
-SETS = "doc_id long, shingles binary"
+SETS = "doc_id long, checksum long, shingles binary"
+UNIQUE_COUNTS = "doc_id long, checksum long, n_unique long"
 LINKS = "doc_id long, root long"
 
 _BLOCK_BYTES = 2 << 20
@@ -42,10 +43,43 @@ def sketch_batches(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa
 
 
 def set_batches(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """``SETS`` of documents: all their shingles, as 64-bit hashes."""
+    """``SETS`` of documents: all their shingles, as 64-bit hashes. A block's repeated rows go."""
     for block in blocks(batches, "text", _BLOCK_BYTES):
-        sets = [shingles.tobytes() for shingles in _shingle_sets(block["text"], width)]
-        yield pa.record_batch({"doc_id": block["doc_id"], "shingles": sets})
+        rows = pa.table(block).group_by(["doc_id", "text"], use_threads=False).aggregate([])
+        ids, texts = (rows[column].combine_chunks() for column in ("doc_id", "text"))
+        sets = list(_shingle_sets(texts, width))
+        yield pa.record_batch(
+            {
+                "doc_id": ids,
+                "checksum": [shingles.view(np.int64).sum() for shingles in sets],
+                "shingles": [shingles.tobytes() for shingles in sets],
+            }
+        )
+
+
+def holder_packets(batches: Iterable[pa.RecordBatch], n_routes: int) -> Iterator[pa.RecordBatch]:
+    """Each different shingle of a block of ``SETS``, with a holder and whether it has others."""
+    for block in blocks(batches, "shingles", 4 * _BLOCK_BYTES):
+        sets = [np.frombuffer(data, np.uint64) for data in block["shingles"].to_pylist()]
+        shingles, firsts, counts = np.unique(np.hstack(sets), return_index=True, return_counts=True)
+        holders = np.repeat(np.arange(len(sets)), list(map(len, sets)))[firsts]
+        ids, checksums = (block[column].to_numpy()[holders] for column in ("doc_id", "checksum"))
+        yield packet_batch(
+            (route, pack(shingles[own], ids[own], checksums[own], counts[own] > 1))
+            for route, own in by_route(shingles % n_routes)
+        )
+
+
+def unique_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``UNIQUE_COUNTS``: how many shingles of each route a set is the only one to hold."""
+    for _, rows in groupby(rows_of(batches, "route", "packet"), itemgetter(0)):
+        shingles, ids, checksums, is_shared = map(np.hstack, zip(*(unpack(p) for _, p in rows)))
+        _, firsts, counts = np.unique(shingles, return_index=True, return_counts=True)
+        alone = firsts[(counts == 1) & ~is_shared[firsts]]
+        alone = alone[np.lexsort([checksums[alone], ids[alone]])]
+        starts, n_unique = runs(ids[alone], checksums[alone])
+        holders = [column[alone[starts]] for column in (ids, checksums)]
+        yield pa.record_batch([*holders, n_unique], ["doc_id", "checksum", "n_unique"])
 
 
 def link_batches(
@@ -81,7 +115,7 @@ def _sketch(shingles: np.ndarray) -> bytes:
     for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
         values = (shingles[start : start + _SHINGLES_AT_ONCE] >> 32).astype(np.uint32)
         np.minimum(smallest, np.multiply.outer(_MULTIPLIERS, values).min(axis=1), out=smallest)
-    return smallest.astype(np.uint16).tobytes()
+    return scramble(smallest.astype(np.uint64)).astype(np.uint16).tobytes()
 
 
 def _similar(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
