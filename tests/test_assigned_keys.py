@@ -54,6 +54,13 @@ def test_a_copy_without_a_key_map_is_refused_until_it_has_one(spark, target):
     assert sorted(items_of(reopened(target).table(X))) == renumbered[1:]
 
 
+def test_a_repair_keeps_the_key_map_true(spark, target):
+    migrate(source_of(spark, [Item(3), Item(4)]), target)
+    source = source_of(spark, [Item(4), Item(8), Item(9)])
+    repair.repair(source, target, source.groups()[0])
+    assert sorted(row.old_id for row in target.key_map(GROUP).collect()) == [4, 8, 9]
+
+
 def test_renumbered_copies_take_changes_but_no_job_that_pairs_by_key(spark, target, tmp_path):
     copy_with_dense_keys(table(spark, ORIGINALS), target, "id", ["id"], str(tmp_path / "map"))
     with pytest.raises(PreflightError, match="keys of a.x differ"):

@@ -1,5 +1,7 @@
 """Undoing what earlier runs did wrong to a target. A second run of any job changes nothing."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ def remove_surplus_copies(source: Source, target: FolderStore, group: Collection
 
     Repeats that the source has too are kept, and so is one copy of a row that it lacks.
     """
-    edit = edits.surplus_copies(source.read(group), target.read(group, located=True), group)
+    edit = edits.surplus_copies(source.read(group), *_comparable(target, group))
     return edit_report(target.spark, target.edit(group, *edit))
 
 
@@ -32,7 +34,7 @@ def repair(source: Source, target: FolderStore, group: CollectionGroup) -> DataF
     Rows that are right stay untouched and keep their keys. Afterwards both sides are compared
     again, and ``VerificationError`` is raised if a difference remains.
     """
-    edit = edits.difference(source.read(group), target.read(group, located=True), group)
+    edit = edits.difference(source.read(group), *_comparable(target, group))
     counts = target.edit(group, *edit, new_keys={c.name for c in group if c.auto_id})
     require_equal(source, target, group.names)
     return edit_report(target.spark, counts)
@@ -76,3 +78,13 @@ def compact(target: FolderStore, group: CollectionGroup) -> DataFrame:
     """
     rows = target.read(group, located=True)
     return edit_report(target.spark, target.edit(group, rows, truncate=True))
+
+
+def _comparable(target: FolderStore, group: CollectionGroup) -> tuple[DataFrame, CollectionGroup]:
+    """The stored rows, and a group that says in which collections their keys count.
+
+    Where there is a key map they do, as the source's keys. Or a repair could leave it stale.
+    """
+    mapped = {c.name for c in group if c.auto_id and target.has_key_map(c.name)}
+    members = (replace(c, auto_id=False) if c.name in mapped else c for c in group)
+    return target.read_by_source_keys(group, mapped), replace(group, collections=tuple(members))

@@ -6,9 +6,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecferry.catalog import NAMES, NAMES_SCHEMA, SOURCE_KEY, Name
+from vecferry.catalog import NAMES, NAMES_SCHEMA, Name
 from vecferry.errors import PreflightError
-from vecferry.functions.sql_text import by_collection, literal, quoted
+from vecferry.functions.sql_text import literal, quoted
 from vecferry.groups import CollectionGroup, by_name, look_up, names_in
 from vecferry.jobs.definitions import ensure_collections
 from vecferry.operators import edits
@@ -127,8 +127,7 @@ def apply_last_changes(last: DataFrame, target: FolderStore, key: str) -> DataFr
     ensure_collections(target, CollectionGroup.modelled_on(last.drop(*LOG_COLUMNS), key, names))
     counts = {}
     for group in target.groups(names):
-        source_key = by_collection(dict.fromkeys(renumbered, SOURCE_KEY), quoted(group.key))
-        stored = target.read(group, located=True).withColumn(group.key, F.expr(source_key))
+        stored = target.read_by_source_keys(group, renumbered)
         writes, replaced = edits.changed_rows(last, stored, group)
         if translated := group.where(lambda collection: collection.name in renumbered):
             replaced = materialize(replaced.select(*group.row_key, *ADDRESS))

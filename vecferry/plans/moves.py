@@ -105,6 +105,9 @@ class Relocated(Source):
     def collections(self) -> dict[Name, Collection]:
         return {name: move.definition for name, move in self._moves.items()}
 
+    def identity(self, name: Name) -> tuple:
+        return self._source.identity(self._moves[name].sources[0].name)
+
     def is_clustered(self, group: CollectionGroup) -> bool:
         same_layout = all(s.layout == c.layout for c in group for s in self._moves[c.name].sources)
         origins = self._source.groups(self._landing(group))

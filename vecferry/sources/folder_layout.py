@@ -26,6 +26,7 @@ from vecferry.groups import CollectionGroup
 from vecferry.operators.keys import LARGEST_KEY, ROOMY_BELOW, with_unused_keys
 from vecferry.operators.layout import storage_partition
 from vecferry.runtime.frames import counts_by, observed_counts, parquet_options
+from vecferry.runtime.scratch import scratch_scope
 
 LABEL = "_collection"
 STORED_IN = "_partition"
@@ -68,6 +69,7 @@ def write_folder(name: Name, write_id: str) -> str:
     return f"_write={write_id}/{LABEL}={label(name)}"
 
 
+@scratch_scope()
 def write_rows(
     root: str,
     group: CollectionGroup,

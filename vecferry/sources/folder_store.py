@@ -24,7 +24,7 @@ from vecferry.catalog import (
     Properties,
 )
 from vecferry.errors import StoreError
-from vecferry.functions.sql_text import quoted, type_name
+from vecferry.functions.sql_text import by_collection, quoted, type_name
 from vecferry.groups import CollectionGroup
 from vecferry.operators.layout import partition_folder
 from vecferry.operators.sieve import without_listed
@@ -109,6 +109,11 @@ class FolderStore(FileSource, Target):
         pair = f"{SOURCE_KEY} AS old_id", f"{quoted(group.key)} AS new_id"
         return self.read(group, located=True).selectExpr(*NAMES, *pair)
 
+    def read_by_source_keys(self, group: CollectionGroup, mapped: Iterable[Name]) -> DataFrame:
+        """A located ``read`` in which the ``mapped`` collections show their keys at the source."""
+        key = by_collection(dict.fromkeys(mapped, SOURCE_KEY), quoted(group.key))
+        return self.read(group, located=True).withColumn(group.key, F.expr(key))
+
     def create_databases(self, databases: Mapping[str, Properties]) -> None:
         with self._catalog.change() as draft:
             if taken := sorted(databases.keys() & draft.databases.keys()):
@@ -170,7 +175,7 @@ class FolderStore(FileSource, Target):
         return union_all([named, bucketed]).where(F.col(PARTITION).isin(list(partitions)))
 
     def is_clustered(self, group: CollectionGroup) -> bool:
-        return True
+        return _has_few_deletions(self._entries(group))
 
     def table(self, name: Name) -> DataFrame:
         """The rows of one collection, by its name or an alias; from memory if it is loaded."""
@@ -300,7 +305,7 @@ class FolderStore(FileSource, Target):
         if not lists:
             return rows
         deleted = layout.read_addresses(self.spark, lists, [e.definition.name for e in entries])
-        if sum(entry.n_deleted for entry in entries) > MAX_BROADCAST_DELETIONS:
+        if not _has_few_deletions(entries):
             return without_listed(rows, deleted)
         return rows.join(F.broadcast(deleted), layout.ADDRESS, "left_anti").select(rows["*"])
 
@@ -333,6 +338,10 @@ class FolderStore(FileSource, Target):
                 _record(draft, name, inserted.get(name), deleted.get(name), marks)
 
 
+def _has_few_deletions(entries: list[Entry]) -> bool:
+    return sum(entry.n_deleted for entry in entries) <= MAX_BROADCAST_DELETIONS
+
+
 def _stored_columns(rows: DataFrame, group: CollectionGroup) -> DataFrame:
     """Parquet would accept a drifted type and fail only when read, so types are checked here."""
     given = {column.name: type_name(column.dataType) for column in rows.schema}

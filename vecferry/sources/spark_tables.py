@@ -195,7 +195,10 @@ class SparkTables(Target):
         for namespace in self._listed("SHOW DATABASES", "namespace"):
             if (plain := namespace.strip("`")).startswith(self._prefix):
                 record = _record_in(self.spark.catalog.getDatabase(namespace).description)
-                db_name = record.get("db_name", plain.removeprefix(self._prefix))
+                db_name = plain.removeprefix(self._prefix)
+                # A name recorded under another prefix does not hold under this one.
+                if "db_name" in record and _identifier(record["db_name"]) == db_name:
+                    db_name = record["db_name"]
                 found[db_name] = record.get("props", {})
         return found
 
@@ -204,7 +207,7 @@ class SparkTables(Target):
         def describe(name: Name) -> Collection:
             record = _record_in(self.spark.catalog.getTable(self.table_name(name)).description)
             if record:
-                return Collection.from_dict(record)
+                return Collection.from_dict(record | {"db_name": name.db_name})
             return plain_definition(name, self._table(name))
 
         names = []
