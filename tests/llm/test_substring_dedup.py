@@ -52,7 +52,8 @@ def test_no_documents(spark):
 def packets(texts, is_overloaded, first_id=0):
     ids = np.arange(first_id, first_id + len(texts))
     block = pa.record_batch({"key_id": ids, "key_version": ids.astype(np.int32), "text": texts})
-    return pa.Table.from_batches(super_kmers.cut_and_route([block], 5, is_overloaded))
+    routed = super_kmers.cut_and_route([block], 5, len(is_overloaded), is_overloaded)
+    return pa.Table.from_batches(routed)
 
 
 def test_the_windows_of_an_overloaded_bucket_are_spread():

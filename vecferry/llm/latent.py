@@ -19,6 +19,8 @@ from vecferry.runtime.settings import shuffle_partitions
 PADDING, OTHER_WORD, FIRST_TERM = 0, 1, 2
 
 _OVERSAMPLING = 8
+# The sums of tasks are added up in a tree, so many at a time.
+_FAN_IN = 8
 
 
 def sum_over_rows(
@@ -43,7 +45,9 @@ def sum_over_rows(
         yield pa.record_batch({"total": [total.tobytes()]})
 
     totals = table.mapInArrow(of_task, "total binary")
-    for n_tasks in (math.isqrt(shuffle_partitions(table.sparkSession)), 1):
+    n_tasks = max(shuffle_partitions(table.sparkSession), 2)
+    while n_tasks > 1:
+        n_tasks = math.ceil(n_tasks / _FAN_IN)
         totals = totals.repartition(n_tasks).mapInArrow(of_tasks, "total binary")
     return add(np.frombuffer(row.total) for row in totals.collect())
 

@@ -24,6 +24,8 @@ from vecferry.runtime.settings import shuffle_partitions
 
 # A bucket is overloaded at this many times the mean load.
 _OVERLOAD = 2
+# Beyond this, buckets share flags. One that is flagged in vain costs bytes, but no result.
+_MAX_FLAGS = 1 << 25
 _BUCKETS_PER_TASK = 4
 _BLOCK_BYTES = 4 << 20
 
@@ -47,8 +49,15 @@ def remove_repeated_passages(
         raise ValueError("a window needs at least one word")
     keyed = with_row_key(docs, "text")
     texts = keyed.drop("doc_id")
-    is_overloaded = _plan_buckets(texts.select("text"), window_words, bucket_bytes)
-    cut = partial(super_kmers.cut_and_route, width=window_words, is_overloaded=is_overloaded)
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_tasks = shuffle_partitions(docs.sparkSession)
+    n_buckets = max(_BUCKETS_PER_TASK * n_tasks, text_bytes // bucket_bytes)
+    cut = partial(
+        super_kmers.cut_and_route,
+        width=window_words,
+        n_buckets=n_buckets,
+        is_overloaded=_overloaded_buckets(texts.select("text"), window_words, n_buckets),
+    )
     repeats = materialize(
         texts.mapInArrow(cut, PACKETS)
         .repartition("route")
@@ -66,18 +75,16 @@ def remove_repeated_passages(
 
 
 @scratch_scope()
-def _plan_buckets(texts: DataFrame, window_words: int, bucket_bytes: int) -> np.ndarray:
+def _overloaded_buckets(texts: DataFrame, window_words: int, n_buckets: int) -> np.ndarray:
     """A flag for each bucket: whether a frequent phrase, as a minimiser, would overload it."""
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_tasks = shuffle_partitions(texts.sparkSession)
-    n_buckets = max(_BUCKETS_PER_TASK * n_tasks, text_bytes // bucket_bytes)
     measure = partial(super_kmers.bucket_loads, width=window_words, n_buckets=n_buckets)
     loads = texts.mapInArrow(measure, super_kmers.LOADS)
     loads = materialize(loads.groupBy("route").agg(F.sum("n_bytes").alias("n_bytes")))
     mean = (loads.agg(F.sum("n_bytes")).first()[0] or 0) / n_buckets
-    overloaded = loads.where(F.col("n_bytes") > _OVERLOAD * mean).select("route")
-    is_overloaded = np.zeros(n_buckets, bool)
-    is_overloaded[overloaded.toArrow()["route"].to_numpy()] = True
+    is_overloaded = np.zeros(min(n_buckets, _MAX_FLAGS), bool)
+    overloaded = loads.where(F.col("n_bytes") > _OVERLOAD * mean)
+    flags = overloaded.select(F.col("route") % len(is_overloaded)).distinct()
+    is_overloaded[flags.toArrow().column(0).to_numpy()] = True
     return is_overloaded
 
 

@@ -70,18 +70,18 @@ def bucket_loads(
 
 
 def cut_and_route(
-    batches: Iterable[pa.RecordBatch], width: int, is_overloaded: np.ndarray
+    batches: Iterable[pa.RecordBatch], width: int, n_buckets: int, is_overloaded: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """Packets of super-k-mers, each for the bucket of its minimiser.
 
-    The windows of an overloaded bucket go one by one instead, each by its own hash.
+    The windows of an overloaded bucket go one by one instead, each by its own hash. Buckets
+    beyond the length of ``is_overloaded`` share the flags of earlier ones.
     """
-    n_buckets = len(is_overloaded)
     for block in arrays.blocks(batches, "text", _BLOCK_BYTES):
         windows = _Windows(block["text"], width)
         minimisers = windows.minimisers(_MINIMISER_WORDS)
         if is_overloaded.any():
-            moved = is_overloaded[_bucket(minimisers, n_buckets)]
+            moved = is_overloaded.take(_bucket(minimisers, n_buckets), mode="wrap")
             minimisers = np.where(moved, windows.minimisers(width), minimisers)
         starts, lengths = arrays.runs(minimisers, windows.owners)
         runs = pa.table(
