@@ -266,7 +266,7 @@ def test_commits_stay_small_and_a_store_opens_from_its_last_page(spark, target,
     for file in files[:10]:
         file.write_text("ruined")
     assert reopened(target).collections() == {X: group.collections[0]}
-    assert reopened(target).table(X).count() == 10
+    assert reopened(target).table(X).count() == 10 and len(target.unused_folders()) == 2
 
 
 def test_more_deletions_than_may_be_broadcast(spark, target, monkeypatch):

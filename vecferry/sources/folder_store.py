@@ -250,7 +250,7 @@ class FolderStore(FileSource, Target):
         return counts
 
     def unused_folders(self) -> list[str]:
-        """Folders that no collection needs, left by failed runs, drops and compactions.
+        """Folders that no collection needs, left by failed runs, drops, compactions and commits.
 
         The store never removes them. It is safe to do so while nothing else uses the store.
         """
@@ -258,6 +258,7 @@ class FolderStore(FileSource, Target):
         used = {f"rows/{layout.write_folder(name, w)}" for name, e in entries for w in e.writes}
         used |= {f"deletions/{deletion}" for _, entry in entries for deletion in entry.deletions}
         found = self._folder.find(f"rows/*/{layout.LABEL}=*") + self._folder.find("deletions/*")
+        found += self._catalog.earlier_pages()
         return [f"{self.uri}/{folder}" for folder in found if folder not in used]
 
     def view_name(self, name: Name) -> str:
