@@ -23,7 +23,7 @@ from vecferry.llm.warc_format import ArchiveError, Chunk, read_chunks, write_rec
 from vecferry.runtime.files import Folder
 from vecferry.runtime.scratch import materialize
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 64 << 10
 
 _BATCH_BYTES = 4 << 20
 _ROW_OVERHEAD_BYTES = 1024
