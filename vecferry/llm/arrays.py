@@ -23,7 +23,8 @@ def blocks(
 def block_bounds(values: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of strings that hold ``max_bytes`` plus at most one string each."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy()
-    return pairwise([*run_starts(np.cumsum(sizes) // max_bytes).tolist(), len(values)])
+    block_of_row = (np.cumsum(sizes) - sizes) // max_bytes
+    return pairwise([*run_starts(block_of_row).tolist(), len(values)])
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
@@ -58,7 +59,7 @@ def tally(keys: np.ndarray, amounts: np.ndarray | None = None) -> tuple[np.ndarr
 
 
 def look_up(
-    sorted_keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float = 0
+    sorted_keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: np.ndarray | float = 0
 ) -> np.ndarray:
     """The value of each wanted key, or ``default`` where there is no such key."""
     if not len(sorted_keys):

@@ -16,7 +16,10 @@ MAX_BROADCAST_ROWS = 1_000_000
 ROW_KEY = ["key_id", "key_version"]
 
 _LAST_ID = 2**63 - 1
-_EAGER_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SMALL_FOOTPRINT = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def releasing_shuffles(operator: Callable) -> Callable:
@@ -24,11 +27,12 @@ def releasing_shuffles(operator: Callable) -> Callable:
 
     Spark otherwise keeps them until some garbage collection, so that an operator of many steps
     would need the disk space of all of them. No step needs an earlier one's: it reads tables.
+    The steps also hand Python small batches, whose memory lies outside the executor's heap.
     """
 
     @wraps(operator)
     def run(table: DataFrame, *args, **kwargs):
-        with session_settings(table.sparkSession, _EAGER_CLEANUP):
+        with session_settings(table.sparkSession, _SMALL_FOOTPRINT):
             return operator(table, *args, **kwargs)
 
     return run
