@@ -42,8 +42,8 @@ _MERGE_AT = 2_000_000
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 # Discounts follow from the numbers of n-grams with a count of 1 to 4; this stands for all above.
 _MANY = 5
-# What a row of statistics counts, besides the n-grams of order 2 or 3 by language and count.
-_SHARD_LOAD, _LEFT_NEIGHBOURS = 0, 1
+# What a row of statistics counts, unless it is n-grams of order 2 or 3 by language and count.
+_LEFT_NEIGHBOURS = 1
 
 
 class Shards:
@@ -64,20 +64,17 @@ class Shards:
         v = bigrams >> TOKEN_BITS
         return arrays.ranges(self._first[v], self._spread[v]) % self._n_shards, self._spread[v]
 
-    def first_of_bigrams(self, bigrams: np.ndarray) -> np.ndarray:
-        return self._first[bigrams >> TOKEN_BITS] % self._n_shards
-
 
 @dataclass(frozen=True)
 class LanguageModel:
     """A model for each language of the trusted text.
 
     ``counts`` has a packet for each shard (``route``) and ``order``: trigrams with their counts,
-    bigrams with the number of different words before them. ``loads`` are the shards' tokens.
+    bigrams with the number of different words before them. ``total`` is their sum.
     """
 
     counts: DataFrame
-    loads: np.ndarray
+    n_shards: int
     vocabulary: Broadcast
     unigrams: Broadcast
     discounts: dict[int, np.ndarray]
@@ -121,10 +118,12 @@ def train_language_model(
     shared = context.broadcast(tuple(vocabulary))
 
     trigrams = _summed(texts.mapInArrow(partial(_count_trigrams, shared, n_shards), PACKETS))
-    bigrams = _summed(trigrams.mapInArrow(partial(_count_bigrams, shared, n_shards), PACKETS))
-    counts = trigrams.withColumn("order", F.lit(3)).union(bigrams.withColumn("order", F.lit(2)))
+    # Summed before they are copied, or all shards of a frequent word would write to all others.
+    bigrams = _summed(trigrams.mapInArrow(partial(_count_bigrams, n_shards), PACKETS))
+    copies = _summed(bigrams.mapInArrow(partial(_copy_bigrams, shared, n_shards), PACKETS))
     statistics = (
-        counts.mapInArrow(partial(_statistics, shared, n_shards), "kind long, key long, n long")
+        _by_order(trigrams, bigrams)
+        .mapInArrow(partial(_statistics, shared), "kind long, key long, n long")
         .groupBy("kind", "key")
         .agg(F.sum("n").alias("n"))
         .toArrow()
@@ -137,8 +136,12 @@ def train_language_model(
     n_classes = len(vocabulary.languages) * (_MANY + 1)
     unigrams = _unigrams(vocabulary, statistic(_LEFT_NEIGHBOURS, len(vocabulary.frequency)))
     discounts = {order: _discounts(statistic(order, n_classes)) for order in (2, 3)}
-    loads = statistic(_SHARD_LOAD, n_shards)
-    return LanguageModel(counts, loads, shared, context.broadcast(unigrams), discounts)
+    counts = _by_order(trigrams, copies)
+    return LanguageModel(counts, n_shards, shared, context.broadcast(unigrams), discounts)
+
+
+def _by_order(trigrams: DataFrame, bigrams: DataFrame) -> DataFrame:
+    return trigrams.withColumn("order", F.lit(3)).union(bigrams.withColumn("order", F.lit(2)))
 
 
 def _count_trigrams(
@@ -151,20 +154,26 @@ def _count_trigrams(
         yield _count_packets(shards.of_trigrams(trigrams), trigrams, counts)
 
 
-def _count_bigrams(
+def _count_bigrams(n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct trigram is one more word that can stand before its last bigram."""
+    for (packet,) in rows_of(batches, "packet"):
+        bigrams, counts = arrays.tally(last_bigram(_unpack_counts(packet)[0]))
+        yield _count_packets(arrays.scramble(bigrams.view(np.uint64)) % n_shards, bigrams, counts)
+
+
+def _copy_bigrams(
     shared: Broadcast, n_shards: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each distinct trigram is one more word that can stand before its last bigram."""
     shards = Shards(Vocabulary(*shared.value), n_shards)
     for (packet,) in rows_of(batches, "packet"):
-        bigrams, counts = arrays.tally(last_bigram(_unpack_counts(packet)[0]))
+        bigrams, counts = _unpack_counts(packet)
         routes, copies = shards.of_bigrams(bigrams)
         yield _count_packets(routes, np.repeat(bigrams, copies), np.repeat(counts, copies))
 
 
 def _summed(packets: DataFrame) -> DataFrame:
     by_shard = packets.repartition("route").sortWithinPartitions("route")
-    return materialize(by_shard.mapInArrow(_sum_shards, PACKETS))
+    return materialize(by_shard.mapInArrow(_sum_shards, f"{PACKETS}, total long"))
 
 
 def _sum_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,24 +187,19 @@ def _sum_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n_new += len(parts[-1][0])
             if n_new > _MERGE_AT:
                 parts, n_new = [merged(parts)], 0
-        yield packet_batch([(route, _pack_counts(*merged(parts)))])
+        ngrams, counts = merged(parts)
+        shard = packet_batch([(route, _pack_counts(ngrams, counts))])
+        yield shard.append_column("total", pa.array([counts.sum()]))
 
 
-def _statistics(
-    shared: Broadcast, n_shards: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    def rows(kind: int, keys, amounts) -> pa.RecordBatch:
+def _statistics(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(kind: int, keys: np.ndarray, amounts: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch({"kind": np.full(len(keys), kind), "key": keys, "n": amounts})
 
     vocabulary = Vocabulary(*shared.value)
-    shards = Shards(vocabulary, n_shards)
-    for route, order, packet in rows_of(batches, "route", "order", "packet"):
+    for order, packet in rows_of(batches, "order", "packet"):
         ngrams, counts = _unpack_counts(packet)
-        if order == 3:
-            yield rows(_SHARD_LOAD, [route], [counts.sum()])
-        else:
-            is_first_copy = shards.first_of_bigrams(ngrams) == route
-            ngrams, counts = ngrams[is_first_copy], counts[is_first_copy]
+        if order == 2:
             yield rows(_LEFT_NEIGHBOURS, *arrays.tally(ngrams & TOKEN_MASK))
         languages = vocabulary.language_of[ngrams & TOKEN_MASK]
         yield rows(order, *arrays.tally(_count_classes(languages, counts)))

@@ -10,11 +10,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vecferry.llm import arrays
-from vecferry.llm.kneser_ney import LanguageModel, Level, Shards
+from vecferry.llm.kneser_ney import LanguageModel, Level, Shards, train_language_model
 from vecferry.llm.packets import PACKETS, by_route, pack, packet_batch, rows_of, unpack
 from vecferry.llm.tables import ROW_KEY, broadcast_if_small, releasing_shuffles, with_row_key
 from vecferry.llm.vocabulary import (
@@ -65,45 +65,52 @@ def score_perplexity(docs: DataFrame, model: LanguageModel, *, portions: int = 4
     return rows.join(materialize(scores), ROW_KEY, "left").drop(*ROW_KEY)
 
 
+@stored_result
+def held_out_perplexity(docs: DataFrame, trusted: DataFrame, *, folds: int = 2) -> DataFrame:
+    """``score_perplexity`` for a corpus that contains its own ``trusted`` text.
+
+    A model finds the texts that it has counted far too likely, and their copies too. So texts are
+    dealt into ``folds`` by their hash, and each fold is scored by a model of all the others.
+    """
+    fold_of_row = F.pmod(F.xxhash64("text"), F.lit(folds))
+
+    @stored_result
+    def scored(fold: int) -> DataFrame:
+        model = train_language_model(trusted.where(fold_of_row != fold))
+        return score_perplexity(docs.where(fold_of_row == fold), model, portions=2)
+
+    return union_all(map(scored, range(folds)))
+
+
 def keep_fluent(scores: DataFrame, quantile: float = 0.9) -> DataFrame:
     """Judge ``doc_id``, ``lang``, ``n_tokens`` and ``perplexity`` against their own language.
 
-    Adds ``share_below``, the share of the language's documents with a lower perplexity, and
-    ``kept``: whether that is under ``quantile``. Perplexities within a thousandth of each other may
-    tie, and ties stay or go together. A document without a perplexity is kept.
+    Adds ``cutoff``, that quantile of the language's perplexities, and ``kept``: whether the
+    document's is no higher. Perplexities count to a thousandth of their value, which bounds what a
+    task sends on, and ties stay or go together. A document without a perplexity is kept.
     """
     level = F.round(F.log("perplexity"), _QUANTILE_DECIMALS)
-    scores = scores.select("doc_id", "lang", "n_tokens", "perplexity")
-    scores = scores.withColumns({"language": language_key(), "level": level})
-    language = Window.partitionBy("language")
-    below = F.sum("count").over(language.orderBy("level")) - F.col("count")
-    shares = (
-        scores.where("level IS NOT NULL")
-        .groupBy("language", "level")
-        .count()
-        .select("language", "level", (below / F.sum("count").over(language)).alias("share_below"))
-    )
+    scores = scores.select("doc_id", "lang", "n_tokens", "perplexity", language_key())
+    scores = scores.withColumn("level", level)
+    last_level = F.expr(f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY level) AS last_level")
+    is_kept = F.expr("coalesce(level <= last_level, TRUE)")
     return (
-        scores.join(broadcast_if_small(shares), ["language", "level"], "left")
-        .drop("language", "level")
-        .withColumn("kept", F.coalesce(F.col("share_below") < quantile, F.lit(True)))
+        scores.join(broadcast_if_small(scores.groupBy("language").agg(last_level)), "language")
+        .withColumns({"cutoff": F.exp("last_level"), "kept": is_kept})
+        .drop("language", "level", "last_level")
     )
 
 
 def _surprisals(keyed: DataFrame, model: LanguageModel) -> DataFrame:
     """The join of documents and counts. A busy shard is copied to several lanes of documents."""
-    spark = keyed.sparkSession
-    shares = model.loads / max(model.loads.sum(), 1)
-    n_lanes = np.maximum(shares * shuffle_partitions(spark), 1).astype(np.int32)
-    first_lanes = (np.cumsum(n_lanes) - n_lanes).astype(np.int32)
-    ask = partial(_requests, model.vocabulary, first_lanes, n_lanes)
+    busy = _busy_shards(model)
+    ask = partial(_requests, model.vocabulary, model.n_shards, busy)
     requests = keyed.select(*ROW_KEY, language_key(), "text").mapInArrow(ask, PACKETS)
-
-    lanes = pa.table({"route": np.arange(len(n_lanes)), "first": first_lanes, "n": n_lanes})
-    counts = model.counts.join(broadcast_if_small(spark.createDataFrame(lanes)), "route")
     answer = partial(_answers, model.vocabulary, model.unigrams, model.discounts)
+    lanes = F.expr("coalesce(sequence(first_lane, first_lane + n_lanes - 1), array(route))")
     return (
-        counts.withColumn("route", F.expr("explode(sequence(first, first + n - 1))"))
+        model.counts.join(F.broadcast(keyed.sparkSession.createDataFrame(busy)), "route", "left")
+        .withColumn("route", F.explode(lanes))
         .select("route", "packet", "order")
         .union(requests.withColumn("order", F.lit(_REQUEST)))
         .repartition("route")
@@ -114,21 +121,32 @@ def _surprisals(keyed: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _busy_shards(model: LanguageModel) -> pa.Table:
+    """The shards with the tokens of several tasks, and so fewer than there are tasks."""
+    n_tokens = float(Vocabulary(*model.vocabulary.value).frequency.sum(dtype=np.float64))
+    tasks_per_token = shuffle_partitions(model.counts.sparkSession) / max(n_tokens, 1)
+    n_lanes = F.floor(F.col("total") * tasks_per_token).alias("n_lanes")
+    shards = model.counts.where("order = 3").select("route", n_lanes)
+    busy = shards.where("n_lanes > 1").toArrow().sort_by("route")
+    first_lanes = np.cumsum(np.append(model.n_shards, busy["n_lanes"].to_numpy()))[:-1]
+    return busy.append_column("first_lane", pa.array(first_lanes))
+
+
 def _requests(
-    shared: Broadcast,
-    first_lanes: np.ndarray,
-    n_lanes: np.ndarray,
-    batches: Iterable[pa.RecordBatch],
+    shared: Broadcast, n_shards: int, busy: pa.Table, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     vocabulary = Vocabulary(*shared.value)
-    encoder, shards = Encoder(vocabulary), Shards(vocabulary, len(n_lanes))
+    encoder, shards = Encoder(vocabulary), Shards(vocabulary, n_shards)
+    busy_shards, n_lanes, first_lanes = (column.to_numpy() for column in busy.columns)
     for block in arrays.blocks(batches, "text", BLOCK_BYTES):
         ids, versions = (block[column].to_numpy() for column in ROW_KEY)
         trigrams, rows = encoder.trigrams(block)
         shard = shards.of_trigrams(trigrams)
-        salts = arrays.scramble(ids.view(np.uint64)).view(np.int64)
+        salts = arrays.scramble(ids.view(np.uint64)).view(np.int64)[rows]
+        lanes = arrays.look_up(busy_shards, first_lanes, shard, default=shard)
+        lanes += salts % arrays.look_up(busy_shards, n_lanes, shard, default=1)
         packets = []
-        for lane, own in by_route(first_lanes[shard] + salts[rows] % n_lanes[shard]):
+        for lane, own in by_route(lanes):
             asking, counts = arrays.tally(rows[own])
             packets.append((lane, pack(ids[asking], versions[asking], counts, trigrams[own])))
         yield packet_batch(packets)

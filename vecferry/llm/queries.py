@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from vecferry.llm import pii, pii_patterns, secret_scan, warc
 from vecferry.llm.decontamination import find_benchmark_leaks
-from vecferry.llm.kneser_ney import train_language_model
 from vecferry.llm.license_scan import scan_licenses
 from vecferry.llm.near_duplicates import near_duplicate_groups
-from vecferry.llm.perplexity import keep_fluent, score_perplexity
+from vecferry.llm.perplexity import held_out_perplexity, keep_fluent
 from vecferry.llm.quality_rules import apply_quality_rules
 from vecferry.llm.recipes import mix_by_words, read_table, verdicts
 from vecferry.llm.spans import span_report
@@ -89,11 +88,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's perplexity under a model of those labelled good; the worst tenth goes."""
+    """Each document's perplexity under a model of others labelled good; the worst tenth goes."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     trusted = broadcast_if_small(verdicts(labels).where("is_trusted").select("doc_id"))
-    model = train_language_model(docs.join(trusted, "doc_id", "semi"))
-    return keep_fluent(score_perplexity(docs, model))
+    return keep_fluent(held_out_perplexity(docs, docs.join(trusted, "doc_id", "semi")))
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
