@@ -31,7 +31,7 @@ from vecferry.llm.latent import (
     randomized_svd,
     sum_over_rows,
 )
-from vecferry.llm.tables import releasing_shuffles
+from vecferry.llm.tables import small_footprint
 from vecferry.runtime.frames import union_all
 from vecferry.runtime.scratch import materialize, stored_result
 
@@ -64,7 +64,7 @@ class Search:
     min_overlap_with_answer: float = 0.5
 
 
-@releasing_shuffles
+@small_footprint
 def find_benchmark_leaks(
     docs: DataFrame,
     benchmark: DataFrame,

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from vecferry.llm import arrays
 from vecferry.llm.packets import PACKETS, by_route, pack, packet_batch, rows_of, unpack
-from vecferry.llm.tables import releasing_shuffles
+from vecferry.llm.tables import small_footprint
 from vecferry.llm.vocabulary import (
     BLOCK_BYTES,
     N_MARKS,
@@ -102,7 +102,7 @@ class Level:
         return arrays.look_up(self._ngrams, self._discounted, ngrams) + weights * lower_order
 
 
-@releasing_shuffles
+@small_footprint
 def train_language_model(
     trusted: DataFrame, *, vocabulary_size: int = 500_000, shard_tokens: int = 1_500_000
 ) -> LanguageModel:

@@ -9,7 +9,7 @@ where the target is reached.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vecferry.llm.tables import broadcast_if_small, releasing_shuffles
+from vecferry.llm.tables import broadcast_if_small, small_footprint
 from vecferry.operators.ranking import running_total
 from vecferry.runtime.scratch import stored_result
 
@@ -42,7 +42,7 @@ def source_targets(
     return sources.withColumn("rate", rate).select("source", "source_size", target.alias("target"))
 
 
-@releasing_shuffles
+@small_footprint
 @stored_result
 def mix_sources(
     sized: DataFrame, weights: DataFrame, *, share: float = 1.0, max_epochs: int = 3, seed: int = 0

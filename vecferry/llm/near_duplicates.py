@@ -24,7 +24,7 @@ from vecferry.llm import shingles
 from vecferry.llm.components import connected_components
 from vecferry.llm.packets import PACKETS
 from vecferry.llm.shingles import SKETCH_TOKENS, TOKEN_BYTES
-from vecferry.llm.tables import broadcast_if_small, releasing_shuffles
+from vecferry.llm.tables import broadcast_if_small, small_footprint
 from vecferry.runtime.frames import union_all
 from vecferry.runtime.scratch import materialize, stored_result
 
@@ -37,7 +37,7 @@ _SHINGLES_PER_PLACE = 2000
 _PLACES_PER_ROUTE = 1000
 
 
-@releasing_shuffles
+@small_footprint
 @stored_result
 def near_duplicate_groups(
     docs: DataFrame,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vecferry.llm import arrays
 from vecferry.llm.kneser_ney import LanguageModel, Level, Shards, train_language_model
 from vecferry.llm.packets import PACKETS, by_route, pack, packet_batch, rows_of, unpack
-from vecferry.llm.tables import ROW_KEY, broadcast_if_small, releasing_shuffles, with_row_key
+from vecferry.llm.tables import ROW_KEY, broadcast_if_small, small_footprint, with_row_key
 from vecferry.llm.vocabulary import (
     BLOCK_BYTES,
     TOKEN_MASK,
@@ -37,7 +37,7 @@ _QUANTILE_DECIMALS = 3
 _REQUEST = 4
 
 
-@releasing_shuffles
+@small_footprint
 @stored_result
 def score_perplexity(docs: DataFrame, model: LanguageModel, *, portions: int = 4) -> DataFrame:
     """``doc_id``, ``lang``, ``n_tokens`` and ``perplexity`` for each row of these and ``text``.

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vecferry.llm.tables import broadcast_if_small, releasing_shuffles
+from vecferry.llm.tables import broadcast_if_small, small_footprint
 from vecferry.llm.text_signals import text_signals
 from vecferry.runtime.scratch import materialize
 
@@ -48,7 +48,7 @@ RULES = (
 )
 
 
-@releasing_shuffles
+@small_footprint
 def apply_quality_rules(
     docs: DataFrame,
     labels: DataFrame,

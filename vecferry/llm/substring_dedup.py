@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vecferry.llm import super_kmers
 from vecferry.llm.arrays import blocks
 from vecferry.llm.packets import PACKETS
-from vecferry.llm.tables import ROW_KEY, releasing_shuffles, with_row_key
+from vecferry.llm.tables import ROW_KEY, small_footprint, with_row_key
 from vecferry.llm.words import Words
 from vecferry.runtime.scratch import materialize, scratch_scope
 from vecferry.runtime.settings import shuffle_partitions
@@ -30,7 +30,7 @@ _BUCKETS_PER_TASK = 4
 _BLOCK_BYTES = 4 << 20
 
 
-@releasing_shuffles
+@small_footprint
 def remove_repeated_passages(
     docs: DataFrame, *, window_words: int = 50, bucket_bytes: int = 4 << 20
 ) -> DataFrame:

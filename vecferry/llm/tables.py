@@ -22,7 +22,7 @@ _SMALL_FOOTPRINT = {
 }
 
 
-def releasing_shuffles(operator: Callable) -> Callable:
+def small_footprint(operator: Callable) -> Callable:
     """Decorator for a function of a table: free each step's shuffle files when the step ends.
 
     Spark otherwise keeps them until some garbage collection, so that an operator of many steps
