@@ -7,6 +7,7 @@ import pytest
 from tests.llm.corpus import by_id, table, words
 from vecferry.llm import queries
 from vecferry.llm.mixing import mix_sources, source_targets
+from vecferry.llm.recipes import cyclic_weights
 
 SIZED = "doc_id long, source string, size long, quality double"
 
@@ -55,6 +56,20 @@ def test_the_excess_of_full_sources_is_reshared(spark, share):
     assert targets == pytest.approx(reshared(sizes, weights, share))
 
 
+def test_many_sources_never_meet_in_one_task(spark, configure, written, capsys):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    pick = random.Random(3)
+    names = [*sorted(f"{pick.choice('aZé🧭')}{i}" for i in range(5000)), None]
+    sizes = {name: int(pick.paretovariate(0.7)) for name in names}
+    sized = table(spark, [(0, source, size, 1) for source, size in sizes.items()], SIZED)
+    found = source_targets(sized, cyclic_weights(sized))
+    expected = reshared(sizes, {name: i % 3 + 1 for i, name in enumerate(names)})
+    assert dict(found.select("source", "target").collect()) == pytest.approx(expected)
+    for step in (*written, found):
+        step.explain()
+    assert "SinglePartition" not in capsys.readouterr().out
+
+
 def test_epochs_come_first_and_reruns_agree(spark):
     pick = random.Random(2)
     sources = ["hot"] * 12 + ["mid"] * 4 + ["tiny", None]

@@ -6,12 +6,12 @@ of these keys is weighted sampling without replacement, and a prefix sum of thei
 where the target is reached.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vecferry.llm.tables import broadcast_if_small, small_footprint
 from vecferry.operators.ranking import running_total
-from vecferry.runtime.scratch import stored_result
+from vecferry.runtime.scratch import materialize, stored_result
 
 
 def source_targets(
@@ -30,16 +30,9 @@ def source_targets(
 
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
     cap = F.when(weight > 0, F.col("source_size") * max_epochs).otherwise(0)
-    # Sources fill up in this order. If those before one are full, the rest share what is left at
-    # some rate per weight. No such guess is too high, and one of them is right.
-    room = F.try_divide(cap, weight)
-    filling = Window.orderBy(room, "source")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    full = F.sum(cap).over(filling.rowsBetween(Window.unboundedPreceding, 0)) - cap
-    open_weight = F.sum(weight).over(Window.orderBy(room.desc(), F.desc("source")))
-    rate = F.try_divide(F.sum("source_size").over(everything) * share - full, open_weight)
-    target = F.least(cap.cast("double"), F.max("rate").over(everything) * weight)
-    return sources.withColumn("rate", rate).select("source", "source_size", target.alias("target"))
+    sources = materialize(sources.withColumns({"weight": weight, "cap": cap}).drop("listed"))
+    target = F.least(F.col("cap").cast("double"), F.col("weight") * _fill_rate(sources, share))
+    return sources.select("source", "source_size", target.alias("target"))
 
 
 @small_footprint
@@ -78,6 +71,27 @@ def mix_sources(
     )
 
 
+def _fill_rate(sources: DataFrame, share: float) -> float:
+    """The target per unit of ``weight`` of the sources that stay under their ``cap``.
+
+    Each step reshares what the full sources leave. That is Newton's method, so the steps are few,
+    and each is one aggregate, so there may be as many sources as documents. Weights are added up
+    as decimals, whose sum is the same in any order.
+    """
+    rate = 0.0
+    while True:
+        is_full = F.col("weight") * rate >= F.col("cap")
+        total, full, open_weight = sources.agg(
+            F.sum("source_size"),
+            F.sum(F.when(is_full, F.col("cap")).otherwise(0)),
+            F.sum(F.when(~is_full, F.col("weight").cast("decimal(38, 18)"))),
+        ).first()
+        higher = (share * total - full) / float(open_weight) if open_weight else rate
+        if higher <= rate:
+            return rate
+        rate = higher
+
+
 def _size() -> Column:
     return F.greatest(F.col("size").cast("long"), F.lit(0))
 

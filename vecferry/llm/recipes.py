@@ -1,10 +1,11 @@
 """The choices that the ready-made runs and the corpus pipeline share."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecferry.llm.mixing import mix_sources
 from vecferry.llm.words import word_count
+from vecferry.operators.ranking import number_rows
 from vecferry.runtime.scratch import materialize
 
 # How much likelier than an unlabelled document one with a good or a bad label is to be drawn.
@@ -23,8 +24,9 @@ def verdicts(labels: DataFrame) -> DataFrame:
 
 def cyclic_weights(docs: DataFrame) -> DataFrame:
     """``source`` and ``weight``: 1, 2, 3, 1 and so on by code point, the null source last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return docs.select("source").distinct().withColumn("weight", place % 3 + 1)
+    sources = docs.selectExpr("0 AS corpus", "source IS NULL AS is_null", "source").distinct()
+    numbered = number_rows(sources, ["corpus"], ["is_null", "source"])
+    return numbered.selectExpr("source", "(row_no - 1) % 3 + 1 AS weight")
 
 
 def mix_by_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
