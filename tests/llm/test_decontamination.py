@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, table, words
 from vecferry.llm import latent, queries
 from vecferry.llm.benchmark_items import BenchmarkItems
-from vecferry.llm.decontamination import find_benchmark_leaks
+from vecferry.llm.decontamination import Search, find_benchmark_leaks
 from vecferry.llm.recipes import read_table
 
 ITEMS = "item_id long, text string, solution string"
@@ -55,6 +55,36 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     assert checks == {1: (0.6, True), 3: (1, False), None: (1, False)}
 
 
+def leaked_pairs(spark, texts, items, **options):
+    benchmark = table(spark, [(i, text, None) for i, text in enumerate(items)], ITEMS)
+    found = find_benchmark_leaks(documents(spark, texts), benchmark, **options)
+    return {row[:2] for row in found.collect()}
+
+
+def test_thousands_of_items_take_one_scan_of_the_texts(spark, written):
+    items = [prose(f"item{i}", 15 + i % 50) for i in range(2000)]
+    leaks = [hidden(edited(items[i], i % 2 * len(words(items[i])) // 5, 0), i) for i in range(200)]
+    assert leaked_pairs(spark, leaks, items) == {(i, i) for i in range(200)}
+    assert sum(step.columns == ["doc_id", "terms"] for step in written) == 1
+
+
+def test_items_from_one_template_and_a_much_copied_one_are_found(spark):
+    items = [f"{prose('template', 30)} {prose(f'item{i}', 4)}" for i in range(300)]
+    items.append(prose("copied", 60))
+    leaks = [hidden(items[i], i) for i in range(40)] + [hidden(items[-1], i) for i in range(40)]
+    leaks += leaks[-1:] * 200
+    expected = {(i, i if i < 40 else 300) for i in range(len(leaks))}
+    assert leaked_pairs(spark, leaks, items) >= expected
+
+
+def test_a_very_long_item_is_searched_in_parts_and_a_short_one_on_request(spark):
+    book, saying = words(prose("book", 7000)), "fakalo surtavo pregon dihufa"
+    leaks = [hidden(" ".join(book[start : start + 130]), 0) for start in range(0, 6900, 229)]
+    options = {"search": Search(min_item_words=4), "slice_bytes": 30_000}
+    found = leaked_pairs(spark, [hidden(saying, 1), *leaks], [saying, " ".join(book)], **options)
+    assert found == {(0, 0), *((i + 1, 1) for i in range(len(leaks)))}
+
+
 def test_no_documents_or_no_items(spark):
     benchmark = table(spark, [(0, prose(0), None)], ITEMS)
     assert find_benchmark_leaks(documents(spark, []), benchmark).collect() == []

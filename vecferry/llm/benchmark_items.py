@@ -14,8 +14,6 @@ from vecferry.llm.words import Words
 
 # Items are cut into even passages of at most as many words as a number has bits.
 MAX_QUERY_WORDS = 64
-# Fewer words than these in the same order say nothing, so shorter items are not searched for.
-MIN_ITEM_WORDS = 8
 # An item without a stated answer is taken as a text to complete, with so many closing words.
 _CLOSING_WORDS = 5
 # For a quick upper bound, terms are told apart only by these low bits.
@@ -27,10 +25,11 @@ _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(
 class BenchmarkItems:
     """The query ``passages`` of some items, with their ``lengths``, ``item_ids`` and answers.
 
-    The terms are the items' own words, as no other word can count towards a match.
+    The terms are the items' own words, as no other word can count towards a match. Items with
+    fewer than ``min_words`` have no passages.
     """
 
-    def __init__(self, items: pa.Table):
+    def __init__(self, items: pa.Table, min_words: int = 1):
         texts, answers = (_plain_words(items[c].combine_chunks()) for c in ("text", "answer"))
         self._words = pa.array(np.union1d(texts.hashes(), answers.hashes()))
         self.n_terms = FIRST_TERM + len(self._words)
@@ -38,7 +37,7 @@ class BenchmarkItems:
 
         self.item_ids, self._answers, pieces = [], [], []
         for item_id, text, answer in zip(items["item_id"], *map(self._split, (texts, answers))):
-            if len(text) >= MIN_ITEM_WORDS:
+            if len(text) >= max(min_words, 1):
                 for piece in np.array_split(text, math.ceil(len(text) / MAX_QUERY_WORDS)):
                     pieces.append(piece)
                     self.item_ids.append(item_id.as_py())

@@ -4,6 +4,7 @@
 2. A randomised SVD of the TF-IDF matrix of all passages gives a latent space. The benchmark's own
    passages weigh as much in it as the corpus, or its rare words would have no direction there.
 3. Every passage, also those that straddle two, is compared with the benchmark's by cosine.
+   Directions that many benchmark passages share are damped, as they tell none of them apart.
 4. A candidate counts if the longest common subsequence covers most of the benchmark passage, or
    a good part of it while the item's answer stands nearby.
 
@@ -29,6 +30,7 @@ from vecferry.llm.latent import (
     passage_frequencies,
     project,
     randomized_svd,
+    strengths,
     sum_over_rows,
 )
 from vecferry.llm.tables import small_footprint
@@ -41,7 +43,13 @@ PASSAGE_WORDS = 32
 _MIN_COMMON_WORDS = 11
 _STRIDE = PASSAGE_WORDS // 2
 _TEXT_BLOCK_BYTES, _TERM_BLOCK_BYTES = 2 << 20, 256 << 10
-_CANDIDATES_AT_ONCE = 4096
+_COSINES_AT_ONCE, _CANDIDATES_AT_ONCE = 1 << 20, 4096
+# The latent space has a dimension for so many queries, within the limits of the search.
+_QUERIES_PER_DIMENSION = 8
+# Items from one template share most of their words, and must still be found by them.
+_MAX_DAMPING = 4
+# Cuts between words, so that an item as long as a book spreads over slices.
+_ITEM_PART = r"(?s).{1,16000}\S{0,200}(?:.{0,500}\z)?"
 _MATCHES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -55,10 +63,17 @@ _MATCHES = pa.schema(
 
 @dataclass(frozen=True)
 class Search:
-    """The size of the latent space, the passes that find it, and what makes a match."""
+    """The size of the latent space, the passes that find it, and what makes a match.
 
-    rank: int = 128
+    ``min_cosine`` holds for a query as long as a passage. A shorter or longer one cannot come as
+    close to any passage, so its threshold is lower by as much. A few words in the same order occur
+    by chance, hence ``min_item_words``.
+    """
+
+    min_rank: int = 128
+    max_rank: int = 320
     passes: int = 2
+    min_item_words: int = 8
     min_cosine: float = 0.5
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.5
@@ -71,36 +86,38 @@ def find_benchmark_leaks(
     *,
     answer: str | None = None,
     search: Search = Search(),
-    slice_bytes: int = 64 << 10,
+    slice_bytes: int = 512 << 10,
 ) -> DataFrame:
     """The pairs of a row of ``doc_id`` and ``text`` and an item of ``item_id`` and ``text`` in it.
 
     Returns ``doc_id``, ``item_id``, the best ``cosine`` and ``overlap`` (the share of an item's
     passage that the document has in the same order) and ``has_answer``. ``answer`` names the
     benchmark's column of answers; an item without one has its closing words as its answer. Case
-    and punctuation do not matter. Tasks get about ``slice_bytes`` of the benchmark at a time; keep
-    that to a few items for each dimension of the latent space, or it cannot tell them apart.
+    and punctuation do not matter. Tasks get about ``slice_bytes`` of the benchmark at a time; raise
+    the search's ``max_rank`` along with it, or the latent space cannot tell the items apart.
 
-    A null or empty text matches nothing, and neither does an item of under eight words. Rows with
-    the same id, or a null one, share their pairs. No documents or no items give no rows.
+    A null or empty text matches nothing, and neither does an item of under ``min_item_words``. Rows
+    with the same id, or a null one, share their pairs. No documents or no items give no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    parts = F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(_ITEM_PART), 0)
     items = benchmark.select(
         F.col("item_id").cast("long"),
-        F.make_valid_utf8("text").alias("text"),
+        F.explode(parts).alias("text"),
         (F.col(answer) if answer else F.lit(None)).cast("string").alias("answer"),
-    )
+    ).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")))).first()[0] or 0
     n_slices = size // slice_bytes + 1
     slice_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_slices))
     slices = (items.where(slice_of_item == number).toArrow() for number in range(n_slices))
-    matches = union_all(_search_slice(docs, BenchmarkItems(part), search) for part in slices)
+    matches = union_all(_search_slice(docs, part, search) for part in slices)
     best = (F.max(column).alias(column) for column in ("cosine", "overlap", "has_answer"))
     return matches.groupBy("doc_id", "item_id").agg(*best)
 
 
 @stored_result
-def _search_slice(docs: DataFrame, items: BenchmarkItems, search: Search) -> DataFrame:
+def _search_slice(docs: DataFrame, benchmark: pa.Table, search: Search) -> DataFrame:
+    items = BenchmarkItems(benchmark, search.min_item_words)
     if not items.item_ids:
         return docs.sparkSession.createDataFrame(_MATCHES.empty_table())
     encoded = materialize(docs.mapInArrow(partial(_encode, items), "doc_id long, terms binary"))
@@ -133,8 +150,10 @@ def _fit_term_vectors(encoded: DataFrame, items: BenchmarkItems, search: Search)
         corpus = over_corpus(product, matrix.size).reshape(matrix.shape)
         return corpus / n_passages + product(items.passages) / len(items.passages)
 
-    vectors, _ = randomized_svd(multiply, items.n_terms, search.rank, search.passes)
-    return idf[:, None] * vectors
+    rank = np.clip(len(items.passages) // _QUERIES_PER_DIMENSION, search.min_rank, search.max_rank)
+    vectors, _ = randomized_svd(multiply, items.n_terms, rank, search.passes)
+    shared = strengths(np.unique(items.passages, axis=0), idf, vectors)
+    return idf[:, None] * vectors / shared.clip(1, _MAX_DAMPING)
 
 
 def _terms(block: pa.RecordBatch, items: BenchmarkItems) -> tuple[np.ndarray, np.ndarray]:
@@ -151,10 +170,12 @@ def _match(
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     queries = _unit_rows(project(items.passages, term_vectors))
+    fit = np.minimum(items.lengths, PASSAGE_WORDS) / np.maximum(items.lengths, PASSAGE_WORDS)
+    thresholds = search.min_cosine * np.sqrt(fit, dtype=np.float32)
     for block in blocks(batches, "terms", _TERM_BLOCK_BYTES):
         terms, bounds = _terms(block, items)
         doc_ids, found = block["doc_id"].to_pylist(), []
-        for candidates in _candidates(terms, bounds, term_vectors, queries, search.min_cosine):
+        for candidates in _candidates(terms, bounds, term_vectors, queries, thresholds):
             confirmed = _confirm(terms, bounds, *candidates, items, search)
             found += [(doc_ids[doc], *match) for doc, *match in confirmed]
         yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_MATCHES)))
@@ -165,7 +186,7 @@ def _candidates(
     bounds: np.ndarray,
     term_vectors: np.ndarray,
     queries: np.ndarray,
-    min_cosine: float,
+    thresholds: np.ndarray,
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The start, the query and the cosine of all close pairs, a bounded number at a time."""
     halves = project(terms.reshape(-1, _STRIDE), term_vectors)
@@ -173,9 +194,10 @@ def _candidates(
     passages[:-1] += halves[1:]
     last_halves = bounds[bounds > 0] // _STRIDE - 1
     passages[last_halves] = halves[last_halves]
-    for first in range(0, len(passages), _CANDIDATES_AT_ONCE):
-        cosines = queries @ _unit_rows(passages[first : first + _CANDIDATES_AT_ONCE]).T
-        close = np.flatnonzero(cosines >= min_cosine)
+    at_once = _COSINES_AT_ONCE // len(queries) + 1
+    for first in range(0, len(passages), at_once):
+        cosines = queries @ _unit_rows(passages[first : first + at_once]).T
+        close = np.flatnonzero(cosines >= thresholds[:, None])
         for start in range(0, len(close), _CANDIDATES_AT_ONCE):
             query, passage = np.divmod(close[start : start + _CANDIDATES_AT_ONCE], cosines.shape[1])
             yield (first + passage) * _STRIDE, query, cosines[query, passage]

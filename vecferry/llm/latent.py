@@ -84,6 +84,12 @@ def gram_product(passages: np.ndarray, idf: np.ndarray, matrix: np.ndarray) -> n
     return idf[:, None] * _sums(images, by_term, np.bincount(terms, minlength=len(idf)))
 
 
+def strengths(passages: np.ndarray, idf: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """The norm of ``A @ direction`` for each column: 1 if just one passage points that way."""
+    squares = project(passages, idf[:, None] * directions) ** 2
+    return np.sqrt((1 / np.maximum(_squared_norms(passages, idf), 1)) @ squares)
+
+
 def randomized_svd(
     multiply: Callable[[np.ndarray], np.ndarray], n_columns: int, rank: int, passes: int
 ) -> tuple[np.ndarray, np.ndarray]:
