@@ -9,6 +9,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, table, words
 from vecferry.llm import queries
 from vecferry.llm.kneser_ney import train_language_model
 from vecferry.llm.perplexity import keep_fluent, score_perplexity
+from vecferry.llm.vocabulary import Vocabulary
 
 DOCS = "doc_id long, lang string, text string"
 START, END, UNKNOWN = "<s>", "</s>", "<unk>"
@@ -17,10 +18,8 @@ START, END, UNKNOWN = "<s>", "</s>", "<unk>"
 class Textbook:
     """Interpolated modified Kneser-Ney, straight from its definition."""
 
-    def __init__(self, texts, min_count):
-        seen = Counter(word for text in texts for word in self.lower(text))
-        self.known = {word for word, n in seen.items() if n >= min_count}
-        self.n_unknown = len(seen) - len(self.known) + 1
+    def __init__(self, texts):
+        self.known = {word for text in texts for word in self.lower(text)}
         counts = {3: Counter(trigram for text in texts for trigram in self.trigrams(text))}
         counts[2] = Counter(ngram[1:] for ngram in counts[3])
         counts[1] = Counter(ngram[1:] for ngram in counts[2])
@@ -57,10 +56,7 @@ class Textbook:
 
     def perplexity(self, text):
         trigrams = Counter(self.trigrams(text))
-        total = sum(
-            n * math.log((self.n_unknown if t[2] == UNKNOWN else 1) / self.probability(t))
-            for t, n in trigrams.items()
-        )
+        total = -sum(n * math.log(self.probability(t)) for t, n in trigrams.items())
         return math.exp(total / trigrams.total())
 
 
@@ -86,7 +82,7 @@ def test_perplexities_equal_the_textbooks(spark, configure, portions, n_partitio
     found = score_perplexity(table(spark, docs, DOCS), model, portions=portions).collect()
 
     assert Counter(row[:2] for row in found) == Counter(doc[:2] for doc in docs)
-    textbooks = {lang: Textbook(texts, 2) for lang, texts in trusted.items()}
+    textbooks = {lang: Textbook(texts) for lang, texts in trusted.items()}
     for doc_id, lang, n_tokens, perplexity in found:
         text = texts[doc_id or 0]
         if lang == "unseen":
@@ -96,12 +92,13 @@ def test_perplexities_equal_the_textbooks(spark, configure, portions, n_partitio
             assert perplexity == pytest.approx(textbooks[lang].perplexity(text), rel=1e-5)
 
 
-def test_a_small_vocabulary_keeps_the_most_frequent_words(spark):
+@pytest.mark.parametrize("frequent_words", [0, 20])
+def test_every_word_counts_however_few_are_broadcast(spark, frequent_words):
     texts = [chatter(seed) for seed in range(40)]
     docs = table(spark, [(i, "en", text) for i, text in enumerate(texts)], DOCS)
-    counts = Counter(word for text in texts for word in Textbook.lower(text)).most_common()
-    textbook = Textbook(texts, counts[20][1] + 1)
-    model = train_language_model(docs, vocabulary_size=20)
+    textbook = Textbook(texts[:30])
+    model = train_language_model(docs.where("doc_id < 30"), frequent_words=frequent_words)
+    assert len(Vocabulary(*model.vocabulary.value).words) <= frequent_words
     found = score_perplexity(docs, model, portions=1).sort("doc_id").collect()
     assert [row.perplexity for row in found] == pytest.approx(list(map(textbook.perplexity, texts)))
     tokens = [*textbook.known, END, UNKNOWN]

@@ -2,8 +2,11 @@
 
 P(w | u, v) needs the counts of trigrams that begin with u, v and of bigrams that begin with v.
 Sharding by the middle word v keeps all of these together, so one join answers a whole trigram.
-A frequent v is spread over several shards by u, and each of these gets v's bigrams. Only arrays
-as long as the vocabulary, whose size is a parameter, are collected and broadcast.
+A frequent v is spread over several shards by u, and each of these gets v's bigrams.
+
+Every word is counted as itself, however many there are. Only the unigram counts of a bounded
+number of frequent words are collected and broadcast. That of a rare word lies in its own shard
+and in those of the bigrams that end with it.
 """
 
 import math
@@ -20,30 +23,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vecferry.llm import arrays
-from vecferry.llm.packets import PACKETS, by_route, pack, packet_batch, rows_of, unpack
-from vecferry.llm.tables import small_footprint
-from vecferry.llm.vocabulary import (
-    BLOCK_BYTES,
-    N_MARKS,
-    START,
-    TOKEN_BITS,
-    TOKEN_MASK,
-    Encoder,
-    Vocabulary,
-    build_vocabulary,
-    language_key,
+from vecferry.llm.ngrams import (
+    CODE_BITS,
+    IS_RARE,
+    compact,
+    expand,
+    keys_of,
     last_bigram,
+    numbers,
+    tally,
 )
+from vecferry.llm.packets import PACKETS, by_route, pack, packet_batch, rows_of, unpack
+from vecferry.llm.tables import small_footprint
+from vecferry.llm.vocabulary import BLOCK_BYTES, Encoder, Vocabulary, build_vocabulary, language_key
 from vecferry.runtime.scratch import materialize
 
+_COUNTS = f"{PACKETS}, order int"
 _MIN_SHARDS = 32
-_MERGE_AT = 2_000_000
+_MERGE_AT = 500_000
 # The discounts of counts 0, 1, 2 and more, where a text is too small to estimate them.
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 # Discounts follow from the numbers of n-grams with a count of 1 to 4; this stands for all above.
 _MANY = 5
-# What a row of statistics counts, unless it is n-grams of order 2 or 3 by language and count.
-_LEFT_NEIGHBOURS = 1
+# What a row of statistics counts, unless it is n-grams of order 1 to 3 by language and count.
+_LEFT_NEIGHBOURS = 0
 
 
 class Shards:
@@ -56,13 +59,24 @@ class Shards:
         self._first = np.cumsum(self._spread) - self._spread
 
     def of_trigrams(self, trigrams: np.ndarray) -> np.ndarray:
-        v, u = trigrams >> 2 * TOKEN_BITS, trigrams >> TOKEN_BITS & TOKEN_MASK
-        return (self._first[v] + u % self._spread[v]) % self._n_shards
+        v, u, _ = trigrams
+        first, spread = self._of_words(v)
+        return (first + (u ^ u >> CODE_BITS) % spread) % self._n_shards
 
     def of_bigrams(self, bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All shards of all bigrams, and how many each has."""
-        v = bigrams >> TOKEN_BITS
-        return arrays.ranges(self._first[v], self._spread[v]) % self._n_shards, self._spread[v]
+        first, spread = self._of_words(bigrams[0])
+        return arrays.ranges(first, spread) % self._n_shards, spread
+
+    def for_summing(self, bigrams: np.ndarray) -> np.ndarray:
+        """Any one shard for each bigram, but a rare word's own for all that end with it."""
+        anywhere = (arrays.scramble(keys_of(bigrams).view(np.uint64)) >> 1).view(np.int64)
+        return np.where(bigrams[1] >= IS_RARE, bigrams[1] >> CODE_BITS, anywhere) % self._n_shards
+
+    def _of_words(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        is_rare, number = tokens >= IS_RARE, numbers(tokens)
+        first = np.where(is_rare, tokens >> CODE_BITS, self._first[number])
+        return first, np.where(is_rare, 1, self._spread[number])
 
 
 @dataclass(frozen=True)
@@ -70,59 +84,106 @@ class LanguageModel:
     """A model for each language of the trusted text.
 
     ``counts`` has a packet for each shard (``route``) and ``order``: trigrams with their counts,
-    bigrams with the number of different words before them. ``total`` is their sum.
+    bigrams and rare words with the number of different words before them. ``total`` is their sum.
+    ``left_neighbours`` has that number for the frequent words. ``class_sizes`` tells for each
+    order and language how many n-grams have a count of 0, 1 and so on.
     """
 
     counts: DataFrame
     n_shards: int
     vocabulary: Broadcast
-    unigrams: Broadcast
-    discounts: dict[int, np.ndarray]
-
-
-class Level:
-    """The n-grams of one order in one shard, whose last token is in the lowest bits."""
+    left_neighbours: Broadcast
+    class_sizes: dict[int, np.ndarray]
+
+
+class ShardModel:
+    """The part of a ``LanguageModel`` that the packets of one shard hold."""
+
+    def __init__(
+        self, vocabulary: Vocabulary, left_neighbours: np.ndarray, sizes: dict[int, np.ndarray]
+    ):
+        self._language_of, self._left_neighbours = vocabulary.language_of, left_neighbours
+        self._discounts = {order: _discounts(classes) for order, classes in sizes.items()}
+        set_aside = sizes[1] * self._discounts[1][:, np.minimum(np.arange(_MANY + 1), 3)]
+        self._even_share = set_aside.sum(axis=1) / (sizes[1].sum(axis=1) + 1)
+        self._n_bigrams = sizes[2].sum(axis=1)
+        self._rare_words = np.empty((2, 0), np.int64)
+        self._levels: dict[int, _Level] = {}
+
+    def load(self, order: int, packet: bytes) -> None:
+        ngrams, counts = _unpack_counts(packet, order)
+        if order == 1:
+            self._rare_words = np.stack([keys_of(ngrams), counts])
+        else:
+            self._levels[order] = _Level(ngrams, counts, self._discount(ngrams, counts))
+
+    def surprisals(self, trigrams: np.ndarray) -> np.ndarray:
+        """Terms that, over all trigrams of a text, add up to its negative log probability.
+
+        After a word that it never followed, a rare word's unigram probability is not known here.
+        But then it is a mere factor. So it is always left out, and is added with the text's next
+        trigram, which has the word in its middle and therefore goes to the word's own shard.
+        """
+        v, _, w = trigrams
+        probabilities = unigrams = self._unigrams(w)
+        for order, ngrams in ((2, last_bigram(trigrams)), (3, trigrams)):
+            if order in self._levels:
+                probabilities = self._levels[order].interpolate(ngrams, probabilities)
+        left_out = np.where(w >= IS_RARE, unigrams, 1)
+        made_up_for = np.where(v >= IS_RARE, self._unigrams(v), 1)
+        return np.log(left_out / (probabilities * made_up_for))
+
+    def _unigrams(self, tokens: np.ndarray) -> np.ndarray:
+        """Probabilities without context, interpolated with the uniform distribution."""
+        languages = self._language_of[numbers(tokens)]
+        counts, rare = self._left_neighbours[numbers(tokens)], np.flatnonzero(tokens >= IS_RARE)
+        counts[rare] = arrays.look_up(*self._rare_words, keys_of(tokens[None, rare]))
+        discounted = counts - self._discount(tokens[None], counts)
+        return (discounted + self._even_share[languages]) / self._n_bigrams[languages]
+
+    def _discount(self, ngrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        languages = self._language_of[numbers(ngrams[-1])]
+        return self._discounts[len(ngrams)][languages, np.minimum(counts, 3)]
+
+
+class _Level:
+    """The bigrams or the trigrams of one shard, given in the order of their keys."""
 
     def __init__(self, ngrams: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
-        starts, lengths = arrays.runs(ngrams >> TOKEN_BITS)
-        totals = np.add.reduceat(counts, starts)
-        self._ngrams, self._contexts = ngrams, ngrams[starts] >> TOKEN_BITS
-        self._discounted = (counts - discounts) / np.repeat(totals, lengths)
-        self._set_aside = np.add.reduceat(discounts, starts) / totals
-
-    @classmethod
-    def of_packet(cls, packet: bytes, vocabulary: Vocabulary, discounts: np.ndarray) -> "Level":
-        ngrams, counts = _unpack_counts(packet)
-        languages = vocabulary.language_of[ngrams & TOKEN_MASK]
-        return cls(ngrams, counts, discounts[languages, np.minimum(counts, 3)])
+        self._keys = keys_of(ngrams)
+        self._contexts, context_of = np.unique(keys_of(ngrams[:-1]), return_inverse=True)
+        totals = np.bincount(context_of, counts)
+        self._discounted = (counts - discounts) / totals[context_of]
+        self._set_aside = np.bincount(context_of, discounts) / totals
 
     def interpolate(self, ngrams: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
         """The probabilities at this order. After an unseen context they are the lower order's."""
-        weights = arrays.look_up(self._contexts, self._set_aside, ngrams >> TOKEN_BITS, 1.0)
-        return arrays.look_up(self._ngrams, self._discounted, ngrams) + weights * lower_order
+        weights = arrays.look_up(self._contexts, self._set_aside, keys_of(ngrams[:-1]), 1.0)
+        return arrays.look_up(self._keys, self._discounted, keys_of(ngrams)) + weights * lower_order
 
 
 @small_footprint
 def train_language_model(
-    trusted: DataFrame, *, vocabulary_size: int = 500_000, shard_tokens: int = 1_500_000
+    trusted: DataFrame, *, frequent_words: int = 500_000, shard_tokens: int = 1_500_000
 ) -> LanguageModel:
     """Count all of the ``text`` of each ``lang``. A text is one sequence; a null one is empty.
 
+    At most ``frequent_words`` are broadcast to get short numbers, which changes no result.
     Repeated rows count repeatedly, the null language is one like any other, and no rows give a
     model that knows no language.
     """
     texts = trusted.select(language_key(), "text")
-    vocabulary = build_vocabulary(texts, vocabulary_size)
+    vocabulary = build_vocabulary(texts, frequent_words)
     n_shards = max(_MIN_SHARDS, math.ceil(vocabulary.frequency.sum() / shard_tokens))
     context = trusted.sparkSession.sparkContext
     shared = context.broadcast(tuple(vocabulary))
 
-    trigrams = _summed(texts.mapInArrow(partial(_count_trigrams, shared, n_shards), PACKETS))
+    trigrams = _summed(texts.mapInArrow(partial(_count_trigrams, shared, n_shards), _COUNTS))
     # Summed before they are copied, or all shards of a frequent word would write to all others.
-    bigrams = _summed(trigrams.mapInArrow(partial(_count_bigrams, n_shards), PACKETS))
-    copies = _summed(bigrams.mapInArrow(partial(_copy_bigrams, shared, n_shards), PACKETS))
+    bigrams = _summed(trigrams.mapInArrow(partial(_count_bigrams, shared, n_shards), _COUNTS))
+    copies = _summed(bigrams.mapInArrow(partial(_copy_lower_orders, shared, n_shards), _COUNTS))
     statistics = (
-        _by_order(trigrams, bigrams)
+        trigrams.union(bigrams)
         .mapInArrow(partial(_statistics, shared), "kind long, key long, n long")
         .groupBy("kind", "key")
         .agg(F.sum("n").alias("n"))
@@ -133,15 +194,14 @@ def train_language_model(
     def statistic(kind: int, size: int) -> np.ndarray:
         return np.bincount(keys[kinds == kind], amounts[kinds == kind], size).astype(np.int64)
 
+    left_neighbours = statistic(_LEFT_NEIGHBOURS, len(vocabulary.frequency))
     n_classes = len(vocabulary.languages) * (_MANY + 1)
-    unigrams = _unigrams(vocabulary, statistic(_LEFT_NEIGHBOURS, len(vocabulary.frequency)))
-    discounts = {order: _discounts(statistic(order, n_classes)) for order in (2, 3)}
-    counts = _by_order(trigrams, copies)
-    return LanguageModel(counts, n_shards, shared, context.broadcast(unigrams), discounts)
-
-
-def _by_order(trigrams: DataFrame, bigrams: DataFrame) -> DataFrame:
-    return trigrams.withColumn("order", F.lit(3)).union(bigrams.withColumn("order", F.lit(2)))
+    sizes = {order: statistic(order, n_classes) for order in (1, 2, 3)}
+    frequent_classes = _count_classes(vocabulary.language_of, left_neighbours)[left_neighbours > 0]
+    sizes[1] += np.bincount(frequent_classes, minlength=n_classes)
+    by_language = {order: classes.reshape(-1, _MANY + 1) for order, classes in sizes.items()}
+    counts = trigrams.union(copies)
+    return LanguageModel(counts, n_shards, shared, context.broadcast(left_neighbours), by_language)
 
 
 def _count_trigrams(
@@ -150,68 +210,89 @@ def _count_trigrams(
     vocabulary = Vocabulary(*shared.value)
     encoder, shards = Encoder(vocabulary), Shards(vocabulary, n_shards)
     for block in arrays.blocks(batches, "text", BLOCK_BYTES):
-        trigrams, counts = arrays.tally(encoder.trigrams(block)[0])
-        yield _count_packets(shards.of_trigrams(trigrams), trigrams, counts)
+        trigrams, counts = tally(encoder.trigrams(block)[0])
+        yield _count_packets(by_route(shards.of_trigrams(trigrams)), trigrams, counts)
 
 
-def _count_bigrams(n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_bigrams(
+    shared: Broadcast, n_shards: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Each distinct trigram is one more word that can stand before its last bigram."""
+    shards = Shards(Vocabulary(*shared.value), n_shards)
     for (packet,) in rows_of(batches, "packet"):
-        bigrams, counts = arrays.tally(last_bigram(_unpack_counts(packet)[0]))
-        yield _count_packets(arrays.scramble(bigrams.view(np.uint64)) % n_shards, bigrams, counts)
+        bigrams, counts = tally(last_bigram(_unpack_counts(packet, 3)[0]))
+        yield _count_packets(by_route(shards.for_summing(bigrams)), bigrams, counts)
 
 
-def _copy_bigrams(
+def _copy_lower_orders(
     shared: Broadcast, n_shards: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Bigrams for all their shards. Their rare words go along, once each, and also stay here."""
     shards = Shards(Vocabulary(*shared.value), n_shards)
-    for (packet,) in rows_of(batches, "packet"):
-        bigrams, counts = _unpack_counts(packet)
-        routes, copies = shards.of_bigrams(bigrams)
-        yield _count_packets(routes, np.repeat(bigrams, copies), np.repeat(counts, copies))
+    for here, packet in rows_of(batches, "route", "packet"):
+        bigrams, counts = _unpack_counts(packet, 2)
+        routes, n_copies = shards.of_bigrams(bigrams)
+        originals = np.repeat(np.arange(len(counts)), n_copies)
+        deliveries = [(route, originals[own]) for route, own in by_route(routes)]
+        yield _count_packets(deliveries, bigrams, counts)
+
+        words, left_neighbours = _rare_last_words(bigrams)
+        word_of = np.searchsorted(keys_of(words), keys_of(bigrams[1:]))
+        is_rare, needs = bigrams[1] >= IS_RARE, dict(deliveries) | {here: np.arange(len(counts))}
+        along = ((route, np.unique(word_of[own[is_rare[own]]])) for route, own in needs.items())
+        yield _count_packets(along, words, left_neighbours)
+
+
+def _rare_last_words(bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rare words that end these bigrams, as unigrams, and how many each of them ends."""
+    return tally(bigrams[1:, bigrams[1] >= IS_RARE])
 
 
 def _summed(packets: DataFrame) -> DataFrame:
-    by_shard = packets.repartition("route").sortWithinPartitions("route")
-    return materialize(by_shard.mapInArrow(_sum_shards, f"{PACKETS}, total long"))
+    by_shard = packets.repartition("route").sortWithinPartitions("route", "order")
+    return materialize(by_shard.mapInArrow(_sum_shards, f"{_COUNTS}, total long"))
 
 
 def _sum_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def merged(parts: list) -> tuple[np.ndarray, np.ndarray]:
-        return arrays.tally(*map(np.concatenate, zip(*parts)))
+        return tally(*map(np.hstack, zip(*parts)))
 
-    for route, rows in groupby(rows_of(batches, "route", "packet"), itemgetter(0)):
+    packets = rows_of(batches, "route", "order", "packet")
+    for (route, order), rows in groupby(packets, itemgetter(0, 1)):
         parts, n_new = [], 0
-        for _, packet in rows:
-            parts.append(_unpack_counts(packet))
-            n_new += len(parts[-1][0])
+        for *_, packet in rows:
+            parts.append(_unpack_counts(packet, order))
+            n_new += len(parts[-1][1])
             if n_new > _MERGE_AT:
                 parts, n_new = [merged(parts)], 0
         ngrams, counts = merged(parts)
-        shard = packet_batch([(route, _pack_counts(ngrams, counts))])
+        shard = _count_packets([(route, np.arange(len(counts)))], ngrams, counts)
         yield shard.append_column("total", pa.array([counts.sum()]))
 
 
 def _statistics(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def rows(kind: int, keys: np.ndarray, amounts: np.ndarray) -> pa.RecordBatch:
+    def rows(kind: int, values: np.ndarray) -> pa.RecordBatch:
+        keys, amounts = arrays.tally(values)
         return pa.record_batch({"kind": np.full(len(keys), kind), "key": keys, "n": amounts})
 
-    vocabulary = Vocabulary(*shared.value)
+    def classes(ngrams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return rows(len(ngrams), _count_classes(language_of[numbers(ngrams[-1])], counts))
+
+    language_of = Vocabulary(*shared.value).language_of
     for order, packet in rows_of(batches, "order", "packet"):
-        ngrams, counts = _unpack_counts(packet)
+        ngrams, counts = _unpack_counts(packet, order)
         if order == 2:
-            yield rows(_LEFT_NEIGHBOURS, *arrays.tally(ngrams & TOKEN_MASK))
-        languages = vocabulary.language_of[ngrams & TOKEN_MASK]
-        yield rows(order, *arrays.tally(_count_classes(languages, counts)))
+            yield rows(_LEFT_NEIGHBOURS, ngrams[1, ngrams[1] < IS_RARE])
+            yield classes(*_rare_last_words(ngrams))
+        yield classes(ngrams, counts)
 
 
 def _count_classes(languages: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return languages.astype(np.int64) * (_MANY + 1) + np.minimum(counts, _MANY)
 
 
-def _discounts(class_sizes: np.ndarray) -> np.ndarray:
-    """For each language, the discounts of counts 0, 1, 2 and more."""
-    n = class_sizes.reshape(-1, _MANY + 1)
+def _discounts(n: np.ndarray) -> np.ndarray:
+    """For each language's class sizes ``n``, the discounts of counts 0, 1, 2 and more."""
     counts = np.arange(1, 4)
     with np.errstate(divide="ignore", invalid="ignore"):
         y = n[:, [1]] / (n[:, [1]] + 2 * n[:, [2]])
@@ -220,26 +301,23 @@ def _discounts(class_sizes: np.ndarray) -> np.ndarray:
     return np.where(is_usable, np.pad(estimates, ((0, 0), (1, 0))), _FALLBACK_DISCOUNTS)
 
 
-def _unigrams(vocabulary: Vocabulary, left_neighbours: np.ndarray) -> np.ndarray:
-    """Each token's probability without context, interpolated with the uniform distribution."""
-    languages, n_languages = vocabulary.language_of, len(vocabulary.languages)
-    classes = _count_classes(languages, left_neighbours)
-    discounts = _discounts(np.bincount(classes, minlength=n_languages * (_MANY + 1)))
-    discounts = discounts[languages, np.minimum(left_neighbours, 3)]
-    shared_out = np.bincount(languages, discounts) / (np.bincount(languages) - 1)
-    unigrams = left_neighbours - discounts + shared_out[languages]
-    unigrams[START : N_MARKS * n_languages : N_MARKS] = 0
-    return unigrams / np.bincount(languages, left_neighbours)[languages]
-
-
-def _count_packets(routes: np.ndarray, ngrams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return packet_batch((r, _pack_counts(ngrams[own], counts[own])) for r, own in by_route(routes))
+def _count_packets(
+    deliveries: Iterable[tuple[int, np.ndarray]], ngrams: np.ndarray, counts: np.ndarray
+) -> pa.RecordBatch:
+    """Rows of ``_COUNTS``, from routes with the positions of the n-grams that go there."""
+    packets = packet_batch(
+        (route, _pack_counts(ngrams.take(own, axis=1), counts[own]))
+        for route, own in deliveries
+        if len(own)
+    )
+    return packets.append_column("order", pa.array([len(ngrams)] * len(packets), pa.int32()))
 
 
-def _pack_counts(sorted_ngrams: np.ndarray, counts: np.ndarray) -> bytes:
-    return pack(np.diff(sorted_ngrams, prepend=0), counts.astype(np.min_scalar_type(counts.max())))
+def _pack_counts(ngrams: np.ndarray, counts: np.ndarray) -> bytes:
+    codes, hashes = compact(ngrams)
+    return pack(np.diff(codes, prepend=0), hashes, counts.astype(np.min_scalar_type(counts.max())))
 
 
-def _unpack_counts(packet: bytes) -> tuple[np.ndarray, np.ndarray]:
-    steps, counts = unpack(packet)
-    return np.cumsum(steps), counts.astype(np.int64)
+def _unpack_counts(packet: bytes, order: int) -> tuple[np.ndarray, np.ndarray]:
+    steps, hashes, counts = unpack(packet)
+    return expand(np.cumsum(steps), hashes, order), counts.astype(np.int64)

@@ -6,6 +6,8 @@ sum of log probabilities per document, and these add up to the document's.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -13,18 +15,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vecferry.llm import arrays
-from vecferry.llm.kneser_ney import LanguageModel, Level, Shards, train_language_model
+from vecferry.llm import arrays, ngrams
+from vecferry.llm.kneser_ney import LanguageModel, ShardModel, Shards, train_language_model
 from vecferry.llm.packets import PACKETS, by_route, pack, packet_batch, rows_of, unpack
 from vecferry.llm.tables import ROW_KEY, broadcast_if_small, small_footprint, with_row_key
-from vecferry.llm.vocabulary import (
-    BLOCK_BYTES,
-    TOKEN_MASK,
-    Encoder,
-    Vocabulary,
-    language_key,
-    last_bigram,
-)
+from vecferry.llm.vocabulary import BLOCK_BYTES, Encoder, Vocabulary, language_key
 from vecferry.runtime.frames import union_all
 from vecferry.runtime.scratch import materialize, stored_result
 from vecferry.runtime.settings import shuffle_partitions
@@ -33,7 +28,7 @@ from vecferry.runtime.settings import shuffle_partitions
 _UNITS_PER_NAT = 2**24
 # Perplexities whose logarithms agree in so many decimals tie for the quantiles.
 _QUANTILE_DECIMALS = 3
-# Sorts a document's packets after those of the counts, which have their order, 2 or 3.
+# Sorts a document's packets after those of the counts, which have their order, 1 to 3.
 _REQUEST = 4
 
 
@@ -42,9 +37,9 @@ _REQUEST = 4
 def score_perplexity(docs: DataFrame, model: LanguageModel, *, portions: int = 4) -> DataFrame:
     """``doc_id``, ``lang``, ``n_tokens`` and ``perplexity`` for each row of these and ``text``.
 
-    The tokens are a text's words and its end. The unknown words share their token's probability
-    evenly. Documents are scored in ``portions``, one after the other, which divides the disk
-    space of the shuffle and changes no result.
+    The tokens are a text's words and its end. A word that the model never saw has a count of 0,
+    and so gets only the uniform share. Documents are scored in ``portions``, one after the other,
+    which divides the disk space of the shuffle and changes no result.
 
     A null text is scored as an empty one. In a language that the model lacks, the tokens and the
     perplexity are null. Repeated rows and null ids are each scored. No rows give no rows.
@@ -106,7 +101,7 @@ def _surprisals(keyed: DataFrame, model: LanguageModel) -> DataFrame:
     busy = _busy_shards(model)
     ask = partial(_requests, model.vocabulary, model.n_shards, busy)
     requests = keyed.select(*ROW_KEY, language_key(), "text").mapInArrow(ask, PACKETS)
-    answer = partial(_answers, model.vocabulary, model.unigrams, model.discounts)
+    answer = partial(_answers, model.vocabulary, model.left_neighbours, model.class_sizes)
     lanes = F.expr("coalesce(sequence(first_lane, first_lane + n_lanes - 1), array(route))")
     return (
         model.counts.join(F.broadcast(keyed.sparkSession.createDataFrame(busy)), "route", "left")
@@ -148,31 +143,30 @@ def _requests(
         packets = []
         for lane, own in by_route(lanes):
             asking, counts = arrays.tally(rows[own])
-            packets.append((lane, pack(ids[asking], versions[asking], counts, trigrams[own])))
+            asked = ngrams.compact(trigrams.take(own, axis=1))
+            packets.append((lane, pack(ids[asking], versions[asking], counts, *asked)))
         yield packet_batch(packets)
 
 
 def _answers(
     shared: Broadcast,
-    unigrams: Broadcast,
-    discounts: dict[int, np.ndarray],
+    left_neighbours: Broadcast,
+    class_sizes: dict[int, np.ndarray],
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     vocabulary = Vocabulary(*shared.value)
-    lane, levels = None, {}
-    for route, order, packet in rows_of(batches, "route", "order", "packet"):
-        if route != lane:
-            lane, levels = route, {}
-        if order != _REQUEST:
-            levels[order] = Level.of_packet(packet, vocabulary, discounts[order])
-            continue
-        ids, versions, counts, trigrams = unpack(packet)
-        distinct, places = np.unique(trigrams, return_inverse=True)
-        probabilities = unigrams.value[distinct & TOKEN_MASK]
-        for order, ngrams in ((2, last_bigram(distinct)), (3, distinct)):
-            if order in levels:
-                probabilities = levels[order].interpolate(ngrams, probabilities)
-        surprisals = np.log(vocabulary.n_words[distinct & TOKEN_MASK] / probabilities)
-        units = np.rint(surprisals * _UNITS_PER_NAT).astype(np.int64)
-        sums = np.add.reduceat(units[places], np.cumsum(counts) - counts)
-        yield pa.record_batch([ids, versions, counts, sums], [*ROW_KEY, "n_tokens", "surprisal"])
+    for _, lane in groupby(rows_of(batches, "route", "order", "packet"), itemgetter(0)):
+        shard = ShardModel(vocabulary, left_neighbours.value, class_sizes)
+        for _, order, packet in lane:
+            if order == _REQUEST:
+                yield _answer(shard, packet)
+            else:
+                shard.load(order, packet)
+
+
+def _answer(shard: ShardModel, request: bytes) -> pa.RecordBatch:
+    ids, versions, counts, codes, hashes = unpack(request)
+    trigrams, places = ngrams.distinct(ngrams.expand(codes, hashes, 3))
+    units = np.rint(shard.surprisals(trigrams) * _UNITS_PER_NAT).astype(np.int64)
+    sums = np.add.reduceat(units[places], np.cumsum(counts) - counts)
+    return pa.record_batch([ids, versions, counts, sums], [*ROW_KEY, "n_tokens", "surprisal"])

@@ -1,7 +1,8 @@
-"""The vocabulary of the language models, and texts as trigrams of its token numbers.
+"""The vocabulary of the language models, and texts as trigrams of its tokens.
 
-Every language has tokens of its own, so one table of n-grams holds all their models apart. A
-trigram (u, v, w) is one number, with v in its highest bits, then u, then w.
+Every language has tokens of its own, so one table of n-grams holds all their models apart. Only
+frequent words are listed, to give them short numbers. All others travel as their hash, so the
+length of the list decides how many bytes are shuffled, but no count and no probability.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,29 +16,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vecferry.llm import arrays
+from vecferry.llm.ngrams import CODE_BITS, IS_RARE
 from vecferry.llm.words import Words
 from vecferry.runtime.frames import collect_metadata
 from vecferry.runtime.scratch import materialize, scratch_scope
 
-TOKEN_BITS = 21
-TOKEN_MASK = 2**TOKEN_BITS - 1
 BLOCK_BYTES = 4 << 20
 
 # The first tokens are these three marks of each language; words follow by falling frequency.
-START, END, UNKNOWN, N_MARKS = 0, 1, 2, 3
+START, END, RARE, N_MARKS = 0, 1, 2, 3
 
 
 class Vocabulary(NamedTuple):
-    """Hashes of the ``languages`` and ``words``, and three arrays with an entry per token.
-
-    ``n_words`` tells how many different words a token stands for: many if it is ``UNKNOWN``.
-    """
+    """Hashes of the ``languages`` and frequent ``words``, and two arrays by token number."""
 
     languages: np.ndarray
     words: np.ndarray
     language_of: np.ndarray
     frequency: np.ndarray
-    n_words: np.ndarray
 
 
 class Encoder:
@@ -54,14 +50,16 @@ class Encoder:
         marks = N_MARKS * languages[rows]
         places = self._words.get_indexer(keys)
         first_word = N_MARKS * len(self._languages)
-        words = np.where(places < 0, np.repeat(marks + UNKNOWN, counts), first_word + places)
+        rare = keys & 2**63 - 2**CODE_BITS | IS_RARE | np.repeat(marks + RARE, counts)
+        words = np.where(places < 0, rare, first_word + places)
 
         ends = np.cumsum(counts + 3) - 1
         tokens = np.repeat(marks + START, counts + 3)
         tokens[arrays.ranges(ends - counts, counts)] = words
         tokens[ends] = marks + END
-        trigrams = tokens[1:-1] << 2 * TOKEN_BITS | tokens[:-2] << TOKEN_BITS | tokens[2:]
-        return trigrams[arrays.ranges(ends - counts - 2, counts + 1)], np.repeat(rows, counts + 1)
+        predicted = arrays.ranges(ends - counts, counts + 1)
+        trigrams = np.stack([tokens[predicted - back] for back in (1, 2, 0)])
+        return trigrams, np.repeat(rows, counts + 1)
 
 
 def language_key() -> Column:
@@ -69,17 +67,9 @@ def language_key() -> Column:
     return F.xxhash64("lang").alias("language")
 
 
-def last_bigram(trigrams: np.ndarray) -> np.ndarray:
-    """(v, w) of each trigram, with v in the higher bits."""
-    return trigrams >> 2 * TOKEN_BITS << TOKEN_BITS | trigrams & TOKEN_MASK
-
-
 @scratch_scope()
 def build_vocabulary(texts: DataFrame, max_words: int) -> Vocabulary:
-    """The most frequent words of ``language`` and ``text``: at most ``max_words``, none seen once.
-
-    The others become ``UNKNOWN``, which so learns how often a text has a word that is new.
-    """
+    """The frequent words of ``language`` and ``text``: at most ``max_words``, none seen once."""
     counts = texts.mapInArrow(_count_words, "language long, word long, n long")
     counts = materialize(counts.groupBy("language", "word").agg(F.sum("n").alias("n")))
     is_word = F.col("word").isNotNull()
@@ -92,23 +82,19 @@ def build_vocabulary(texts: DataFrame, max_words: int) -> Vocabulary:
     known = known.sort_by([("n", "descending"), ("word", "ascending")])
     by_language = counts.groupBy("language").agg(
         F.sum(F.when(~is_word, F.col("n"))).alias("n_texts"),
-        F.sum(F.when(is_word & ~is_known, F.col("n")).otherwise(0)).alias("n_unknown"),
-        F.count_if(is_word & ~is_known).alias("n_rare_words"),
+        F.sum(F.when(is_word & ~is_known, F.col("n")).otherwise(0)).alias("n_rare"),
     )
-    totals = np.array(sorted(collect_metadata(by_language, "languages")), np.int64).reshape(-1, 4)
-    languages, n_texts, n_unknown, n_rare_words = totals.T.copy()
-    if N_MARKS * len(languages) + len(known) > TOKEN_MASK:
-        raise ValueError(f"a vocabulary holds at most {TOKEN_MASK} tokens")
+    totals = np.array(sorted(collect_metadata(by_language, "languages")), np.int64).reshape(-1, 3)
+    languages, n_texts, n_rare = totals.T.copy()
+    if N_MARKS * len(languages) + len(known) > IS_RARE:
+        raise ValueError(f"at most {IS_RARE} tokens can have short numbers")
 
     language_of = np.append(np.repeat(languages, N_MARKS), known["language"].to_numpy())
-    n_words = np.ones(len(language_of), np.float32)
-    n_words[UNKNOWN : N_MARKS * len(languages) : N_MARKS] += n_rare_words
     return Vocabulary(
         languages,
         known["word"].to_numpy(),
         np.searchsorted(languages, language_of).astype(np.min_scalar_type(len(languages))),
-        np.append(np.c_[n_texts, n_texts, n_unknown], known["n"].to_numpy()).astype(np.float32),
-        n_words,
+        np.append(np.c_[n_texts, n_texts, n_rare], known["n"].to_numpy()).astype(np.float32),
     )
 
 
