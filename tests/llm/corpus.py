@@ -2,6 +2,8 @@
 
 import random
 import re
+from contextlib import redirect_stdout
+from io import StringIO
 
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from vecferry.runtime.frames import local_table
 # Names that the operators use for columns of their own.
 CLASHING = (
     "words spans found kept root node size copies key_id route order count language level ids "
-    "terms step stratum rejected_id sha1 payload labels draw answer quality_score"
+    "terms step stratum rejected_id sha1 payload labels draw answer quality_score row document "
+    "place last epochs slack"
 ).split()
 
 # Texts that every operator must take: null, empty, blank, odd white space, and very long.
@@ -59,3 +62,12 @@ def by_id(result):
     found = {row[0]: row for row in rows}
     assert len(found) == len(rows)
     return found
+
+
+def shuffled_columns(tables):
+    """The names of all columns that the plans of the tables shuffle."""
+    with redirect_stdout(StringIO()) as plans:
+        for planned in tables:
+            planned.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans.getvalue())
+    return set(re.findall(r"(\w+)#\d", " ".join(inputs)))

@@ -5,14 +5,16 @@ from collections import Counter
 from fractions import Fraction
 from itertools import accumulate
 
-from tests.llm.corpus import ODD_TEXTS, by_id, prose, table, words
-from vecferry.llm import queries
+from tests.llm.corpus import ODD_TEXTS, by_id, prose, shuffled_columns, table, words
+from vecferry.llm import queries, tables
 from vecferry.llm.quality_rules import (
     Rule,
     apply_quality_rules,
     certifiable_failures,
     choose_slacks,
+    keep_good_documents,
 )
+from vecferry.llm.recipes import read_table
 
 DOCS, LABELS = "doc_id long, text string, lang string", "doc_id long, quality int"
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -61,6 +63,31 @@ def test_each_stratum_gets_cutoffs_of_its_own(spark):
     assert len(found) == len(good + bad + others)
     assert {row.doc_id for row in found if not row.kept} == {doc[0] for doc in bad}
     assert next(row for row in found if row.doc_id == 500).failed_rules == ["capitals"]
+    kept = keep_good_documents(docs, table(spark, labels, "doc_id int, quality int"))
+    assert kept.dtypes == docs.dtypes
+    assert Counter(row[:3] for row in kept.collect()) == Counter(good + others)
+
+
+def test_an_id_that_repeats_in_documents_and_labels_counts_once(spark):
+    # Joined as they are, the two tables would give 4e10 rows.
+    ids = spark.range(200_000).selectExpr("least(id, 99) AS doc_id")
+    signals = ids.selectExpr("doc_id", "'en' AS stratum", "0 AS part", "1 AS whole")
+    labels = ids.selectExpr("doc_id", "1 AS quality")
+    [chosen] = choose_slacks(signals, labels, [Rule("r", "part", "whole", 1)], 0.1, 0.95).collect()
+    assert (chosen.n_good, chosen.slack) == (100, 1)
+
+
+def test_keeping_follows_the_verdicts_and_moves_no_text(
+    spark, data_dir, written, configure, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", 10)
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    kept = keep_good_documents(docs, labels)
+    moved = shuffled_columns([*written, kept])
+    assert "doc_id" in moved and moved.isdisjoint({"text", "row"})
+    verdicts = by_id(apply_quality_rules(docs, labels))
+    assert by_id(kept) == {i: doc for i, doc in by_id(docs).items() if verdicts[i].kept}
 
 
 def test_binomial_bounds_are_exact(spark):
@@ -85,7 +112,8 @@ def test_false_rejections_stay_limited_where_good_and_bad_overlap(spark):
 
 
 def test_no_documents(spark):
-    assert apply_quality_rules(table(spark, [], DOCS), table(spark, [], LABELS)).collect() == []
+    for operator in (apply_quality_rules, keep_good_documents):
+        assert operator(table(spark, [], DOCS), table(spark, [], LABELS)).collect() == []
 
 
 def test_the_run_over_the_corpus(spark, data_dir, written, capsys):

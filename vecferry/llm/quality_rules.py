@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vecferry.llm.tables import broadcast_if_small, small_footprint
 from vecferry.llm.text_signals import text_signals
+from vecferry.operators.sieve import sieve
 from vecferry.runtime.scratch import materialize
 
 MIN_WORDS = 50
@@ -68,23 +69,38 @@ def apply_quality_rules(
     and rows with a null id are each judged. No rows give no rows.
     """
     named = docs.select("doc_id", "text", F.col(stratum).alias("stratum"))
-    base_failed = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    )
     signals = materialize(text_signals(named, "doc_id", "stratum"))
-    signals = signals.withColumn("base_failed", base_failed)
     slacks = choose_slacks(
-        signals.where("NOT base_failed"), labels, rules, max_false_rejection, confidence
+        signals.where(~_fails_base()), labels, rules, max_false_rejection, confidence
     )
-    slacks = broadcast_if_small(slacks.select(F.col("stratum").alias("calibrated"), "slack"))
-    allowed_step = F.round(F.col("slack") * _STEPS_PER_UNIT)
-    failed = F.array_compact(F.array(*(F.when(r.step() > allowed_step, r.name) for r in rules)))
-    return (
-        signals.join(slacks, F.col("stratum").eqNullSafe(F.col("calibrated")), "left")
-        .drop("calibrated")
-        .withColumn("failed_rules", failed)
-        .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
+    return _judge(signals, slacks, rules)
+
+
+@small_footprint
+def keep_good_documents(
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    stratum: str = "lang",
+    rules: Sequence[Rule] = RULES,
+    max_false_rejection: float = 0.05,
+    confidence: float = 0.95,
+) -> DataFrame:
+    """The rows of ``docs``, with all columns, that ``apply_quality_rules`` keeps.
+
+    No text is shuffled, as it would be to join verdicts back. The labelled documents are sieved
+    out where they lie to choose the slacks, and then each row is judged as it is read. A null or
+    empty text goes. Repeated rows and null ids are each judged. No rows give no rows.
+    """
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    named = docs.select(doc_id, "text", F.col(stratum).alias("stratum"), F.struct("*").alias("row"))
+    holdout = materialize(text_signals(sieve(named, labels.select(doc_id)), "doc_id", "stratum"))
+    slacks = choose_slacks(
+        holdout.where(~_fails_base()), labels, rules, max_false_rejection, confidence
     )
+    judged = _judge(text_signals(named, "row", "stratum"), slacks, rules)
+    # A filter would be pushed below the signals, and compute them again for each of their uses.
+    return judged.select(F.inline(F.when(F.col("kept"), F.array("row"))))
 
 
 def choose_slacks(
@@ -157,17 +173,38 @@ def certifiable_failures(trials: DataFrame, rate: float, level: float) -> DataFr
     )
 
 
+def _fails_base() -> Column:
+    n_words = F.col("n_words")
+    return (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
+
+
+def _judge(signals: DataFrame, slacks: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add ``base_failed``, ``slack``, ``failed_rules`` and ``kept``."""
+    slacks = broadcast_if_small(slacks.select(F.col("stratum").alias("calibrated"), "slack"))
+    allowed_step = F.round(F.col("slack") * _STEPS_PER_UNIT)
+    failed = F.array_compact(F.array(*(F.when(r.step() > allowed_step, r.name) for r in rules)))
+    return (
+        signals.withColumn("base_failed", _fails_base())
+        .join(slacks, F.col("stratum").eqNullSafe(F.col("calibrated")), "left")
+        .drop("calibrated")
+        .withColumn("failed_rules", failed)
+        .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
+    )
+
+
 def _label_histogram(signals: DataFrame, labels: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Good and bad documents by stratum and by the step of slack from which they pass.
 
-    A document counts once, as good if all its labels that are not null say so.
+    A document counts once, as good if all its labels that are not null say so. Both sides are
+    reduced before they meet, so an id that repeats in both does not multiply.
     """
+    known = labels.select("doc_id", "quality").dropna()
+    verdicts = known.groupBy("doc_id").agg(F.every(F.col("quality") == 1).alias("is_good"))
     step = F.greatest(F.lit(_FIRST_STEP), *(rule.step() for rule in rules))
     return (
-        signals.select("doc_id", "stratum", F.least(step, F.lit(_LAST_STEP + 1)).alias("step"))
-        .join(labels.select("doc_id", "quality").dropna(), "doc_id")
-        .groupBy("doc_id", "stratum")
-        .agg(F.max("step").alias("step"), F.every(F.col("quality") == 1).alias("is_good"))
+        signals.groupBy("doc_id", "stratum")
+        .agg(F.max(F.least(step, F.lit(_LAST_STEP + 1))).alias("step"))
+        .join(verdicts, "doc_id")
         .groupBy("stratum", "step")
         .agg(F.count_if("is_good").alias("n_good"), F.count_if(~F.col("is_good")).alias("n_bad"))
     )
