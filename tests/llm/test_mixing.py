@@ -4,10 +4,10 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.corpus import by_id, table, words
-from vecferry.llm import queries
-from vecferry.llm.mixing import mix_sources, source_targets
-from vecferry.llm.recipes import cyclic_weights
+from tests.llm.corpus import by_id, shuffled_columns, table, words
+from vecferry.llm import queries, tables
+from vecferry.llm.mixing import mix_sources, repeat_as_mixed, source_targets
+from vecferry.llm.recipes import cyclic_weights, mixed_documents, read_table
 
 SIZED = "doc_id long, source string, size long, quality double"
 
@@ -106,3 +106,25 @@ def test_the_run_over_the_corpus(spark, data_dir, written, capsys):
     for step in written:
         step.explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+
+
+def test_rows_are_repeated_as_the_mix_says(spark):
+    pick = random.Random(0).choice
+    sources, qualities = ["a", "b", "unlisted", None], [None, 0.0, 0.0, 0.5, 2.0]
+    rows = [(i, pick(sources), pick(range(1, 10)), pick(qualities)) for i in range(400)]
+    sized = table(spark, [*rows, (None, "a", 1, None), rows[0]], SIZED)
+    mix = mix_sources(sized, weights_table(spark, {"a": 0.9, "b": 2.0, None: 1.1}), seed=7)
+    repeated = repeat_as_mixed(sized.withColumnRenamed("draw", "epoch"), mix, seed=7)
+    assert repeated.columns == [*sized.drop("draw").columns, "epoch"]
+    expected = Counter((row.doc_id, n + 1) for row in mix.collect() for n in range(row.copies))
+    assert Counter((row.doc_id, row.epoch) for row in repeated.collect()) == expected
+
+
+def test_the_mixed_corpus_needs_no_shuffle_of_texts(spark, data_dir, configure, monkeypatch):
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", labels.count())
+    mixed, mix = mixed_documents(docs, labels), by_id(queries.source_mix(spark, data_dir))
+    assert shuffled_columns([mixed]) == set()
+    expected = [(*doc, n + 1) for doc in docs.collect() for n in range(mix[doc.doc_id].copies)]
+    assert Counter(map(tuple, mixed.collect())) == Counter(expected)

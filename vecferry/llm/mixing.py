@@ -43,9 +43,9 @@ def mix_sources(
     """How often the mix takes each row of ``doc_id``, ``source``, ``size`` and ``quality``.
 
     Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` (see ``source_targets``),
-    ``copies`` and ``taken``, which is copies times size. Documents are taken whole, so a source
-    misses its target by at most half a document. Reruns agree, however the rows are partitioned.
-    ``sized`` is read several times: store it if its sizes are costly.
+    ``copies``, ``taken``, which is copies times size, and the ``key`` drawn. Documents are taken
+    whole, so a source misses its target by at most half a document. Reruns agree, however the rows
+    are partitioned. ``sized`` is read several times: store it if its sizes are costly.
 
     A null or negative size counts as 0, and such a document is not taken. A null quality counts
     as 1; documents of quality 0 or less come last. Rows with the same or a null id are documents
@@ -56,8 +56,7 @@ def mix_sources(
     keyed = sized.select("doc_id", "source", _size().alias("size"), _key(seed).alias("key"))
     summed = running_total(keyed, ["source"], ["key", "doc_id", "size"], "size")
 
-    size = F.col("size")
-    epochs = F.floor(F.try_divide("target", "source_size"))
+    size, epochs = F.col("size"), _complete_epochs()
     is_drawn = F.col("running_total") - size / 2 < F.col("target") - epochs * F.col("source_size")
     copies = F.when(size > 0, epochs + is_drawn.cast("long")).otherwise(0)
     return summed.join(targets, F.col("source").eqNullSafe(F.col("target_source"))).select(
@@ -68,6 +67,33 @@ def mix_sources(
         "target",
         copies.alias("copies"),
         (copies * size).alias("taken"),
+        "key",
+    )
+
+
+def repeat_as_mixed(rows: DataFrame, mix: DataFrame, *, seed: int = 0) -> DataFrame:
+    """Each row of ``doc_id``, ``source`` and ``quality`` once for each ``epoch`` that takes it.
+
+    ``mix`` is the result of ``mix_sources`` with this seed, and ``rows`` are its documents of a
+    positive size, with their texts or any other columns. They are not joined with it: a source's
+    draws are a prefix of its order, so each row draws its key again and compares it with the last.
+
+    Rows of one source and quality that share an id, or have none, are taken alike, as often as
+    the first of them. An ``epoch`` that the rows had is overwritten. No rows give no rows.
+    """
+    epochs = _complete_epochs()
+    last = F.max(F.when(F.col("copies") > epochs, F.struct("key", "doc_id")))
+    quotas = mix.groupBy("source").agg(F.max(epochs).alias("epochs"), last.alias("last"))
+    quotas = broadcast_if_small(quotas.withColumnRenamed("source", "quota_source"))
+
+    place = F.struct(_key(seed).alias("key"), "doc_id").alias("place")
+    copies = F.col("epochs") + F.when(F.col("place") <= F.col("last"), 1).otherwise(0)
+    numbers = F.when(copies > 0, F.sequence(F.lit(1), copies))
+    return (
+        rows.drop("epoch")
+        .select("source", place, F.struct("*").alias("row"))
+        .join(quotas, F.col("source").eqNullSafe(F.col("quota_source")))
+        .select("row.*", F.explode(numbers).alias("epoch"))
     )
 
 
@@ -92,6 +118,10 @@ def _fill_rate(sources: DataFrame, share: float) -> float:
         rate = higher
 
 
+def _complete_epochs() -> Column:
+    return F.floor(F.try_divide("target", "source_size"))
+
+
 def _size() -> Column:
     return F.greatest(F.col("size").cast("long"), F.lit(0))
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecferry.llm.mixing import mix_sources
-from vecferry.llm.words import word_count
+from vecferry.llm.mixing import mix_sources, repeat_as_mixed
+from vecferry.llm.tables import broadcast_if_small
+from vecferry.llm.words import WORD, word_count
 from vecferry.operators.ranking import number_rows
 from vecferry.runtime.scratch import materialize
 
@@ -32,7 +33,21 @@ def cyclic_weights(docs: DataFrame) -> DataFrame:
 def mix_by_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``mix_sources`` with sizes in words, cyclic source weights and qualities from the labels."""
     sizes = materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
+    return mix_sources(sizes.join(_qualities(labels), "doc_id", "left"), cyclic_weights(sizes))
+
+
+def mixed_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as often as ``mix_by_words`` takes them, numbered by a new ``epoch``.
+
+    However many documents there are, no text is shuffled while the labels can be broadcast.
+    """
+    worded = docs.drop("epoch").where(F.col("text").rlike(WORD))
+    rows = worded.select("doc_id", "source", F.struct("*").alias("document"))
+    rows = rows.join(broadcast_if_small(_qualities(labels)), "doc_id", "left")
+    return repeat_as_mixed(rows, mix_by_words(docs, labels)).select("document.*", "epoch")
+
+
+def _qualities(labels: DataFrame) -> DataFrame:
     is_trusted = F.col("is_trusted")
     quality = F.when(is_trusted, GOOD_WEIGHT).when(~is_trusted, BAD_WEIGHT)
-    sized = sizes.join(verdicts(labels), "doc_id", "left").withColumn("quality", quality)
-    return mix_sources(sized, cyclic_weights(sizes))
+    return verdicts(labels).select("doc_id", quality.alias("quality"))
