@@ -3,9 +3,10 @@
 A stage takes ``(spark, docs, sf_dir)`` and returns the documents that go on, with the columns
 they came with. ``sf_dir`` is the corpus's folder, which also holds ``labels`` and ``benchmark``.
 
-Stages decide by ``doc_id``: rows with the same id stay or go together, and a row with a null id,
-which no verdict can name, goes in the first stage. Other columns may be null, and further ones
-are carried along. No rows give no rows.
+The quality rules and the secret scan take each row by itself. The other stages decide by
+``doc_id``: rows with the same id stay or go together, and a row with a null id, which they cannot
+name, goes in the first stage. Other columns may be null, and further ones are carried along.
+No rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +14,17 @@ from pyspark.sql import functions as F
 
 from vecferry.llm.decontamination import find_benchmark_leaks
 from vecferry.llm.near_duplicates import near_duplicate_groups
-from vecferry.llm.quality_rules import apply_quality_rules
-from vecferry.llm.recipes import mix_by_words, read_table
+from vecferry.llm.quality_rules import keep_good_documents
+from vecferry.llm.recipes import mixed_documents, read_table
 from vecferry.llm.secret_scan import secrets_in
-from vecferry.llm.tables import broadcast_if_small, without_documents
+from vecferry.llm.tables import without_documents
 from vecferry.runtime.scratch import stored_result
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what the quality rules keep. Null, empty and short texts go, as do null ids."""
-    verdicts = apply_quality_rules(docs, read_table(spark, sf_dir, "labels"))
-    return without_documents(docs, verdicts.where("NOT kept")).where("doc_id IS NOT NULL")
+    labels = read_table(spark, sf_dir, "labels")
+    return keep_good_documents(docs.where("doc_id IS NOT NULL"), labels)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,12 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document without words or without an id is not taken.
     """
-    mix = mix_by_words(docs, read_table(spark, sf_dir, "labels"))
-    taken = mix.groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    taken = broadcast_if_small(taken)
-    epochs = F.explode(F.sequence(F.lit(1), taken["copies"])).alias("epoch")
-    docs = docs.drop("epoch")
-    return docs.join(taken, docs["doc_id"] == taken["doc_id"]).select(docs["*"], epochs)
+    return mixed_documents(docs.where("doc_id IS NOT NULL"), read_table(spark, sf_dir, "labels"))
 
 
 STAGES = [
