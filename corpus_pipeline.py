@@ -4,9 +4,9 @@ A stage takes ``(spark, docs, sf_dir)`` and returns the documents that go on, wi
 they came with. ``sf_dir`` is the corpus's folder, which also holds ``labels`` and ``benchmark``.
 
 The quality rules and the secret scan take each row by itself. The other stages decide by
-``doc_id``: rows with the same id stay or go together, and a row with a null id, which they cannot
-name, goes in the first stage. Other columns may be null, and further ones are carried along.
-No rows give no rows.
+``doc_id``: rows with the same id (in the mix, of one source) stay or go together, and a row with a
+null id, which they cannot name, goes in the first stage. Other columns may be null, and further
+ones are carried along. No rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
