@@ -39,6 +39,14 @@ def test_further_tables_are_read(spark, tmp_path, run):
     assert run("mix @sized @mix --weights @weights --share 2").first().copies == 2
 
 
+def test_good_rows_are_written_whole(spark, tmp_path, run):
+    docs = documents(spark, [prose(0), "too short", None])
+    docs.write.parquet(f"{tmp_path}/docs")
+    table(spark, [(0, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels")
+    kept = run("keep-good @docs @kept --labels @labels --stratum language")
+    assert kept.collect() == [by_id(docs)[0]]
+
+
 def test_archives_are_read_by_their_list_or_their_folder(spark, tmp_path, run):
     pages = table(spark, [(1, None, "<p>page</p>")], "page_id long, url string, html string")
     pages.write.parquet(f"{tmp_path}/pages")

@@ -16,7 +16,7 @@ from vecferry.llm.license_scan import scan_licenses
 from vecferry.llm.mixing import mix_sources
 from vecferry.llm.near_duplicates import near_duplicate_groups
 from vecferry.llm.perplexity import held_out_perplexity, keep_fluent
-from vecferry.llm.quality_rules import apply_quality_rules
+from vecferry.llm.quality_rules import apply_quality_rules, keep_good_documents
 from vecferry.llm.secret_scan import scan_secrets
 from vecferry.llm.substring_dedup import remove_repeated_passages
 from vecferry.runtime.files import Folder
@@ -47,6 +47,8 @@ def _archives(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path) if is_listing else warc.list_archives(spark, path)
 
 
+_QUALITY_OPTIONS = {"stratum": str, "max_false_rejection": float, "confidence": float}
+
 COMMANDS = {
     "near-duplicates": Command(
         "Group similar texts, and mark one of each group as kept.",
@@ -59,7 +61,13 @@ COMMANDS = {
     "quality": Command(
         "Judge texts by rules that are calibrated on labels.",
         apply_quality_rules,
-        {"stratum": str, "max_false_rejection": float, "confidence": float},
+        _QUALITY_OPTIONS,
+        tables=["labels"],
+    ),
+    "keep-good": Command(
+        "Keep the rows that the quality rules accept, with all their columns.",
+        keep_good_documents,
+        _QUALITY_OPTIONS,
         tables=["labels"],
     ),
     "fluency": Command(
